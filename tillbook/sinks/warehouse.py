@@ -11,7 +11,7 @@ import threading
 import time
 from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
@@ -91,7 +91,8 @@ class Warehouse:
         self._lock = threading.Lock()
         self.version = self._last_version()
         state = json.loads(self._folder.read_text(_commit_name(self.version))) if self.version else {}
-        self._parts = {name: [Part(*p) for p in parts] for name, parts in state.get("tables", {}).items()}
+        self.tables = {t["name"]: Table(**t | {"key": tuple(t["key"])}) for t in state.get("tables", [])}
+        self._parts = {name: [Part(*p) for p in parts] for name, parts in state.get("parts", {}).items()}
         self.marks: dict[str, Any] = state.get("marks", {})
 
     @classmethod
@@ -103,13 +104,10 @@ class Warehouse:
     def path(self) -> str:
         return self._folder.path()
 
-    def table_names(self) -> list[str]:
-        return sorted(self._parts)
-
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent, and leave the others alone."""
         with self._lock:
-            absent = {table.name: [] for table in tables if table.name not in self._parts}
+            absent = {table: [] for table in tables if table.name not in self.tables}
             if absent:
                 self._publish(absent, {})
 
@@ -134,7 +132,7 @@ class Warehouse:
         """Apply writes to different tables in one step, and with them save `marks`: small JSON values."""
         with self._lock:
             parts = side_by_side(self.spark, self._parts_after, writes)
-            self._publish({write.table.name: new for write, new in zip(writes, parts)}, marks or {})
+            self._publish({write.table: new for write, new in zip(writes, parts)}, marks or {})
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and read it back."""
@@ -191,20 +189,23 @@ class Warehouse:
         name = self._folder.last_name(_COMMITS)
         return int(name.removesuffix(".json")) if name else 0
 
-    def _publish(self, changed: Mapping[str, list[Part]], marks: Mapping[str, Any]) -> None:
+    def _publish(self, changed: Mapping[Table, list[Part]], marks: Mapping[str, Any]) -> None:
         if self._last_version() != self.version:
             raise ConcurrentWriteError(self.path)
-        tables, marks = {**self._parts, **changed}, {**self.marks, **marks}
+        tables = self.tables | {table.name: table for table in changed}
+        parts = self._parts | {table.name: new for table, new in changed.items()}
+        marks = {**self.marks, **marks}
+        state = {"tables": [asdict(table) for table in tables.values()], "parts": parts, "marks": marks}
         draft = self._folder.draft(f"{_COMMITS}/_draft")
-        self._folder.write_text(draft, json.dumps({"tables": tables, "marks": marks}))
+        self._folder.write_text(draft, json.dumps(state))
         try:
             self._folder.publish(draft, _commit_name(self.version + 1))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.path) from error
 
-        dropped = [p.folder for name in changed for p in self._parts.get(name, []) if p not in tables[name]]
+        dropped = [old.folder for name, olds in self._parts.items() for old in olds if old not in parts[name]]
         dropped.append(_commit_name(self.version))
-        self._parts, self.marks, self.version = tables, marks, self.version + 1
+        self.tables, self._parts, self.marks, self.version = tables, parts, marks, self.version + 1
         self._retire(dropped)
 
     def _retire(self, names: Sequence[str]) -> None:

@@ -18,6 +18,9 @@ from tillbook.sinks.warehouse import Warehouse, Write
 
 log = logging.getLogger(__name__)
 
+# How often a job that runs continuously looks for new messages.
+DEFAULT_INTERVAL = "200 milliseconds"
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -117,6 +120,17 @@ def catch_up(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in the block keep their state in RocksDB, unless the session chose a store."""
