@@ -83,7 +83,7 @@ def overcount_by_category(changes: DataFrame) -> DataFrame:
     """
     sales = as_sales(changes, "seq", "transaction_id").drop("transaction_date")
     groups = OrderedGroups(sales, BY_ID, ["seq"])
-    judged = groups.annotate(groups.distinct(sales), current=OverGroup(F.max, F.struct("seq", "category")))
+    judged = groups.distinct(sales, current=OverGroup(F.max, F.struct("seq", "category")))
     is_current = F.expr("seq = current.seq")
     stayed = F.expr("category = current.category")
     return judged.groupBy("category").agg(

@@ -17,9 +17,8 @@ def running_category_totals(records: DataFrame) -> DataFrame:
     sales = records.where("product_category IS NOT NULL").select(
         "seq", F.col("product_category").alias("category"), sales_amount().alias("amount"), "arrived_at"
     )
-    groups = OrderedGroups(sales, ["category"], ["seq"])
-    running = groups.annotate(
-        groups.distinct(sales), total_sales=RunningSum("amount"), first=OverGroup(F.min, F.struct("seq", "arrived_at"))
+    running = OrderedGroups(sales, ["category"], ["seq"]).distinct(
+        sales, total_sales=RunningSum("amount"), first=OverGroup(F.min, F.struct("seq", "arrived_at"))
     )
     return running.selectExpr("seq", "date(first.arrived_at) AS transaction_date", "category", "total_sales")
 

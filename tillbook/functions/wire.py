@@ -21,6 +21,10 @@ class WireFormat:
     members: Mapping[str, str]
     total_is_optional: bool
 
+    @property
+    def required_columns(self) -> list[str]:
+        return [column for column in self.members if column != "total_amount" or not self.total_is_optional]
+
 
 def _camel_case(name: str) -> str:
     first, *others = name.split("_")

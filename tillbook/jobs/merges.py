@@ -10,7 +10,7 @@ from tillbook.functions.money import balance_amount
 from tillbook.operators.constraints import fits_tables, violations
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.totals import CATEGORY, net_sales
-from tillbook.operators.versions import BY_ID, as_sales, booked_sales, keyed_changes
+from tillbook.operators.versions import BY_ID, as_sales, booked_sales, keyed_changes, superseding
 from tillbook.schemas import CHANGE_DDL, TRANSACTION_COLUMNS, TRANSACTION_DDL
 from tillbook.sinks.warehouse import Table, Warehouse
 
@@ -44,11 +44,10 @@ def start_from_copy(warehouse: Warehouse, table: Table, stored: DataFrame) -> No
 
 def upsert_records(records: DataFrame, warehouse: Warehouse) -> None:
     """Insert new ids into `MERGED_TRANSACTIONS` and replace known ones; set aside records that don't fit."""
-    newest = latest_per_key(records.where(fits_tables()).select("seq", *TRANSACTION_COLUMNS), BY_ID)
-    known = warehouse.lookup(MERGED_TRANSACTIONS, records, records.count())
-    merged = newest.join(known.selectExpr("transaction_id", "'updated' AS action"), BY_ID, "left")
+    known = warehouse.lookup(MERGED_TRANSACTIONS, records, records.count(), columns=[*BY_ID, "action"])
+    merged = superseding(records.where(fits_tables()).select("seq", *TRANSACTION_COLUMNS), known)
     warehouse.commit(
-        MERGED_TRANSACTIONS.upsert(merged.fillna({"action": "inserted"})),
+        MERGED_TRANSACTIONS.upsert(merged.selectExpr("*", "if(prior IS NULL, 'inserted', 'updated') AS action")),
         REFUSED_RECORDS.upsert(violations(records)),
     )
 
@@ -62,10 +61,7 @@ def add_net_sales(records: DataFrame, stored: DataFrame, warehouse: Warehouse, b
     if mark in warehouse.marks:
         return False
     sales = as_sales(keyed_changes(records), "seq", "transaction_id")
-    priors = booked_sales(stored, "transaction_id").selectExpr(
-        "transaction_id", "struct(transaction_date, category, amount) AS prior"
-    )
-    net = net_sales(sales, latest_per_key(sales, BY_ID).join(priors, BY_ID, "left"))
+    net = net_sales(sales, superseding(sales, booked_sales(stored, "transaction_id")))
     held = warehouse.read(ADDED_TOTALS).selectExpr(*CATEGORY.key, "total_sales AS stored_sales", "true AS is_held")
     totals = (
         held.join(net, list(CATEGORY.key), "full")

@@ -11,14 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillbook.functions.money import BALANCE_TYPE
-from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.totals import LEVELS, Level, add_balances, net_sales, open_balances
-from tillbook.operators.versions import BY_ID, as_sales
+from tillbook.operators.versions import SALE_COLUMNS, as_sales, superseding
 from tillbook.schemas import TRANSACTION_COLUMNS, TRANSACTION_DDL, VERSION_DDL
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Warehouse, Write
 
-TRANSACTIONS = Table("transactions", VERSION_DDL, key=("transaction_id",), newest_by="seq")
+TRANSACTIONS = Table("transactions", VERSION_DDL, key=("transaction_id",))
 QUARANTINE = Table("quarantine", "seq bigint, msg_value string, reject_reason string", key=("seq",))
 
 # The four tables as readers see them, here and in a database: without `seq` and `balance`.
@@ -92,17 +91,12 @@ class Ledger:
     @contextmanager
     def booking(self, versions: DataFrame, n_versions: int) -> Iterator[Booking]:
         """Work out the effect of `versions`: at most `n_versions` rows of `seq` and the twelve columns."""
-        held = as_sales(self.warehouse.lookup(TRANSACTIONS, versions, n_versions), "transaction_id", "seq")
-        replaced = held.selectExpr(
-            "transaction_id",
-            "seq AS held_seq",
-            "amount AS replaced_amount",
-            """if(transaction_date IS NULL OR category IS NULL, NULL,
-                  struct(transaction_date, category, amount)) AS prior""",
-        )
-        newer = latest_per_key(versions, BY_ID).join(replaced, BY_ID, "left").where("held_seq IS NULL OR seq > held_seq")
-        with cached(newer) as winners, cached(net_sales(as_sales(versions), as_sales(winners, "prior"))) as net:
+        held = self.warehouse.lookup(TRANSACTIONS, versions, n_versions, columns=["seq", *SALE_COLUMNS])
+        with (
+            cached(superseding(versions, as_sales(held, "transaction_id", "seq"))) as winners,
+            cached(net_sales(as_sales(versions), as_sales(winners, "prior"))) as net,
+        ):
             yield Booking(
-                applied=winners.selectExpr("seq", *TRANSACTION_COLUMNS, "replaced_amount"),
+                applied=winners.selectExpr("seq", *TRANSACTION_COLUMNS, "prior.amount AS replaced_amount"),
                 totals={level: add_balances(self.warehouse.read(TOTALS[level]), net, level) for level in LEVELS},
             )

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.schemas import KEY_COLUMNS, MAX_TEXT_LENGTH, TEXT_COLUMNS
 
 
+def is_too_long(text: str) -> str:
+    """SQL for whether a text doesn't fit. Its bytes are known and its code points aren't, so bytes come first."""
+    return f"(octet_length({text}) > {MAX_TEXT_LENGTH} AND char_length({text}) > {MAX_TEXT_LENGTH})"
+
+
 def _violation(column: str) -> str:
     null_key = f"WHEN {column} IS NULL THEN 'null_key'" if column in KEY_COLUMNS else ""
-    return f"CASE {null_key} WHEN char_length({column}) > {MAX_TEXT_LENGTH} THEN 'too_long' END"
+    return f"CASE {null_key} WHEN {is_too_long(column)} THEN 'too_long' END"
 
 
 def fits_tables() -> Column:

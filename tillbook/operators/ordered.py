@@ -10,7 +10,8 @@ ordinary size are left whole, and the result is the same wherever the cuts fall.
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from tillbook.operators.skew import fingerprint, has_fingerprint_in, sample_hot_
 class WindowValue(ABC):
     """A window function that can be computed per slice and then put together."""
 
+    # Whether the first of several copies of a row gets the same value as if it were alone.
+    ignores_copies = False
+
     def __init__(self, value: Column | str):
         self.value = value
 
@@ -39,6 +43,8 @@ class WindowValue(ABC):
 class Previous(WindowValue):
     """A struct of the given columns of the row before; null in a group's first row."""
 
+    ignores_copies = True
+
     def __init__(self, *columns: str):
         super().__init__(F.expr(f"struct({', '.join(columns)})"))
 
@@ -78,6 +84,8 @@ class RunningSum(WindowValue):
 class RunningMax(WindowValue):
     """The greatest non-null value up to and including the row."""
 
+    ignores_copies = True
+
     def within(self, window):
         return F.max(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
@@ -101,6 +109,7 @@ class OverGroup(WindowValue):
     def __init__(self, aggregate, value: Column | str):
         super().__init__(value)
         self.aggregate = aggregate
+        self.ignores_copies = aggregate is not F.sum
 
     def within(self, window):
         return self.aggregate(self.value).over(_whole(window))
@@ -131,23 +140,34 @@ class OrderedGroups:
         self._position = F.struct(*order)
         self._window = Window.partitionBy(*keys, self._slice).orderBy(*order)
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Keep one of each set of rows that tie on keys and order, which must be copies of each other."""
-        if any(cut == following for cuts in self._cuts.values() for cut, following in zip(cuts, cuts[1:])):
-            # No cut separates copies, so a flood of them is thinned before the shuffle.
-            return rows.distinct()
-        is_copy = F.lag(self._position).over(self._window).eqNullSafe(self._position)
-        return self._sliced(rows).withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-
     def annotate(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
         """Add one column per keyword. Rows that tie on the order come in any order."""
         rows = self._sliced(rows)
-        annotated = rows.withColumns({name: value.within(self._window) for name, value in values.items()})
-        if not self._cuts:
-            return annotated
+        return self._with_carried(self._within_slices(rows, values), rows, values)
 
+    def distinct(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
+        """Keep one of each set of rows that tie on keys and order, which must be copies; then `annotate`."""
+        if any(cut == following for cuts in self._cuts.values() for cut, following in pairwise(cuts)):
+            # No cut separates copies, so a flood of them is thinned before the shuffle.
+            return self.annotate(rows.distinct(), **values)
+        if not all(value.ignores_copies for value in values.values()):
+            return self.annotate(self.distinct(rows), **values)
+
+        rows = self._sliced(rows)
+        linked = self._within_slices(rows, {**values, "_before": Previous(*self._order)})
+        firsts = linked.where(~F.col("_before").eqNullSafe(self._position)).drop("_before")
+        return self._with_carried(firsts, rows, values)
+
+    def _within_slices(self, rows: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
+        return rows.withColumns({name: value.within(self._window) for name, value in values.items()})
+
+    def _with_carried(self, annotated: DataFrame, rows: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
+        """Complete the values of hot groups with what the other slices of `rows` add to them."""
+        if not self._cuts or not values:
+            return annotated
         place = [*self._keys, self._slice]
         slices = Window.partitionBy(*self._keys).orderBy(self._slice)
+        # One row per slice, and `sample_hot_groups` bounds the number of slices.
         carried = (
             rows.where(self._is_hot())
             .groupBy(*place)

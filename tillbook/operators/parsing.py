@@ -2,7 +2,7 @@
 
 The reasons, of which the first that applies is given:
 
-malformed    the value is null, blank or not strict JSON
+malformed    the value is null, blank or not strict JSON, or it repeats a member name
 not_object   it is JSON, but no object
 missing_key  a required member is absent; case matters, and a null member is present
 bad_value    price, quantity, total or date is null, unreadable, non-finite or out of range
@@ -17,13 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.wire import WireFormat
-from tillbook.schemas import (
-    KEY_COLUMNS,
-    MAX_TEXT_LENGTH,
-    TEXT_COLUMNS,
-    TRANSACTION_COLUMNS,
-    TRANSACTION_TYPES,
-)
+from tillbook.operators.constraints import is_too_long
+from tillbook.schemas import KEY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_TYPES
 
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _INTEGER = r"\A *[+-]?\d++ *\z"
@@ -42,15 +37,16 @@ def parse_messages(messages: DataFrame, wire: WireFormat, *fallbacks: WireFormat
     the `fallbacks`; if none accepts it, the reason is that of `wire`. Works on streams too.
     """
     rows = _with_frame(messages)
-    readings = []
-    for candidate in (wire, *fallbacks):
-        readings.append(f"_as_{candidate.name}")
-        rows = _with_reading(rows, candidate, readings[-1])
-    accepted_readings = [f"if({name}.reject_reason IS NULL, {name}, NULL)" for name in readings if fallbacks]
-    # Filters aren't pushed below a generator, so splitting the result doesn't repeat the decoding.
-    return rows.selectExpr(
-        *messages.columns, f"inline(array(coalesce({', '.join([*accepted_readings, readings[0]])})))"
-    )
+    if not fallbacks:
+        # Filters aren't pushed below a generator, so splitting the result doesn't repeat the decoding.
+        return _with_typed_values(rows, wire).selectExpr(*messages.columns, f"inline(array({_reading(wire)}))")
+
+    readings = {f"_as_{candidate.name}": candidate for candidate in (wire, *fallbacks)}
+    for name, candidate in readings.items():
+        typed = _with_typed_values(rows, candidate)
+        rows = typed.selectExpr(*rows.columns, f"explode(array({_reading(candidate)})) AS {name}")
+    first_accepted = " ".join(f"WHEN {name}.reject_reason IS NULL THEN {name}" for name in readings)
+    return rows.selectExpr(*messages.columns, f"inline(array(CASE {first_accepted} ELSE _as_{wire.name} END))")
 
 
 def accepted(parsed: DataFrame, *also: str) -> DataFrame:
@@ -95,19 +91,18 @@ def _with_frame(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_reading(rows: DataFrame, wire: WireFormat, name: str) -> DataFrame:
-    """Add a struct of the twelve typed values, `total_absent` and `reject_reason`."""
+def _with_typed_values(rows: DataFrame, wire: WireFormat) -> DataFrame:
+    """Add the struct `_text` of the format's members as text, and a column `_<name>` for each typed value."""
     as_text = ", ".join(f"`{member}`: string" for member in wire.members.values())
+    texts = rows.selectExpr("*", f"try_variant_get(_frame, '$[0]', 'struct<{as_text}>') AS _text")
+    return texts.selectExpr("*", *(f"{_typed_value(wire, column)} AS _{column}" for column in TRANSACTION_COLUMNS))
+
+
+def _reading(wire: WireFormat) -> str:
+    """SQL for a struct of the twelve typed values, `total_absent` and `reject_reason`."""
     values = ", ".join(f"_{column} AS {column}" for column in TRANSACTION_COLUMNS)
-    return (
-        rows.selectExpr("*", f"try_variant_get(_frame, '$[0]', 'struct<{as_text}>') AS _text")
-        .selectExpr("*", *(f"{_typed_value(wire, column)} AS _{column}" for column in TRANSACTION_COLUMNS))
-        .selectExpr(
-            *rows.columns,
-            f"""struct({values}, {_is_absent(wire, "total_amount")} AS total_absent,
-                       {_reject_reason(wire)} AS reject_reason) AS {name}""",
-        )
-    )
+    verdict = f"{_is_absent(wire, 'total_amount')} AS total_absent, {_reject_reason(wire)} AS reject_reason"
+    return f"struct({values}, {verdict})"
 
 
 def _text(wire: WireFormat, column: str) -> str:
@@ -142,7 +137,6 @@ def _typed_value(wire: WireFormat, column: str) -> str:
 
 
 def _reject_reason(wire: WireFormat) -> str:
-    required = [c for c in TRANSACTION_COLUMNS if c != "total_amount" or not wire.total_is_optional]
     unreadable = [
         f"(abs(_{column}) < double('inf')) IS NOT TRUE" if kind == "double" else f"_{column} IS NULL"
         for column, kind in TRANSACTION_TYPES.items()
@@ -151,10 +145,10 @@ def _reject_reason(wire: WireFormat) -> str:
     checks = {
         "malformed": ["NOT _is_json"],
         "not_object": ["_text IS NULL"],
-        "missing_key": [_is_absent(wire, column) for column in required],
+        "missing_key": [_is_absent(wire, column) for column in wire.required_columns],
         "bad_value": unreadable,
         "null_key": [f"_{column} IS NULL" for column in KEY_COLUMNS],
-        "too_long": [f"char_length(_{column}) > {MAX_TEXT_LENGTH}" for column in TEXT_COLUMNS],
+        "too_long": [is_too_long(f"_{column}") for column in TEXT_COLUMNS],
     }
     cases = " ".join(f"WHEN {' OR '.join(failures)} THEN '{reason}'" for reason, failures in checks.items())
     return f"CASE {cases} END"

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq", **also: Column) -> DataFrame:
     """The row with the greatest `order` for each key, nulls included, plus the aggregates in `also`."""
-    values = [F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *(value.alias(name) for name, value in also.items()))
+    values = ", ".join(name for name in rows.columns if name not in keys)
+    aggregates = (value.alias(name) for name, value in also.items())
+    latest = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({values}), {order}) AS _latest"), *aggregates)
+    return latest.selectExpr(*keys, "_latest.*", *also)
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
-) -> DataFrame:
-    """The first `k` rows of each group, numbered from 1 in the column `rank`."""
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in the column `rank`.
+
+    Spark turns the filter into a limit per group that every task applies before the shuffle.
+    """
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)

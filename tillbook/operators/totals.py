@@ -52,7 +52,7 @@ def current_totals(changes: DataFrame, level: Level) -> DataFrame:
     What a version adds, its successor takes back, so only each id's last version is summed. The
     other versions just mark their groups, which takes no shuffle by id.
     """
-    sales = with_year_and_month(as_sales(changes, "seq", "transaction_id"))
+    sales = with_year_and_month(as_sales(changes, "seq", *BY_ID)).select("seq", *BY_ID, *level.key, "amount")
     current = latest_per_key(sales, BY_ID).select(*level.key, "amount")
     visited = sales.selectExpr(*level.key, "0d AS amount")
     return current.unionByName(visited).groupBy(*level.key).agg(F.sum("amount").alias("total_sales"))
@@ -62,14 +62,15 @@ def moves(sales: DataFrame, group: Sequence[str], *also: str) -> DataFrame:
     """From sales with their `prior`: the sale entering its group, and the prior one leaving its own.
 
     Each row has the columns in `also` and `group`, a `balance`, and `n_transactions` of 1 or -1.
+    A sale with a null in one of the `group` columns is in no group, and gives no row.
     """
     entering = F.struct(*group, to_balance("amount").alias("balance"), F.expr("1L AS n_transactions"))
     leaving = F.struct(
         *(F.expr(f"prior.{name} AS {name}") for name in group),
         to_reversal("prior.amount").alias("balance"),
-        F.expr("if(prior IS NULL, 0L, -1L) AS n_transactions"),
+        F.expr("-1L AS n_transactions"),
     )
-    return sales.select(*also, F.inline(F.array(entering, leaving))).where("n_transactions != 0")
+    return sales.select(*also, F.inline(F.array(entering, leaving))).dropna(subset=list(group))
 
 
 def net_sales(versions: DataFrame, winners: DataFrame) -> DataFrame:

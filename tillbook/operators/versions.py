@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import sales_amount
 from tillbook.operators.ordered import Next, OrderedGroups, OverGroup, Previous, RowNumber
+from tillbook.operators.ranking import latest_per_key
 from tillbook.schemas import KEY_COLUMNS, TRANSACTION_COLUMNS
 
 BY_ID = ["transaction_id"]
 CONTENT_COLUMNS = tuple(name for name in TRANSACTION_COLUMNS if name != "transaction_id")
+# All that the totals need to know of a transaction.
+SALE_COLUMNS = ("transaction_id", "transaction_date", "product_category", "total_amount")
 
 
 def keyed_changes(records: DataFrame) -> DataFrame:
@@ -47,15 +50,26 @@ def with_prior(changes: DataFrame, held: DataFrame | None = None, n_rows: int |
     prior = Previous(*(name for name in columns if name not in BY_ID))
     if held is None:
         groups = OrderedGroups(changes, BY_ID, ["seq"], n_rows)
-        return groups.annotate(groups.distinct(changes), prior=prior).selectExpr(*columns, "prior")
+        return groups.distinct(changes, prior=prior).selectExpr(*columns, "prior")
 
     changes = changes.selectExpr("*", "false AS _held")
     groups = OrderedGroups(changes, BY_ID, ["seq", "_held"], n_rows)
     versions = changes.unionByName(held.selectExpr("*", "true AS _held"), allowMissingColumns=True)
-    linked = groups.annotate(
-        groups.distinct(versions), prior=prior, _seen=OverGroup(F.max, F.expr("if(_held, seq, NULL)"))
-    )
-    return linked.where("NOT _held AND (_seen IS NULL OR seq > _seen)").selectExpr(*columns, "prior")
+    seen = {"_seen": OverGroup(F.max, F.expr("if(_held, seq, NULL)"))} if "seq" in held.columns else {}
+    linked = groups.distinct(versions, prior=prior, **seen).where("NOT _held")
+    return (linked.where("_seen IS NULL OR seq > _seen") if seen else linked).selectExpr(*columns, "prior")
+
+
+def superseding(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """Each id's last change, with `prior`, a struct of its version in `held`; null for a new id.
+
+    Whatever the changes in between add, their successors take back, so totals need no more than
+    this. A held version with a `seq` stays in force against changes up to that `seq`.
+    """
+    values = ", ".join(name for name in held.columns if name not in BY_ID)
+    priors = held.selectExpr(*BY_ID, f"struct({values}) AS prior")
+    linked = latest_per_key(changes, BY_ID).join(priors, BY_ID, "left")
+    return linked.where("prior.seq IS NULL OR seq > prior.seq") if "seq" in held.columns else linked
 
 
 def repeats_prior() -> Column:
@@ -66,10 +80,8 @@ def repeats_prior() -> Column:
 
 def current_versions(changes: DataFrame) -> DataFrame:
     """The last version of each transaction, with its `seq` and the id's number of distinct changes."""
-    changes = changes.select("seq", *TRANSACTION_COLUMNS)
-    groups = OrderedGroups(changes, BY_ID, ["seq"])
-    counted = groups.annotate(groups.distinct(changes), n_changes=RowNumber(), later=Next("seq"))
-    return counted.where("later IS NULL").select(*TRANSACTION_COLUMNS, "seq", "n_changes")
+    latest = latest_per_key(changes.select(*TRANSACTION_COLUMNS, "seq"), BY_ID)
+    return latest.join(changes.groupBy(*BY_ID).agg(F.count_distinct("seq").alias("n_changes")), BY_ID)
 
 
 def prior_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -107,11 +119,8 @@ def version_history(changes: DataFrame) -> DataFrame:
     Unchanged redeliveries don't start a version; they are counted in `n_deliveries`.
     """
     groups = OrderedGroups(changes, BY_ID, ["seq"])
-    deliveries = groups.annotate(
-        groups.distinct(changes),
-        prior=Previous(*CONTENT_COLUMNS),
-        place=RowNumber(),
-        n_changes=OverGroup(F.sum, F.lit(1)),
+    deliveries = groups.distinct(
+        changes, prior=Previous(*CONTENT_COLUMNS), place=RowNumber(), n_changes=OverGroup(F.sum, F.lit(1))
     )
     versions = groups.annotate(
         deliveries.where(~repeats_prior()), version_no=RowNumber(), successor=Next("seq", "arrived_at", "place")

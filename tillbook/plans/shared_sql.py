@@ -27,7 +27,6 @@ def judged_messages(name: str, table: str, wire: WireFormat) -> str:
     """Every message of `table` with the twelve columns, `total_absent` and `reject_reason`."""
     text = {column: f"json_extract_string(j, '$.{member}')" for column, member in wire.members.items()}
     kind = {column: f"json_type(j, '$.{member}')" for column, member in wire.members.items()}
-    required = [column for column in kind if column != "total_amount" or not wire.total_is_optional]
 
     def number(column: str) -> str:
         return rf"""CASE WHEN regexp_full_match({text[column]}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
@@ -38,7 +37,7 @@ def judged_messages(name: str, table: str, wire: WireFormat) -> str:
     SELECT * EXCLUDE (j), CASE
         WHEN j IS NULL THEN 'malformed'
         WHEN json_type(j) != 'OBJECT' THEN 'not_object'
-        WHEN {" OR ".join(f"{kind[column]} IS NULL" for column in required)} THEN 'missing_key'
+        WHEN {" OR ".join(f"{kind[column]} IS NULL" for column in wire.required_columns)} THEN 'missing_key'
         WHEN isfinite(product_price) IS NOT TRUE OR isfinite(total_amount) IS NOT TRUE
             OR product_quantity IS NULL OR transaction_date IS NULL THEN 'bad_value'
         WHEN transaction_id IS NULL OR product_category IS NULL THEN 'null_key'

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column more than doubles the time to plan a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default cache holds, so each would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,18 +62,41 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lost partitions are computed again from lineage."""
-    rows.persist()
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, use those of the `settings` that the session hasn't chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
-        yield rows
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def cached_and_counted(rows: DataFrame) -> Iterator[int]:
+    """Cache `rows` for the length of a block, and give their number. Lost partitions come back from lineage.
+
+    Counting fills the cache, so that jobs which then run side by side don't each compute the rows.
+    """
+    # Without this, a cached result keeps every shuffle partition, and a small one is written as many tiny files.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
+    try:
+        yield rows.count()
     finally:
         rows.unpersist()
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block."""
+    with cached_and_counted(rows):
+        yield rows
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so that small jobs share the cluster."""
     if len(items) < 2:
         return [action(item) for item in items]

@@ -2,8 +2,11 @@
 
 Parquet can't be updated in place, and the transactions must never disagree with their totals. So
 every write goes to a new folder, a *part*, and one small JSON file then lists the parts that make up
-each table. A job that dies before that file is in place has changed nothing. An upsert writes only
-its own rows; reading takes the newest row of each key.
+each table. A job that dies before that file is in place has changed nothing.
+
+An upsert writes only its own rows, and reading takes the newest row of each key. Parts are merged
+as they pile up. Large merged parts are partitioned by a hash of the key, so that a small batch
+looks up its keys in a few partitions however large the table has grown.
 """
 
 import json
@@ -23,13 +26,17 @@ from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.skew import prune_to_keys
 from tillbook.session import new_work_folder, side_by_side
 
+BUCKET_BYTES_SETTING = "spark.tillbook.bucketBytes"
+
 MAX_PARTS = 8
+MAX_BUCKETS = 1 << 16
 _COMMITS = "commits"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and key. A table without a key only grows.
+    """A table's name, columns and key. Key columns hold no nulls, and a table without a key only grows.
 
     Of two rows with one key, the one with the greater `newest_by` column wins, and else the one
     written later. A row that fails the SQL condition `live` counts as deleted.
@@ -68,8 +75,11 @@ class Write(NamedTuple):
 
 
 class Part(NamedTuple):
+    """A Parquet folder that never changes. `n_buckets` is a power of two, and 1 if it isn't split by key."""
+
     folder: str
     n_bytes: int
+    n_buckets: int = 1
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -87,7 +97,9 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._retention_seconds = retention_seconds
+        self._bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(32 << 20)))
         self._superseded: deque[tuple[float, str]] = deque()
+        self._opened: dict[tuple[Table, Part], DataFrame] = {}
         self._lock = threading.Lock()
         self.version = self._last_version()
         state = json.loads(self._folder.read_text(_commit_name(self.version))) if self.version else {}
@@ -111,22 +123,37 @@ class Warehouse:
             if absent:
                 self._publish(absent, {})
 
+    def parts(self, table: Table) -> list[Part]:
+        """The table's parts, oldest first."""
+        return self._parts.get(table.name, [])
+
     def was_written(self, table: Table) -> bool:
-        return bool(self._parts.get(table.name))
+        return bool(self.parts(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows. Later commits don't change the result."""
-        parts = self._parts.get(table.name, [])
-        return _live(table, _newest(table, self._scan(table, parts), len(parts)))
-
-    def lookup(self, table: Table, wanted: DataFrame, n_wanted: int, by: Sequence[str] = ()) -> DataFrame:
+        scans = [self._open(table, part).selectExpr(*table.schema.names) for part in self.parts(table)]
+        if len(scans) < 2 or not table.key or table.newest_by:
+            return _live(table, _newest(table, scans or [self._no_rows(table)]))
+        # The oldest part is usually most of the table. While the others are small, it isn't shuffled.
+        oldest, *later = scans
+        kept = oldest.join(reduce(DataFrame.union, later), list(table.key), "left_anti")
+        return _live(table, _newest(table, later).unionByName(kept))
+
+    def lookup(
+        self, table: Table, wanted: DataFrame, n_wanted: int, by: Sequence[str] = (), columns: Sequence[str] = ()
+    ) -> DataFrame:
         """Like `read`, but pruned to the keys in `wanted` before any shuffle; see `prune_to_keys`.
 
-        `by` names some of the key columns, to match on those alone.
+        `by` names the first few key columns, to match on those alone. `columns` limits what is read.
         """
-        parts = self._parts.get(table.name, [])
-        matches = prune_to_keys(self._scan(table, parts), wanted, by or table.key, n_wanted)
-        return _live(table, _newest(table, matches, len(parts)))
+        parts, columns = self.parts(table), columns or table.schema.names
+        if not parts:
+            return self._no_rows(table).selectExpr(*columns)
+        buckets = _buckets_of(table, wanted, max(part.n_buckets for part in parts))
+        scans = [_in_buckets(self._open(table, part), part, buckets).selectExpr(*columns) for part in parts]
+        matches = prune_to_keys(_stacked(scans), wanted, by or table.key, n_wanted)
+        return _live(table, _one_per_key(table, matches) if len(parts) > 1 else matches.drop("_part"))
 
     def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
         """Apply writes to different tables in one step, and with them save `marks`: small JSON values."""
@@ -149,41 +176,57 @@ class Warehouse:
         """Write rows to a new folder, which no reader sees before a commit lists it."""
         name = self._folder.draft(f"{table.name}/v{self.version + 1:010d}")
         typed = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
-        rows.selectExpr(*typed).write.partitionBy(*partition_by).parquet(self._folder.path(name))
+        folders_only = [column for column in partition_by if column not in table.schema.names]
+        rows.selectExpr(*typed, *folders_only).write.partitionBy(*partition_by).parquet(self._folder.path(name))
         return Part(name, self._folder.size(name))
 
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)}, 0 AS _part WHERE false")
-        scans = (
-            self.spark.read.schema(table.ddl)
-            .parquet(self._folder.path(part.folder))
-            .selectExpr(*table.schema.names, f"{place} AS _part")
-            for place, part in enumerate(parts)
-        )
-        return reduce(DataFrame.union, scans)
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _open(self, table: Table, part: Part) -> DataFrame:
+        """The part's rows. Its files are listed only once."""
+        rows = self._opened.get((table, part))
+        if rows is None:
+            schema = table.ddl if part.n_buckets == 1 else f"{table.ddl}, {_BUCKET} int"
+            rows = self._opened[table, part] = self.spark.read.schema(schema).parquet(self._folder.path(part.folder))
+        return rows
 
     def _parts_after(self, write: Write) -> list[Part]:
-        kept = [] if write.replaces_all else self._parts.get(write.table.name, [])
+        kept = [] if write.replaces_all else self.parts(write.table)
         parts = [*kept, self.write_part(write.table, write.rows, write.partition_by)]
-        return self._merge_newest(write.table, parts) if len(parts) > MAX_PARTS else parts
+        first = self._first_to_merge(write.table, parts) if len(parts) > MAX_PARTS else None
+        if first is None:
+            return parts
+        merged = self._merge(write.table, parts[first:], is_whole_table=first == 0)
+        self._folder.discard(parts[-1].folder)
+        return [*parts[:first], merged]
 
-    def _merge_newest(self, table: Table, parts: list[Part]) -> list[Part]:
-        """Merge the newest parts, from the first that the later ones together have outgrown.
+    def _first_to_merge(self, table: Table, parts: list[Part]) -> int | None:
+        """The first part that the later ones together have outgrown, or that is large and still lacks buckets.
 
         A part is thus rewritten only when that doubles it, and sizes halve from each part to the next,
         so both the rewrites per row and the number of parts grow with the logarithm of the table's size.
         """
-        sizes = [part.n_bytes for part in parts]
-        first = next((i for i in range(len(parts) - 1) if sizes[i] <= sum(sizes[i + 1 :])), None)
-        if first is None:
-            return parts
-        rows = _newest(table, self._scan(table, parts[first:]), len(parts) - first)
+        for place, part in enumerate(parts[:-1]):
+            outgrown = part.n_bytes <= sum(later.n_bytes for later in parts[place + 1 :])
+            if outgrown or part.n_buckets == 1 < self._bucket_count(table, part.n_bytes):
+                return place
+        return None
+
+    def _bucket_count(self, table: Table, n_bytes: int) -> int:
+        wanted = max(1, n_bytes // self._bucket_bytes) if table.key else 1
+        return min(MAX_BUCKETS, 1 << (wanted.bit_length() - 1))
+
+    def _merge(self, table: Table, parts: list[Part], is_whole_table: bool) -> Part:
+        rows = _newest(table, [self._open(table, part).selectExpr(*table.schema.names) for part in parts])
         # A deleted row must stay for as long as an older part may hold its key.
-        merged = self.write_part(table, (rows if first else _live(table, rows)).hint("rebalance"))
-        self._folder.discard(parts[-1].folder)
-        return [*parts[:first], merged]
+        rows = _live(table, rows) if is_whole_table else rows
+        n_buckets = self._bucket_count(table, sum(part.n_bytes for part in parts))
+        if n_buckets == 1:
+            return self.write_part(table, rows.hint("rebalance"))
+        bucketed = rows.selectExpr("*", _bucket(table, n_buckets)).hint("rebalance", _BUCKET)
+        return self.write_part(table, bucketed, [_BUCKET])._replace(n_buckets=n_buckets)
 
     def _last_version(self) -> int:
         name = self._folder.last_name(_COMMITS)
@@ -209,6 +252,9 @@ class Warehouse:
         self._retire(dropped)
 
     def _retire(self, names: Sequence[str]) -> None:
+        for table, part in list(self._opened):
+            if part.folder in names:
+                del self._opened[table, part]
         now = time.monotonic()
         self._superseded.extend((now, name) for name in names)
         while self._superseded and now - self._superseded[0][0] >= self._retention_seconds:
@@ -219,11 +265,38 @@ def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:010d}.json"
 
 
-def _newest(table: Table, rows: DataFrame, n_parts: int) -> DataFrame:
-    if table.key and n_parts > 1:
-        order = f"struct({table.newest_by}, _part)" if table.newest_by else "_part"
-        rows = latest_per_key(rows, table.key, order)
-    return rows.selectExpr(*table.schema.names)
+def _bucket(table: Table, n_buckets: int) -> str:
+    return f"int(pmod(xxhash64({table.key[0]}), {n_buckets})) AS {_BUCKET}"
+
+
+def _buckets_of(table: Table, wanted: DataFrame, n_buckets: int) -> list[int]:
+    """The buckets that the wanted keys fall into, of at most `MAX_BUCKETS`."""
+    if n_buckets == 1:
+        return [0]
+    return [bucket for (bucket,) in wanted.selectExpr(_bucket(table, n_buckets)).distinct().collect()]
+
+
+def _in_buckets(rows: DataFrame, part: Part, buckets: Sequence[int]) -> DataFrame:
+    """The part's rows in some buckets, which may be those of a finer split than its own."""
+    own = {bucket % part.n_buckets for bucket in buckets}
+    if 2 * len(own) > part.n_buckets:
+        return rows
+    return rows.where(f"{_BUCKET} IN ({', '.join(map(str, own))})" if own else "false")
+
+
+def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.selectExpr("*", f"{place} AS _part") for place, rows in enumerate(scans)))
+
+
+def _one_per_key(table: Table, stacked: DataFrame) -> DataFrame:
+    order = f"struct({table.newest_by}, _part)" if table.newest_by else "_part"
+    return latest_per_key(stacked, table.key, order).selectExpr(*stacked.columns[:-1])
+
+
+def _newest(table: Table, scans: Sequence[DataFrame]) -> DataFrame:
+    if table.key and len(scans) > 1:
+        return _one_per_key(table, _stacked(scans))
+    return reduce(DataFrame.union, scans)
 
 
 def _live(table: Table, rows: DataFrame) -> DataFrame:

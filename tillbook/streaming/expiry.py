@@ -40,9 +40,9 @@ def start_expiring_totals(
         before = datetime.fromisoformat(warehouse.marks.get(_CLOCK_MARK, datetime.min.isoformat()))
         after = max(before, batch.rows.agg(F.max("arrived_at")).first()[0])
         held = warehouse.lookup(RECENT_VERSIONS, batch.rows, batch.n_rows)
-        with cached(with_prior(_with_clock(batch, before), held, batch.n_rows)) as changes:
+        with cached(with_prior(batch.rows, held, batch.n_rows)) as changes:
             remembered = F.when(F.expr("clock - prior.arrived_at") <= memory, F.col("prior"))
-            moved = moves(changes.withColumn("prior", remembered), DAY.key)
+            moved = moves(_with_clock(changes, batch.n_rows, before).withColumn("prior", remembered), DAY.key)
             totals = add_to_tallies(warehouse.read(STANDING_SALES), moved, DAY.key)
             versions = changes.select(*RECENT_VERSIONS.schema.names)
             if after.date() == before.date():
@@ -56,11 +56,10 @@ def start_expiring_totals(
     return start_job(STANDING_SALES.name, sales, warehouse, run, book, replay_safe=False)
 
 
-def _with_clock(batch: MicroBatch, before: datetime) -> DataFrame:
-    """Add `clock`: the latest arrival up to and including each row."""
-    in_order = OrderedGroups(batch.rows, [], ["seq"], batch.n_rows)
-    clocked = in_order.annotate(in_order.distinct(batch.rows), clock=RunningMax("arrived_at"))
-    return clocked.select(*batch.rows.columns, F.greatest("clock", _literal(before)).alias("clock"))
+def _with_clock(changes: DataFrame, n_rows: int, before: datetime) -> DataFrame:
+    """Add `clock`: the latest arrival up to and including each change."""
+    clocked = OrderedGroups(changes, [], ["seq"], n_rows).annotate(changes, clock=RunningMax("arrived_at"))
+    return clocked.select(*changes.columns, F.greatest("clock", _literal(before)).alias("clock"))
 
 
 def _literal(wall_clock: datetime) -> Column:

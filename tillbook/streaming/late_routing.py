@@ -55,5 +55,6 @@ def start_late_routing(
         late = batch.rows.where("late IS NOT NULL").select("window_start", "late.*")
         batch.commit(HOURLY_SALES.replace(hours), LATE_RECORDS.append(late))
 
+    firsts = first_arrivals(sales, BY_ID).drop(*BY_ID)
     with state_on_disk(warehouse.spark):
-        return start_job("late_routing", first_arrivals(sales, BY_ID), warehouse, run, route, replay_safe=False)
+        return start_job("late_routing", firsts, warehouse, run, route, replay_safe=False)

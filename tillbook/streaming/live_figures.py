@@ -1,5 +1,7 @@
 """Live figures for dashboards, kept current from the stream of typed records. No record is too late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +10,11 @@ from tillbook.analytics.sketches import customer_sketch
 from tillbook.functions.clock import window_start
 from tillbook.functions.money import sales_amount, to_cents
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.totals import CATEGORY, moves
+from tillbook.operators.totals import CATEGORY
 from tillbook.operators.versions import as_sales, keyed_changes
-from tillbook.session import cached
+from tillbook.session import cached, cached_and_counted
 from tillbook.sinks.warehouse import Table, Warehouse
-from tillbook.streaming.memory import TALLY_DDL, add_to_tallies, linked_to_prior
+from tillbook.streaming.memory import TALLY_DDL, add_to_tallies, last_changes, net_moves
 from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job
 
 SLIDING_SALES = Table(
@@ -33,6 +35,8 @@ LEADERBOARD = Table(
 )
 DAILY_BUYERS = Table("daily_buyers", f"{CATEGORY.key_ddl}, approx_customers bigint", CATEGORY.key)
 
+_MAX_DAYS = date.max.toordinal()
+
 
 def start_sliding_sales(
     records: DataFrame, warehouse: Warehouse, run: RunSettings, step_minutes: int = 15, steps: int = 4
@@ -49,10 +53,12 @@ def start_sliding_sales(
     starts = ", ".join(f"step - INTERVAL {n * step_minutes} MINUTES" for n in range(steps))
 
     def slide(batch: MicroBatch) -> None:
-        with linked_to_prior(batch) as (changes, remember):
-            moved = moves(changes, ["step", "category"]).selectExpr("*", f"explode(array({starts})) AS window_start")
-            held = warehouse.lookup(SLIDING_SALES, moved, 2 * steps * batch.n_rows)
-            batch.commit(SLIDING_SALES.upsert(add_to_tallies(held, moved, SLIDING_SALES.key)), remember)
+        with last_changes(batch) as (changes, remember):
+            per_step = net_moves(changes, ["step", "category"])
+            with cached_and_counted(per_step) as n_steps:
+                moved = per_step.selectExpr("*", f"explode(array({starts})) AS window_start")
+                held = warehouse.lookup(SLIDING_SALES, moved, steps * n_steps)
+                batch.commit(SLIDING_SALES.upsert(add_to_tallies(held, moved, SLIDING_SALES.key)), remember)
 
     return start_job(SLIDING_SALES.name, sales, warehouse, run, slide)
 
@@ -70,14 +76,13 @@ def start_leaderboard(
     by_day = ["transaction_date"]
 
     def rank_again(batch: MicroBatch) -> None:
-        with linked_to_prior(batch) as (changes, remember):
-            moved = moves(changes, PRODUCT_SALES.key).where("product_id IS NOT NULL")
-            days = moved.select(*by_day).distinct()
-            held = warehouse.lookup(PRODUCT_SALES, days, 2 * batch.n_rows, by=by_day)
+        with last_changes(batch) as (changes, remember):
+            moved = moves(changes, PRODUCT_SALES.key)
+            held = warehouse.lookup(PRODUCT_SALES, moved.select(*by_day).distinct(), _MAX_DAYS, by=by_day)
             with cached(add_to_tallies(held, moved, PRODUCT_SALES.key)) as tallies:
                 sold = tallies.where(PRODUCT_SALES.live).withColumn("total_sales", to_cents("total_sales"))
                 ranked = top_per_group(sold, by_day, [F.desc("total_sales"), "product_id"], size, "sales_rank")
-                other_days = warehouse.read(LEADERBOARD).join(days, by_day, "left_anti")
+                other_days = warehouse.read(LEADERBOARD).join(tallies.select(*by_day).distinct(), by_day, "left_anti")
                 board = other_days.unionByName(ranked.select(*other_days.columns))
                 batch.commit(PRODUCT_SALES.upsert(tallies.where("touched")), LEADERBOARD.replace(board), remember)
 

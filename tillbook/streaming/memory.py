@@ -4,12 +4,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import BALANCE_TYPE, balance_amount, sum_balances
 from tillbook.operators.ranking import latest_per_key
-from tillbook.operators.versions import BY_ID, with_prior
+from tillbook.operators.totals import moves
+from tillbook.operators.versions import BY_ID, superseding, with_prior
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Write
 from tillbook.streaming.runtime import MicroBatch
@@ -43,6 +44,15 @@ def linked_to_prior(batch: MicroBatch) -> Iterator[Linked]:
         yield Linked(changes, memory.upsert(latest_per_key(changes.drop("prior"), BY_ID)))
 
 
+@contextmanager
+def last_changes(batch: MicroBatch) -> Iterator[Linked]:
+    """Like `linked_to_prior`, but only each id's last change, linked to its version from before the batch."""
+    memory = last_versions_table(batch.job, batch.rows)
+    held = batch.warehouse.lookup(memory, batch.rows, batch.n_rows)
+    with cached(superseding(batch.rows, held)) as changes:
+        yield Linked(changes, memory.upsert(changes))
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stream of each key's first row, for update mode.
 
@@ -58,17 +68,22 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def add_to_tallies(held: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The tallies of `TALLY_DDL` after adding `moves` to the `held` ones; `touched` marks those affected."""
+def net_moves(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group that changes enter or their priors leave, the net `n_transactions` and `balance`."""
+    return moves(changes, keys).groupBy(*keys).agg(*_tally_sums())
+
+
+def _tally_sums() -> list[Column]:
+    return [F.sum("n_transactions").alias("n_transactions"), sum_balances().alias("balance")]
+
+
+def add_to_tallies(held: DataFrame, moved: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The tallies of `TALLY_DDL` after adding what has `moved` to the `held` ones; `touched` marks those affected."""
     columns = [*keys, "n_transactions", "balance"]
     return (
         held.selectExpr(*columns, "false AS touched")
-        .union(moves.selectExpr(*columns, "true AS touched"))
+        .union(moved.selectExpr(*columns, "true AS touched"))
         .groupBy(*keys)
-        .agg(
-            F.sum("n_transactions").alias("n_transactions"),
-            sum_balances().alias("balance"),
-            F.expr("any(touched) AS touched"),
-        )
+        .agg(*_tally_sums(), F.expr("any(touched) AS touched"))
         .withColumn("total_sales", balance_amount())
     )

@@ -5,15 +5,15 @@ with its writes, and a batch whose number is already there is skipped.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import cached, new_work_folder
+from tillbook.session import cached_and_counted, default_settings, new_work_folder
 from tillbook.sinks.warehouse import Warehouse, Write
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,14 @@ log = logging.getLogger(__name__)
 # How often a job that runs continuously looks for new messages.
 DEFAULT_INTERVAL = "200 milliseconds"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads its own changes instead of a snapshot, and doesn't read each key a second time.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -96,9 +102,8 @@ def start_job(
         last_query_id, last_number = warehouse.marks.get(job, (query_id, -1))
         if last_query_id != query_id and not replay_safe:
             raise LostProgressError(f"{job}: restore the checkpoint, or start on an empty target")
-        with cached(rows):
-            # Spark saves a stream's state as its rows are computed, so even a repeated batch is counted.
-            n_rows = rows.count()
+        # Spark saves a stream's state as its rows are computed, so even a repeated batch is counted.
+        with cached_and_counted(rows) as n_rows:
             if last_query_id == query_id and number <= last_number:
                 log.info("%s: batch %d had been applied before the restart", job, number)
             elif n_rows:
@@ -131,14 +136,6 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let queries started in the block keep their state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    return default_settings(spark, _STATE_ON_DISK)
