@@ -4,13 +4,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.sources.tables import TABLE_SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str | Path):
-    """The result of DuckDB SQL over the tables in a data folder, as an Arrow table."""
+def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
+    """The result of DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
@@ -40,7 +41,17 @@ def assert_same_rows(got: list[tuple], expected: list[tuple]) -> None:
     assert len(got) == len(expected), (len(got), len(expected))
 
 
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """All rows in a fixed order."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    return sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key)
+
+
+def dicts(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     got, expected = result.toArrow(), run_sql(sql, data_dir)
     assert got.column_names == expected.column_names, (got.column_names, expected.column_names)
-    assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (got, expected)))
+    assert_same_rows(tuples(got), tuples(expected))

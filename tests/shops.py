@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -28,9 +29,15 @@ SKIPPED_TIME = datetime(2024, 3, 10, 2, 30, 0, 1)
 REPEATED_TIME = datetime(2024, 11, 3, 1, 30)
 
 
-def arrow_table(rows: list[dict], ddl: str) -> pa.Table:
-    fields = [column.split() for column in ddl.split(",")]
-    return pa.Table.from_pylist(rows, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields]))
+def arrow_table(rows: list[dict | tuple], ddl: str) -> pa.Table:
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def sample_shop(scale: str) -> str:
+    """The data folder of the sample shop at the scale sf0.001, sf0.01 or sf0.1."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def write_shop(folder: Path, **tables: list[dict]) -> str:

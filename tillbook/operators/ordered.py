@@ -149,7 +149,7 @@ class OrderedGroups:
         """Keep one of each set of rows that tie on keys and order, which must be copies; then `annotate`."""
         if any(cut == following for cuts in self._cuts.values() for cut, following in pairwise(cuts)):
             # No cut separates copies, so a flood of them is thinned before the shuffle.
-            return self.annotate(rows.distinct(), **values)
+            return self.annotate(rows.dropDuplicates([*self._keys, *self._order]), **values)
         if not all(value.ignores_copies for value in values.values()):
             return self.annotate(self.distinct(rows), **values)
 
