@@ -37,15 +37,29 @@ def test_both_jobs_agree_on_published_sales(tillbook, tmp_path):
 
 
 def test_a_dump_is_backfilled_checked_and_indexed(tillbook, topic):
-    topic.send([message(1, sale("a")), message(2, "not JSON")])
-    tillbook("dump --source @topic --to @dump")
+    topic.send([message(0, sale("a", product_category="toys")), message(1, sale("a")), message(2, "not JSON")])
+    tillbook("dump --source @topic --to @dump --compact")
     tillbook("backfill --dump @dump --target @books")
     assert "kitchenware" not in tillbook("repair --target @books --check-only")
+    assert "toys" not in tillbook("show --target @books sales_per_category")
+    assert "Oak spoon" in tillbook("search --target @books 'acme OAK'")
     tillbook("reindex --ledger @books --target @index")
     assert tillbook("show --target @index") == "documents\n"
     assert '"product_name":"Oak spoon"' in tillbook("show --target @index documents")
 
 
+def test_topics_are_ingested_by_name(tillbook, topic):
+    topic.send([message(1, sale())])
+    tillbook("ingest --target @books webshop=@topic tills=@empty")
+    assert "webshop" in tillbook("show --target @books transactions_of_all_topics")
+
+
+def test_a_batch_is_not_added_again(tillbook):
+    shop = sample_shop("sf0.001")
+    line = f"merge add --batch {shop}/txn_changes.parquet --data {shop} --target @books"
+    assert tillbook(line) == "" and "had been added before" in tillbook(line)
+
+
 def test_fail_fast_ends_with_the_place_and_the_reason(tillbook, topic):
     topic.send([message(1, sale()), message(2, "[]")])
     with pytest.raises(SystemExit, match="seq 2: not_object"):

@@ -135,8 +135,8 @@ def test_missing_categories_are_those_usual_for_the_product(spark, shop, stored)
 
 
 def test_imputation_ignores_case_and_falls_back_on_the_commonest_category(frame):
-    tents = [sale(f"a{n}", product_name="Dome tent", product_brand="Fell", product_category="camping") for n in range(400)]
-    spoons = [sale(f"b{n}") for n in range(500)]
+    tent = {"product_name": "Dome tent", "product_brand": "Fell", "product_category": "camping"}
+    tents, spoons = [sale(f"a{n}", **tent) for n in range(400)], [sale(f"b{n}") for n in range(500)]
     unknown = [
         sale("tent", product_name="DOME TENT", product_brand="fell", product_category=None),
         sale("blank", product_name=None, product_brand=None, product_category=None),

@@ -9,7 +9,7 @@ from tillbook import session
 from tillbook.schemas import MESSAGE_DDL
 from tillbook.sources.demo import CHOICES, demo_outbox
 from tillbook.sources.dumps import read_dump, write_dump
-from tillbook.sources.replay import replay_table
+from tillbook.sources.replay import MIN_BATCHES_SETTING, replay_table
 from tillbook.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 
 
@@ -28,7 +28,8 @@ def test_kafka_records_become_messages_in_offset_order(spark):
     records = spark.sql(
         """SELECT binary(key) AS key, binary(value) AS value, `partition`, bigint(`offset`) AS `offset`,
             timestamp'2024-03-10 02:30:00.25Z' AS `timestamp`
-        FROM VALUES ('k', 'é', 3, 0), (NULL, NULL, 0, 1), ('k', 'later', 3, 1) AS t(key, value, `partition`, `offset`)"""
+        FROM VALUES ('k', 'é', 3, 0), (NULL, NULL, 0, 1), ('k', 'later', 3, 1)
+            AS t(key, value, `partition`, `offset`)"""
     )
     messages = sorted(tuples(from_kafka_records(records)))
     assert [row[1:3] for row in messages] == [("k", "é"), (None, None), ("k", "later")]
@@ -54,9 +55,10 @@ def test_a_dump_reads_back_unchanged(spark, frame, tmp_path):
     assert tuples(read_dump(spark, str(tmp_path / "dump"))) == tuples(messages)
 
 
-def test_a_replay_delivers_every_row_in_rising_ranges(spark, tmp_path, run):
+def test_a_replay_delivers_every_row_in_rising_ranges(spark, tmp_path, run, setting):
+    setting(MIN_BATCHES_SETTING, 5)
     log, batches = awkward_shop()["txn_messages"], []
-    stream = replay_table(spark, write_shop(tmp_path / "shop", txn_messages=log), "txn_messages", batches=5)
+    stream = replay_table(spark, write_shop(tmp_path / "shop", txn_messages=log), "txn_messages")
     writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append([row.seq for row in rows.collect()]))
     writer.option("checkpointLocation", run.progress).trigger(availableNow=True).start().awaitTermination()
     assert len(batches) == 5 and all(max(earlier) < min(later) for earlier, later in pairwise(batches))

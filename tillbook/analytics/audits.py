@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import seconds_between
 from tillbook.functions.money import HALF_CENT, finite_or_null, is_finite, price_times_quantity, to_cents
-from tillbook.operators.ordered import OrderedGroups, Previous
+from tillbook.operators.ordered import OrderedGroups, Previous, RunningMax
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.operators.skew import Lookup
+from tillbook.session import cut_lineage
 
 
 def wrong_totals(transactions: DataFrame) -> DataFrame:
@@ -47,6 +48,28 @@ def repeated_charges(transactions: DataFrame, within_seconds: float = 60) -> Dat
     ).where(F.col("gap_seconds") <= within_seconds)
 
 
+def matched_refunds(transactions: DataFrame) -> DataFrame:
+    """Each refund, a negative quantity, with the customer's last purchase of that product up to its time.
+
+    `status` is 'no_purchase' if there is none, 'excessive' if it had fewer units, and else 'matched'.
+    """
+    keys, order = ["customer_id", "product_id"], ["transaction_date", "is_refund", "transaction_id"]
+    columns = [*keys, "transaction_date", "transaction_id", "product_quantity"]
+    rows = transactions.select(*columns).dropna().selectExpr("*", "product_quantity < 0 AS is_refund")
+    rows = cut_lineage(Lookup(rows.where("is_refund").select(*keys).distinct(), keys).join_to(rows, "left_semi"))
+    purchase = F.when(F.col("product_quantity") > 0, F.struct("transaction_date", "transaction_id", "product_quantity"))
+    linked = OrderedGroups(rows, keys, order).annotate(rows, purchase=RunningMax(purchase))
+    return linked.where("is_refund").selectExpr(
+        "transaction_id",
+        *keys,
+        "-bigint(product_quantity) AS units",
+        "purchase.transaction_id AS purchase_id",
+        "datediff(date(transaction_date), date(purchase.transaction_date)) AS days_since",
+        """CASE WHEN purchase IS NULL THEN 'no_purchase'
+            WHEN purchase.product_quantity < units THEN 'excessive' ELSE 'matched' END AS status""",
+    )
+
+
 def far_outliers(transactions: DataFrame, spreads: float = 3) -> DataFrame:
     """Transactions more than `spreads` interquartile ranges outside the quartiles of their category and currency."""
     keys = ["category", "currency"]

@@ -1,5 +1,7 @@
 """How corrections and late records move sales figures after they were first reported."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,16 @@ from tillbook.functions.money import balance_amount, sales_amount, sum_balances,
 from tillbook.operators.ordered import OrderedGroups, OverGroup
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.totals import MONTH, moves, with_year_and_month
-from tillbook.operators.versions import BY_ID, as_sales, booked_sales, repeats_prior, with_prior
+from tillbook.operators.versions import (
+    BY_ID,
+    CONTENT_COLUMNS,
+    as_sales,
+    booked_sales,
+    repeats_prior,
+    with_clock,
+    with_prior,
+)
+from tillbook.session import cut_lineage
 
 
 def monthly_totals_by_report_date(changes: DataFrame) -> DataFrame:
@@ -112,3 +123,42 @@ def daily_change_kinds(changes: DataFrame) -> DataFrame:
         .groupBy(F.expr("date(arrived_at) AS arrival_date"), kind.alias("kind"))
         .agg(F.count("*").alias("n_changes"), to_cents(F.sum(effect)).alias("net_sales_change"))
     )
+
+
+def corrected_columns(changes: DataFrame) -> DataFrame:
+    """For each column that corrections alter: how often, and how often they fill a null or leave one."""
+    cells = ", ".join(
+        f"struct('{name}' AS column_name, {name} <=> prior.{name} AS is_same,"
+        f" prior.{name} IS NULL AS was_null, {name} IS NULL AS is_null)"
+        for name in CONTENT_COLUMNS
+    )
+    return (
+        with_prior(changes.drop("arrived_at"))
+        .where("prior IS NOT NULL")
+        .selectExpr(f"inline(array({cells}))")
+        .where("NOT is_same")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n_corrections"),
+            F.count_if("was_null").alias("n_filled"),
+            F.count_if("is_null").alias("n_blanked"),
+        )
+    )
+
+
+def cost_of_forgetting(changes: DataFrame, memory_hours: Sequence[int]) -> DataFrame:
+    """For each length of memory: the replaced versions that a job would have forgotten, and so counts for good."""
+    sales = changes.select("seq", *BY_ID, "arrived_at", sales_amount().alias("amount"))
+    linked = cut_lineage(with_prior(sales).select("seq", "arrived_at", "prior"))
+    forgotten = F.expr("clock - prior.arrived_at > make_dt_interval(0, memory_hours)")
+    return (
+        with_clock(linked)
+        .where("prior IS NOT NULL")
+        .withColumn("memory_hours", F.explode(F.lit(sorted(set(memory_hours)))))
+        .groupBy("memory_hours")
+        .agg(
+            F.count("*").alias("n_replaced"),
+            F.count_if(forgotten).alias("n_forgotten"),
+            to_cents(sum_where(forgotten, "prior.amount")).alias("overcounted_sales"),
+        )
+    )

@@ -53,9 +53,10 @@ def cube_with_buyers(transactions: DataFrame) -> DataFrame:
 def dollar_sales(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Daily category sales in US dollars, each at the last usable rate on or before its day."""
     sales = (
-        booked_sales(transactions, F.expr("upper(trim(currency)) AS currency"))
+        booked_sales(transactions, "currency")
         .groupBy(*CATEGORY.key, "currency")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("n"))
+        .withColumn("currency", F.upper(F.trim("currency")))
     )
     usable = rates.where(is_finite("usd_per_unit")).where("usd_per_unit > 0")
     # Rates and daily sums share one timeline per currency, on which the last rate is carried forward.

@@ -34,7 +34,9 @@ def search_transactions(transactions: DataFrame, searches: Sequence[str], n_newe
 
     newest_first = [F.desc_nulls_last("transaction_date"), "transaction_id"]
     newest = top_per_group(hits, ["search_text"], newest_first, n_newest, "hit_rank")
-    one_row_per_search = hits.groupBy("search_text").agg(F.count("*").alias("n_hits"), F.sum("amount").alias("hit_sales"))
+    one_row_per_search = hits.groupBy("search_text").agg(
+        F.count("*").alias("n_hits"), F.sum("amount").alias("hit_sales")
+    )
     return newest.join(F.broadcast(one_row_per_search), "search_text").select(
         "search_text", "hit_rank", "transaction_id", "product_name", "n_hits", "hit_sales"
     )

@@ -51,7 +51,9 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
         "*", "stack(3, 'day', day, 'month', trunc(day, 'month'), 'all', date(NULL)) AS (level, start)"
     )
     estimates = periods.groupBy("level", "start").agg(F.min("day").alias("first_day"), *_combined_days())
-    return estimates.selectExpr("level", "coalesce(start, first_day) AS period_start", "n_transactions", "approx_customers")
+    return estimates.selectExpr(
+        "level", "coalesce(start, first_day) AS period_start", "n_transactions", "approx_customers"
+    )
 
 
 def typical_amounts(transactions: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of, month_of, seconds_between
 from tillbook.functions.wire import CAMEL, WireFormat
-from tillbook.operators.parsing import json_members, parse_messages
+from tillbook.operators.parsing import accepted, json_members, parse_messages
 from tillbook.operators.quantiles import exact_quantiles
+from tillbook.operators.ranking import latest_per_key
+from tillbook.operators.versions import BY_ID, as_sales
 
 
 def member_census(messages: DataFrame, wire: WireFormat = CAMEL) -> DataFrame:
@@ -55,6 +57,30 @@ def daily_quality(messages: DataFrame, wire: WireFormat = CAMEL) -> DataFrame:
     )
 
 
+def contested_transactions(messages: DataFrame, wire: WireFormat = CAMEL) -> DataFrame:
+    """Transactions whose place in the totals would depend on the order in which partitions are read.
+
+    A topic keeps the order only among messages with one key. So the last message under each key can
+    end up as the current version, and so can every message without a key. These are the contenders,
+    and a transaction is listed if they differ in day, category or amount.
+    """
+    lane = F.expr("struct(msg_key, if(msg_key IS NULL, seq, NULL)) AS lane")
+    sales = as_sales(accepted(parse_messages(messages, wire), "msg_key"), "seq", *BY_ID, lane)
+    group = F.struct("transaction_date", "category")
+    return (
+        latest_per_key(sales, [*BY_ID, "lane"])
+        .groupBy(*BY_ID)
+        .agg(
+            F.count("*").alias("n_contenders"),
+            F.max_by("amount", "seq").alias("booked_amount"),
+            F.min("amount").alias("lowest_amount"),
+            F.max("amount").alias("highest_amount"),
+            (F.min(group) != F.max(group)).alias("group_differs"),
+        )
+        .where("group_differs OR lowest_amount < highest_amount")
+    )
+
+
 def daily_lateness(records: DataFrame) -> DataFrame:
     """Per day of arrival: how many distinct records were dated ahead or back, and exact quantiles of their lag."""
     lags = records.select(
@@ -63,7 +89,11 @@ def daily_lateness(records: DataFrame) -> DataFrame:
         seconds_between("transaction_date", "arrived_at").alias("lag"),
         day_of("transaction_date").alias("sale_date"),
     )
-    quantiles = {"p50_lag_seconds": Fraction(1, 2), "p99_lag_seconds": Fraction(99, 100), "max_lag_seconds": Fraction(1)}
+    quantiles = {
+        "p50_lag_seconds": Fraction(1, 2),
+        "p99_lag_seconds": Fraction(99, 100),
+        "max_lag_seconds": Fraction(1),
+    }
     counts = {
         "n_ahead": F.col("lag") < 0,
         "n_earlier_day": F.col("sale_date") < F.col("arrival_date"),

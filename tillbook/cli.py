@@ -8,14 +8,17 @@ from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.analytics.search import search_transactions
 from tillbook.functions.wire import WIRE_FORMATS
+from tillbook.jobs import merges
 from tillbook.jobs.backfill import backfill
+from tillbook.jobs.mixed_ingest import ingest_topics
 from tillbook.jobs.publish import publish_outbox
 from tillbook.jobs.redrive import redrive
 from tillbook.jobs.repair import check_totals, repair_totals
 from tillbook.ledger import TRANSACTIONS, Ledger
+from tillbook.operators.compaction import compact_messages
 from tillbook.plans.catalog import RUNS
 from tillbook.schemas import CHANGE_DDL, TRANSACTION_DDL
 from tillbook.session import build_session
@@ -122,7 +125,29 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _dump(spark: SparkSession, args: Arguments) -> None:
     """Archive a topic as JSON lines."""
-    write_dump(_source(args).read(spark), args.to)
+    messages = _source(args).read(spark)
+    write_dump(compact_messages(messages) if args.compact else messages, args.to)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Merge topics of mixed wire formats into one transactions table; the first named wins a tie."""
+    ingest_topics({name: topic_at(address).read(spark) for name, address in args.topic}, Warehouse(spark, args.target))
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a batch of typed records into copies of the stored transactions or category totals."""
+    warehouse, records = Warehouse(spark, args.target), spark.read.schema(CHANGE_DDL).parquet(args.batch)
+    stored, totals = (read_table(spark, args.data, name) for name in ("stored_transactions", "stored_category_totals"))
+    if args.how == "upsert":
+        merges.start_from_copy(warehouse, merges.MERGED_TRANSACTIONS, stored)
+        merges.upsert_records(records, warehouse)
+    elif args.how == "overwrite":
+        merges.start_from_copy(warehouse, merges.REFRESHED_TOTALS, totals)
+        merges.refresh_touched_totals(records, stored, warehouse)
+    else:
+        merges.start_from_copy(warehouse, merges.ADDED_TOTALS, totals)
+        if not merges.add_net_sales(records, stored, warehouse, batch_name=args.batch):
+            print(f"{args.batch} had been added before")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +157,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Start a new ledger from copies of the stored tables in a data folder."""
-    _ledger(spark, args).adopt(read_table(spark, args.data, "stored_transactions"), read_stored_totals(spark, args.data))
+    transactions = read_table(spark, args.data, "stored_transactions")
+    _ledger(spark, args).adopt(transactions, read_stored_totals(spark, args.data))
 
 
 def _redrive(spark: SparkSession, args: Arguments) -> None:
@@ -154,6 +180,12 @@ def _reindex(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.target).commit(DOCUMENTS.replace(documents))
 
 
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Find a ledger's newest transactions that have all words of a search in name, brand or category."""
+    hits = search_transactions(_ledger(spark, args).transactions(), args.search, args.rows)
+    _deliver(hits.orderBy("search_text", "hit_rank"), args)
+
+
 def _show(spark: SparkSession, args: Arguments) -> None:
     """Print or export one table of a target, or list its tables."""
     warehouse = Warehouse(spark, args.target)
@@ -266,12 +298,19 @@ def _parser() -> argparse.ArgumentParser:
     new_rows = new_rows.add_mutually_exclusive_group(required=True)
     new_rows.add_argument("--outbox", help="Parquet table of new transactions")
     new_rows.add_argument("--demo", type=int, metavar="N", help="publish N invented transactions")
-    command("dump", _dump, source, to)
+    dump = command("dump", _dump, source, to)
+    dump.add_argument("--compact", action="store_true", help="keep only the last message of each key")
+    ingest = command("ingest", _ingest, target)
+    ingest.add_argument("topic", nargs="+", type=_setting, metavar="NAME=ADDRESS")
+    merge = command("merge", _merge, data, target)
+    merge.add_argument("how", choices=["upsert", "add", "overwrite"])
+    merge.add_argument("--batch", required=True, help="Parquet table of typed records")
     command("backfill", _backfill, target, wire="camel").add_argument("--dump", required=True)
     command("adopt", _adopt, data, target)
     command("redrive", _redrive, target, output, wire="snake")
     command("repair", _repair, target, output).add_argument("--check-only", action="store_true")
     command("reindex", _reindex, target).add_argument("--ledger", required=True, help="folder of the ledger")
+    command("search", _search, target, output).add_argument("search", nargs="+")
     show = command("show", _show, target, output)
     show.add_argument("table", nargs="?")
     show.add_argument("--unused", action="store_true", help="list the paths that no table needs any more")

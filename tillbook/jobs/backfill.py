@@ -28,9 +28,9 @@ def backfill(messages: DataFrame, ledger: Ledger, wire: WireFormat = CAMEL) -> N
         cached(net_sales(as_sales(accepted(parsed)), as_sales(current))) as sales,
     ):
         by_month = with_year_and_month(current).hint("rebalance", *MONTH.key)
-        totals = {level: roll_up(sales, level, sum_balances().alias("balance")) for level in LEVELS}
+        balances = {level: roll_up(sales, level, sum_balances().alias("balance")) for level in LEVELS}
         ledger.warehouse.commit(
             TRANSACTIONS_BY_MONTH.replace(by_month, partition_by=MONTH.key),
             QUARANTINE.replace(rejected(parsed)),
-            *(TOTALS[level].replace(rows.withColumn("total_sales", balance_amount())) for level, rows in totals.items()),
+            *(TOTALS[level].replace(balances[level].withColumn("total_sales", balance_amount())) for level in LEVELS),
         )

@@ -64,11 +64,12 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
         .first()
     )
 
-    shop_method_share = F.col("n_shop_method") / F.lit(shop.n_rows)
-    method_chance = (F.col("n_method") - 1 + _PRIOR_WEIGHT * shop_method_share) / (F.col("n_customer") - 1 + _PRIOR_WEIGHT)
+    prior_uses = _PRIOR_WEIGHT * F.col("n_shop_method") / F.lit(shop.n_rows)
+    method_chance = (F.col("n_method") - 1 + prior_uses) / (F.col("n_customer") - 1 + _PRIOR_WEIGHT)
+    usual_price = F.expr("try_divide(price_sum - price, price_n - 1)")
     surprises = {
         "amount": _deviation_surprise("amount", F.lit(shop.mean), F.lit(shop.variance)),
-        "price": _deviation_surprise("price", F.expr("try_divide(price_sum - price, price_n - 1)"), F.lit(_PRIOR_PRICE_VARIANCE)),
+        "price": _deviation_surprise("price", usual_price, F.lit(_PRIOR_PRICE_VARIANCE)),
         "hour": F.when(F.col("hour").isNotNull(), F.ln(F.lit(shop.n_peak_hour) / F.col("n_hour"))),
         "payment": F.ln(1 / method_chance),
     }
@@ -102,7 +103,8 @@ def _moments(value: str, name: str | None = None) -> list[Column]:
 
 def _habits(rows: DataFrame) -> DataFrame:
     """Per customer and payment method: the method's uses, and the customer's transactions and amounts."""
-    per_method = rows.where("customer_id IS NOT NULL").groupBy("habit").agg(F.count("*").alias("n_method"), *_moments("amount"))
+    known = rows.where("customer_id IS NOT NULL")
+    per_method = known.groupBy("habit").agg(F.count("*").alias("n_method"), *_moments("amount"))
     customer = Window.partitionBy("habit.customer_id")
     totals = {name: F.sum(name).over(customer) for name in ("amount_n", "amount_sum", "amount_squares")}
     return per_method.withColumns({"n_customer": F.sum("n_method").over(customer), **totals})

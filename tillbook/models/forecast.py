@@ -40,7 +40,8 @@ def forecast_category_sales(transactions: DataFrame, first_day: date, n_days: in
         .agg(F.expr("greatest(median(sales), 0) AS usual"))
     )
     days = days.join(F.broadcast(seven_weekdays), "weekday", "left")
-    recent_share = F.when(is_past & (F.col("transaction_date") >= first_day - _LEVEL_HISTORY), F.try_divide("sales", "usual"))
+    is_recent = is_past & (F.col("transaction_date") >= first_day - _LEVEL_HISTORY)
+    recent_share = F.when(is_recent, F.try_divide("sales", "usual"))
     return (
         days.withColumn("share", F.median(recent_share).over(Window.partitionBy("category")))
         .where(~is_past)

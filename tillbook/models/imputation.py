@@ -49,7 +49,10 @@ def impute_categories(transactions: DataFrame) -> DataFrame:
     predictions = (
         scores.withColumn("best", F.max("score").over(Window.partitionBy(*_DESCRIPTION)))
         .groupBy(*_DESCRIPTION)
-        .agg(F.expr("max(struct(score, category)).category AS predicted"), F.expr("1 / sum(exp(score - best)) AS posterior"))
+        .agg(
+            F.expr("max(struct(score, category)).category AS predicted"),
+            F.expr("1 / sum(exp(score - best)) AS posterior"),
+        )
     )
     return (
         Lookup(predictions, _DESCRIPTION)

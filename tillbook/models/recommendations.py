@@ -33,7 +33,9 @@ def recommend_products(transactions: DataFrame, cutoff: date, k: int = 5) -> Dat
     # A shelf is a category, or the whole shop where it is null.
     on_shelves = "explode(array(category, NULL)) AS category_or_all"
     shelf = "struct(category_or_all) AS shelf"
-    shelved = catalogue.table.selectExpr("*", on_shelves).selectExpr(shelf, "product_id", "n_buyers", "-n_buyers AS best_first")
+    shelved = catalogue.table.selectExpr("*", on_shelves).selectExpr(
+        shelf, "product_id", "n_buyers", "-n_buyers AS best_first"
+    )
     rankings = OrderedGroups(shelved, ["shelf"], ["best_first", "product_id"], 2 * catalogue.n_rows).annotate(
         shelved, place=RowNumber(), shelf_buyers=OverGroup(F.sum, "n_buyers")
     )
@@ -45,10 +47,11 @@ def recommend_products(transactions: DataFrame, cutoff: date, k: int = 5) -> Dat
         .selectExpr("*", f"explode(sequence(1L, n_bought + {k})) AS place")
     )
     own_taste = "if(shelf.category_or_all IS NULL, 0, n_bought / shelf_buyers)"
+    shop_taste = f"{SMOOTHING_PURCHASES}d / {n_purchases}"
     candidates = (
         Lookup(rankings.select("shelf", "place", "product_id", "n_buyers", "shelf_buyers"), ["shelf", "place"])
         .join_to(places_to_try)
-        .selectExpr("customer_id", "product_id", f"n_buyers * ({own_taste} + {SMOOTHING_PURCHASES}d / {n_purchases}) AS score")
+        .selectExpr("customer_id", "product_id", f"n_buyers * ({own_taste} + {shop_taste}) AS score")
     )
     unbought = (
         candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)

@@ -44,7 +44,8 @@ def predict_repeat_purchases(transactions: DataFrame, first_day: date, last_day:
 
 def _snapshots(transactions: DataFrame, cutoffs: list[date], horizon: timedelta) -> DataFrame:
     """For each cutoff and each customer known by then: their features, and the outcome within `horizon`."""
-    shopping_days = dated_purchases(transactions).groupBy("customer_id", F.expr("date(transaction_date) AS day")).count()
+    purchases = dated_purchases(transactions)
+    shopping_days = purchases.groupBy("customer_id", F.expr("date(transaction_date) AS day")).count()
     return (
         shopping_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .withColumn("age", F.datediff("cutoff", "day"))

@@ -12,8 +12,8 @@ MIN_SLICE_ROWS_SETTING = "spark.tillbook.minSliceRows"
 BROADCAST_BYTES_SETTING = "spark.tillbook.maxBroadcastBytes"
 
 MAX_SLICES = 16_384
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
+_SLICES_PER_PARTITION = 16
+_SAMPLES_PER_SLICE = 16
 _BROADCAST_ROW_OVERHEAD = 32
 
 
@@ -31,14 +31,17 @@ def sample_hot_groups(
 ) -> dict[int, list[dict]]:
     """For the fingerprint of each oversized group, the points in `order` that cut it into even slices.
 
-    A slice is a quarter of an average shuffle partition. About `MAX_SLICES` points come back at
-    most, whatever the size of the input. `n_rows` saves a count if the caller knows it roughly.
+    A group is oversized if it fills half an average shuffle partition. The sample has a fixed size
+    and at most about `MAX_SLICES` points come back, whatever the size of the input. `n_rows` saves
+    a count if the caller knows it roughly.
     """
     settings = rows.sparkSession.conf
     n_rows = rows.count() if n_rows is None else n_rows
-    n_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    n_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * n_partitions)
     slice_rows = max(int(settings.get(MIN_SLICE_ROWS_SETTING, "1000")), -(-n_rows // n_slices))
-    if n_rows < 2 * slice_rows:
+    hot_rows = max(2 * slice_rows, n_rows // (2 * n_partitions))
+    if n_rows < hot_rows:
         return {}
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     points = rows.selectExpr(f"struct({', '.join([f'{fingerprint(keys)} AS _group', *order])}) AS point")
@@ -46,7 +49,7 @@ def sample_hot_groups(
         points.sample(step / slice_rows, seed=0)
         .groupBy("point._group")
         .agg(F.expr("sort_array(collect_list(point)) AS points"))
-        .where(f"size(points) >= {2 * step}")
+        .where(f"size(points) >= {hot_rows * step // slice_rows}")
         .selectExpr(
             "_group",
             f"""to_json(filter(points, (point, i) -> i > 0 AND i % {step} = 0),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import sales_amount
-from tillbook.operators.ordered import Next, OrderedGroups, OverGroup, Previous, RowNumber
+from tillbook.operators.ordered import Next, OrderedGroups, OverGroup, Previous, RowNumber, RunningMax
 from tillbook.operators.ranking import latest_per_key
 from tillbook.schemas import KEY_COLUMNS, TRANSACTION_COLUMNS
 
@@ -72,6 +72,12 @@ def superseding(changes: DataFrame, held: DataFrame) -> DataFrame:
     return linked.where("prior.seq IS NULL OR seq > prior.seq") if "seq" in held.columns else linked
 
 
+def with_clock(changes: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Add the log's own `clock`: the latest arrival up to and including each change."""
+    clocked = OrderedGroups(changes, [], ["seq"], n_rows).annotate(changes, clock=RunningMax("arrived_at"))
+    return clocked.selectExpr(*changes.columns, "clock")
+
+
 def repeats_prior() -> Column:
     """Whether a change equals its `prior` in every transaction column; null equals null, NaN equals NaN."""
     equal = " AND ".join(f"{name} <=> prior.{name}" for name in CONTENT_COLUMNS)

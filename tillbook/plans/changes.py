@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics.restatements import (
+    corrected_columns,
+    cost_of_forgetting,
     daily_change_kinds,
     monthly_totals_by_report_date,
     overcount_by_category,
@@ -13,6 +15,7 @@ from tillbook.analytics.topic_health import daily_lateness
 from tillbook.operators.constraints import violations
 from tillbook.operators.totals import CATEGORY, DAY, MONTH, current_totals
 from tillbook.operators.versions import (
+    CONTENT_COLUMNS,
     as_sales,
     current_versions,
     keyed_changes,
@@ -33,6 +36,9 @@ HISTORY = Table(
     key=("transaction_id", "version_no"),
 )
 
+# From an hour to a quarter of a year.
+MEMORY_HOURS = (1, 6, 24, 72, 168, 336, 720, 2160)
+
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_changes(read_table(spark, data_dir, "txn_changes"))
@@ -219,6 +225,37 @@ SELECT arrival_date, kind, count(*) AS n_changes, round(sum(effect), 2) + 0 AS n
 FROM judged GROUP BY ALL"""
 
 
+def corrections_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns senders correct, and how often a correction wipes out a known value."""
+    return corrected_columns(_changes(spark, data_dir))
+
+
+CORRECTIONS_BY_COLUMN_SQL = f"WITH {CHANGES} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS n_corrections, count(*) - count(old) AS n_filled,
+        count(*) - count(new) AS n_blanked
+    FROM (SELECT {name} AS new, lag({name}) OVER {BY_ID} AS old FROM changes QUALIFY row_number() OVER {BY_ID} > 1)
+    WHERE new IS DISTINCT FROM old HAVING count(*) > 0"""
+    for name in CONTENT_COLUMNS
+)
+
+
+def expiry_trade_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sales would be counted twice with each length of memory, to choose one for the expiring totals."""
+    return cost_of_forgetting(_changes(spark, data_dir), MEMORY_HOURS)
+
+
+EXPIRY_TRADE_OFFS_SQL = f"""
+WITH {CHANGES},
+clocked AS (SELECT *, max(arrived_at) OVER (ORDER BY seq) AS clock FROM changes),
+replaced AS (SELECT *, lead(clock) OVER {BY_ID} AS replaced_at FROM clocked QUALIFY replaced_at IS NOT NULL),
+judged AS (
+    SELECT *, replaced_at > arrived_at + to_hours(memory_hours) AS forgotten
+    FROM (SELECT *, unnest({list(MEMORY_HOURS)}) AS memory_hours FROM replaced))
+SELECT memory_hours, count(*) AS n_replaced, count(*) FILTER (forgotten) AS n_forgotten,
+    round(sum(if(forgotten, amount, 0)), 2) + 0 AS overcounted_sales
+FROM judged GROUP BY ALL"""
+
+
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's records arrived, which tells how long totals keep moving."""
     return daily_lateness(read_table(spark, data_dir, "txn_changes"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.ledger import Ledger
+from tillbook.operators.versions import SALE_COLUMNS
 from tillbook.plans.shared_sql import BY_ID, CHANGES, REPEATS_PRIOR, STORED_THEN_CHANGES, TWELVE, postings_of
 from tillbook.session import new_work_folder
 from tillbook.sinks.warehouse import Warehouse
@@ -28,19 +29,21 @@ from tillbook.streaming.runtime import RunSettings, catch_up
 from tillbook.streaming.sales_ledger import LedgerJob
 from tillbook.streaming.velocity import VELOCITY_ALERTS, start_velocity_alerts
 
+_Start = Callable[[DataFrame, Warehouse, RunSettings], StreamingQuery]
 
-def _replay_records(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, Warehouse, RunSettings], StreamingQuery]
-) -> Warehouse:
+
+def _replay_records(spark: SparkSession, data_dir: str, start: _Start, *columns: str) -> Warehouse:
+    """Run a job over all typed records, or over the `columns` of them that it reads."""
     warehouse = Warehouse.scratch(spark, "live")
-    catch_up(start(replay_table(spark, data_dir, "txn_changes"), warehouse, RunSettings.scratch(spark)))
+    catch_up(start(replay_table(spark, data_dir, "txn_changes", columns), warehouse, RunSettings.scratch(spark)))
     return warehouse
 
 
 def stream_signed_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish signed postings as records arrive, starting from the stored transactions, and return them all."""
     topic = FolderTopic(new_work_folder(spark, "topic"))
-    records, stored = replay_table(spark, data_dir, "txn_changes"), read_table(spark, data_dir, "stored_transactions")
+    records = replay_table(spark, data_dir, "txn_changes", SALE_COLUMNS)
+    stored = read_table(spark, data_dir, "stored_transactions")
     catch_up(start_postings(records, topic, Warehouse.scratch(spark, "live"), RunSettings.scratch(spark), stored))
     return decode_postings(topic.read(spark))
 
@@ -58,7 +61,7 @@ STREAM_DROP_REDELIVERIES_SQL = f"WITH {CHANGES} SELECT seq, {TWELVE} FROM change
 
 def stream_totals_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals from a job that forgets a transaction after seven quiet days."""
-    totals = _replay_records(spark, data_dir, start_expiring_totals).read(STANDING_SALES)
+    totals = _replay_records(spark, data_dir, start_expiring_totals, *SALE_COLUMNS, "arrived_at").read(STANDING_SALES)
     return totals.selectExpr("transaction_date", "total_sales", "n_transactions AS n_standing")
 
 
@@ -90,7 +93,7 @@ FROM firsts GROUP BY ALL"""
 
 def stream_sliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category over one hour, moving every 15 minutes and following corrections."""
-    return _replay_records(spark, data_dir, start_sliding_sales).read(SLIDING_SALES).drop("balance")
+    return _replay_records(spark, data_dir, start_sliding_sales, *SALE_COLUMNS).read(SLIDING_SALES).drop("balance")
 
 
 STREAM_SLIDING_SALES_SQL = f"""
@@ -102,7 +105,7 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM changes WHERE is_current) G
 
 def stream_product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten best-selling products, kept current as corrections arrive."""
-    return _replay_records(spark, data_dir, start_leaderboard).read(LEADERBOARD)
+    return _replay_records(spark, data_dir, start_leaderboard, *SALE_COLUMNS, "product_id").read(LEADERBOARD)
 
 
 STREAM_PRODUCT_LEADERBOARD_SQL = f"""
@@ -118,7 +121,8 @@ FROM daily QUALIFY sales_rank <= 10"""
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on customers with five or more transactions in one ten-minute window."""
-    return _replay_records(spark, data_dir, start_velocity_alerts).read(VELOCITY_ALERTS)
+    columns = ["transaction_id", "customer_id", "transaction_date"]
+    return _replay_records(spark, data_dir, start_velocity_alerts, *columns).read(VELOCITY_ALERTS)
 
 
 STREAM_VELOCITY_ALERTS_SQL = """
@@ -132,7 +136,8 @@ FROM sightings GROUP BY ALL HAVING count(*) >= 5"""
 
 def stream_approx_daily_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live estimate of each day's distinct buyers per category."""
-    return _replay_records(spark, data_dir, start_daily_buyers).read(DAILY_BUYERS)
+    columns = ["customer_id", "transaction_date", "product_category"]
+    return _replay_records(spark, data_dir, start_daily_buyers, *columns).read(DAILY_BUYERS)
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics.topic_health import daily_quality, member_census
+from tillbook.analytics.topic_health import contested_transactions, daily_quality, member_census
 from tillbook.functions.wire import CAMEL, SNAKE
 from tillbook.jobs.mixed_ingest import MERGED_TOPICS, ingest_topics
 from tillbook.ledger import QUARANTINE
@@ -98,6 +98,19 @@ SELECT arrived_at::DATE AS arrival_date, count(*) AS n_messages, count(*) FILTER
 FROM flagged GROUP BY ALL"""
 
 
+def reordering_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions sent under several keys, whose totals would depend on the order of the topic's partitions."""
+    return contested_transactions(read_table(spark, data_dir, "txn_messages"), CAMEL)
+
+
+REORDERING_RISKS_SQL = f"""
+WITH {CAMEL_MESSAGES},
+contenders AS (FROM accepted QUALIFY msg_key IS NULL OR seq = max(seq) OVER (PARTITION BY transaction_id, msg_key))
+SELECT transaction_id, count(*) AS n_contenders, arg_max(amount, seq) AS booked_amount, min(amount) AS lowest_amount,
+    max(amount) AS highest_amount, count(DISTINCT (day, category)) > 1 AS group_differs
+FROM contenders GROUP BY ALL HAVING count(DISTINCT (day, category, amount)) > 1"""
+
+
 def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an archive of the topic with only the last message of each key, so that replays stay short."""
     compacted = compact_messages(read_table(spark, data_dir, "txn_messages"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics.audits import column_profile, far_outliers, repeated_charges, wrong_totals
+from tillbook.analytics.audits import column_profile, far_outliers, matched_refunds, repeated_charges, wrong_totals
 from tillbook.functions.money import to_cents
 from tillbook.jobs.merges import (
     ADDED_TOTALS,
@@ -137,6 +137,23 @@ WINDOW alike AS (
 QUALIFY gap_seconds <= 60"""
 
 
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund beside the purchase that it undoes, to find those that lower the totals without one."""
+    return matched_refunds(read_table(spark, data_dir, "stored_transactions"))
+
+
+REFUND_MATCHES_SQL = """
+SELECT r.transaction_id, r.customer_id, r.product_id, -r.product_quantity::BIGINT AS units,
+    p.transaction_id AS purchase_id, (r.transaction_date::DATE - p.transaction_date::DATE)::INTEGER AS days_since,
+    CASE WHEN purchase_id IS NULL THEN 'no_purchase' WHEN p.product_quantity < units THEN 'excessive'
+        ELSE 'matched' END AS status
+FROM stored_transactions r LEFT JOIN (FROM stored_transactions WHERE product_quantity > 0) p
+    ON p.customer_id = r.customer_id AND p.product_id = r.product_id AND p.transaction_date <= r.transaction_date
+WHERE r.product_quantity < 0 AND r.customer_id IS NOT NULL AND r.product_id IS NOT NULL
+    AND r.transaction_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY r.transaction_id ORDER BY p.transaction_date DESC, p.transaction_id DESC) = 1"""
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose amount lies far outside the usual for their category and currency."""
     return far_outliers(read_table(spark, data_dir, "stored_transactions"))

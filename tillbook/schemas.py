@@ -1,14 +1,6 @@
 """The shapes of transactions, messages and change records."""
 
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 TRANSACTION = StructType(
     [

@@ -1,41 +1,38 @@
 """An archived log as a stream that delivers its rows in their original order."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.folders import Folder
 from tillbook.session import new_work_folder
-from tillbook.sources.tables import TABLE_SCHEMAS, table_path
+from tillbook.sources.tables import read_table, table_path
 
-BATCHES_SETTING = "spark.tillbook.replayBatches"
+MIN_BATCHES_SETTING = "spark.tillbook.minReplayBatches"
 
-_SMALLEST_FILE_BYTES = 512 << 10
+_SMALLEST_FILE_BYTES = 256 << 10
 _LARGEST_FILE_BYTES = 128 << 20
 
 
-def replay_archive(spark: SparkSession, archive: str, schema: str, batches: int | None = None) -> DataFrame:
-    """Stream a Parquet archive in about `batches` micro-batches, each a later range of `seq` than the last.
+def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Stream a log, or only its `seq` and `columns`, in micro-batches that each hold a later range of `seq`.
 
     An archive's rows lie in any order, so they are first sorted into files by range in the shared
     folder. Spark's file source takes files oldest first, so their times are then set in that order.
+    A batch has at most one file per core, so a larger archive makes more batches, not larger ones.
     """
-    batches = batches or int(spark.conf.get(BATCHES_SETTING, "3"))
-    batch_bytes = Folder(spark, archive).size() / batches
-    to_fill_cluster = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _SMALLEST_FILE_BYTES))
-    files_per_batch = max(1, to_fill_cluster, math.ceil(batch_bytes / _LARGEST_FILE_BYTES))
+    n_bytes, n_cores = Folder(spark, table_path(data_dir, name)).size(), spark.sparkContext.defaultParallelism
+    n_batches = max(int(spark.conf.get(MIN_BATCHES_SETTING, "3")), math.ceil(n_bytes / n_cores / _LARGEST_FILE_BYTES))
+    files_per_batch = min(n_cores, 1 + n_bytes // n_batches // _SMALLEST_FILE_BYTES)
 
+    log = read_table(spark, data_dir, name)
+    log = log.select("seq", *columns) if columns else log
     ranges = Folder(spark, new_work_folder(spark, "replay"))
-    log = spark.read.schema(schema).parquet(archive)
-    log.repartitionByRange(batches * files_per_batch, "seq").write.option("maxRecordsPerFile", 0).parquet(
-        ranges.path()
-    )
+    in_order = log.repartitionByRange(n_batches * files_per_batch, "seq")
+    in_order.write.option("maxRecordsPerFile", 0).parquet(ranges.path())
     _date_in_order(ranges)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(ranges.path())
-
-
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int | None = None) -> DataFrame:
-    return replay_archive(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], batches)
+    return spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch).parquet(ranges.path())
 
 
 def _date_in_order(ranges: Folder) -> None:

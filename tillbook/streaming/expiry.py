@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.ordered import OrderedGroups, RunningMax
 from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.totals import DAY, moves
-from tillbook.operators.versions import BY_ID, as_sales, keyed_changes, with_prior
+from tillbook.operators.versions import BY_ID, as_sales, keyed_changes, with_clock, with_prior
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Warehouse
 from tillbook.streaming.memory import TALLY_DDL, add_to_tallies
@@ -41,8 +40,9 @@ def start_expiring_totals(
         after = max(before, batch.rows.agg(F.max("arrived_at")).first()[0])
         held = warehouse.lookup(RECENT_VERSIONS, batch.rows, batch.n_rows)
         with cached(with_prior(batch.rows, held, batch.n_rows)) as changes:
+            clocked = with_clock(changes, batch.n_rows).withColumn("clock", F.greatest("clock", _literal(before)))
             remembered = F.when(F.expr("clock - prior.arrived_at") <= memory, F.col("prior"))
-            moved = moves(_with_clock(changes, batch.n_rows, before).withColumn("prior", remembered), DAY.key)
+            moved = moves(clocked.withColumn("prior", remembered), DAY.key)
             totals = add_to_tallies(warehouse.read(STANDING_SALES), moved, DAY.key)
             versions = changes.select(*RECENT_VERSIONS.schema.names)
             if after.date() == before.date():
@@ -56,11 +56,5 @@ def start_expiring_totals(
     return start_job(STANDING_SALES.name, sales, warehouse, run, book, replay_safe=False)
 
 
-def _with_clock(changes: DataFrame, n_rows: int, before: datetime) -> DataFrame:
-    """Add `clock`: the latest arrival up to and including each change."""
-    clocked = OrderedGroups(changes, [], ["seq"], n_rows).annotate(changes, clock=RunningMax("arrived_at"))
-    return clocked.select(*changes.columns, F.greatest("clock", _literal(before)).alias("clock"))
-
-
 def _literal(wall_clock: datetime) -> Column:
     return F.expr(f"timestamp_ntz'{wall_clock.isoformat()}'")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.analytics.sketches import customer_sketch
-from tillbook.functions.clock import window_start
+from tillbook.functions.clock import day_of, window_start
 from tillbook.functions.money import sales_amount, to_cents
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.totals import CATEGORY, moves
@@ -93,8 +93,8 @@ def start_daily_buyers(records: DataFrame, warehouse: Warehouse, run: RunSetting
     """Keep an estimate of each day's distinct buyers per category. The state is one small sketch each."""
     warehouse.create(DAILY_BUYERS)
     estimates = (
-        as_sales(records.where("customer_id IS NOT NULL AND product_category IS NOT NULL"), "customer_id")
-        .groupBy(*CATEGORY.key)
+        records.where("customer_id IS NOT NULL AND product_category IS NOT NULL")
+        .groupBy(day_of("transaction_date").alias("transaction_date"), F.col("product_category").alias("category"))
         .agg(F.hll_sketch_estimate(customer_sketch()).alias("approx_customers"))
     )
 

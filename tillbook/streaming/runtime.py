@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import cached_and_counted, default_settings, new_work_folder
+from tillbook.session import cached_and_counted, default_settings, new_work_folder, runs_in_one_process
 from tillbook.sinks.warehouse import Warehouse, Write
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,11 @@ def start_job(
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", run.progress).start()
+    # Spark never coalesces the partitions of a stream's state, and its default of 200 swamps one machine.
+    spark = stream.sparkSession
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_per_core if runs_in_one_process(spark) else {}):
+        return writer.option("checkpointLocation", run.progress).start()
 
 
 def catch_up(*queries: StreamingQuery) -> None:
