@@ -46,3 +46,13 @@ class FailingWarehouse(Warehouse):
             super().commit(*writes, marks=marks)
         if in_second_batch:
             raise PowerCut
+
+
+class ForgetfulWarehouse(Warehouse):
+    """Drops all cached blocks just before each commit, as the loss of every executor would."""
+
+    def commit(self, *writes, marks=None):
+        context = self.spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        super().commit(*writes, marks=marks)

@@ -29,6 +29,7 @@ ACCEPTED = {
     "spaced": (f"\n {json.dumps(json.loads(GOOD), indent=2)}\t\r\n", {}),
     "reordered": (json.dumps(json.loads(GOOD), sort_keys=True), {}),
     "extra members": (edited(x='{"totalAmount": [1]}', ProductId="7"), {}),
+    "repeated member": (GOOD[:-1] + ', "currency": "GBP"}', {"currency": "GBP"}),
     "no total": (edited(totalAmount=None), {"total_amount": 0.0}),
     "quoted numbers": (
         edited(productPrice='" 12.5 "', productQuantity='" -3"', totalAmount='"1e2"'),

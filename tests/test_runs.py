@@ -1,5 +1,7 @@
 """Every ready-made run on the sample shop, an awkward one and an empty one, held to its SQL where it has any."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -8,6 +10,10 @@ from tillbook.operators.skew import BROADCAST_BYTES_SETTING
 from tillbook.plans.catalog import RUNS
 
 
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _check(spark, folder, name, shop):
     if shop == "awkward":
         data_dir = write_shop(folder, **awkward_shop())
@@ -18,6 +24,7 @@ def _check(spark, folder, name, shop):
         data_dir = write_shop(folder) if shop == "empty" else sample_shop("sf0.001")
     function, sql = RUNS[name]
     result = function(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", _plan(result))
     if sql:
         assert_matches_sql(result, sql, data_dir)
     else:
@@ -30,5 +37,15 @@ def test_run_gives_its_stated_result(all_cases_at_once, name, shop):
     all_cases_at_once(_check)
 
 
+def test_totals_read_only_the_columns_that_they_need(spark):
+    plan = _plan(RUNS["sales_per_category"].function(spark, sample_shop("sf0.001")))
+    assert "PushedFilters: [IsNotNull(transaction_id)" in plan and "product_name" not in plan
+
+
+def test_rankings_are_cut_short_before_the_shuffle(spark):
+    plan = _plan(RUNS["top_products_per_category"].function(spark, sample_shop("sf0.001")))
+    assert re.search("WindowGroupLimit .* 5, Partial", plan)
+
+
 def test_every_run_tells_what_it_does():
     assert all(run.function.__doc__ for run in RUNS.values())

@@ -36,7 +36,7 @@ from tillbook.streaming.late_routing import start_late_routing
 from tillbook.streaming.live_figures import start_daily_buyers, start_leaderboard, start_sliding_sales
 from tillbook.streaming.relays import start_bridge, start_indexing, start_upserts
 from tillbook.streaming.running_sales import start_daily_running_sales, start_running_sales
-from tillbook.streaming.runtime import DEFAULT_INTERVAL, RunSettings, wait_for
+from tillbook.streaming.runtime import DEFAULT_INTERVAL, RunSettings
 from tillbook.streaming.sales_ledger import LedgerJob
 from tillbook.streaming.velocity import start_velocity_alerts
 
@@ -69,7 +69,7 @@ def _keep_ledger(spark: SparkSession, args: Arguments) -> None:
     try:
         if args.monitor:
             FreshnessMonitor(query, _source(args), Warehouse(spark, args.monitor), args.stall_seconds).follow()
-        wait_for(query)
+        query.awaitTermination()
     except StreamingQueryException:
         if job.halt:
             raise SystemExit(str(job.halt)) from None
@@ -78,38 +78,38 @@ def _keep_ledger(spark: SparkSession, args: Arguments) -> None:
 
 def _keep_running_sales(spark: SparkSession, args: Arguments) -> None:
     """Keep running sales per category that count every delivery, and upsert the transactions."""
-    settings = (*_stream_settings(spark, args), _database(spark, args), WIRE_FORMATS[args.wire])
-    wait_for(*([start_daily_running_sales(*settings)] if args.daily else start_running_sales(*settings)))
+    start = start_daily_running_sales if args.daily else start_running_sales
+    start(*_stream_settings(spark, args), _database(spark, args), WIRE_FORMATS[args.wire]).awaitTermination()
 
 
 def _keep_transactions(spark: SparkSession, args: Arguments) -> None:
     """Keep only the table of current transactions, in the target or in a database."""
-    wait_for(start_upserts(*_stream_settings(spark, args), _database(spark, args), WIRE_FORMATS[args.wire]))
+    start_upserts(*_stream_settings(spark, args), _database(spark, args), WIRE_FORMATS[args.wire]).awaitTermination()
 
 
 def _keep_index(spark: SparkSession, args: Arguments) -> None:
     """Keep one current JSON document per transaction."""
     cluster = SearchCluster(args.search_nodes, args.search_index) if args.search_nodes else None
-    wait_for(start_indexing(*_stream_settings(spark, args), cluster, WIRE_FORMATS[args.wire]))
+    start_indexing(*_stream_settings(spark, args), cluster, WIRE_FORMATS[args.wire]).awaitTermination()
 
 
 def _bridge(spark: SparkSession, args: Arguments) -> None:
     """Republish a topic's accepted messages in another wire format."""
     messages, warehouse, run = _stream_settings(spark, args)
     wires = WIRE_FORMATS[args.wire], WIRE_FORMATS[args.to_wire]
-    wait_for(start_bridge(messages, topic_at(args.to), warehouse, run, *wires))
+    start_bridge(messages, topic_at(args.to), warehouse, run, *wires).awaitTermination()
 
 
 def _keep_live_figures(spark: SparkSession, args: Arguments) -> None:
     """Run one of the jobs that read a folder of typed records."""
-    wait_for(LIVE_JOBS[args.job](_records(spark, args), Warehouse(spark, args.target), _run_settings(args)))
+    LIVE_JOBS[args.job](_records(spark, args), Warehouse(spark, args.target), _run_settings(args)).awaitTermination()
 
 
 def _publish_postings(spark: SparkSession, args: Arguments) -> None:
     """Publish signed postings from a folder of typed records."""
     stored = spark.read.schema(TRANSACTION_DDL).parquet(args.stored) if args.stored else None
     warehouse = Warehouse(spark, args.target)
-    wait_for(start_postings(_records(spark, args), topic_at(args.to), warehouse, _run_settings(args), stored))
+    start_postings(_records(spark, args), topic_at(args.to), warehouse, _run_settings(args), stored).awaitTermination()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:

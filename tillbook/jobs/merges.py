@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import balance_amount
 from tillbook.operators.constraints import fits_tables, violations
-from tillbook.operators.ranking import latest_per_key
-from tillbook.operators.totals import CATEGORY, net_sales
+from tillbook.operators.skew import prune_to_keys
+from tillbook.operators.totals import CATEGORY, add_balances, net_sales, open_balances
 from tillbook.operators.versions import BY_ID, as_sales, booked_sales, keyed_changes, superseding
 from tillbook.schemas import CHANGE_DDL, TRANSACTION_COLUMNS, TRANSACTION_DDL
 from tillbook.sinks.warehouse import Table, Warehouse
@@ -60,11 +60,9 @@ def add_net_sales(records: DataFrame, stored: DataFrame, warehouse: Warehouse, b
     mark = f"added batch {batch_name}"
     if mark in warehouse.marks:
         return False
-    sales = as_sales(keyed_changes(records), "seq", "transaction_id")
-    net = net_sales(sales, superseding(sales, booked_sales(stored, "transaction_id")))
     held = warehouse.read(ADDED_TOTALS).selectExpr(*CATEGORY.key, "total_sales AS stored_sales", "true AS is_held")
     totals = (
-        held.join(net, list(CATEGORY.key), "full")
+        held.join(_net_sales(records, stored), list(CATEGORY.key), "full")
         .withColumn("net_change", F.coalesce(balance_amount(), F.lit(0.0)))
         .selectExpr("*", "if(is_held, stored_sales, 0d) + net_change AS total_sales")
     )
@@ -77,23 +75,14 @@ def refresh_touched_totals(records: DataFrame, stored: DataFrame, warehouse: War
 
     A group is touched if it holds one of the batch's changes, or a stored transaction that they replace.
     """
-    sales = as_sales(keyed_changes(records), "seq", "transaction_id")
-    sale = "struct(transaction_date, category, amount)"
-    new = latest_per_key(sales, BY_ID).selectExpr("transaction_id", f"{sale} AS new")
-    old = booked_sales(stored, "transaction_id").selectExpr("transaction_id", f"{sale} AS old")
-    contributions = new.join(old, BY_ID, "full").selectExpr(
-        """inline(array(
-            struct(new.transaction_date, new.category, new.amount, true AS touched),
-            struct(old.transaction_date, old.category, if(new IS NULL, old.amount, 0d) AS amount,
-                   new IS NOT NULL AS touched)))"""
-    )
-    touched = (
-        contributions.where("category IS NOT NULL")
-        .unionByName(sales.selectExpr(*CATEGORY.key, "0d AS amount", "true AS touched"))
-        .groupBy(*CATEGORY.key)
-        .agg(F.sum("amount").alias("total_sales"), F.expr("any(touched) AS touched"))
-        .where("touched")
-    )
+    stored_sales = open_balances(booked_sales(stored).withColumnRenamed("amount", "total_sales"))
+    touched = add_balances(stored_sales, _net_sales(records, stored), CATEGORY).where("touched")
     known = warehouse.read(REFRESHED_TOTALS).selectExpr(*CATEGORY.key, "'overwritten' AS action")
     refreshed = touched.join(known, list(CATEGORY.key), "left").fillna({"action": "inserted"})
     warehouse.commit(REFRESHED_TOTALS.upsert(refreshed))
+
+
+def _net_sales(records: DataFrame, stored: DataFrame) -> DataFrame:
+    sales = as_sales(keyed_changes(records), "seq", *BY_ID)
+    replaced = prune_to_keys(booked_sales(stored, *BY_ID), records, BY_ID, records.count())
+    return net_sales(sales, superseding(sales, replaced))

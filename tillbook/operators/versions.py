@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import sales_amount
-from tillbook.operators.ordered import Next, OrderedGroups, OverGroup, Previous, RowNumber, RunningMax
+from tillbook.operators.ordered import Next, OrderedGroups, OverGroup, Previous, RowNumber, RunningMax, WindowValue
 from tillbook.operators.ranking import latest_per_key
 from tillbook.schemas import KEY_COLUMNS, TRANSACTION_COLUMNS
 
@@ -39,25 +39,27 @@ def booked_sales(transactions: DataFrame, *also: Column | str) -> DataFrame:
     return as_sales(transactions.where("transaction_date IS NOT NULL AND product_category IS NOT NULL"), *also)
 
 
-def with_prior(changes: DataFrame, held: DataFrame | None = None, n_rows: int | None = None) -> DataFrame:
+def with_prior(
+    changes: DataFrame, held: DataFrame | None = None, n_rows: int | None = None, **also: WindowValue
+) -> DataFrame:
     """Each distinct change with `prior`, a struct of the version that it replaces; null for a new id.
 
     `held` has at most one version per id from before these changes, in the same columns. If it has
     a `seq`, changes up to that `seq` were seen before and are left out. If it has none, it is older
-    than every change, and `prior.seq` is null for it.
+    than every change, and `prior.seq` is null for it. `also` adds more columns from the same window.
     """
     columns = changes.columns
     prior = Previous(*(name for name in columns if name not in BY_ID))
     if held is None:
         groups = OrderedGroups(changes, BY_ID, ["seq"], n_rows)
-        return groups.distinct(changes, prior=prior).selectExpr(*columns, "prior")
+        return groups.distinct(changes, prior=prior, **also).selectExpr(*columns, "prior", *also)
 
     changes = changes.selectExpr("*", "false AS _held")
     groups = OrderedGroups(changes, BY_ID, ["seq", "_held"], n_rows)
     versions = changes.unionByName(held.selectExpr("*", "true AS _held"), allowMissingColumns=True)
     seen = {"_seen": OverGroup(F.max, F.expr("if(_held, seq, NULL)"))} if "seq" in held.columns else {}
-    linked = groups.distinct(versions, prior=prior, **seen).where("NOT _held")
-    return (linked.where("_seen IS NULL OR seq > _seen") if seen else linked).selectExpr(*columns, "prior")
+    linked = groups.distinct(versions, prior=prior, **seen, **also).where("NOT _held")
+    return (linked.where("_seen IS NULL OR seq > _seen") if seen else linked).selectExpr(*columns, "prior", *also)
 
 
 def superseding(changes: DataFrame, held: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     # One micro-batch generates more classes than the default cache holds, so each would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Of JSON members with one name the last then counts. Without this, such a message is malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

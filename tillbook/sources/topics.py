@@ -17,9 +17,11 @@ from tillbook.folders import Folder
 from tillbook.schemas import MESSAGE_DDL
 
 KAFKA_SCHEME = "kafka://"
-DEFAULT_TOPIC = "financial_transactions"
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+# The topic that the shop publishes its sales to.
+DEFAULT_TOPIC = "financial_transactions"
+
 
 class Backlog(NamedTuple):
     """The messages that a reader hasn't reached yet."""

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import BALANCE_TYPE, balance_amount, sum_balances
-from tillbook.operators.ranking import latest_per_key
+from tillbook.operators.ordered import OverGroup
 from tillbook.operators.totals import moves
-from tillbook.operators.versions import BY_ID, superseding, with_prior
+from tillbook.operators.versions import superseding, with_prior
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Write
 from tillbook.streaming.runtime import MicroBatch
@@ -40,8 +40,8 @@ def linked_to_prior(batch: MicroBatch) -> Iterator[Linked]:
     """
     memory = last_versions_table(batch.job, batch.rows)
     held = batch.warehouse.lookup(memory, batch.rows, batch.n_rows)
-    with cached(with_prior(batch.rows, held, batch.n_rows)) as changes:
-        yield Linked(changes, memory.upsert(latest_per_key(changes.drop("prior"), BY_ID)))
+    with cached(with_prior(batch.rows, held, batch.n_rows, last_seq=OverGroup(F.max, "seq"))) as changes:
+        yield Linked(changes.drop("last_seq"), memory.upsert(changes.where("seq = last_seq")))
 
 
 @contextmanager

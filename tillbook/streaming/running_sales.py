@@ -1,7 +1,7 @@
 """The second job: running sales per category, which count every delivery and take nothing back.
 
-It needs no memory of transactions, only one number per category, which Spark's state store holds.
-Totals are dated by when a message arrived, not by the date inside it.
+It needs no memory of transactions, only one number per category. Totals are dated by when a message
+arrived, not by the date inside it. Started without its checkpoint, the job counts again from 0.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tillbook.functions.wire import SNAKE, WireFormat
 from tillbook.operators.parsing import accepted, parse_messages
 from tillbook.operators.totals import CATEGORY
 from tillbook.sinks.database import Database
-from tillbook.sinks.warehouse import Table, Warehouse
+from tillbook.sinks.warehouse import Table, Warehouse, Write
 from tillbook.streaming.relays import start_upserts
 from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job
 
@@ -27,17 +27,24 @@ def start_running_sales(
     run: RunSettings,
     database: Database | None = None,
     wire: WireFormat = SNAKE,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert the transactions, and keep one total per category under the date of its first message."""
-    # The batch's time comes first, so that a lower seq in a lagging partition can't move the date.
-    sales = accepted(parse_messages(messages, wire), "arrived_at", "struct(current_timestamp(), seq) AS place")
-    totals = sales.groupBy(F.col("product_category").alias("category")).agg(
-        F.expr("date(min_by(arrived_at, place)) AS transaction_date"), F.sum("total_amount").alias("total_sales")
-    )
-    return [
-        start_upserts(messages, warehouse, run.for_branch("transactions"), database, wire),
-        _start_overwriting(totals, RUNNING_SALES, warehouse, run.for_branch("totals"), database),
-    ]
+    _create(RUNNING_SALES, warehouse, database)
+
+    def add_to_totals(batch: MicroBatch) -> list[Write]:
+        sales = _deliveries(batch.rows)
+        if not batch.is_first:
+            sales = sales.unionByName(warehouse.read(RUNNING_SALES), allowMissingColumns=True)
+        # A stored total has no seq, so it sorts first and keeps its date.
+        totals = sales.groupBy("category").agg(
+            F.expr("min_by(transaction_date, struct(seq)) AS transaction_date"),
+            F.sum("total_sales").alias("total_sales"),
+        )
+        if database:
+            database.upsert({RUNNING_SALES: totals})
+        return [RUNNING_SALES.replace(totals)]
+
+    return start_upserts(messages, warehouse, run, database, wire, also=add_to_totals)
 
 
 def start_daily_running_sales(
@@ -47,24 +54,27 @@ def start_daily_running_sales(
     database: Database | None = None,
     wire: WireFormat = SNAKE,
 ) -> StreamingQuery:
-    """Keep running totals per category that start again at every midnight."""
-    sales = accepted(parse_messages(messages, wire), "arrived_at").selectExpr(
-        "date(arrived_at) AS transaction_date", "product_category AS category", "total_amount"
-    )
-    totals = sales.groupBy(*CATEGORY.key).agg(F.sum("total_amount").alias("total_sales"))
-    return _start_overwriting(totals, DAILY_RUNNING_SALES, warehouse, run, database)
+    """Keep running totals per category that start again at every midnight, in Spark's state store."""
+    _create(DAILY_RUNNING_SALES, warehouse, database)
+    sales = _deliveries(parse_messages(messages, wire))
+    totals = sales.groupBy(*CATEGORY.key).agg(F.sum("total_sales").alias("total_sales"))
+
+    def overwrite_changed(batch: MicroBatch) -> None:
+        if database:
+            database.upsert({DAILY_RUNNING_SALES: batch.rows})
+        batch.commit(DAILY_RUNNING_SALES.upsert(batch.rows))
+        batch.show(batch.rows)
 
+    return start_job(DAILY_RUNNING_SALES.name, totals, warehouse, run, overwrite_changed)
 
-def _start_overwriting(
-    totals: DataFrame, table: Table, warehouse: Warehouse, run: RunSettings, database: Database | None
-) -> StreamingQuery:
+
+def _create(table: Table, warehouse: Warehouse, database: Database | None) -> None:
     warehouse.create(table)
     if database:
         database.create(table)
 
-    def overwrite_changed(batch: MicroBatch) -> None:
-        if database:
-            database.upsert({table: batch.rows})
-        batch.commit(table.upsert(batch.rows))
 
-    return start_job(table.name, totals, warehouse, run, overwrite_changed)
+def _deliveries(parsed: DataFrame) -> DataFrame:
+    return accepted(parsed, "arrived_at").selectExpr(
+        "seq", "date(arrived_at) AS transaction_date", "product_category AS category", "total_amount AS total_sales"
+    )

@@ -7,7 +7,7 @@ with its writes, and a batch whose number is already there is skipped.
 import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +49,15 @@ class RunSettings:
         """A run from the earliest message, with its checkpoint in the cluster's shared folder."""
         return cls(new_work_folder(spark, "progress"), **settings)
 
-    def for_branch(self, name: str) -> "RunSettings":
-        """Settings for one of several queries that make up a job."""
-        return replace(self, progress=f"{self.progress}/{name}")
-
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached rows of a batch that hasn't taken effect yet."""
+    """The cached rows of a batch that hasn't taken effect yet. It `is_first` if none has under this checkpoint."""
 
     job: str
     query_id: str
     number: int
+    is_first: bool
     rows: DataFrame
     n_rows: int
     warehouse: Warehouse
@@ -100,14 +97,16 @@ def start_job(
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_query_id, last_number = warehouse.marks.get(job, (query_id, -1))
-        if last_query_id != query_id and not replay_safe:
-            raise LostProgressError(f"{job}: restore the checkpoint, or start on an empty target")
+        if last_query_id != query_id:
+            if not replay_safe:
+                raise LostProgressError(f"{job}: restore the checkpoint, or start on an empty target")
+            last_number = -1
         # Spark saves a stream's state as its rows are computed, so even a repeated batch is counted.
         with cached_and_counted(rows) as n_rows:
-            if last_query_id == query_id and number <= last_number:
+            if number <= last_number:
                 log.info("%s: batch %d had been applied before the restart", job, number)
             elif n_rows:
-                apply(MicroBatch(job, query_id, number, rows, n_rows, warehouse, run))
+                apply(MicroBatch(job, query_id, number, last_number < 0, rows, n_rows, warehouse, run))
                 log.info("%s: applied batch %d of %d rows", job, number, n_rows)
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
@@ -119,25 +118,12 @@ def start_job(
         return writer.option("checkpointLocation", run.progress).start()
 
 
-def catch_up(*queries: StreamingQuery) -> None:
-    """Wait until the queries have processed all that is there, then stop them. Raises if one fails."""
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until the query has processed all that is there, then stop it. Raises if it fails."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
