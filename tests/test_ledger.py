@@ -159,6 +159,14 @@ def test_a_new_database_is_filled_from_a_ledger_in_use(spark, frame, opened, top
     assert_holds(database, SALES[:40])
 
 
+def test_a_redrive_reaches_the_database(spark, opened, topic, run):
+    database = Database(spark, DatabaseSettings.from_session(spark))
+    topic.send([*MESSAGES[:20], message(200, SALES[20], SNAKE)])
+    LedgerJob(opened(), database).catch_up(topic.stream(), run)
+    redrive(opened(), database=database)
+    assert_holds(database, SALES[:21])
+
+
 def test_redriven_messages_take_their_original_place(frame, opened):
     mixed = [message(10 * place, SALES[place], SNAKE) if place % 3 else MESSAGES[place] for place in range(60)]
     backfill(frame([*mixed, message(255, "not JSON")], MESSAGE_DDL), opened())

@@ -46,6 +46,13 @@ def test_a_transaction_is_forgotten_after_exactly_seven_quiet_days(records, ware
     assert tuples(warehouse.read(RECENT_VERSIONS).select("seq")) == [(4,), (5,)]
 
 
+def test_a_copy_of_a_forgotten_record_is_not_counted_again(records, warehouse, run):
+    long_delayed = record(2, "b", 10.0, arrived_at=NOON - timedelta(days=30))
+    records.send([record(1, "a", 1.0), long_delayed], [long_delayed])
+    catch_up(start_expiring_totals(records.stream(), warehouse, run))
+    assert tuples(warehouse.read(STANDING_SALES).select("n_transactions", "total_sales")) == [(2, 11.0)]
+
+
 def test_records_that_miss_the_close_go_to_the_side_table(frame, records, warehouse, run):
     closed = NOON + timedelta(hours=3)
     late = record(2, "b", 2.0, arrived_at=closed)

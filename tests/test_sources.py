@@ -4,12 +4,13 @@ from itertools import pairwise
 import pytest
 
 from tests.comparing import dicts, tuples
-from tests.shops import NOON, awkward_shop, message, write_shop
+from tests.shops import NOON, awkward_shop, message, record, sample_shop, write_shop
 from tillbook import session
 from tillbook.schemas import MESSAGE_DDL
 from tillbook.sources.demo import CHOICES, demo_outbox
 from tillbook.sources.dumps import read_dump, write_dump
 from tillbook.sources.replay import MIN_BATCHES_SETTING, replay_table
+from tillbook.sources.tables import read_spread, read_table
 from tillbook.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 
 
@@ -55,16 +56,40 @@ def test_a_dump_reads_back_unchanged(spark, frame, tmp_path):
     assert tuples(read_dump(spark, str(tmp_path / "dump"))) == tuples(messages)
 
 
-def test_a_replay_delivers_every_row_in_rising_ranges(spark, tmp_path, run, setting):
+@pytest.fixture
+def replayed(spark, tmp_path, run, setting):
+    """The seq values of each micro-batch, when a log is replayed in five."""
     setting(MIN_BATCHES_SETTING, 5)
-    log, batches = awkward_shop()["txn_messages"], []
-    stream = replay_table(spark, write_shop(tmp_path / "shop", txn_messages=log), "txn_messages")
-    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append([row.seq for row in rows.collect()]))
-    writer.option("checkpointLocation", run.progress).trigger(availableNow=True).start().awaitTermination()
+
+    def replay(name, log):
+        stream, batches = replay_table(spark, write_shop(tmp_path / "shop", **{name: log}), name), []
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append([row.seq for row in rows.collect()]))
+        writer.option("checkpointLocation", run.progress).trigger(availableNow=True).start().awaitTermination()
+        return batches
+
+    return replay
+
+
+def test_a_replay_delivers_every_row_in_rising_ranges(replayed):
+    log = awkward_shop()["txn_messages"]
+    batches = replayed("txn_messages", log)
     assert len(batches) == 5 and all(max(earlier) < min(later) for earlier, later in pairwise(batches))
     assert sorted(sum(batches, [])) == sorted(row["seq"] for row in log)
 
 
+def test_a_replay_cuts_a_flood_of_copies_apart(replayed):
+    log = [record(seq) for seq in range(200)] + [record(100)] * 300
+    batches = replayed("txn_changes", log)
+    assert [seq for batch in batches for seq in sorted(batch)] == sorted(row["seq"] for row in log)
+    assert max(map(len, batches)) < len(log) / 4
+
+
+def test_a_table_of_one_row_group_is_dealt_out_to_the_cores(spark):
+    spread = read_spread(spark, sample_shop("sf0.1"), "txn_messages")
+    assert spread.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism == 1
+    assert spread.count() == read_table(spark, sample_shop("sf0.1"), "txn_messages").count()
+
+
 def test_demo_sales_are_repeatable_and_within_their_ranges(spark):
     rows = dicts(demo_outbox(spark, 500, NOON))
     assert rows == dicts(demo_outbox(spark, 500, NOON)) != dicts(demo_outbox(spark, 500, NOON, seed=1))

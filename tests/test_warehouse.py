@@ -37,6 +37,12 @@ def test_creating_a_table_again_leaves_its_rows(warehouse, rows):
     assert content(warehouse) == {"a": 1}
 
 
+def test_a_table_of_another_kind_is_not_taken_over(warehouse):
+    warehouse.create(STOCK)
+    with pytest.raises(ValueError, match="another kind of job"):
+        warehouse.create(replace(STOCK, newest_by="n"))
+
+
 def test_tables_change_together_or_not_at_all(warehouse, rows):
     warehouse.commit(STOCK.upsert(rows(a=1)), marks={"batch": 1})
     broken = rows(a=1).selectExpr("item", "bigint(raise_error('disk full')) AS n")

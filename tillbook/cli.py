@@ -163,7 +163,7 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 def _redrive(spark: SparkSession, args: Arguments) -> None:
     """Book the quarantined messages that another wire format accepts."""
-    _deliver(redrive(_ledger(spark, args), WIRE_FORMATS[args.wire]), args)
+    _deliver(redrive(_ledger(spark, args), WIRE_FORMATS[args.wire], _database(spark, args)), args)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -171,6 +171,8 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     ledger = _ledger(spark, args)
     tables = ledger.transactions(), ledger.all_totals()
     findings = check_totals(*tables) if args.check_only else repair_totals(*tables, ledger.warehouse)
+    if args.database_url and not args.check_only:
+        _database(spark, args).upsert(ledger.plain_totals())
     _deliver(findings.where("status != 'ok'"), args)
 
 
@@ -307,8 +309,8 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--batch", required=True, help="Parquet table of typed records")
     command("backfill", _backfill, target, wire="camel").add_argument("--dump", required=True)
     command("adopt", _adopt, data, target)
-    command("redrive", _redrive, target, output, wire="snake")
-    command("repair", _repair, target, output).add_argument("--check-only", action="store_true")
+    command("redrive", _redrive, target, database, output, wire="snake")
+    command("repair", _repair, target, database, output).add_argument("--check-only", action="store_true")
     command("reindex", _reindex, target).add_argument("--ledger", required=True, help="folder of the ledger")
     command("search", _search, target, output).add_argument("search", nargs="+")
     show = command("show", _show, target, output)

@@ -6,14 +6,15 @@ from tillbook.functions.wire import SNAKE, WireFormat
 from tillbook.ledger import QUARANTINE, Ledger
 from tillbook.operators.parsing import accepted, parse_messages
 from tillbook.session import cached, cut_lineage
+from tillbook.sinks.database import Database
 
 
-def redrive(ledger: Ledger, wire: WireFormat = SNAKE) -> DataFrame:
+def redrive(ledger: Ledger, wire: WireFormat = SNAKE, database: Database | None = None) -> DataFrame:
     """Book the quarantined messages that `wire` accepts, and take them out of the quarantine.
 
     Each is booked under its original `seq`, so it can't overwrite a version that arrived after it.
     Returns the recovered messages with their `outcome` ('inserted', 'updated' or 'superseded') and
-    the `sales_change` that they caused.
+    the `sales_change` that they caused. A ledger that is copied to a `database` needs it given here.
     """
     waiting = ledger.quarantine().withColumnRenamed("reject_reason", "first_reason")
     with cached(parse_messages(waiting, wire)) as retried:
@@ -25,6 +26,8 @@ def redrive(ledger: Ledger, wire: WireFormat = SNAKE) -> DataFrame:
         with ledger.booking(recovered, n_recovered) as booking:
             report = cut_lineage(_outcomes(recovered, booking.applied))
             if n_recovered:
+                if database:
+                    database.upsert(booking.changed_rows())
                 ledger.warehouse.commit(*booking.writes(), QUARANTINE.replace(still_rejected))
     return report
 

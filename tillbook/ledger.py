@@ -74,6 +74,10 @@ class Ledger:
     def all_totals(self) -> dict[Level, DataFrame]:
         return {level: self.totals(level) for level in LEVELS}
 
+    def plain_totals(self) -> dict[Table, DataFrame]:
+        """All totals by the table that holds them in a database."""
+        return {table: self.totals(level) for level, table in PLAIN_TOTALS.items()}
+
     def quarantine(self) -> DataFrame:
         return self.warehouse.read(QUARANTINE)
 

@@ -200,4 +200,5 @@ class OrderedGroups:
             F.lit(0),
             lambda n, stride: F.when(F.try_element_at(cuts, n + stride) <= point, n + stride).otherwise(n),
         )
-        return rows.withColumn(self._slice, F.when(self._is_hot(), binary_search))
+        # On rows held in memory, Spark would run a projection before folding `cuts`, and parse them for every row.
+        return rows.withColumn(self._slice, F.explode(F.array(F.when(self._is_hot(), binary_search))))

@@ -11,14 +11,14 @@ from tillbook.operators.parsing import accepted, parse_messages, rejected
 from tillbook.plans.shared_sql import BY_ID, CAMEL_MESSAGES, SNAKE_MESSAGES, TWELVE, judged_messages, strict_json
 from tillbook.schemas import MESSAGE_DDL
 from tillbook.sinks.warehouse import Table, Warehouse
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_spread, read_table
 
 COMPACTED_MESSAGES = Table("compacted_messages", f"{MESSAGE_DDL}, n_replaced bigint", key=("seq",))
 
 
 def parse_transactions_camel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The camelCase messages that the main job accepts, as typed transactions."""
-    return accepted(parse_messages(read_table(spark, data_dir, "txn_messages"), CAMEL))
+    return accepted(parse_messages(read_spread(spark, data_dir, "txn_messages"), CAMEL))
 
 
 PARSE_TRANSACTIONS_CAMEL_SQL = f"WITH {CAMEL_MESSAGES} SELECT seq, {TWELVE} FROM accepted"
@@ -26,7 +26,7 @@ PARSE_TRANSACTIONS_CAMEL_SQL = f"WITH {CAMEL_MESSAGES} SELECT seq, {TWELVE} FROM
 
 def parse_transactions_snake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snake_case messages that the second job accepts, as typed transactions."""
-    return accepted(parse_messages(read_table(spark, data_dir, "txn_messages_snake"), SNAKE))
+    return accepted(parse_messages(read_spread(spark, data_dir, "txn_messages_snake"), SNAKE))
 
 
 PARSE_TRANSACTIONS_SNAKE_SQL = f"WITH {SNAKE_MESSAGES} SELECT seq, {TWELVE} FROM accepted"
@@ -34,7 +34,7 @@ PARSE_TRANSACTIONS_SNAKE_SQL = f"WITH {SNAKE_MESSAGES} SELECT seq, {TWELVE} FROM
 
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the main job refuses, and return them with the reason."""
-    parsed = parse_messages(read_table(spark, data_dir, "txn_messages"), CAMEL)
+    parsed = parse_messages(read_spread(spark, data_dir, "txn_messages"), CAMEL)
     return Warehouse.scratch(spark, "rejects").save(QUARANTINE, rejected(parsed))
 
 
@@ -45,8 +45,8 @@ WITH {CAMEL_MESSAGES} SELECT seq, msg_value, reject_reason FROM judged WHERE rej
 def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both topics into one transactions table, whichever wire format each message uses."""
     topics = {
-        "camel": read_table(spark, data_dir, "txn_messages"),
-        "snake": read_table(spark, data_dir, "txn_messages_snake"),
+        "camel": read_spread(spark, data_dir, "txn_messages"),
+        "snake": read_spread(spark, data_dir, "txn_messages_snake"),
     }
     warehouse = Warehouse.scratch(spark, "all-topics")
     ingest_topics(topics, warehouse)
@@ -68,7 +68,7 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at DESC,
 
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON members and types that senders really use, including those that the schema ignores."""
-    return member_census(read_table(spark, data_dir, "txn_messages"), CAMEL)
+    return member_census(read_spread(spark, data_dir, "txn_messages"), CAMEL)
 
 
 WIRE_SCHEMA_DRIFT_SQL = f"""
@@ -83,7 +83,7 @@ FROM objects, json_each(j) AS member GROUP BY ALL"""
 
 def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's health per day: rejects, totals defaulted to zero, wrong keys and known ids."""
-    return daily_quality(read_table(spark, data_dir, "txn_messages"), CAMEL)
+    return daily_quality(read_spread(spark, data_dir, "txn_messages"), CAMEL)
 
 
 INGEST_QUALITY_DAILY_SQL = f"""
@@ -100,7 +100,7 @@ FROM flagged GROUP BY ALL"""
 
 def reordering_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions sent under several keys, whose totals would depend on the order of the topic's partitions."""
-    return contested_transactions(read_table(spark, data_dir, "txn_messages"), CAMEL)
+    return contested_transactions(read_spread(spark, data_dir, "txn_messages"), CAMEL)
 
 
 REORDERING_RISKS_SQL = f"""

@@ -6,7 +6,7 @@ from tillbook.analytics.products import abc_classes, monthly_bestsellers, price_
 from tillbook.analytics.sales import brand_shares, cube_with_buyers, daily_trend, dollar_sales, weekly_rhythm
 from tillbook.analytics.search import search_transactions
 from tillbook.plans.shared_sql import STORED
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_spread, read_table
 
 # The searches on the merchandising dashboard.
 SAVED_SEARCHES = ("oak", "Steel kitchenware", "folding camping", "CAFÉ mini", "小型")
@@ -163,7 +163,7 @@ FROM numbered GROUP BY product_id, currency, period, product_price"""
 
 def transaction_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest hits of each saved keyword search, with its number of hits and their sales."""
-    return search_transactions(read_table(spark, data_dir, "stored_transactions"), SAVED_SEARCHES)
+    return search_transactions(read_spread(spark, data_dir, "stored_transactions"), SAVED_SEARCHES)
 
 
 TRANSACTION_SEARCH_SQL = rf"""

@@ -10,7 +10,6 @@ looks up its keys in a few partitions however large the table has grown.
 """
 
 import json
-import threading
 import time
 from collections import deque
 from collections.abc import Mapping, Sequence
@@ -100,7 +99,6 @@ class Warehouse:
         self._bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(32 << 20)))
         self._superseded: deque[tuple[float, str]] = deque()
         self._opened: dict[tuple[Table, Part], DataFrame] = {}
-        self._lock = threading.Lock()
         self.version = self._last_version()
         state = json.loads(self._folder.read_text(_commit_name(self.version))) if self.version else {}
         self.tables = {t["name"]: Table(**t | {"key": tuple(t["key"])}) for t in state.get("tables", [])}
@@ -118,10 +116,13 @@ class Warehouse:
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent, and leave the others alone."""
-        with self._lock:
-            absent = {table: [] for table in tables if table.name not in self.tables}
-            if absent:
-                self._publish(absent, {})
+        for table in tables:
+            known = self.tables.get(table.name, table)
+            if (known.key, known.newest_by) != (table.key, table.newest_by):
+                raise ValueError(f"The table {table.name} in {self.path} belongs to another kind of job")
+        absent = {table: [] for table in tables if table.name not in self.tables}
+        if absent:
+            self._publish(absent, {})
 
     def parts(self, table: Table) -> list[Part]:
         """The table's parts, oldest first."""
@@ -157,9 +158,8 @@ class Warehouse:
 
     def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
         """Apply writes to different tables in one step, and with them save `marks`: small JSON values."""
-        with self._lock:
-            parts = side_by_side(self.spark, self._parts_after, writes)
-            self._publish({write.table: new for write, new in zip(writes, parts)}, marks or {})
+        parts = side_by_side(self.spark, self._parts_after, writes)
+        self._publish({write.table: new for write, new in zip(writes, parts)}, marks or {})
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and read it back."""

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.folders import Folder
 from tillbook.session import new_work_folder
-from tillbook.sources.tables import read_table, table_path
+from tillbook.sources.tables import MAX_TASK_BYTES, MIN_TASK_BYTES, read_table, table_bytes
 
 MIN_BATCHES_SETTING = "spark.tillbook.minReplayBatches"
 
-_SMALLEST_FILE_BYTES = 256 << 10
-_LARGEST_FILE_BYTES = 128 << 20
-
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> DataFrame:
     """Stream a log, or only its `seq` and `columns`, in micro-batches that each hold a later range of `seq`.
@@ -22,17 +19,18 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequenc
     folder. Spark's file source takes files oldest first, so their times are then set in that order.
     A batch has at most one file per core, so a larger archive makes more batches, not larger ones.
     """
-    n_bytes, n_cores = Folder(spark, table_path(data_dir, name)).size(), spark.sparkContext.defaultParallelism
-    n_batches = max(int(spark.conf.get(MIN_BATCHES_SETTING, "3")), math.ceil(n_bytes / n_cores / _LARGEST_FILE_BYTES))
-    files_per_batch = min(n_cores, 1 + n_bytes // n_batches // _SMALLEST_FILE_BYTES)
+    n_bytes, n_cores = table_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_batches = max(int(spark.conf.get(MIN_BATCHES_SETTING, "3")), math.ceil(n_bytes / n_cores / MAX_TASK_BYTES))
+    files_per_batch = min(n_cores, 1 + n_bytes // n_batches // MIN_TASK_BYTES)
 
     log = read_table(spark, data_dir, name)
-    log = log.select("seq", *columns) if columns else log
+    # A row's place in its file lets a flood of copies with one seq be cut into ranges too.
+    placed = log.select(*(["seq", *columns] if columns else log.columns), "_metadata.row_index")
+    in_order = placed.repartitionByRange(n_batches * files_per_batch, "seq", "row_index").drop("row_index")
     ranges = Folder(spark, new_work_folder(spark, "replay"))
-    in_order = log.repartitionByRange(n_batches * files_per_batch, "seq")
     in_order.write.option("maxRecordsPerFile", 0).parquet(ranges.path())
     _date_in_order(ranges)
-    return spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch).parquet(ranges.path())
+    return spark.readStream.schema(in_order.schema).option("maxFilesPerTrigger", files_per_batch).parquet(ranges.path())
 
 
 def _date_in_order(ranges: Folder) -> None:

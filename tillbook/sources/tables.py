@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.folders import Folder
 from tillbook.operators.totals import CATEGORY, DAY, MONTH, Level
 from tillbook.schemas import CHANGE_DDL, MESSAGE_DDL, TRANSACTION_DDL, TRANSACTION_TYPES
 
@@ -19,15 +20,33 @@ TABLE_SCHEMAS = {
     "currency_rates": "rate_date date, currency string, usd_per_unit double",
 }
 
+# The least and the most of a Parquet table that is worth one task.
+MIN_TASK_BYTES = 256 << 10
+MAX_TASK_BYTES = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Folder(spark, table_path(data_dir, name)).size()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for work such as JSON parsing, which costs far more per row than a shuffle.
+
+    One task reads a whole row group, so a table too small to have one for every core is dealt out.
+    """
+    rows, n_bytes = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 1 + 2 * n_bytes // MAX_TASK_BYTES else rows
+
+
 def read_stored_totals(spark: SparkSession, data_dir: str) -> dict[Level, DataFrame]:
     return {
         CATEGORY: read_table(spark, data_dir, "stored_category_totals"),

@@ -25,8 +25,6 @@ RECENT_VERSIONS = Table(
     key=("transaction_id",),
 )
 
-_CLOCK_MARK = "stream_clock"
-
 
 def start_expiring_totals(
     records: DataFrame, warehouse: Warehouse, run: RunSettings, memory: timedelta = timedelta(days=7)
@@ -36,10 +34,18 @@ def start_expiring_totals(
     sales = as_sales(keyed_changes(records), "seq", "transaction_id", "arrived_at").drop("category")
 
     def book(batch: MicroBatch) -> None:
-        before = datetime.fromisoformat(warehouse.marks.get(_CLOCK_MARK, datetime.min.isoformat()))
-        after = max(before, batch.rows.agg(F.max("arrived_at")).first()[0])
-        held = warehouse.lookup(RECENT_VERSIONS, batch.rows, batch.n_rows)
-        with cached(with_prior(batch.rows, held, batch.n_rows)) as changes:
+        # A copy of a record can be told only by its seq once its transaction is forgotten.
+        reached = warehouse.marks.get("reached_seq")
+        unseen = batch.rows if reached is None else batch.rows.where(F.col("seq") > reached)
+        last_seq, last_arrival = unseen.agg(F.max("seq"), F.max("arrived_at")).first()
+        if last_seq is None:
+            batch.commit()
+            return
+
+        before = datetime.fromisoformat(warehouse.marks.get("clock", datetime.min.isoformat()))
+        after = max(before, last_arrival)
+        held = warehouse.lookup(RECENT_VERSIONS, unseen, batch.n_rows)
+        with cached(with_prior(unseen, held, batch.n_rows)) as changes:
             clocked = with_clock(changes, batch.n_rows).withColumn("clock", F.greatest("clock", _literal(before)))
             remembered = F.when(F.expr("clock - prior.arrived_at") <= memory, F.col("prior"))
             moved = moves(clocked.withColumn("prior", remembered), DAY.key)
@@ -51,9 +57,9 @@ def start_expiring_totals(
                 # Once per day on the clock, the memory is rewritten without the ids that have expired.
                 known = latest_per_key(warehouse.read(RECENT_VERSIONS).unionByName(versions), BY_ID)
                 remember = RECENT_VERSIONS.replace(known.where(_literal(after) - F.col("arrived_at") <= memory))
-            batch.commit(STANDING_SALES.replace(totals), remember, **{_CLOCK_MARK: after.isoformat()})
+            batch.commit(STANDING_SALES.replace(totals), remember, clock=after.isoformat(), reached_seq=last_seq)
 
-    return start_job(STANDING_SALES.name, sales, warehouse, run, book, replay_safe=False)
+    return start_job(STANDING_SALES.name, sales, warehouse, run, book)
 
 
 def _literal(wall_clock: datetime) -> Column:
