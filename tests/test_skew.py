@@ -27,7 +27,7 @@ def skewed():
         (
             rng.choice(["hot", "hot", "hot", None, f"k{rng.randrange(300)}", f"k{rng.randrange(300)}"]),
             SKIPPED_TIME + timedelta(microseconds=rng.randrange(-200, 200) * 60_000_001),
-            rng.choice(['"', "ｚ", "🌿", "a"]) + str(number),
+            rng.choice(['"', "\\'", "${spark.master}", "ｚ", "🌿"]) + str(number),
             rng.choice([7, rng.randrange(-1000, 1000)]),
         )
         for number in range(N_ROWS)

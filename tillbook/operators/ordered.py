@@ -192,13 +192,19 @@ class OrderedGroups:
             return rows.withColumn(self._slice, F.lit(0))
 
         point = F.expr(f"struct({', '.join([f'{fingerprint(self._keys)} AS _group', *self._order])})")
-        points = [cut for group in sorted(self._cuts) for cut in self._cuts[group]]
-        cuts = F.from_json(F.lit(json.dumps(points)), rows.select(F.array(point)).schema[0].dataType)
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(points).bit_length())))
-        binary_search = F.aggregate(
-            F.expr(f"array({strides})"),
-            F.lit(0),
-            lambda n, stride: F.when(F.try_element_at(cuts, n + stride) <= point, n + stride).otherwise(n),
-        )
-        # On rows held in memory, Spark would run a projection before folding `cuts`, and parse them for every row.
-        return rows.withColumn(self._slice, F.explode(F.array(F.when(self._is_hot(), binary_search))))
+        points_type = rows.select(F.array(point)).dtypes[0][1]
+        cuts = [cut for group in sorted(self._cuts) for cut in self._cuts[group]]
+        # Without a generator in between, Spark would parse the cuts again for each row that is held in memory.
+        rows = rows.withColumn("_point", F.explode(F.array(F.when(self._is_hot(), point))))
+        # A binary search with one projection per bit, since a loop over an array would leave generated code.
+        so_far = "if(_point IS NULL, NULL, 0)"
+        for bit in reversed(range(len(cuts).bit_length())):
+            middles = f"from_json({_json_literal(cuts[(1 << bit) - 1 :: 2 << bit])}, '{points_type}')"
+            rows = rows.withColumn(self._slice, F.expr(f"{so_far} * 2 + if(get({middles}, {so_far}) <= _point, 1, 0)"))
+            so_far = self._slice
+        return rows.drop("_point")
+
+
+def _json_literal(value: object) -> str:
+    """SQL for a value's JSON text. Quotes would end the literal, and dollar signs start a variable."""
+    return "r'" + json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024") + "'"

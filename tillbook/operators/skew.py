@@ -46,7 +46,7 @@ def sample_hot_groups(
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     points = rows.selectExpr(f"struct({', '.join([f'{fingerprint(keys)} AS _group', *order])}) AS point")
     hot = (
-        points.sample(step / slice_rows, seed=0)
+        points.sample(fraction=step / slice_rows, seed=0)
         .groupBy("point._group")
         .agg(F.expr("sort_array(collect_list(point)) AS points"))
         .where(f"size(points) >= {hot_rows * step // slice_rows}")

@@ -1,6 +1,7 @@
 """The shop's Parquet tables. Each is a file or folder `<name>.parquet` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.folders import Folder
 from tillbook.operators.totals import CATEGORY, DAY, MONTH, Level
@@ -40,11 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for work such as JSON parsing, which costs far more per row than a shuffle.
 
-    One task reads a whole row group, so a table too small to have one for every core is dealt out.
+    One task reads a whole row group, so a table with too few of them to keep the cores busy is dealt out.
     """
     rows, n_bytes = read_table(spark, data_dir, name), table_bytes(spark, data_dir, name)
     n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1 + 2 * n_bytes // MAX_TASK_BYTES else rows
+    if n_tasks < 2 or n_bytes > n_tasks * MAX_TASK_BYTES:
+        return rows
+    n_busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(n_tasks) if 2 * n_busy <= n_tasks else rows
 
 
 def read_stored_totals(spark: SparkSession, data_dir: str) -> dict[Level, DataFrame]:
