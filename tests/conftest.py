@@ -15,7 +15,7 @@ from tillbook.streaming.runtime import RunSettings
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, in which even a few dozen rows of one key count as hot."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -6,10 +6,11 @@ import pytest
 from tests.comparing import dicts, tuples
 from tests.shops import NOON, awkward_shop, message, record, sample_shop, write_shop
 from tillbook import session
+from tillbook.folders import Folder
 from tillbook.schemas import MESSAGE_DDL
 from tillbook.sources.demo import CHOICES, demo_outbox
 from tillbook.sources.dumps import read_dump, write_dump
-from tillbook.sources.replay import MIN_BATCHES_SETTING, replay_table
+from tillbook.sources.replay import MIN_BATCHES_SETTING, replayed
 from tillbook.sources.tables import read_spread, read_table
 from tillbook.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 
@@ -57,33 +58,41 @@ def test_a_dump_reads_back_unchanged(spark, frame, tmp_path):
 
 
 @pytest.fixture
-def replayed(spark, tmp_path, run, setting):
+def replay(spark, tmp_path, run, setting):
     """The seq values of each micro-batch, when a log is replayed in five."""
     setting(MIN_BATCHES_SETTING, 5)
 
-    def replay(name, log):
-        stream, batches = replay_table(spark, write_shop(tmp_path / "shop", **{name: log}), name), []
-        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append([row.seq for row in rows.collect()]))
-        writer.option("checkpointLocation", run.progress).trigger(availableNow=True).start().awaitTermination()
+    def batches_of(name, log):
+        batches = []
+        with replayed(spark, write_shop(tmp_path / "shop", **{name: log}), name) as stream:
+            writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append([r.seq for r in rows.collect()]))
+            writer.option("checkpointLocation", run.progress).trigger(availableNow=True).start().awaitTermination()
         return batches
 
-    return replay
+    return batches_of
 
 
-def test_a_replay_delivers_every_row_in_rising_ranges(replayed):
+def test_a_replay_delivers_every_row_in_rising_ranges(replay):
     log = awkward_shop()["txn_messages"]
-    batches = replayed("txn_messages", log)
+    batches = replay("txn_messages", log)
     assert len(batches) == 5 and all(max(earlier) < min(later) for earlier, later in pairwise(batches))
     assert sorted(sum(batches, [])) == sorted(row["seq"] for row in log)
 
 
-def test_a_replay_cuts_a_flood_of_copies_apart(replayed):
+def test_a_replay_cuts_a_flood_of_copies_apart(replay):
     log = [record(seq) for seq in range(200)] + [record(100)] * 300
-    batches = replayed("txn_changes", log)
+    batches = replay("txn_changes", log)
     assert [seq for batch in batches for seq in sorted(batch)] == sorted(row["seq"] for row in log)
     assert max(map(len, batches)) < len(log) / 4
 
 
+def test_a_replay_removes_its_copy_and_nothing_else(spark, replay):
+    shared = Folder(spark, session.shared_folder(spark))
+    before = shared.names()
+    replay("txn_changes", [record(1)])
+    assert shared.names() == before
+
+
 def test_a_table_of_one_row_group_is_dealt_out_to_the_cores(spark):
     spread = read_spread(spark, sample_shop("sf0.1"), "txn_messages")
     assert spread.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism == 1

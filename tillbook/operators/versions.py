@@ -88,8 +88,11 @@ def repeats_prior() -> Column:
 
 def current_versions(changes: DataFrame) -> DataFrame:
     """The last version of each transaction, with its `seq` and the id's number of distinct changes."""
-    latest = latest_per_key(changes.select(*TRANSACTION_COLUMNS, "seq"), BY_ID)
-    return latest.join(changes.groupBy(*BY_ID).agg(F.count_distinct("seq").alias("n_changes")), BY_ID)
+    latest = latest_per_key(changes.select(*TRANSACTION_COLUMNS, "seq"), BY_ID, n_rows=F.count("*"))
+    # Copies are few, so taking them off is cheaper than a distinct count of every id's changes.
+    repeated = changes.groupBy(*BY_ID, "seq").count().where("count > 1")
+    counted = latest.join(repeated.groupBy(*BY_ID).agg(F.expr("sum(count - 1) AS n_copies")), BY_ID, "left")
+    return counted.selectExpr(*TRANSACTION_COLUMNS, "seq", "n_rows - coalesce(n_copies, 0) AS n_changes")
 
 
 def prior_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:

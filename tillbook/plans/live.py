@@ -10,7 +10,7 @@ from tillbook.operators.versions import SALE_COLUMNS
 from tillbook.plans.shared_sql import BY_ID, CHANGES, REPEATS_PRIOR, STORED_THEN_CHANGES, TWELVE, postings_of
 from tillbook.session import new_work_folder
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.sources.replay import replay_table
+from tillbook.sources.replay import replayed
 from tillbook.sources.tables import read_table, table_path
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming.corrections import REAL_CHANGES, decode_postings, start_postings, start_redelivery_filter
@@ -35,16 +35,17 @@ _Start = Callable[[DataFrame, Warehouse, RunSettings], StreamingQuery]
 def _replay_records(spark: SparkSession, data_dir: str, start: _Start, *columns: str) -> Warehouse:
     """Run a job over all typed records, or over the `columns` of them that it reads."""
     warehouse = Warehouse.scratch(spark, "live")
-    catch_up(start(replay_table(spark, data_dir, "txn_changes", columns), warehouse, RunSettings.scratch(spark)))
+    with replayed(spark, data_dir, "txn_changes", columns) as records:
+        catch_up(start(records, warehouse, RunSettings.scratch(spark)))
     return warehouse
 
 
 def stream_signed_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish signed postings as records arrive, starting from the stored transactions, and return them all."""
     topic = FolderTopic(new_work_folder(spark, "topic"))
-    records = replay_table(spark, data_dir, "txn_changes", SALE_COLUMNS)
     stored = read_table(spark, data_dir, "stored_transactions")
-    catch_up(start_postings(records, topic, Warehouse.scratch(spark, "live"), RunSettings.scratch(spark), stored))
+    with replayed(spark, data_dir, "txn_changes", SALE_COLUMNS) as records:
+        catch_up(start_postings(records, topic, Warehouse.scratch(spark, "live"), RunSettings.scratch(spark), stored))
     return decode_postings(topic.read(spark))
 
 
@@ -142,11 +143,11 @@ def stream_approx_daily_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the main job work through the topic, and return its throughput and lag after every batch."""
-    messages = with_position(replay_table(spark, data_dir, "txn_messages"))
-    query = LedgerJob(Ledger(Warehouse.scratch(spark, "ledger"))).start(messages, RunSettings.scratch(spark))
-    readings = Warehouse.scratch(spark, "freshness")
-    try:
-        FreshnessMonitor(query, FolderTopic(table_path(data_dir, "txn_messages")), readings).follow(poll_seconds=1)
-    finally:
-        query.stop()
+    job, readings = LedgerJob(Ledger(Warehouse.scratch(spark, "ledger"))), Warehouse.scratch(spark, "freshness")
+    with replayed(spark, data_dir, "txn_messages") as messages:
+        query = job.start(with_position(messages), RunSettings.scratch(spark))
+        try:
+            FreshnessMonitor(query, FolderTopic(table_path(data_dir, "txn_messages")), readings).follow(poll_seconds=1)
+        finally:
+            query.stop()
     return readings.read(READINGS)

@@ -1,23 +1,25 @@
 """An archived log as a stream that delivers its rows in their original order."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.folders import Folder
-from tillbook.session import new_work_folder
+from tillbook.session import shared_folder
 from tillbook.sources.tables import MAX_TASK_BYTES, MIN_TASK_BYTES, read_table, table_bytes
 
 MIN_BATCHES_SETTING = "spark.tillbook.minReplayBatches"
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> DataFrame:
+@contextmanager
+def replayed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Stream a log, or only its `seq` and `columns`, in micro-batches that each hold a later range of `seq`.
 
-    An archive's rows lie in any order, so they are first sorted into files by range in the shared
-    folder. Spark's file source takes files oldest first, so their times are then set in that order.
-    A batch has at most one file per core, so a larger archive makes more batches, not larger ones.
+    An archive's rows lie in any order, so for the length of the block a copy sorted into files by range
+    is kept in the shared folder. Spark's file source takes files oldest first, so their times are set
+    in that order. A batch has at most one file per core, so a larger archive makes more batches.
     """
     n_bytes, n_cores = table_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
     n_batches = max(int(spark.conf.get(MIN_BATCHES_SETTING, "3")), math.ceil(n_bytes / n_cores / MAX_TASK_BYTES))
@@ -27,10 +29,15 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequenc
     # A row's place in its file lets a flood of copies with one seq be cut into ranges too.
     placed = log.select(*(["seq", *columns] if columns else log.columns), "_metadata.row_index")
     in_order = placed.repartitionByRange(n_batches * files_per_batch, "seq", "row_index").drop("row_index")
-    ranges = Folder(spark, new_work_folder(spark, "replay"))
-    in_order.write.option("maxRecordsPerFile", 0).parquet(ranges.path())
-    _date_in_order(ranges)
-    return spark.readStream.schema(in_order.schema).option("maxFilesPerTrigger", files_per_batch).parquet(ranges.path())
+    shared = Folder(spark, shared_folder(spark))
+    copy = shared.draft("tillbook-replay")
+    try:
+        in_order.write.option("maxRecordsPerFile", 0).parquet(shared.path(copy))
+        _date_in_order(Folder(spark, shared.path(copy)))
+        reader = spark.readStream.schema(in_order.schema).option("maxFilesPerTrigger", files_per_batch)
+        yield reader.parquet(shared.path(copy))
+    finally:
+        shared.discard(copy)
 
 
 def _date_in_order(ranges: Folder) -> None:
