@@ -50,6 +50,14 @@ def test_forecast_beats_repeating_the_last_week(spark, shop, stored):
     assert error < naive_error
 
 
+def test_forecast_follows_steady_growth(frame):
+    """In a large shop chance evens out, and lagging behind the trend would be the main error."""
+    times = {back: datetime(2024, 11, 30, 12) - timedelta(days=back) for back in range(300)}
+    sales = [sale(f"t{back}", (9 + at.weekday()) * 0.998**back, transaction_date=at) for back, at in times.items()]
+    forecast = tuples(forecast_category_sales(frame(sales, TRANSACTION_DDL), FORECAST_FROM))
+    assert len(forecast) == 28 and all(row[2] == pytest.approx(row[3], rel=0.001) for row in forecast)
+
+
 def test_segments_are_compact(spark, shop):
     segments = estimates.customer_segments(spark, shop).toArrow()
     summaries = run_sql(CUSTOMER_RFM_SCORES_SQL, shop)

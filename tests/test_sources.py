@@ -12,7 +12,7 @@ from tillbook.sources.demo import CHOICES, demo_outbox
 from tillbook.sources.dumps import read_dump, write_dump
 from tillbook.sources.replay import MIN_BATCHES_SETTING, replayed
 from tillbook.sources.tables import read_spread, read_table
-from tillbook.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
+from tillbook.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records, topic_at
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder():
@@ -38,6 +38,13 @@ def test_kafka_records_become_messages_in_offset_order(spark):
     assert {row[3] for row in messages} == {datetime(2024, 3, 10, 2, 30, 0, 250000)}
 
 
+def test_the_versions_of_a_key_are_sent_to_kafka_in_order(frame):
+    messages = frame([message(seq, f"{seq:02d}", msg_key=f"k{seq % 3}") for seq in range(60)][::-1], MESSAGE_DDL)
+    sent = to_kafka_records(messages).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({(row.key, row.task) for row in sent}) == 3
+    assert [int(row.value) for row in sent if row.key == "k0"] == list(range(0, 60, 3))
+
+
 def test_kafka_backlog_comes_from_the_offsets(spark):
     progress = {"endOffset": {"sales": {"0": 5}}, "latestOffset": '{"sales": {"0": 8, "1": 4}}'}
     assert KafkaTopic("a:9092").backlog(spark, None, progress).n_messages == 7

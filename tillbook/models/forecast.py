@@ -1,7 +1,7 @@
-"""A forecast of daily sales per category: the category's recent level times the shop's weekday pattern.
+"""A forecast of daily sales per category: its recent share of the shop's weekday pattern and growth.
 
-Both are medians, so one promotion day or one mistyped price doesn't carry into the forecast. The
-pattern is pooled over all categories, because small ones have too few sales to show their own.
+All three are medians, so one promotion day or one mistyped price doesn't carry into the forecast.
+Pattern and growth are pooled over all categories, because small ones sell too little to show their own.
 """
 
 from datetime import date, timedelta
@@ -13,37 +13,46 @@ from tillbook.operators.totals import CATEGORY
 from tillbook.operators.versions import booked_sales
 from tillbook.session import cut_lineage
 
-_PATTERN_HISTORY = timedelta(weeks=26)
-_LEVEL_HISTORY = timedelta(weeks=8)
+_HISTORY_WEEKS = 26
+_SHARE_WEEKS = 8
 
 
 def forecast_category_sales(transactions: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
     """`forecast_sales` for `n_days` from `first_day`, learned from earlier days only, beside `actual_sales`."""
-    calendar = F.sequence(F.lit(first_day - _PATTERN_HISTORY), F.lit(first_day + timedelta(days=n_days - 1)))
-    sold = booked_sales(transactions).groupBy(*CATEGORY.key).agg(F.sum("amount").alias("sales"))
-    sold = cut_lineage(sold)
-    is_past = F.col("transaction_date") < first_day
-    days = (
-        sold.where(is_past)
+    days = cut_lineage(_gap_free_sales(transactions, first_day, n_days))
+    shop = days.where("day_no < 0").groupBy("weekday", "day_no").agg(F.sum("sales").alias("sales"))
+    trend = F.exp(_daily_growth(shop) * F.col("day_no"))
+    seven_weekdays = shop.groupBy("weekday").agg(F.median(F.col("sales") / trend).alias("usual"))
+
+    shop_expects = F.greatest("usual", F.lit(0.0)) * trend
+    recent_share = F.when(F.col("day_no").between(-7 * _SHARE_WEEKS, -1), F.try_divide("sales", shop_expects))
+    return (
+        days.join(F.broadcast(seven_weekdays), "weekday", "left")
+        .withColumn("forecast", shop_expects * F.median(recent_share).over(Window.partitionBy("category")))
+        .where("day_no >= 0")
+        .selectExpr(*CATEGORY.key, "greatest(forecast, 0) AS forecast_sales", "sales AS actual_sales")
+    )
+
+
+def _gap_free_sales(transactions: DataFrame, first_day: date, n_days: int) -> DataFrame:
+    """Daily `sales` of the categories known before `first_day`, which has `day_no` 0, each since it first sold."""
+    calendar = F.sequence(F.lit(first_day - timedelta(weeks=_HISTORY_WEEKS)), F.lit(first_day + timedelta(n_days - 1)))
+    sold = cut_lineage(booked_sales(transactions).groupBy(*CATEGORY.key).agg(F.sum("amount").alias("sales")))
+    return (
+        sold.where(F.col("transaction_date") < first_day)
         .groupBy("category")
         .agg(F.min("transaction_date").alias("first_sold"))
         .withColumn("transaction_date", F.explode(calendar))
         .where("transaction_date >= first_sold")
         .join(sold, list(CATEGORY.key), "left")
         .selectExpr(*CATEGORY.key, "weekday(transaction_date) AS weekday", "coalesce(sales, 0) AS sales")
+        .withColumn("day_no", F.datediff("transaction_date", F.lit(first_day)))
     )
-    seven_weekdays = (
-        days.where(is_past)
-        .groupBy("weekday", "transaction_date")
-        .agg(F.sum("sales").alias("sales"))
-        .groupBy("weekday")
-        .agg(F.expr("greatest(median(sales), 0) AS usual"))
-    )
-    days = days.join(F.broadcast(seven_weekdays), "weekday", "left")
-    is_recent = is_past & (F.col("transaction_date") >= first_day - _LEVEL_HISTORY)
-    recent_share = F.when(is_recent, F.try_divide("sales", "usual"))
-    return (
-        days.withColumn("share", F.median(recent_share).over(Window.partitionBy("category")))
-        .where(~is_past)
-        .selectExpr(*CATEGORY.key, "greatest(share * usual, 0) AS forecast_sales", "sales AS actual_sales")
-    )
+
+
+def _daily_growth(shop: DataFrame) -> float:
+    """The rate of growth, from each day against the same weekday half the history earlier; 0 in a young shop."""
+    weeks = _HISTORY_WEEKS // 2
+    log_sales = F.when(F.col("sales") > 0, F.ln("sales"))
+    rise = log_sales - F.lag(log_sales, weeks).over(Window.partitionBy("weekday").orderBy("day_no"))
+    return (shop.select(rise.alias("rise")).agg(F.median("rise")).first()[0] or 0.0) / (7 * weeks)

@@ -52,6 +52,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Rows for Spark's Kafka sink.
+
+    Kafka numbers messages as they come. Those that have a `seq` keep their order only if one task sends
+    each key's, just as one partition receives them.
+    """
+    if "seq" in messages.columns:
+        messages = messages.repartition("msg_key").sortWithinPartitions("seq")
+    return messages.selectExpr("msg_key AS key", "msg_value AS value")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """Needs Spark's Kafka connector. `options` go to it unchanged, `kafka.group.id` for example."""
@@ -79,8 +90,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send messages at least once: Spark's Kafka sink can't recognize a repeated `delivery`."""
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**self.write_options()).mode("append").save()
+        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def backlog(self, spark: SparkSession, last_seq: int | None, source: Mapping | None) -> Backlog:
         """How far a reader is behind, from the offsets in its `source` progress."""
