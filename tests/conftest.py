@@ -48,8 +48,9 @@ def all_cases_at_once(request, spark, tmp_path_factory, _started_cases):
     def result(work):
         for case in request.session.items:
             if case.function is request.function and case not in started:
-                folder = tmp_path_factory.mktemp("case")
-                started[case] = pool.submit(work, spark.newSession(), folder, **case.callspec.params)
+                session = spark.newSession()
+                session.conf.set("spark.sql.shuffle.partitions", 4)
+                started[case] = pool.submit(work, session, tmp_path_factory.mktemp("case"), **case.callspec.params)
         return started[request.node].result()
 
     return result

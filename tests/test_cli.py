@@ -5,17 +5,30 @@ import shlex
 import pyarrow.parquet as pq
 import pytest
 
-from tests.shops import message, sale, sample_shop
+from tests.comparing import tuples
+from tests.shops import message, record, sale, sample_shop
+from tests.streams import Feed
 from tillbook import cli
+from tillbook.functions.wire import SNAKE
+from tillbook.ledger import PLAIN_TOTALS
+from tillbook.operators.totals import MONTH
+from tillbook.schemas import CHANGE_DDL, MESSAGE_DDL
+from tillbook.sinks.database import Database, DatabaseSettings
+from tillbook.sinks.warehouse import Warehouse
+
+
+def run_line(spark, folder, line: str) -> None:
+    """Run a command line, in which @ stands for `folder` and SHOP for the sample shop."""
+    words = [word.replace("@", f"{folder}/").replace("SHOP", sample_shop("sf0.001")) for word in shlex.split(line)]
+    cli.main(words, spark)
 
 
 @pytest.fixture
-def tillbook(spark, tmp_path, monkeypatch, capsys):
-    """Run a command line, in which @ stands for the test's folder, and give what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+def tillbook(spark, tmp_path, capsys):
+    """Run a command line in the test's folder, and give what it printed."""
 
     def run(line: str) -> str:
-        cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
+        run_line(spark, tmp_path, line)
         return capsys.readouterr().out
 
     return run
@@ -55,8 +68,7 @@ def test_topics_are_ingested_by_name(tillbook, topic):
 
 
 def test_a_batch_is_not_added_again(tillbook):
-    shop = sample_shop("sf0.001")
-    line = f"merge add --batch {shop}/txn_changes.parquet --data {shop} --target @books"
+    line = "merge add --batch SHOP/txn_changes.parquet --data SHOP --target @books"
     assert tillbook(line) == "" and "had been added before" in tillbook(line)
 
 
@@ -67,4 +79,39 @@ def test_fail_fast_ends_with_the_place_and_the_reason(tillbook, topic):
 
 
 def test_a_report_is_run_by_name(tillbook):
-    assert "total_sales" in tillbook(f"run sales_per_month --data {sample_shop('sf0.001')}")
+    assert "total_sales" in tillbook("run sales_per_month --data SHOP")
+
+
+def test_upkeep_reaches_the_database(spark, tillbook, topic):
+    settings = DatabaseSettings.from_session(spark)
+    books = f"--target @books --database-url '{settings.url}'"
+    topic.send([message(1, sale("a", 1.0)), message(2, sale("b", 2.004), SNAKE)])
+    tillbook(f"ledger --source @topic --progress @progress --once {books}")
+    assert "inserted" in tillbook(f"redrive {books}")
+    tillbook(f"repair {books}")
+    assert tuples(Database(spark, settings).read(PLAIN_TOTALS[MONTH])) == [(2024, 1, 3.0)]
+
+
+def _rows_written(spark, folder, line, table):
+    Feed(spark, folder / "topic", MESSAGE_DDL).send([message(1, sale())])
+    Feed(spark, folder / "records", CHANGE_DDL).send([record(1)])
+    run_line(spark, folder, f"{line} --target @books".replace("ONCE", "--once --progress @progress"))
+    books = Warehouse(spark, str(folder / "books"))
+    return books.read(books.tables[table]).count()
+
+
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("upsert --source @topic --wire camel ONCE", "transactions"),
+        ("index --source @topic ONCE", "documents"),
+        ("running-sales --daily --source @topic --wire camel ONCE", "daily_running_sales_per_category"),
+        ("live leaderboard --source @records ONCE", "leaderboard"),
+        ("postings --source @records --to @t --stored SHOP/stored_transactions.parquet ONCE", "postings_last_versions"),
+        ("adopt --data SHOP", "sales_per_month"),
+        ("merge upsert --batch @records --data SHOP", "merged_transactions"),
+        ("merge overwrite --batch @records --data SHOP", "refreshed_category_totals"),
+    ],
+)
+def test_command_fills_its_table(all_cases_at_once, line, table):
+    assert all_cases_at_once(_rows_written) > 0

@@ -55,11 +55,12 @@ LIVE_JOBS = {
 Arguments = argparse.Namespace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in `spark` if a session is given."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    args.handler(build_session(args.master, dict(args.conf)), args)
+    args.handler(spark or build_session(args.master, dict(args.conf)), args)
 
 
 def _keep_ledger(spark: SparkSession, args: Arguments) -> None:
@@ -135,7 +136,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge a batch of typed records into copies of the stored transactions or category totals."""
+    """Merge typed records into a copy of a stored table. The stored transactions must hold all earlier batches."""
     warehouse, records = Warehouse(spark, args.target), spark.read.schema(CHANGE_DDL).parquet(args.batch)
     stored, totals = (read_table(spark, args.data, name) for name in ("stored_transactions", "stored_category_totals"))
     if args.how == "upsert":
@@ -295,9 +296,9 @@ def _parser() -> argparse.ArgumentParser:
     postings = command("postings", _publish_postings, source, to, target, stream)
     postings.add_argument("--stored", help="Parquet table of transactions from before the stream")
 
-    new_rows = command("publish", _publish, to, wire="camel")
-    new_rows.add_argument("--seed", type=int, default=0, help="varies the demo transactions")
-    new_rows = new_rows.add_mutually_exclusive_group(required=True)
+    publish = command("publish", _publish, to, wire="camel")
+    publish.add_argument("--seed", type=int, default=0, help="varies the demo transactions")
+    new_rows = publish.add_mutually_exclusive_group(required=True)
     new_rows.add_argument("--outbox", help="Parquet table of new transactions")
     new_rows.add_argument("--demo", type=int, metavar="N", help="publish N invented transactions")
     dump = command("dump", _dump, source, to)

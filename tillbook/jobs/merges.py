@@ -1,6 +1,7 @@
 """Three ways to merge a batch of typed records into stored tables.
 
-Each table keeps, beside its values, what the last merge did to each row.
+Each table keeps, beside its values, what the last merge did to each row. The two merges into totals
+need the `stored` transactions as they were just before the batch, earlier batches included.
 """
 
 from pyspark.sql import DataFrame
