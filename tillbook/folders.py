@@ -18,6 +18,10 @@ class Folder:
     def path(self, name: str = "") -> str:
         return f"{self._root}/{name}" if name else self._root
 
+    def uri(self, name: str = "") -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._at(name)).toUri().toString()
+
     def _at(self, name: str):
         return self._new_path(self.path(name))
 
@@ -53,12 +57,20 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename in one step. Nothing is ever replaced."""
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(self.path(new_name))
+
     def set_modified(self, name: str, millis: int) -> None:
         self._files.setTimes(self._at(name), millis, -1)
 
@@ -72,9 +84,8 @@ class Folder:
         return name
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name in one step. Nothing is ever replaced."""
-        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
-            raise FileExistsError(self.path(name))
+        """Give a finished draft its final name."""
+        self.rename(draft, name)
         self._drafts.remove(draft)
         self._drafts.add(name)
 
