@@ -24,7 +24,7 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

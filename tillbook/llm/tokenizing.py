@@ -1,6 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -42,26 +42,28 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids many times faster, for tokenizers that drop white space and never merge across it.
+    """The same ids many times faster, for tokenizers that drop white space and keep words, digits and marks apart.
 
     Each worker sends a word through the tokenizer once and remembers its ids, for about `max_words` words.
     """
 
     batch_bytes = 8 << 20
 
-    _PROBE = "It's  a probe,\tof 12 wörds\n( or so ) ..."
-    _SEPARATOR = "\x01"
-    _WORDS_PER_CALL = 1000
+    _PROBE = "It's  a probe,\tof 12 wörds\n( or so ) ... Done?! e.g. x:'s"
+    # A rare digit, which such a tokenizer makes a token of its own.
+    _SEPARATOR = "²"
+    _WORDS_PER_CALL = 256
 
     def __init__(self, tokenizer_path: str, max_words: int = 2_000_000):
         super().__init__(tokenizer_path)
         self._max_words = max_words
         self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        if not np.array_equal(self._encode_strings([self._PROBE])[0], self._encode_strings(self._PROBE.split())[0]):
+        probe = pa.array([self._PROBE.encode()])
+        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError(f"{tokenizer_path} doesn't encode words independently; use a TextEncoder")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        distinct, words, word_ends = split_words(texts, lower=False)
+        distinct, words, word_ends = split_words(_with_marks_apart(texts), lower=False)
         in_batch = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
@@ -80,9 +82,26 @@ class WordEncoder(TextEncoder):
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call and cut at a separator, unless its id doesn't mark the word ends alone."""
         marker, _ = self._encode_strings([self._SEPARATOR])
-        glue, step = f" {self._SEPARATOR} ", self._WORDS_PER_CALL
-        ids, _ = self._encode_strings([glue.join([*words[at : at + step], ""]) for at in range(0, len(words), step)])
-        cuts = np.flatnonzero(np.isin(ids, marker))
-        if len(marker) != 1 or len(cuts) != len(words):
-            return self._encode_strings(words)
-        return np.delete(ids, cuts), cuts - np.arange(len(cuts))
+        all_ids, lengths = [marker[:0]], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), self._WORDS_PER_CALL):
+            some = words[at : at + self._WORDS_PER_CALL]
+            ids, _ = self._encode_strings([self._SEPARATOR.join([*some, ""])])
+            cuts = np.flatnonzero(np.isin(ids, marker))
+            if len(marker) == 1 and len(cuts) == len(some):
+                ids, ends = np.delete(ids, cuts), cuts - np.arange(len(cuts))
+            else:
+                ids, ends = self._encode_strings(some)
+            all_ids.append(ids)
+            lengths.append(np.diff(ends, prepend=0))
+        return np.concatenate(all_ids), np.cumsum(np.concatenate(lengths))
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each punctuation mark that follows a to z, which leaves fewer distinct words."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.binary())]).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(data, np.uint8, offsets[-1])
+    marks = 1 + np.flatnonzero(reduce(np.logical_or, (data[1:] == mark for mark in b".,;:!?")))
+    marks = marks[data[marks - 1] - np.uint8(ord("a")) < 26]
+    buffers = (offsets + np.searchsorted(marks, offsets)).astype(np.int32), np.insert(data, marks, ord(" "))
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
