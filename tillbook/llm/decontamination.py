@@ -29,6 +29,7 @@ BLOCK_BYTES = 2 << 20
 _PIECE_BYTES = 1 << 19
 _HITS_PER_STEP = 1 << 20
 _ALIGNMENTS_PER_STEP = 1 << 12
+_ROWS_PER_STEP = 8
 _MAX_BUCKET_BITS = 24
 _ONE_EDIT = 1 << 16
 
@@ -58,8 +59,8 @@ class Matching:
     min_chars: int = 24
 
     def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars <= 10_000 and self.stride > 0 <= self.error_rate):
-            raise ValueError("Need 1 <= q <= min_chars <= passage_chars <= 10000, a stride and an error rate")
+        if not (1 <= self.q <= self.min_chars <= self.passage_chars <= 4096 and self.stride > 0 <= self.error_rate):
+            raise ValueError("Need 1 <= q <= min_chars <= passage_chars <= 4096, a stride and an error rate")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits that passages may have. They always leave at least one q-gram whole."""
@@ -216,24 +217,29 @@ class PassageIndex:
         bounds = folded.starts[texts], folded.ends[texts]
         inside = (positions >= bounds[0]) & (positions < bounds[1])
         windows = np.where(inside, folded.codes.take(positions, mode="clip"), END_OF_TEXT)
-        edits, first, last = banded_alignments(patterns, lengths, windows)
-        spans = (np.clip(positions[0] + offset, *bounds) for offset in (first, last))
-        within_budget = edits <= self._matching.edit_budget(lengths)
-        return tuple(values[within_budget] for values in (texts, passages, edits, *spans))
+        found, edits, first, last = banded_alignments(patterns, lengths, windows, self._matching.edit_budget(lengths))
+        spans = (np.clip(positions[0, found] + offset, bounds[0][found], bounds[1][found]) for offset in (first, last))
+        return texts[found], passages[found], edits, *spans
 
 
-def banded_alignments(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each column: the fewest edits that turn its pattern into a part of its window, and that part's bounds.
+def banded_alignments(
+    patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray, budgets: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The columns whose pattern turns into a part of their window within budget, the edits, and that part's bounds.
 
     The band has as many diagonals as the pattern has places in the window. A cell holds its edits in the high bits
     and the start of its path in the low ones.
     """
-    width = len(windows) - len(patterns) + 1
-    diagonals = np.arange(width, dtype=np.int32)[:, None]
-    cells, insertions = np.repeat(diagonals, patterns.shape[1], axis=1), diagonals * _ONE_EDIT
-    for row, wanted in enumerate(patterns):
-        following = cells + (windows[row : row + width] != wanted) * np.int32(_ONE_EDIT)
-        np.minimum(following[:-1], cells[1:] + _ONE_EDIT, out=following[:-1])
-        np.copyto(cells, np.minimum.accumulate(following - insertions) + insertions, where=row < lengths)
-    edits, starts = np.divmod(cells.min(axis=0), _ONE_EDIT)
-    return edits, starts, lengths + cells.argmin(axis=0)
+    width, alive = len(windows) - len(patterns) + 1, np.arange(patterns.shape[1])
+    cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(alive), axis=1)
+    for top in range(0, len(patterns), _ROWS_PER_STEP):
+        texts, n_rows = windows[top : top + _ROWS_PER_STEP + width].take(alive, axis=1), lengths[alive] - top
+        for row, wanted in enumerate(patterns[top : top + _ROWS_PER_STEP].take(alive, axis=1)):
+            following = cells + (texts[row : row + width] != wanted) * np.int32(_ONE_EDIT)
+            np.minimum(following[:-1], cells[1:] + _ONE_EDIT, out=following[:-1])
+            for skip in 1 << np.arange((width - 1).bit_length(), dtype=np.int32):
+                np.minimum(following[skip:], following[:-skip] + skip * _ONE_EDIT, out=following[skip:])
+            np.copyto(cells, following, where=row < n_rows)
+        hopeful = cells.min(axis=0) // _ONE_EDIT <= budgets[alive]
+        alive, cells = alive[hopeful], cells.compress(hopeful, axis=1)
+    return alive, *np.divmod(cells.min(axis=0), _ONE_EDIT), lengths[alive] + cells.argmin(axis=0)
