@@ -7,7 +7,7 @@ over a row or a column are kept by *owners*, each of which has a range of the ke
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -84,8 +84,8 @@ class Grid:
         A text is its lower-cased words and an end. The end is also the context of a text's first token.
         """
         distinct, words, ends = split_words(texts, lower=True)
-        spellings = [*distinct.to_pylist(), b"\n"]
-        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(0)), np.uint64, len(spellings)) >> 1
+        spellings = [*distinct.to_numpy(zero_copy_only=False), b"\n"]
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1
         keys, ranks = np.unique(keys, return_inverse=True)
         tokens = ranks.astype(np.int32)[np.insert(words, ends, len(distinct))]
         n_tokens = np.diff(ends, prepend=0) + 1

@@ -46,7 +46,11 @@ def pack(*arrays: np.ndarray) -> bytes:
         stored = np.ascontiguousarray(given)
         if given.dtype.kind == "i" and given.min(initial=0) >= 0:
             stored = given.astype(np.min_scalar_type(given.max(initial=0)))
-        data = _codec()[0].compress(stored.reshape(-1).view(np.uint8).reshape(-1, stored.itemsize).T.tobytes())
+        planes = stored.reshape(-1).view(np.uint8).reshape(-1, stored.itemsize).T.copy()
+        # Each plane ends a block, and so gets a code of its own.
+        stream = _codec()[0].compressobj(planes.size)
+        blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        data = b"".join([*blocks, stream.flush()])
         parts += [_ARRAY_HEADER.pack(given.dtype.char.encode(), stored.dtype.char.encode(), len(data)), data]
     return b"".join(parts)
 
