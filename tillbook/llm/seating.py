@@ -56,8 +56,8 @@ def draw_crowded_tables(
     mean = weights / discount * -np.expm1(discount * middle)
     curvature = at_first_table / gap + elsewhere * (1 + at_first_table)
     chance = np.clip(elsewhere**2 / curvature / mean, 1e-6, 1)
-    trials = np.clip(np.ceil(mean / chance), 1, customers - 1).astype(np.int64)
-    return 1 + rng.binomial(trials, np.minimum(mean / trials, 1))
+    trials = np.ceil(mean / chance).astype(np.int64)
+    return np.minimum(1 + rng.binomial(trials, mean / trials), customers)
 
 
 @cache
