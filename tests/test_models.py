@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, dicts, run_sql, tuples
 from tests.shops import NOON, awkward_shop, sale, sample_shop
@@ -58,6 +59,14 @@ def test_forecast_follows_steady_growth(frame):
     assert len(forecast) == 28 and all(row[2] == pytest.approx(row[3], rel=0.001) for row in forecast)
 
 
+def test_forecast_learns_from_old_days_too(spark, shop):
+    stored = read_table(spark, shop, "stored_transactions")
+    is_old = F.col("transaction_date") < FORECAST_FROM - timedelta(weeks=40)
+    changed = stored.withColumn("total_amount", F.col("total_amount") * F.when(is_old, 1000).otherwise(1))
+    before, after = (tuples(forecast_category_sales(table, FORECAST_FROM)) for table in (stored, changed))
+    assert 0.001 < abs(sum(row[2] for row in after) / sum(row[2] for row in before) - 1) < 0.5
+
+
 def test_segments_are_compact(spark, shop):
     segments = estimates.customer_segments(spark, shop).toArrow()
     summaries = run_sql(CUSTOMER_RFM_SCORES_SQL, shop)

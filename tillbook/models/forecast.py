@@ -1,58 +1,68 @@
-"""A forecast of daily sales per category: its recent share of the shop's weekday pattern and growth.
+"""A forecast of daily sales per category: its share of the shop's weekday pattern and growth.
 
-All three are medians, so one promotion day or one mistyped price doesn't carry into the forecast.
-Pattern and growth are pooled over all categories, because small ones sell too little to show their own.
+All three are learned from every earlier day, with weights that fade with age. They are medians, so one promotion
+day or one mistyped price doesn't carry into the forecast. Pattern and growth are pooled over all categories,
+because small ones sell too little to show their own.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.totals import CATEGORY
 from tillbook.operators.versions import booked_sales
 from tillbook.session import cut_lineage
 
-_HISTORY_WEEKS = 26
-_SHARE_WEEKS = 8
+# Growth is measured between days that lie so many weeks apart.
+GROWTH_WEEKS = 13
 
 
-def forecast_category_sales(transactions: DataFrame, first_day: date, n_days: int = 28) -> DataFrame:
-    """`forecast_sales` for `n_days` from `first_day`, learned from earlier days only, beside `actual_sales`."""
+def forecast_category_sales(
+    transactions: DataFrame, first_day: date, n_days: int = 28, shop_half_life: float = 91, share_half_life: float = 42
+) -> DataFrame:
+    """`forecast_sales` for `n_days` from `first_day`, learned from earlier days only, beside `actual_sales`.
+
+    A day's weight halves every `shop_half_life` days for pattern and growth, and every `share_half_life` for shares.
+    """
     days = cut_lineage(_gap_free_sales(transactions, first_day, n_days))
     shop = days.where("day_no < 0").groupBy("weekday", "day_no").agg(F.sum("sales").alias("sales"))
-    trend = F.exp(_daily_growth(shop) * F.col("day_no"))
-    seven_weekdays = shop.groupBy("weekday").agg(F.median(F.col("sales") / trend).alias("usual"))
+    trend = F.exp(_daily_growth(shop, shop_half_life) * F.col("day_no"))
+    usual = _fading_median(F.try_divide("sales", trend), shop_half_life)
+    seven_weekdays = shop.groupBy("weekday").agg(usual.alias("usual"))
 
     shop_expects = F.greatest("usual", F.lit(0.0)) * trend
-    recent_share = F.when(F.col("day_no").between(-7 * _SHARE_WEEKS, -1), F.try_divide("sales", shop_expects))
+    share = _fading_median(F.when(F.expr("day_no < 0"), F.try_divide("sales", shop_expects)), share_half_life)
     return (
         days.join(F.broadcast(seven_weekdays), "weekday", "left")
-        .withColumn("forecast", shop_expects * F.median(recent_share).over(Window.partitionBy("category")))
+        .withColumn("forecast", shop_expects * share.over(Window.partitionBy("category")))
         .where("day_no >= 0")
         .selectExpr(*CATEGORY.key, "greatest(forecast, 0) AS forecast_sales", "sales AS actual_sales")
     )
 
 
+def _fading_median(value: Column, half_life: float) -> Column:
+    """Aggregate: the weighted median. Weights are whole numbers here, and even the oldest day keeps one."""
+    return F.percentile(value, 0.5, F.expr(f"1 + bigint(1e12 * pow(0.5, abs(day_no) / {half_life}))"))
+
+
 def _gap_free_sales(transactions: DataFrame, first_day: date, n_days: int) -> DataFrame:
     """Daily `sales` of the categories known before `first_day`, which has `day_no` 0, each since it first sold."""
-    calendar = F.sequence(F.lit(first_day - timedelta(weeks=_HISTORY_WEEKS)), F.lit(first_day + timedelta(n_days - 1)))
     sold = cut_lineage(booked_sales(transactions).groupBy(*CATEGORY.key).agg(F.sum("amount").alias("sales")))
     return (
         sold.where(F.col("transaction_date") < first_day)
         .groupBy("category")
         .agg(F.min("transaction_date").alias("first_sold"))
-        .withColumn("transaction_date", F.explode(calendar))
-        .where("transaction_date >= first_sold")
+        .withColumn("transaction_date", F.explode(F.sequence("first_sold", F.lit(first_day + timedelta(n_days - 1)))))
         .join(sold, list(CATEGORY.key), "left")
         .selectExpr(*CATEGORY.key, "weekday(transaction_date) AS weekday", "coalesce(sales, 0) AS sales")
         .withColumn("day_no", F.datediff("transaction_date", F.lit(first_day)))
     )
 
 
-def _daily_growth(shop: DataFrame) -> float:
-    """The rate of growth, from each day against the same weekday half the history earlier; 0 in a young shop."""
-    weeks = _HISTORY_WEEKS // 2
+def _daily_growth(shop: DataFrame, half_life: float) -> float:
+    """The rate of growth, from each day against the same weekday `GROWTH_WEEKS` earlier; 0 in a younger shop."""
     log_sales = F.when(F.col("sales") > 0, F.ln("sales"))
-    rise = log_sales - F.lag(log_sales, weeks).over(Window.partitionBy("weekday").orderBy("day_no"))
-    return (shop.select(rise.alias("rise")).agg(F.median("rise")).first()[0] or 0.0) / (7 * weeks)
+    rise = log_sales - F.lag(log_sales, GROWTH_WEEKS).over(Window.partitionBy("weekday").orderBy("day_no"))
+    typical = shop.withColumn("rise", rise).agg(_fading_median(F.col("rise"), half_life)).first()[0]
+    return (typical or 0.0) / (7 * GROWTH_WEEKS)
