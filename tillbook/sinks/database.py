@@ -2,7 +2,8 @@
 
 Spark's JDBC writer can only insert. So the executors insert their rows into a staging table, in
 batches and in parallel, and one transaction then moves them into the real tables. Rows carry final
-values, never differences, which makes it harmless to write them twice.
+values, never differences, which makes it harmless to write them twice. Each table keeps its one
+staging table, `staged_<name>`, so it takes one writing job at a time.
 """
 
 import logging
@@ -163,18 +164,15 @@ class Database:
         login = {"user": settings.user, "password": settings.password}
         self._login = {name: value for name, value in login.items() if value is not None}
         self._options = {"driver": self.dialect.jdbc_class, **self._login}
+        self._staging: dict[Table, str] = {}
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent, with their primary keys."""
-        with self._transaction() as connection:
-            catalog = connection.getMetaData()
-            for table in tables:
-                name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-                if not catalog.getTables(None, connection.getSchema(), name, None).next():
-                    connection.createStatement().execute(self.dialect.create(table))
+        for table in tables:
+            self._create_if_absent(table.name, self.dialect.create(table))
 
     def has_rows(self, table: Table) -> bool:
-        return self._value(f"SELECT 1 FROM {table.name} FETCH FIRST 1 ROW ONLY") is not None
+        return bool(self._values(f"SELECT 1 FROM {table.name} FETCH FIRST 1 ROW ONLY"))
 
     def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
         """Write at most one row per key to each table, all in one transaction, and retry if that fails."""
@@ -189,13 +187,12 @@ class Database:
                 time.sleep(self.settings.first_retry_seconds * 2**retries)
 
     def write_once(self, changes: Mapping[Table, DataFrame]) -> None:
-        staging = {table: f"staged_{table.name}_{uuid.uuid4().hex[:12]}" for table in changes}
-        self._execute(self.dialect.create(table, name) for table, name in staging.items())
-        try:
-            side_by_side(self.spark, lambda table: self._stage(table, changes[table], staging[table]), [*changes])
-            self._execute(sql for table, name in staging.items() for sql in self.dialect.merge(table, name))
-        finally:
-            self._execute(f"DROP TABLE {name}" for name in staging.values())
+        for table in changes.keys() - self._staging.keys():
+            self._create_if_absent(name := f"staged_{table.name}", self.dialect.create(table, name))
+            self._staging[table] = name
+        self._execute(f"TRUNCATE TABLE {self._staging[table]}" for table in changes)
+        side_by_side(self.spark, lambda table: self._stage(table, changes[table], self._staging[table]), [*changes])
+        self._execute(sql for table in changes for sql in self.dialect.merge(table, self._staging[table]))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of its key."""
@@ -221,12 +218,10 @@ class Database:
     def _key_ranges(self, table: Table) -> list[str]:
         """Conditions that split the table into ranges of about equal size."""
         key = f'"{table.key[0]}"'
-        n_rows = int(self._value(f"SELECT COUNT(*) FROM {table.name}"))
+        n_rows = int(self._values(f"SELECT COUNT(*) FROM {table.name}")[0])
         step = max(_ROWS_PER_READ, -(-n_rows // self.settings.max_connections))
-        bounds = [
-            self._value(f"SELECT {key} FROM {table.name} ORDER BY {key} OFFSET {n} ROWS FETCH FIRST 1 ROW ONLY")
-            for n in range(step, n_rows, step)
-        ]
+        numbered = f"SELECT {key}, ROW_NUMBER() OVER () AS n FROM (SELECT {key} FROM {table.name} ORDER BY {key}) k"
+        bounds = self._values(f"SELECT {key} FROM ({numbered}) r WHERE MOD(n, {step}) = 0 ORDER BY {key}")
         if _kind(table.schema[table.key[0]]) not in ("int", "bigint"):
             bounds = ["'" + bound.replace("'", "''") + "'" for bound in bounds]
         starts = ["1 = 1", *(f"{key} >= {bound}" for bound in bounds)]
@@ -238,10 +233,18 @@ class Database:
             for statement in statements:
                 connection.createStatement().execute(statement)
 
-    def _value(self, query: str) -> str | None:
+    def _values(self, query: str) -> list[str]:
+        """The first column of a query with few rows."""
         with self._transaction() as connection:
             result = connection.createStatement().executeQuery(query)
-            return result.getString(1) if result.next() else None
+            return [result.getString(1) for _ in iter(result.next, False)]
+
+    def _create_if_absent(self, name: str, statement: str) -> None:
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            if not catalog.getTables(None, connection.getSchema(), stored_name, None).next():
+                connection.createStatement().execute(statement)
 
     @contextmanager
     def _transaction(self) -> Iterator:
