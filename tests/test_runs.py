@@ -47,5 +47,16 @@ def test_rankings_are_cut_short_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit .* 5, Partial", plan)
 
 
+def test_hot_key_sketches_are_merged_in_two_levels(spark):
+    plan = _plan(RUNS["approx_hot_keys"].function(spark, sample_shop("sf0.001")))
+    assert re.search(r"SinglePartition.*approx_top_k_combine.*hashpartitioning\(salt", plan, re.DOTALL)
+
+
+@pytest.mark.parametrize("name", ["purchase_sessions", "transaction_history"])
+def test_chained_windows_over_a_hot_key_scan_their_input_twice_at_most(spark, tmp_path, name):
+    plan = _plan(RUNS[name].function(spark, write_shop(tmp_path, **awkward_shop())))
+    assert "_carried" in plan and plan.count("Scan ") <= 2
+
+
 def test_every_run_tells_what_it_does():
     assert all(run.function.__doc__ for run in RUNS.values())

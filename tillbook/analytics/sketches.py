@@ -17,6 +17,7 @@ BUYER_SKETCHES = Table("daily_buyer_sketches", "day date, n_transactions bigint,
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 _TRACKED_KEYS = 10_000
+_MERGING_TASKS = 256
 
 
 def customer_sketch() -> Column:
@@ -72,12 +73,19 @@ def typical_amounts(transactions: DataFrame) -> DataFrame:
 def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.004) -> DataFrame:
     """The non-null values that fill at least about `min_share` of the rows, for each text column.
 
-    One scan feeds a frequent-items sketch per column, whose counts are off by under 0.04% of the rows.
+    One scan feeds a frequent-items sketch per task and column, whose counts are off by under 0.04% of the rows.
+    These are merged in two levels, so the last task gets a fixed number of them.
     """
     k = math.ceil(1 / min_share) + 1
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {k}, {max(k, _TRACKED_KEYS)})" for name in columns)
+    size = max(k, _TRACKED_KEYS)
+    tops = ", ".join(f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {size}), {k})" for name in columns)
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {size}) AS {name}") for name in columns)
     return (
-        rows.selectExpr("count(*) AS n_rows", f"map({sketches}) AS tops")
+        rows.select(*columns)
+        .withColumn("salt", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("salt")
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .selectExpr("sum(n_rows) AS n_rows", f"map({tops}) AS tops")
         .selectExpr("n_rows", "explode(tops) AS (column_name, top)")
         .selectExpr("n_rows", "column_name", "inline(top) AS (key_value, approx_rows)")
         .where(f"key_value IS NOT NULL AND approx_rows >= n_rows * {min_share}")

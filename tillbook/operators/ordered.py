@@ -17,6 +17,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import fingerprint, has_fingerprint_in, sample_hot_groups
+from tillbook.session import cut_lineage
+
+
+def with_rising_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a unique number that rises with `order`. It has gaps, and only those depend on the partitioning."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
 class WindowValue(ABC):
@@ -129,7 +136,7 @@ class OrderedGroups:
     """The groups of `rows` by `keys`, each ascending by `order`; without keys, all rows are one group.
 
     Creating this samples `rows` to find the oversized groups. The methods then take those rows or
-    any derived from them. They leave a slice column behind, so that a chain of calls shuffles only
+    any derived from them. They leave a slice column behind, so that a chain of calls slices only
     once; select the wanted columns at the end.
     """
 
@@ -138,11 +145,12 @@ class OrderedGroups:
         self._cuts = sample_hot_groups(rows, keys, order, n_rows)
         self._slice = f"_slice_{uuid.uuid4().hex[:6]}"
         self._position = F.struct(*order)
+        self._has_carried = False
         self._window = Window.partitionBy(*keys, self._slice).orderBy(*order)
 
     def annotate(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
         """Add one column per keyword. Rows that tie on the order come in any order."""
-        rows = self._sliced(rows)
+        rows = self._sliced(self._computed_once(rows))
         return self._with_carried(self._within_slices(rows, values), rows, values)
 
     def distinct(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
@@ -158,6 +166,10 @@ class OrderedGroups:
         firsts = linked.where(~F.col("_before").eqNullSafe(self._position)).drop("_before")
         return self._with_carried(firsts, rows, values)
 
+    def _computed_once(self, rows: DataFrame) -> DataFrame:
+        """With hot groups a step reads its rows twice, so a chain of steps would double its plan at each."""
+        return cut_lineage(rows) if self._has_carried and self._slice in rows.columns else rows
+
     def _within_slices(self, rows: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
         return rows.withColumns({name: value.within(self._window) for name, value in values.items()})
 
@@ -165,6 +177,7 @@ class OrderedGroups:
         """Complete the values of hot groups with what the other slices of `rows` add to them."""
         if not self._cuts or not values:
             return annotated
+        self._has_carried = True
         place = [*self._keys, self._slice]
         slices = Window.partitionBy(*self._keys).orderBy(self._slice)
         # One row per slice, and `sample_hot_groups` bounds the number of slices.
