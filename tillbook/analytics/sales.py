@@ -129,3 +129,42 @@ def weekly_rhythm(transactions: DataFrame) -> DataFrame:
         F.expr("min_by(day, struct(-n, day)) AS peak_date"),
         F.max("n").alias("peak_transactions"),
     )
+
+
+def change_drivers(transactions: DataFrame) -> DataFrame:
+    """Why each category's sales in a currency differ from those of the month before.
+
+    Products sold in both months add a `volume_effect`, at their earlier price, and a `price_effect`, on their later
+    units. The others add `new_sales` or `lost_sales`. Refunds and sales without a finite total are left out.
+    """
+    group = ["sales_month", "category", "currency"]
+    sold = transactions.where(is_finite("total_amount") & (F.col("product_quantity") > 0)).select(
+        month_of("transaction_date").alias("sales_month"),
+        F.col("product_category").alias("category"),
+        *("currency", "product_id", "product_quantity", "total_amount"),
+    )
+    sold = sold.dropna()
+    last_month = F.lit(sold.agg(F.max("sales_month")).first()[0]).cast("date")
+    # A product's month counts once as itself, and once as the earlier one of the month after.
+    roles = "stack(2, sales_month, true, add_months(sales_month, 1), false) AS (compared_in, is_later)"
+    products = (
+        sold.groupBy(*group, "product_id")
+        .agg(F.sum("product_quantity").alias("units"), F.sum("total_amount").alias("sales"))
+        .selectExpr("*", roles)
+        .withColumn("sales_month", F.col("compared_in"))
+        .where(F.col("sales_month") <= last_month)
+        .groupBy(*group, "product_id")
+        .agg(
+            *(F.expr(f"max(if(is_later, {name}, NULL)) AS {name}") for name in ("units", "sales")),
+            *(F.expr(f"max(if(is_later, NULL, {name})) AS {name}_before") for name in ("units", "sales")),
+        )
+    )
+    effects = {
+        "volume_effect": "(units - units_before) * (sales_before / units_before)",
+        "price_effect": "(sales / units - sales_before / units_before) * units",
+        "new_sales": "if(units_before IS NULL, sales, NULL)",
+        "lost_sales": "if(units IS NULL, sales_before, NULL)",
+        "sales_change": "coalesce(sales, 0) - coalesce(sales_before, 0)",
+    }
+    sums = (F.expr(f"round(coalesce(sum({effect}), 0), 6) AS {name}") for name, effect in effects.items())
+    return products.groupBy(*group).agg(*sums)

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics.products import abc_classes, monthly_bestsellers, price_periods
-from tillbook.analytics.sales import brand_shares, cube_with_buyers, daily_trend, dollar_sales, weekly_rhythm
+from tillbook.analytics.sales import (
+    brand_shares,
+    change_drivers,
+    cube_with_buyers,
+    daily_trend,
+    dollar_sales,
+    weekly_rhythm,
+)
 from tillbook.analytics.search import search_transactions
 from tillbook.plans.shared_sql import STORED
 from tillbook.sources.tables import read_spread, read_table
@@ -87,6 +94,30 @@ SELECT sales_month, category, brand, total_sales,
 FROM compared"""
 
 
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in sales from month to month, split into volume, prices, and new and lost products."""
+    return change_drivers(read_table(spark, data_dir, "stored_transactions"))
+
+
+SALES_CHANGE_DRIVERS_SQL = """
+WITH monthly AS (
+    SELECT date_trunc('month', transaction_date)::DATE AS sales_month, product_category AS category, currency,
+        product_id, sum(product_quantity) AS units, sum(total_amount) AS sales, sales / units AS price
+    FROM stored_transactions
+    WHERE transaction_date IS NOT NULL AND product_category IS NOT NULL AND product_id IS NOT NULL
+        AND currency IS NOT NULL AND product_quantity > 0 AND isfinite(total_amount)
+    GROUP BY 1, 2, 3, 4),
+before AS (SELECT * REPLACE ((sales_month + INTERVAL 1 MONTH)::DATE AS sales_month) FROM monthly)
+SELECT sales_month, category, currency,
+    round(coalesce(sum((m.units - b.units) * b.price), 0), 6) + 0 AS volume_effect,
+    round(coalesce(sum((m.price - b.price) * m.units), 0), 6) + 0 AS price_effect,
+    round(sum(if(b.units IS NULL, m.sales, 0)), 6) + 0 AS new_sales,
+    round(sum(if(m.units IS NULL, b.sales, 0)), 6) + 0 AS lost_sales,
+    round(coalesce(sum(m.sales), 0) - coalesce(sum(b.sales), 0), 6) + 0 AS sales_change
+FROM monthly m FULL JOIN before b USING (sales_month, category, currency, product_id)
+WHERE sales_month <= (SELECT max(sales_month) FROM monthly) GROUP BY ALL"""
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When customers buy: sales by weekday and hour, with the busiest date of each slot."""
     return weekly_rhythm(read_table(spark, data_dir, "stored_transactions"))
