@@ -37,6 +37,8 @@ def arrow_table(rows: list[dict | tuple], ddl: str) -> pa.Table:
 
 def sample_shop(scale: str) -> str:
     """The data folder of the sample shop at the scale sf0.001, sf0.01 or sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -153,7 +155,7 @@ def awkward_shop(seed: int = 0, n_rows: int = 600) -> dict[str, list[dict]]:
     changes += [changes[7]] * (n_rows // 2) + rng.sample(changes, n_rows // 20)
     days = sorted({moment().date() for _ in range(30)} | {date(2022, 5, 5)})
     stored_ids = ["hot", "", *(f"t{2 * number}" for number in range(n_rows))]
-    return {
+    tables = {
         "txn_messages": topic(CAMEL, SNAKE),
         "txn_messages_snake": topic(SNAKE, CAMEL),
         "txn_changes": rng.sample(changes, len(changes)),
@@ -174,3 +176,17 @@ def awkward_shop(seed: int = 0, n_rows: int = 600) -> dict[str, list[dict]]:
             for currency in ("EUR", "USD", "chf")
         ],
     }
+
+    offsets, partitioned = [9 * 10**9, 500, 0], []
+    for sent in sorted(topic(CAMEL, SNAKE), key=lambda row: row["seq"]):
+        partition = rng.randrange(len(offsets))
+        offsets[partition] += rng.randint(1, 3)
+        lag = timedelta(days=5 * partition)
+        place = {"msg_partition": partition, "msg_offset": offsets[partition], "fetched_at": sent["arrived_at"] + lag}
+        partitioned.append(sent | place | {"arrived_at": sent["arrived_at"].replace(minute=0)})
+    partitioned += [partitioned[9]] * (n_rows // 2) + rng.sample(partitioned, n_rows // 20)
+    indexed = {row["transaction_id"]: to_json(row, SNAKE) for row in [*tables["stored_transactions"][::2], sale("gone")]}
+    return tables | {
+        "txn_messages_partitioned": rng.sample(partitioned, len(partitioned)),
+        "stored_documents": [(doc_id, usually(document, None, "", "{}")) for doc_id, document in indexed.items()],
+    }

@@ -21,9 +21,10 @@ class Feed:
     def send(self, *batches: list[dict]) -> None:
         for rows in batches:
             self._n_sent += 1
-            file = self.folder / f"{self._n_sent}.parquet"
-            pq.write_table(arrow_table(rows, self._ddl), file)
-            os.utime(file, (self._n_sent, self._n_sent))
+            draft = self.folder.with_name(f"{self.folder.name}.draft")
+            pq.write_table(arrow_table(rows, self._ddl), draft)
+            os.utime(draft, (self._n_sent, self._n_sent))
+            draft.rename(self.folder / f"{self._n_sent}.parquet")
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._ddl).option("maxFilesPerTrigger", 1).parquet(str(self.folder))

@@ -69,7 +69,37 @@ def test_topics_are_ingested_by_name(tillbook, topic):
 
 def test_a_batch_is_not_added_again(tillbook):
     line = "merge add --batch SHOP/txn_changes.parquet --data SHOP --target @books"
-    assert tillbook(line) == "" and "had been added before" in tillbook(line)
+    assert tillbook(line) == "" and "had been added before" in tillbook(line.replace(".parquet", ".parquet/"))
+
+
+def test_new_records_at_a_used_path_are_merged(spark, tillbook, tmp_path):
+    batch = Feed(spark, tmp_path / "batch", CHANGE_DDL)
+    for seq in 1, 2:
+        batch.send([record(seq)])
+        assert tillbook("merge ledger --batch @batch --data SHOP --target @books") == ""
+
+
+def test_an_outbox_is_booked_once_and_its_index_has_no_drift(tillbook, tmp_path):
+    line = "publish-and-book --outbox SHOP/txn_outbox.parquet --to @t --target @books --index @index --progress @p"
+    for name in "first", "again":
+        tillbook(f"{line} --output @{name}")
+    assert tuples(pq.read_table(tmp_path / "first")) == tuples(pq.read_table(tmp_path / "again")) != []
+    tillbook("compact --target @index")
+    tillbook("repair-index --ledger @books --target @index --check-only --output @drift")
+    assert not pq.read_table(tmp_path / "drift")
+
+
+def test_a_run_without_retention_leaves_none_of_the_files_that_it_replaced(tillbook, topic):
+    topic.send(*([message(seq, sale())] for seq in range(3)))
+    source = "--source @topic --source-option maxFilesPerTrigger=1"
+    tillbook(f"ledger {source} --target @books --progress @p --once --retention 0")
+    assert tillbook("show --target @books --unused") == "\n"
+
+
+@pytest.mark.parametrize("job", cli.LIVE_JOBS)
+def test_every_live_job_can_print_its_rows(spark, tillbook, tmp_path, job):
+    Feed(spark, tmp_path / "records", CHANGE_DDL).send([record(1)])
+    assert "+---" in tillbook(f"live {job} --source @records --target @books --progress @p --once --console 5")
 
 
 def test_fail_fast_ends_with_the_place_and_the_reason(tillbook, topic):

@@ -9,13 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import dicts, run_sql, tuples
-from tests.shops import awkward_shop, sale, sample_shop, write_shop
+from tests.shops import NOON, awkward_shop, sale, sample_shop, write_shop
 from tillbook.functions.wire import CAMEL, SNAKE
+from tillbook.jobs.index_drift import repair_index
 from tillbook.jobs.publish import publish_outbox
+from tillbook.ledger import TRANSACTIONS
 from tillbook.operators.parsing import accepted, parse_messages
 from tillbook.plans import deliveries
 from tillbook.plans.messages import PARSE_TRANSACTIONS_CAMEL_SQL
-from tillbook.sinks.documents import SearchCluster, to_documents
+from tillbook.schemas import TRANSACTION_DDL
+from tillbook.sinks.documents import DocumentIndex, SearchCluster, to_documents
 from tillbook.sources.tables import OUTBOX_DDL, read_table
 from tillbook.sources.topics import FolderTopic
 
@@ -103,4 +106,65 @@ def test_a_search_cluster_is_sent_the_members_of_each_document(spark, shop, tmp_
     cluster = SearchCluster("search:9200", str(tmp_path), connector="parquet")
     cluster.put(to_documents(stored))
     sent = {row[cluster.write_options()["es.mapping.id"]]: row for row in pq.read_table(tmp_path).to_pylist()}
-    assert sent == {row["transaction_id"]: members(row) for row in dicts(stored)}
+    assert sent == {row["transaction_id"]: members(row) | {"version": " " * 26} for row in dicts(stored)}
+
+
+def test_the_versions_sent_to_a_search_cluster_sort_like_the_messages(frame, tmp_path):
+    places = [(None, None), (None, -5), (None, 3), (None, 20), (NOON, 9), (NOON.replace(microsecond=1), 1)]
+    versions = frame([sale(f"t{n}", arrival=at, seq=seq) for n, (at, seq) in enumerate(places)], TRANSACTIONS.ddl)
+    SearchCluster("search:9200", str(tmp_path), connector="parquet").put(to_documents(versions))
+    assert pq.read_table(tmp_path).sort_by("version")["transaction_id"].to_pylist() == [f"t{n}" for n in range(6)]
+
+
+def test_the_last_message_of_an_id_is_the_same_at_any_partitioning(spark, frame, tmp_path):
+    rows, lasts = awkward_shop()["txn_outbox"], []
+    for name, outbox in {"one": frame(rows, OUTBOX_DDL), "many": frame(rows[::-1], OUTBOX_DDL).repartition(7)}.items():
+        topic = FolderTopic(str(tmp_path / name))
+        publish_outbox(outbox, topic)
+        lasts.append({row.msg_key: row.msg_value for row in topic.read(spark).orderBy("seq").collect()})
+    assert lasts[0] == lasts[1]
+
+
+def test_neither_history_nor_a_replay_puts_older_documents_over_newer_ones(spark, shop):
+    versions = sorted(run_sql(PARSE_TRANSACTIONS_CAMEL_SQL, shop).to_pylist(), key=lambda row: row["seq"])
+    stored = run_sql("FROM stored_transactions", shop).to_pylist()
+    expected = {row["transaction_id"]: (row.get("seq"), members(row)) for row in stored + versions}
+    index = dicts(deliveries.document_index_backfill(spark, shop))
+    assert len(index) == len(expected)
+    assert {row["doc_id"]: (row["seq"], decoded(row["document"])) for row in index} == expected
+
+
+def is_current(document: str | None, wanted: dict) -> bool:
+    try:
+        found = json.loads(document or "", parse_constant=int, parse_int=float)
+    except ValueError:
+        return False
+    is_plain = isinstance(found, dict) and not any(isinstance(value, bool) for value in found.values())
+    return is_plain and {"transaction_id": wanted["transaction_id"]} | found == wanted
+
+
+def test_exactly_the_drifted_documents_are_repaired(spark, shop):
+    right = {row["transaction_id"]: members(row) for row in run_sql("FROM stored_transactions", shop).to_pylist()}
+    stored = dict(tuples(run_sql("FROM stored_documents", shop)))
+    expected = {name: ("orphaned", None) for name in stored.keys() - right.keys()} | {
+        name: ("outdated" if name in stored else "missing", wanted)
+        for name, wanted in right.items()
+        if not is_current(stored.get(name), wanted)
+    }
+    found = dicts(deliveries.document_index_drift(spark, shop))
+    assert len(found) == len(expected) < len(right)
+    assert {row["doc_id"]: (row["drift"], decoded(row["document"] or "null")) for row in found} == expected
+
+
+def test_a_repair_leaves_current_documents_alone_and_a_second_one_finds_nothing(frame, warehouse):
+    respelled = json.dumps(members(sale("current", product_quantity=2.0)), sort_keys=True, indent=1)
+    quoted = json.dumps(members(sale("quoted", product_quantity="2")))
+    index = DocumentIndex(warehouse)
+    rows = [("current", 1, respelled), ("quoted", 2, quoted), ("null", None, None), ("orphan", 3, "{}")]
+    index.put(frame(rows, "doc_id string, seq bigint, document string"))
+    transactions = frame([sale(name) for name in ("current", "quoted", "null", "new")], TRANSACTION_DDL)
+    drift = {"quoted": "outdated", "null": "outdated", "orphan": "orphaned", "new": "missing"}
+    assert dict(tuples(repair_index(index, transactions))) == drift
+    documents, version = dict(tuples(index.read().drop("seq"))), warehouse.version
+    assert documents["current"] == respelled and "orphan" not in documents
+    assert repair_index(index, transactions).isEmpty() and warehouse.version == version

@@ -6,19 +6,24 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, tuples
 from tests.shops import NOON, message, sale
-from tillbook.functions.wire import SNAKE
+from tests.streams import FailingWarehouse, Feed
+from tillbook.functions.wire import CAMEL, SNAKE
 from tillbook.jobs.backfill import backfill
 from tillbook.jobs.redrive import redrive
 from tillbook.ledger import PLAIN_TOTALS, PLAIN_TRANSACTIONS, Ledger
 from tillbook.operators.totals import CATEGORY, DAY, LEVELS, MONTH
-from tillbook.schemas import MESSAGE_DDL, TRANSACTION_DDL
+from tillbook.schemas import MESSAGE_DDL, OFFSET_MESSAGE_DDL, TRANSACTION_DDL
 from tillbook.sinks.database import Database, DatabaseSettings
 from tillbook.sinks.warehouse import Warehouse
+from tillbook.sources.dumps import read_dump, write_dump
+from tillbook.sources.topics import FolderTopic
 from tillbook.streaming.drills import run_until_stopped
-from tillbook.streaming.runtime import RunSettings
+from tillbook.streaming.relays import UPSERTED_TRANSACTIONS, start_upserts
+from tillbook.streaming.runtime import RunSettings, catch_up
 from tillbook.streaming.sales_ledger import LedgerJob, RejectedMessageError
 
 _rng = random.Random(4)
@@ -176,3 +181,77 @@ def test_redriven_messages_take_their_original_place(frame, opened):
 
     version = opened().warehouse.version
     assert redrive(opened()).isEmpty() and opened().warehouse.version == version
+
+
+def test_a_batch_finds_prior_versions_without_reading_the_transactions(frame, opened, topic, run, tmp_path):
+    backfill(frame(BATCHES[0], MESSAGE_DDL), opened())
+    LedgerJob(opened()).catch_up(topic.stream(), run)
+    for batch in BATCHES[1:]:
+        # Made-up damage, which would fail any read of the table.
+        for file in tmp_path.glob("tables/transactions/**/*.parquet"):
+            file.write_text("unreadable")
+        topic.send(batch)
+        LedgerJob(opened()).catch_up(topic.stream(), run)
+    assert_same_rows(tuples(opened().totals(CATEGORY)), booked_by_hand(SALES)[1])
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_redrive_between_a_failure_and_the_restart_is_not_overlooked(spark, opened, topic, run, after_commit):
+    strays = [message(10 * place, SALES[place], SNAKE) for place in range(10, 20)]
+    topic.send(MESSAGES[:10] + strays, *BATCHES[1:])
+    with pytest.raises(StreamingQueryException, match="PowerCut"):
+        LedgerJob(Ledger(FailingWarehouse(spark, opened().warehouse.path, after_commit))).catch_up(topic.stream(), run)
+    redrive(opened())
+    LedgerJob(opened()).catch_up(topic.stream(), run)
+    assert_holds(opened(), SALES)
+
+
+def test_versions_that_a_backfill_removed_are_forgotten(frame, opened, topic, run):
+    topic.send(BATCHES[0])
+    LedgerJob(opened()).catch_up(topic.stream(), run)
+    backfill(frame(MESSAGES[:5], MESSAGE_DDL), opened())
+    topic.send(BATCHES[2])
+    LedgerJob(opened()).catch_up(topic.stream(), run)
+    assert_holds(opened(), SALES[:5] + SALES[40:])
+
+
+def placed(partition: int, offset: int, minute: int, content, wire=CAMEL) -> dict:
+    arrived_at = NOON + timedelta(minutes=minute)
+    return message(0, content, wire, msg_partition=partition, msg_offset=offset, arrived_at=arrived_at)
+
+
+@pytest.fixture
+def partitioned(spark, tmp_path):
+    """Corrections with a lower offset, behind a clock that stepped back, and fetched before what they correct."""
+    feed = Feed(spark, tmp_path / "partitioned", OFFSET_MESSAGE_DDL)
+    broken = placed(0, 901, 30, "not JSON")
+    first = [placed(0, 900, 0, sale("a", 100.0)), placed(1, 3, 20, sale("b", 100.0)), placed(1, 4, 21, sale("c", 0.5))]
+    feed.send(
+        [*first, broken],
+        [broken, placed(1, 5, 22, sale("a", 7.0)), placed(0, 902, 1, sale("b", 20.0))],
+        [placed(2, 10**12, 2, sale("c", 100.0)), placed(2, 10**12 + 1, 3, sale("a", 100.0), SNAKE)],
+    )
+    return FolderTopic(str(feed.folder), options={"maxFilesPerTrigger": "1"}, has_offsets=True)
+
+
+def test_the_last_arrival_wins_across_partitions_also_in_a_replay_or_a_redrive(spark, opened, partitioned):
+    for _ in range(2):
+        LedgerJob(opened()).catch_up(partitioned.stream(spark), RunSettings.scratch(spark))
+        assert tuples(opened().totals(MONTH)) == [(2024, 1, 27.5)]
+    assert [row.outcome for row in redrive(opened()).collect()] == ["superseded"]
+    assert tuples(opened().quarantine("msg_partition", "msg_offset").drop("seq")) == [("not JSON", "malformed", 0, 901)]
+
+
+def test_the_other_readers_of_a_partitioned_topic_agree_with_the_ledger(spark, opened, partitioned, run, tmp_path):
+    upserted = Warehouse.scratch(spark, "upserts")
+    catch_up(start_upserts(partitioned.stream(spark), upserted, run, wire=CAMEL))
+    write_dump(partitioned.read(spark), str(tmp_path / "dump"))
+    backfill(read_dump(spark, str(tmp_path / "dump"), with_offsets=True), opened())
+    for table in upserted.read(UPSERTED_TRANSACTIONS), opened().transactions():
+        assert tuples(table.select("transaction_id", "total_amount")) == [("a", 7.0), ("b", 20.0), ("c", 0.5)]
+
+
+def test_fail_fast_on_a_partitioned_topic_keeps_what_arrived_before(spark, opened, partitioned, run):
+    with pytest.raises(RejectedMessageError, match="malformed"):
+        LedgerJob(opened(), fail_fast=True).catch_up(partitioned.stream(spark), run)
+    assert tuples(opened().totals(MONTH)) == [(2024, 1, 200.5)]

@@ -1,21 +1,26 @@
 """The edges of the jobs on typed records, and the monitor that watches a job."""
 
+import time
 from datetime import timedelta
 from queue import Queue
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import tuples
-from tests.shops import NOON, message, record
+from tests.shops import NOON, message, record, sale, write_shop
 from tests.streams import Feed
+from tillbook.ledger import Ledger
+from tillbook.plans.live import stream_freshness_monitor
 from tillbook.schemas import CHANGE_DDL
-from tillbook.sources.topics import FolderTopic
+from tillbook.sources.topics import FolderTopic, KafkaTopic
 from tillbook.streaming.corrections import REAL_CHANGES, start_redelivery_filter
-from tillbook.streaming.expiry import RECENT_VERSIONS, STANDING_SALES, start_expiring_totals
+from tillbook.streaming.expiry import OUT_OF_ORDER, RECENT_VERSIONS, STANDING_SALES, start_expiring_totals
 from tillbook.streaming.freshness import READINGS, FreshnessMonitor, with_position
 from tillbook.streaming.late_routing import HOURLY_SALES, LATE_RECORDS, start_late_routing
 from tillbook.streaming.live_figures import LEADERBOARD, SLIDING_SALES, start_leaderboard, start_sliding_sales
+from tillbook.streaming.running_sales import start_daily_running_sales
 from tillbook.streaming.runtime import catch_up
 from tillbook.streaming.velocity import VELOCITY_ALERTS, start_velocity_alerts
 
@@ -53,6 +58,26 @@ def test_a_copy_of_a_forgotten_record_is_not_counted_again(records, warehouse, r
     assert tuples(warehouse.read(STANDING_SALES).select("n_transactions", "total_sales")) == [(2, 11.0)]
 
 
+def test_a_new_record_behind_the_expiring_totals_goes_to_the_side_table(records, warehouse, run):
+    records.send([record(8, "c", 2.0), record(10, "a", 1.0)], [record(5, "b", 50.0), record(8, "c", 2.0)])
+    catch_up(start_expiring_totals(records.stream(), warehouse, run))
+    assert tuples(warehouse.read(STANDING_SALES).select("total_sales")) == [(3.0,)]
+    assert tuples(warehouse.read(OUT_OF_ORDER).select("seq", "amount")) == [(5, 50.0)]
+
+
+def test_a_change_behind_a_later_one_of_its_id_goes_to_the_side_table(records, warehouse, run):
+    records.send([record(8, "a"), record(10, "b")], [record(5, "a", 50.0), record(6, "c"), record(8, "a")])
+    catch_up(start_redelivery_filter(records.stream(), warehouse, run))
+    assert sorted(tuples(warehouse.read(REAL_CHANGES).select("seq"))) == [(6,), (8,), (10,)]
+    assert tuples(warehouse.read(warehouse.tables["redelivery_filter_out_of_order"]).select("seq")) == [(5,)]
+
+
+def test_the_daily_running_totals_quarantine_their_rejects(topic, warehouse, run):
+    topic.send([message(1, "not JSON")])
+    catch_up(start_daily_running_sales(topic.stream(), warehouse, run))
+    assert tuples(Ledger(warehouse).quarantine()) == [(1, "not JSON", "malformed")]
+
+
 def test_records_that_miss_the_close_go_to_the_side_table(frame, records, warehouse, run):
     closed = NOON + timedelta(hours=3)
     late = record(2, "b", 2.0, arrived_at=closed)
@@ -111,3 +136,44 @@ def test_monitor_alerts_when_a_job_dies(topic, warehouse, run):
     with pytest.raises(StreamingQueryException):
         _watch(topic, warehouse, run, lambda rows, _: 1 / 0, alerts)
     assert alerts.qsize() == 1 and alerts.get().n_pending == 2
+
+
+def test_monitor_counts_each_message_of_the_main_job_once(spark, tmp_path):
+    shop = write_shop(tmp_path, txn_messages=[message(seq, sale(f"t{seq % 7}")) for seq in range(30)])
+    readings = stream_freshness_monitor(spark, shop).orderBy("batch_id").collect()
+    assert sum(row.n_messages for row in readings) == 30 and readings[0].n_pending == 30 - readings[0].n_messages
+    assert [row.status for row in readings] == ["behind", "behind", "current"]
+
+
+def test_monitor_has_a_reading_for_more_batches_than_the_query_remembers(topic, warehouse, run, setting):
+    setting("spark.sql.streaming.numRecentProgressUpdates", 3)
+    writer = with_position(topic.stream()).writeStream.format("noop")
+    query = writer.option("checkpointLocation", run.progress).start()
+    monitor = FreshnessMonitor(query, FolderTopic(str(topic.folder)), warehouse)
+    topic.send(*([message(seq, "x")] for seq in range(7)))
+    catch_up(query)
+    monitor.close()
+    assert tuples(warehouse.read(READINGS).select("batch_id", "n_pending")) == [(n, 6 - n) for n in range(7)]
+
+
+@pytest.mark.parametrize("hung_batch", [0, 1])
+def test_monitor_alerts_once_on_a_hung_batch_where_offsets_show_no_backlog(topic, warehouse, run, hung_batch):
+    hanging, released, alerts = Event(), Event(), []
+
+    def hang(rows, number):
+        rows.collect()
+        if number == hung_batch:
+            hanging.set()
+            released.wait(60)
+
+    topic.send([message(0, "x")], [message(1, "x")])
+    query = with_position(topic.stream()).writeStream.foreachBatch(hang).start(checkpointLocation=run.progress)
+    assert hanging.wait(60)
+    monitor = FreshnessMonitor(query, KafkaTopic("broker:9092"), warehouse, 0.2, alerts.append)
+    for _ in range(4):
+        monitor.poll()
+        time.sleep(0.25)
+    released.set()
+    catch_up(query)
+    monitor.close()
+    assert [(alert.status, alert.n_pending) for alert in alerts] == [("stalled", 0)]

@@ -12,6 +12,7 @@ from tillbook.jobs.mixed_ingest import MERGED_TOPICS, TOPIC_QUARANTINE, ingest_t
 from tillbook.jobs.repair import check_totals, repair_totals
 from tillbook.ledger import Ledger
 from tillbook.operators.compaction import compact_messages
+from tillbook.operators.totals import CATEGORY
 from tillbook.schemas import MESSAGE_DDL, TRANSACTION_DDL
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.tables import TABLE_SCHEMAS, read_stored_totals, read_table
@@ -47,9 +48,9 @@ def test_upserting_twice_leaves_the_same_rows_and_refusals(warehouse, stored, ba
 
 def test_a_batch_submitted_twice_is_added_once(spark, warehouse, stored, totals, batch):
     merges.start_from_copy(warehouse, merges.ADDED_TOTALS, totals)
-    assert merges.add_net_sales(batch, stored, warehouse, "monday")
+    assert merges.add_net_sales(batch, stored, warehouse)
     reopened = Warehouse(spark, warehouse.path)
-    assert not merges.add_net_sales(batch, stored, reopened, "monday")
+    assert not merges.add_net_sales(batch.distinct().repartition(3), stored, reopened)
     result = reopened.read(merges.ADDED_TOTALS).select("category", "net_change", "total_sales")
     assert tuples(result) == [("books", 0.0, math.inf), ("kitchenware", -2.0, 48.0), ("toys", 1.0, 1.0)]
 
@@ -62,6 +63,38 @@ def test_overwriting_twice_leaves_the_same_totals(warehouse, stored, totals, bat
         assert tuples(result) == [("books", math.inf), ("kitchenware", 8.0), ("toys", 1.0)]
 
 
+@pytest.mark.parametrize(
+    "merge, table",
+    [(merges.add_net_sales, merges.ADDED_TOTALS), (merges.refresh_touched_totals, merges.REFRESHED_TOTALS)],
+)
+def test_each_batch_corrects_what_earlier_ones_wrote(frame, warehouse, stored, merge, table):
+    true_totals = frame([(DAY, "kitchenware", 10.0)], TABLE_SCHEMAS["stored_category_totals"])
+    merges.start_from_copy(warehouse, table, true_totals)
+    new_sale, correction, another = record(9, "c", 10.0), record(1, "c", 6.0), record(2, "a", 3.0)
+    for change, total in [(new_sale, 20.0), (correction, 16.0), (another, 15.0), (new_sale, 15.0)]:
+        reopened = Warehouse(warehouse.spark, warehouse.path)
+        merge(frame([change]), stored, reopened)
+        assert tuples(reopened.read(table).select("total_sales")) == [(total,)]
+
+
+@pytest.mark.parametrize("n_stored", [1, 40])
+def test_rows_of_an_earlier_upsert_count_as_kept(frame, warehouse, n_stored):
+    stored = frame([sale(f"s{number}") for number in range(n_stored)], TRANSACTION_DDL)
+    merges.start_from_copy(warehouse, merges.MERGED_TRANSACTIONS, stored)
+    merges.upsert_records(frame([record(1, "a"), record(2, "b")]), warehouse)
+    merges.upsert_records(frame([record(3, "b"), record(4, "c")]), warehouse)
+    actions = tuples(warehouse.read(merges.MERGED_TRANSACTIONS).select("transaction_id", "action"))
+    assert actions[:4] == [("a", "kept"), ("b", "updated"), ("c", "inserted"), ("s0", "kept")]
+    assert len(actions) == n_stored + 3
+
+
+def test_a_ledger_takes_each_batch_once_and_the_later_batch_wins(frame, warehouse, batch):
+    ledger, later = Ledger(warehouse), frame([record(0, "a", 7.0)])
+    assert [merges.book_records(records, ledger) for records in (batch, later, batch)] == [True, True, False]
+    assert tuples(ledger.totals(CATEGORY)) == [(DAY, "kitchenware", 9.0), (DAY, "toys", 0.0)]
+    assert tuples(warehouse.read(merges.REFUSED_RECORDS).select("seq")) == [(4,)]
+
+
 def test_repaired_totals_check_as_ok(spark, warehouse, tmp_path):
     shop = write_shop(tmp_path / "shop", **awkward_shop())
     transactions = read_table(spark, shop, "stored_transactions")

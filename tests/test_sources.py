@@ -26,7 +26,7 @@ def test_an_address_names_a_kafka_topic_or_a_folder():
     }
 
 
-def test_kafka_records_become_messages_in_offset_order(spark):
+def test_kafka_records_become_messages_with_their_partition_and_offset(spark):
     records = spark.sql(
         """SELECT binary(key) AS key, binary(value) AS value, `partition`, bigint(`offset`) AS `offset`,
             timestamp'2024-03-10 02:30:00.25Z' AS `timestamp`
@@ -34,7 +34,8 @@ def test_kafka_records_become_messages_in_offset_order(spark):
             AS t(key, value, `partition`, `offset`)"""
     )
     messages = sorted(tuples(from_kafka_records(records)))
-    assert [row[1:3] for row in messages] == [("k", "é"), (None, None), ("k", "later")]
+    assert [row[1:3] for row in messages] == [(None, None), ("k", "é"), ("k", "later")]
+    assert [row[4:] for row in messages] == [(0, 1), (3, 0), (3, 1)]
     assert {row[3] for row in messages} == {datetime(2024, 3, 10, 2, 30, 0, 250000)}
 
 
@@ -47,7 +48,20 @@ def test_the_versions_of_a_key_are_sent_to_kafka_in_order(frame):
 
 def test_kafka_backlog_comes_from_the_offsets(spark):
     progress = {"endOffset": {"sales": {"0": 5}}, "latestOffset": '{"sales": {"0": 8, "1": 4}}'}
-    assert KafkaTopic("a:9092").backlog(spark, None, progress).n_messages == 7
+    gauge = KafkaTopic("a:9092").gauge(spark)
+    gauge.applied(5, 0, progress)
+    assert gauge.backlog().n_messages == 7
+
+
+def test_a_folder_backlog_reads_each_file_once(spark, topic):
+    topic.send([message(1, "x"), message(2, "x")], [message(3, "x")])
+    gauge = FolderTopic(str(topic.folder)).gauge(spark)
+    gauge.applied(1, 2, {})
+    assert gauge.backlog() == (1, NOON)
+    # Made-up damage, which would fail a second read.
+    (topic.folder / "1.parquet").write_text("unreadable")
+    topic.send([message(4, "x")])
+    assert gauge.backlog().n_messages == 2
 
 
 def test_a_folder_topic_ignores_a_repeated_delivery(spark, frame, tmp_path):
@@ -79,7 +93,10 @@ def replay(spark, tmp_path, run, setting):
     return batches_of
 
 
-def test_a_replay_delivers_every_row_in_rising_ranges(replay):
+@pytest.mark.parametrize("can_set_times", [True, False])
+def test_a_replay_delivers_every_row_in_rising_ranges(replay, monkeypatch, can_set_times):
+    if not can_set_times:
+        monkeypatch.setattr(Folder, "set_modified", lambda *_: None)
     log = awkward_shop()["txn_messages"]
     batches = replay("txn_messages", log)
     assert len(batches) == 5 and all(max(earlier) < min(later) for earlier, later in pairwise(batches))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import tuples
-from tillbook.sinks.warehouse import BUCKET_BYTES_SETTING, MAX_PARTS, ConcurrentWriteError, Table, Warehouse
+from tillbook.sinks.warehouse import MAX_SMALL_PARTS, SMALL_PART_SETTING, ConcurrentWriteError, Table, Warehouse
 
 STOCK = Table("stock", "item string, n bigint", key=("item",))
 LOG = Table("log", STOCK.ddl)
@@ -72,20 +72,25 @@ def test_a_table_can_keep_the_greatest_instead_of_the_last(warehouse, rows):
 
 
 def test_many_upserts_stay_in_few_parts_and_can_be_looked_up(spark, tmp_path, rows, setting):
-    setting(BUCKET_BYTES_SETTING, 2000)
+    setting(SMALL_PART_SETTING, 10_000)
     warehouse, table = Warehouse(spark, str(tmp_path), retention_seconds=0), replace(STOCK, live="n > 0")
     expected = {f"i{number}": 1 for number in range(5000)}
     warehouse.commit(table.upsert(rows(**expected)))
-    for step in range(2 * MAX_PARTS):
+    (large,) = warehouse.parts(table)
+    for step in range(2 * MAX_SMALL_PARTS):
         changes = {f"i{step}": 0, f"i{step + 1}": step + 2, f"new{step}": 1}
         warehouse.commit(table.upsert(rows(**changes)))
         expected |= changes
 
     assert content(warehouse, table) == {item: n for item, n in expected.items() if n}
-    assert len(warehouse.parts(table)) <= MAX_PARTS and warehouse.parts(table)[0].n_buckets > 4
+    assert len(warehouse.parts(table)[1:]) <= MAX_SMALL_PARTS and warehouse.parts(table)[0] == large
     assert tuples(warehouse.lookup(table, rows(i0=0, i16=0, i99=0), 3)) == [("i16", 17), ("i99", 1)]
     assert warehouse.unused() == []
 
+    warehouse.compact()
+    assert len(warehouse.parts(table)) == 1
+    assert content(warehouse, table) == {item: n for item, n in expected.items() if n}
+
 
 def test_only_files_of_the_same_run_are_ever_removed(spark, tmp_path, rows):
     Warehouse(spark, str(tmp_path)).save(STOCK, rows(a=1))

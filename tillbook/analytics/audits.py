@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import seconds_between
 from tillbook.functions.money import HALF_CENT, finite_or_null, is_finite, price_times_quantity, to_cents
-from tillbook.operators.ordered import OrderedGroups, Previous, RunningMax
+from tillbook.operators.ordered import OrderedGroups, Previous, RunningMax, RunningSum
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.operators.skew import Lookup
+from tillbook.schemas import SHARED_CUSTOMER
 from tillbook.session import cut_lineage
 
 
@@ -51,23 +52,42 @@ def repeated_charges(transactions: DataFrame, within_seconds: float = 60) -> Dat
 def matched_refunds(transactions: DataFrame) -> DataFrame:
     """Each refund, a negative quantity, with the customer's last purchase of that product up to its time.
 
-    `status` is 'no_purchase' if there is none, 'excessive' if it had fewer units, and else 'matched'.
+    A refund uses up the units that the customer has bought and not yet returned; `unmatched_units` are those beyond
+    them. `status` is 'no_purchase' if the customer never bought the product, 'excessive' if too few units were left,
+    and else 'matched'. Nothing can be matched for the shared account, which is 'guest', nor without a customer,
+    product or date, which is 'incomplete'; all their units are unmatched.
     """
     keys, order = ["customer_id", "product_id"], ["transaction_date", "is_refund", "transaction_id"]
-    columns = [*keys, "transaction_date", "transaction_id", "product_quantity"]
-    rows = transactions.select(*columns).dropna().selectExpr("*", "product_quantity < 0 AS is_refund")
-    rows = cut_lineage(Lookup(rows.where("is_refund").select(*keys).distinct(), keys).join_to(rows, "left_semi"))
-    purchase = F.when(F.col("product_quantity") > 0, F.struct("transaction_date", "transaction_id", "product_quantity"))
-    linked = OrderedGroups(rows, keys, order).annotate(rows, purchase=RunningMax(purchase))
-    return linked.where("is_refund").selectExpr(
+    untraceable = f"""CASE WHEN customer_id IS NULL OR product_id IS NULL OR transaction_date IS NULL THEN 'incomplete'
+        WHEN customer_id = '{SHARED_CUSTOMER}' THEN 'guest' END"""
+    moves = transactions.where("product_quantity != 0").selectExpr(
         "transaction_id",
         *keys,
+        "transaction_date",
         "-bigint(product_quantity) AS units",
+        "product_quantity < 0 AS is_refund",
+        f"{untraceable} AS status",
+    )
+    rows = moves.where("status IS NULL")
+    rows = cut_lineage(Lookup(rows.where("is_refund").select(*keys).distinct(), keys).join_to(rows, "left_semi"))
+    groups = OrderedGroups(rows, keys, order)
+    purchase = F.when(~F.col("is_refund"), F.struct("transaction_date", "transaction_id"))
+    linked = groups.annotate(rows, purchase=RunningMax(purchase), deficit=RunningSum("units"))
+    # Units that went unmatched earlier aren't held against later refunds, so only a new record deficit counts.
+    linked = groups.annotate(linked, worst_before=RunningMax(F.expr("deficit - units")))
+    traced = linked.where("is_refund").selectExpr(
+        "transaction_id",
+        *keys,
+        "units",
         "purchase.transaction_id AS purchase_id",
         "datediff(date(transaction_date), date(purchase.transaction_date)) AS days_since",
+        "greatest(deficit - worst_before, 0) AS unmatched_units",
         """CASE WHEN purchase IS NULL THEN 'no_purchase'
-            WHEN purchase.product_quantity < units THEN 'excessive' ELSE 'matched' END AS status""",
+            WHEN deficit > worst_before THEN 'excessive' ELSE 'matched' END AS status""",
     )
+    others = moves.where("is_refund AND status IS NOT NULL")
+    others = others.selectExpr("transaction_id", *keys, "units", "units AS unmatched_units", "status")
+    return traced.unionByName(others, allowMissingColumns=True)
 
 
 def far_outliers(transactions: DataFrame, spreads: float = 3) -> DataFrame:

@@ -13,22 +13,24 @@ from tillbook.analytics.search import search_transactions
 from tillbook.functions.wire import WIRE_FORMATS
 from tillbook.jobs import merges
 from tillbook.jobs.backfill import backfill
+from tillbook.jobs.index_drift import find_drift, repair_index
 from tillbook.jobs.mixed_ingest import ingest_topics
 from tillbook.jobs.publish import publish_outbox
 from tillbook.jobs.redrive import redrive
 from tillbook.jobs.repair import check_totals, repair_totals
+from tillbook.jobs.whole_shop import account_for_transactions, publish_and_book
 from tillbook.ledger import TRANSACTIONS, Ledger
 from tillbook.operators.compaction import compact_messages
 from tillbook.plans.catalog import RUNS
 from tillbook.schemas import CHANGE_DDL, TRANSACTION_DDL
 from tillbook.session import build_session
 from tillbook.sinks.database import Database, DatabaseSettings
-from tillbook.sinks.documents import DOCUMENTS, SearchCluster, to_documents
+from tillbook.sinks.documents import DocumentIndex, SearchCluster, to_documents
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.demo import demo_outbox
 from tillbook.sources.dumps import read_dump, write_dump
 from tillbook.sources.tables import OUTBOX_DDL, read_stored_totals, read_table
-from tillbook.sources.topics import Topic, topic_at
+from tillbook.sources.topics import FolderTopic, Topic, topic_at
 from tillbook.streaming.corrections import start_postings, start_redelivery_filter
 from tillbook.streaming.expiry import start_expiring_totals
 from tillbook.streaming.freshness import FreshnessMonitor, with_position
@@ -65,7 +67,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _keep_ledger(spark: SparkSession, args: Arguments) -> None:
     """Keep current transactions and three totals tables from a topic, taking back replaced versions."""
-    job = LedgerJob(_ledger(spark, args), _database(spark, args), WIRE_FORMATS[args.wire], args.fail_fast)
+    index = _index(spark, args, args.index) if args.index else None
+    job = LedgerJob(_ledger(spark, args), _database(spark, args), WIRE_FORMATS[args.wire], args.fail_fast, index)
     query = job.start(with_position(_source(args).stream(spark)), _run_settings(args))
     try:
         if args.monitor:
@@ -90,8 +93,7 @@ def _keep_transactions(spark: SparkSession, args: Arguments) -> None:
 
 def _keep_index(spark: SparkSession, args: Arguments) -> None:
     """Keep one current JSON document per transaction."""
-    cluster = SearchCluster(args.search_nodes, args.search_index) if args.search_nodes else None
-    start_indexing(*_stream_settings(spark, args), cluster, WIRE_FORMATS[args.wire]).awaitTermination()
+    start_indexing(*_stream_settings(spark, args), _cluster(args), WIRE_FORMATS[args.wire]).awaitTermination()
 
 
 def _bridge(spark: SparkSession, args: Arguments) -> None:
@@ -103,13 +105,13 @@ def _bridge(spark: SparkSession, args: Arguments) -> None:
 
 def _keep_live_figures(spark: SparkSession, args: Arguments) -> None:
     """Run one of the jobs that read a folder of typed records."""
-    LIVE_JOBS[args.job](_records(spark, args), Warehouse(spark, args.target), _run_settings(args)).awaitTermination()
+    LIVE_JOBS[args.job](_records(spark, args), _target(spark, args), _run_settings(args)).awaitTermination()
 
 
 def _publish_postings(spark: SparkSession, args: Arguments) -> None:
     """Publish signed postings from a folder of typed records."""
     stored = spark.read.schema(TRANSACTION_DDL).parquet(args.stored) if args.stored else None
-    warehouse = Warehouse(spark, args.target)
+    warehouse = _target(spark, args)
     start_postings(_records(spark, args), topic_at(args.to), warehouse, _run_settings(args), stored).awaitTermination()
 
 
@@ -124,6 +126,14 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     report.raise_if_failed()
 
 
+def _publish_and_book(spark: SparkSession, args: Arguments) -> None:
+    """Publish an outbox, feed a ledger and an index from the topic, and account for every transaction."""
+    topic, ledger, index = topic_at(args.to), _ledger(spark, args), _index(spark, args, args.index)
+    outbox = spark.read.schema(OUTBOX_DDL).parquet(args.outbox)
+    publish_and_book(outbox, topic, ledger, index, RunSettings(args.progress))
+    _deliver(account_for_transactions(topic.read(spark), ledger, index), args)
+
+
 def _dump(spark: SparkSession, args: Arguments) -> None:
     """Archive a topic as JSON lines."""
     messages = _source(args).read(spark)
@@ -132,28 +142,32 @@ def _dump(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Merge topics of mixed wire formats into one transactions table; the first named wins a tie."""
-    ingest_topics({name: topic_at(address).read(spark) for name, address in args.topic}, Warehouse(spark, args.target))
+    ingest_topics({name: topic_at(address).read(spark) for name, address in args.topic}, _target(spark, args))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge typed records into a copy of a stored table. The stored transactions must hold all earlier batches."""
-    warehouse, records = Warehouse(spark, args.target), spark.read.schema(CHANGE_DDL).parquet(args.batch)
+    """Merge a batch of typed records, once, into a target that starts as a copy of the stored tables."""
+    warehouse, records = _target(spark, args), spark.read.schema(CHANGE_DDL).parquet(args.batch)
     stored, totals = (read_table(spark, args.data, name) for name in ("stored_transactions", "stored_category_totals"))
-    if args.how == "upsert":
+    if args.how == "ledger":
+        Ledger(warehouse).adopt(stored, read_stored_totals(spark, args.data))
+        was_new = merges.book_records(records, Ledger(warehouse))
+    elif args.how == "upsert":
         merges.start_from_copy(warehouse, merges.MERGED_TRANSACTIONS, stored)
-        merges.upsert_records(records, warehouse)
+        was_new = merges.upsert_records(records, warehouse)
     elif args.how == "overwrite":
         merges.start_from_copy(warehouse, merges.REFRESHED_TOTALS, totals)
-        merges.refresh_touched_totals(records, stored, warehouse)
+        was_new = merges.refresh_touched_totals(records, stored, warehouse)
     else:
         merges.start_from_copy(warehouse, merges.ADDED_TOTALS, totals)
-        if not merges.add_net_sales(records, stored, warehouse, batch_name=args.batch):
-            print(f"{args.batch} had been added before")
+        was_new = merges.add_net_sales(records, stored, warehouse)
+    if not was_new:
+        print(f"The records of {args.batch} had been added before")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Load a whole ledger from a dump in one batch run."""
-    backfill(read_dump(spark, args.dump), _ledger(spark, args), WIRE_FORMATS[args.wire])
+    backfill(read_dump(spark, args.dump, with_offsets=True), _ledger(spark, args), WIRE_FORMATS[args.wire])
 
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
@@ -178,9 +192,30 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def _reindex(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the document index from a ledger, and switch to it once it is complete."""
-    documents = to_documents(Warehouse(spark, args.ledger).read(TRANSACTIONS))
-    Warehouse(spark, args.target).commit(DOCUMENTS.replace(documents))
+    """Rebuild the document index and switch to it once it is complete, or load history into the live one."""
+    index = _index(spark, args, args.target)
+    (index.put if args.keep_newer else index.rebuild)(to_documents(_indexed_transactions(spark, args)))
+
+
+def _repair_index(spark: SparkSession, args: Arguments) -> None:
+    """Repair only the missing, outdated and orphaned documents of an index, and list them."""
+    index, transactions = _index(spark, args, args.target), _indexed_transactions(spark, args)
+    drift = find_drift(index.read(), transactions) if args.check_only else repair_index(index, transactions)
+    _deliver(drift.select("doc_id", "drift"), args)
+
+
+def _indexed_transactions(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.stored:
+        return spark.read.schema(TRANSACTION_DDL).parquet(args.stored)
+    ledger = Warehouse(spark, args.ledger)
+    if TRANSACTIONS.name not in ledger.tables:
+        raise SystemExit(f"{args.ledger} holds no ledger")
+    return ledger.read(TRANSACTIONS)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite each table of a target as one part, which makes it cheaper to read."""
+    _target(spark, args).compact()
 
 
 def _search(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +226,7 @@ def _search(spark: SparkSession, args: Arguments) -> None:
 
 def _show(spark: SparkSession, args: Arguments) -> None:
     """Print or export one table of a target, or list its tables."""
-    warehouse = Warehouse(spark, args.target)
+    warehouse = _target(spark, args)
     if args.unused:
         print("\n".join(warehouse.unused()))
     elif args.table is None:
@@ -208,15 +243,29 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _source(args: Arguments) -> Topic:
+    if args.source_has_offsets:
+        return FolderTopic(args.source, options=dict(args.source_option), has_offsets=True)
     return topic_at(args.source, dict(args.source_option))
 
 
+def _target(spark: SparkSession, args: Arguments) -> Warehouse:
+    return Warehouse(spark, args.target, args.retention)
+
+
+def _cluster(args: Arguments) -> SearchCluster | None:
+    return SearchCluster(args.search_nodes, args.search_index) if args.search_nodes else None
+
+
+def _index(spark: SparkSession, args: Arguments, folder: str) -> DocumentIndex:
+    return DocumentIndex(Warehouse(spark, folder, args.retention), _cluster(args))
+
+
 def _records(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.readStream.schema(CHANGE_DDL).options(**dict(args.source_option)).parquet(args.source)
 
 
 def _ledger(spark: SparkSession, args: Arguments) -> Ledger:
-    return Ledger(Warehouse(spark, args.target))
+    return Ledger(_target(spark, args))
 
 
 def _run_settings(args: Arguments) -> RunSettings:
@@ -224,7 +273,7 @@ def _run_settings(args: Arguments) -> RunSettings:
 
 
 def _stream_settings(spark: SparkSession, args: Arguments) -> tuple[DataFrame, Warehouse, RunSettings]:
-    return _source(args).stream(spark), Warehouse(spark, args.target), _run_settings(args)
+    return _source(args).stream(spark), _target(spark, args), _run_settings(args)
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database | None:
@@ -249,14 +298,21 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     repeatable = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    session, source, target, stream, database, to, output, data = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    session, source, target, stream, database, search, indexed, to, output, data = (
+        argparse.ArgumentParser(add_help=False) for _ in range(10)
     )
     session.add_argument("--master", help="Spark master; leave it out under spark-submit")
     session.add_argument("--conf", **repeatable, help="a Spark setting")
     source.add_argument("--source", required=True, help="kafka://host:port/topic, or a folder")
     source.add_argument("--source-option", **repeatable, help="an option of Spark's Kafka or file source")
+    source.add_argument("--source-has-offsets", action="store_true", help="the folder is a copy of a Kafka topic")
     target.add_argument("--target", required=True, help="folder of the tables")
+    target.add_argument("--retention", type=float, default=3600, help="seconds to keep files that this run replaces")
+    search.add_argument("--search-nodes", help="also send the documents to these Elasticsearch nodes")
+    search.add_argument("--search-index", default="transactions")
+    truth = indexed.add_mutually_exclusive_group(required=True)
+    truth.add_argument("--ledger", help="folder of the ledger whose transactions are indexed")
+    truth.add_argument("--stored", help="Parquet table of the transactions that are indexed")
     stream.add_argument("--progress", required=True, help="folder of the checkpoint")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (%(default)s)")
     stream.add_argument("--once", action="store_true", help="end after catching up")
@@ -280,16 +336,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--wire", choices=WIRE_FORMATS, default=wire, help="wire format (%(default)s)")
         return added
 
-    ledger = command("ledger", _keep_ledger, source, target, stream, database, wire="camel")
+    ledger = command("ledger", _keep_ledger, source, target, stream, database, search, wire="camel")
+    ledger.add_argument("--index", help="folder of a document index to keep from the same stream")
     ledger.add_argument("--fail-fast", action="store_true", help="halt at the first bad message")
     ledger.add_argument("--monitor", help="folder for readings of throughput and lag")
     ledger.add_argument("--stall-seconds", type=float, default=300, help="alert after this long without a batch")
     running = command("running-sales", _keep_running_sales, source, target, stream, database, wire="snake")
     running.add_argument("--daily", action="store_true", help="keep only totals, which restart at midnight")
     command("upsert", _keep_transactions, source, target, stream, database, wire="snake")
-    index = command("index", _keep_index, source, target, stream, wire="camel")
-    index.add_argument("--search-nodes", help="also send the documents to these Elasticsearch nodes")
-    index.add_argument("--search-index", default="transactions")
+    command("index", _keep_index, source, target, stream, search, wire="camel")
     bridge = command("bridge", _bridge, source, to, target, stream, wire="camel")
     bridge.add_argument("--to-wire", choices=WIRE_FORMATS, default="snake")
     command("live", _keep_live_figures, source, target, stream).add_argument("job", choices=LIVE_JOBS)
@@ -301,18 +356,26 @@ def _parser() -> argparse.ArgumentParser:
     new_rows = publish.add_mutually_exclusive_group(required=True)
     new_rows.add_argument("--outbox", help="Parquet table of new transactions")
     new_rows.add_argument("--demo", type=int, metavar="N", help="publish N invented transactions")
+    whole = command("publish-and-book", _publish_and_book, to, target, search, output)
+    whole.add_argument("--outbox", required=True, help="Parquet table of new transactions")
+    whole.add_argument("--index", required=True, help="folder of the document index")
+    whole.add_argument("--progress", required=True, help="folder of the checkpoint")
     dump = command("dump", _dump, source, to)
     dump.add_argument("--compact", action="store_true", help="keep only the last message of each key")
     ingest = command("ingest", _ingest, target)
     ingest.add_argument("topic", nargs="+", type=_setting, metavar="NAME=ADDRESS")
     merge = command("merge", _merge, data, target)
-    merge.add_argument("how", choices=["upsert", "add", "overwrite"])
+    merge.add_argument("how", choices=["ledger", "upsert", "add", "overwrite"])
     merge.add_argument("--batch", required=True, help="Parquet table of typed records")
     command("backfill", _backfill, target, wire="camel").add_argument("--dump", required=True)
     command("adopt", _adopt, data, target)
     command("redrive", _redrive, target, database, output, wire="snake")
     command("repair", _repair, target, database, output).add_argument("--check-only", action="store_true")
-    command("reindex", _reindex, target).add_argument("--ledger", required=True, help="folder of the ledger")
+    reindex = command("reindex", _reindex, indexed, target, search)
+    reindex.add_argument("--keep-newer", action="store_true", help="load into the index instead of replacing it")
+    drift = command("repair-index", _repair_index, indexed, target, search, output)
+    drift.add_argument("--check-only", action="store_true")
+    command("compact", _compact, target)
     command("search", _search, target, output).add_argument("search", nargs="+")
     show = command("show", _show, target, output)
     show.add_argument("table", nargs="?")

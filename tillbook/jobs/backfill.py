@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from tillbook.functions.money import balance_amount, sum_balances
 from tillbook.functions.wire import CAMEL, WireFormat
 from tillbook.ledger import QUARANTINE, TOTALS, TRANSACTIONS, Ledger
-from tillbook.operators.parsing import accepted, parse_messages, rejected, without_accepted_text
-from tillbook.operators.ranking import latest_per_key
+from tillbook.operators.parsing import accepted, parse_messages, without_accepted_text
 from tillbook.operators.totals import LEVELS, MONTH, net_sales, roll_up, with_year_and_month
-from tillbook.operators.versions import BY_ID, as_sales
+from tillbook.operators.versions import as_sales, last_versions
 from tillbook.session import cached
 
 # The ledger's transactions table with the folder columns that a backfill lays it out by.
@@ -24,13 +23,13 @@ def backfill(messages: DataFrame, ledger: Ledger, wire: WireFormat = CAMEL) -> N
     """
     with (
         cached(without_accepted_text(parse_messages(messages, wire))) as parsed,
-        cached(latest_per_key(accepted(parsed), BY_ID)) as current,
+        cached(last_versions(accepted(parsed))) as current,
         cached(net_sales(as_sales(accepted(parsed)), as_sales(current))) as sales,
     ):
         by_month = with_year_and_month(current).hint("rebalance", *MONTH.key)
         balances = {level: roll_up(sales, level, sum_balances().alias("balance")) for level in LEVELS}
         ledger.warehouse.commit(
             TRANSACTIONS_BY_MONTH.replace(by_month, partition_by=MONTH.key),
-            QUARANTINE.replace(rejected(parsed)),
+            QUARANTINE.replace(parsed.where("reject_reason IS NOT NULL")),
             *(TOTALS[level].replace(balances[level].withColumn("total_sales", balance_amount())) for level in LEVELS),
         )

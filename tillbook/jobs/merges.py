@@ -1,19 +1,26 @@
-"""Three ways to merge a batch of typed records into stored tables.
+"""Merging batches of typed records into stored tables, one batch after another.
 
-Each table keeps, beside its values, what the last merge did to each row. The two merges into totals
-need the `stored` transactions as they were just before the batch, earlier batches included.
+Every merge finds the versions that it replaces in its own target, and commits the new versions together with
+the totals that follow from them. A later batch wins, whatever its `seq`. A batch is known by its content, so one
+that is submitted again changes nothing, however much later and under whatever name. Each function returns whether
+the batch was new.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import balance_amount
+from tillbook.ledger import Ledger
 from tillbook.operators.constraints import fits_tables, violations
 from tillbook.operators.skew import prune_to_keys
 from tillbook.operators.totals import CATEGORY, add_balances, net_sales, open_balances
-from tillbook.operators.versions import BY_ID, as_sales, booked_sales, keyed_changes, superseding
+from tillbook.operators.versions import BY_ID, as_sales, booked_sales, keyed_changes, last_versions, superseding
 from tillbook.schemas import CHANGE_DDL, TRANSACTION_COLUMNS, TRANSACTION_DDL
-from tillbook.sinks.warehouse import Table, Warehouse
+from tillbook.session import cached
+from tillbook.sinks.warehouse import Table, Warehouse, Write
 
 MERGED_TRANSACTIONS = Table("merged_transactions", f"{TRANSACTION_DDL}, action string", key=("transaction_id",))
 REFUSED_RECORDS = Table(
@@ -29,61 +36,127 @@ ADDED_TOTALS = Table(
 REFRESHED_TOTALS = Table(
     "refreshed_category_totals", f"{CATEGORY.key_ddl}, total_sales double, action string", CATEGORY.key
 )
+# How many transactions of each group the last batch that was merged into a ledger inserted and updated.
+LAST_MERGE = Table("last_merge", f"{CATEGORY.key_ddl}, n_inserted bigint, n_updated bigint", CATEGORY.key)
 
+# Beside its values, a row of these tables tells what the last merge did to it.
 _UNTOUCHED = {
     MERGED_TRANSACTIONS: ["'kept' AS action"],
     ADDED_TOTALS: ["total_sales AS stored_sales", "0d AS net_change"],
     REFRESHED_TOTALS: ["'kept' AS action"],
 }
 
+# A batch with this share of the table's rows is written together with them, which spares every reader the merge.
+_SNAPSHOT_SHARE = 0.1
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name that is the same for any table with the same distinct rows."""
+    hashes = rows.select(F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns)).alias("row")).distinct()
+    return "{}-{}".format(*hashes.selectExpr("count(*)", "hex(coalesce(bit_xor(row), 0))").first())
+
 
 def start_from_copy(warehouse: Warehouse, table: Table, stored: DataFrame) -> None:
-    """Fill one of this module's three target tables with a copy of `stored`, unless it is in use."""
+    """Fill the target table of an upsert, an addition or a refresh with a copy of `stored`, unless it is in use."""
     if not warehouse.was_written(table):
         warehouse.commit(table.replace(stored.selectExpr("*", *_UNTOUCHED[table])))
 
 
-def upsert_records(records: DataFrame, warehouse: Warehouse) -> None:
+def book_records(records: DataFrame, ledger: Ledger) -> bool:
+    """Merge a batch into all four tables of a ledger, and set aside the records that don't fit."""
+    if not (mark := _new_mark(records, LAST_MERGE, ledger.warehouse)):
+        return False
+    versions = records.where(fits_tables()).select("seq", *TRANSACTION_COLUMNS)
+    with ledger.booking(versions, ledger.held(records, records.count()).drop("arrival", "seq")) as booking:
+        actions = as_sales(booking.applied, F.expr("replaced_amount IS NULL AS is_new")).groupBy(*CATEGORY.key)
+        counts = actions.agg(F.expr("count_if(is_new) AS n_inserted"), F.expr("count_if(NOT is_new) AS n_updated"))
+        refused = REFUSED_RECORDS.upsert(violations(records))
+        ledger.warehouse.commit(*booking.without_order().writes(), LAST_MERGE.replace(counts), refused, marks=mark)
+    return True
+
+
+def upsert_records(records: DataFrame, warehouse: Warehouse) -> bool:
     """Insert new ids into `MERGED_TRANSACTIONS` and replace known ones; set aside records that don't fit."""
-    known = warehouse.lookup(MERGED_TRANSACTIONS, records, records.count(), columns=[*BY_ID, "action"])
-    merged = superseding(records.where(fits_tables()).select("seq", *TRANSACTION_COLUMNS), known)
-    warehouse.commit(
-        MERGED_TRANSACTIONS.upsert(merged.selectExpr("*", "if(prior IS NULL, 'inserted', 'updated') AS action")),
-        REFUSED_RECORDS.upsert(violations(records)),
+    if not (mark := _new_mark(records, MERGED_TRANSACTIONS, warehouse)):
+        return False
+    row = f"struct({', '.join(TRANSACTION_COLUMNS)})"
+    newest = last_versions(records.where(fits_tables()).select("seq", *TRANSACTION_COLUMNS))
+    known, n_records = warehouse.read(MERGED_TRANSACTIONS), records.count()
+    is_large = n_records >= _SNAPSHOT_SHARE * known.count()
+    if not is_large:
+        # The rows that the merge before this one touched are written again, as kept.
+        touched_before = known.where("action != 'kept'")
+        known = prune_to_keys(known.where("action = 'kept'"), records, BY_ID, n_records).unionByName(touched_before)
+    merged = (
+        newest.selectExpr(*BY_ID, f"{row} AS new")
+        .join(known.selectExpr(*BY_ID, f"{row} AS old"), BY_ID, "full")
+        .selectExpr(
+            "inline(array(coalesce(new, old)))",
+            "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action",
+        )
     )
+    write = MERGED_TRANSACTIONS.replace if is_large else MERGED_TRANSACTIONS.upsert
+    warehouse.commit(write(merged), REFUSED_RECORDS.upsert(violations(records)), marks=mark)
+    return True
 
 
-def add_net_sales(records: DataFrame, stored: DataFrame, warehouse: Warehouse, batch_name: str) -> bool:
-    """Add the batch's sales to `ADDED_TOTALS`, less what it replaces in the `stored` transactions.
-
-    Adding isn't repeatable, so a batch whose name was added before is skipped; then this returns False.
-    """
-    mark = f"added batch {batch_name}"
-    if mark in warehouse.marks:
+def add_net_sales(records: DataFrame, stored: DataFrame, warehouse: Warehouse) -> bool:
+    """Add the batch's sales to `ADDED_TOTALS`, less what it replaces of earlier batches or else of `stored`."""
+    if not (mark := _new_mark(records, ADDED_TOTALS, warehouse)):
         return False
     held = warehouse.read(ADDED_TOTALS).selectExpr(*CATEGORY.key, "total_sales AS stored_sales", "true AS is_held")
-    totals = (
-        held.join(_net_sales(records, stored), list(CATEGORY.key), "full")
-        .withColumn("net_change", F.coalesce(balance_amount(), F.lit(0.0)))
-        .selectExpr("*", "if(is_held, stored_sales, 0d) + net_change AS total_sales")
-    )
-    warehouse.commit(ADDED_TOTALS.replace(totals), marks={mark: True})
+    with _net_sales(records, stored, ADDED_TOTALS, warehouse) as (net, remember):
+        totals = (
+            held.join(net, list(CATEGORY.key), "full")
+            .withColumn("net_change", F.coalesce(balance_amount(), F.lit(0.0)))
+            .selectExpr("*", "if(is_held, stored_sales, 0d) + net_change AS total_sales")
+        )
+        warehouse.commit(ADDED_TOTALS.replace(totals), remember, marks=mark)
     return True
 
 
-def refresh_touched_totals(records: DataFrame, stored: DataFrame, warehouse: Warehouse) -> None:
+def refresh_touched_totals(records: DataFrame, stored: DataFrame, warehouse: Warehouse) -> bool:
     """Sum afresh each group that the batch touches, and overwrite it in `REFRESHED_TOTALS`.
 
-    A group is touched if it holds one of the batch's changes, or a stored transaction that they replace.
+    A group is touched if it holds one of the batch's changes, or a version that they replace.
     """
-    stored_sales = open_balances(booked_sales(stored).withColumnRenamed("amount", "total_sales"))
-    touched = add_balances(stored_sales, _net_sales(records, stored), CATEGORY).where("touched")
-    known = warehouse.read(REFRESHED_TOTALS).selectExpr(*CATEGORY.key, "'overwritten' AS action")
-    refreshed = touched.join(known, list(CATEGORY.key), "left").fillna({"action": "inserted"})
-    warehouse.commit(REFRESHED_TOTALS.upsert(refreshed))
+    if not (mark := _new_mark(records, REFRESHED_TOTALS, warehouse)):
+        return False
+    before = _current_sales(stored, REFRESHED_TOTALS, warehouse).withColumnRenamed("amount", "total_sales")
+    known = warehouse.read(REFRESHED_TOTALS).selectExpr(*CATEGORY.key, "total_sales AS held", "true AS is_held")
+    with _net_sales(records, stored, REFRESHED_TOTALS, warehouse) as (net, remember):
+        touched = add_balances(open_balances(before), net, CATEGORY).where("touched")
+        totals = touched.join(known, list(CATEGORY.key), "full").selectExpr(
+            *CATEGORY.key,
+            "if(touched, total_sales, held) AS total_sales",
+            "CASE WHEN touched IS NULL THEN 'kept' WHEN is_held THEN 'overwritten' ELSE 'inserted' END AS action",
+        )
+        warehouse.commit(REFRESHED_TOTALS.replace(totals), remember, marks=mark)
+    return True
+
+
+def _new_mark(records: DataFrame, table: Table, warehouse: Warehouse) -> dict[str, bool]:
+    """The mark that says the batch is in the table, or nothing if the warehouse has it already."""
+    mark = f"{table.name} has batch {content_name(records)}"
+    return {} if mark in warehouse.marks else {mark: True}
+
+
+def _merged_sales(totals: Table) -> Table:
+    """The last version of each transaction that batches have brought into a totals table."""
+    return Table(f"{totals.name}_versions", f"transaction_id string, {CATEGORY.key_ddl}, amount double", tuple(BY_ID))
+
+
+def _current_sales(stored: DataFrame, totals: Table, warehouse: Warehouse) -> DataFrame:
+    merged = warehouse.read(_merged_sales(totals))
+    return booked_sales(stored, *BY_ID).join(merged, BY_ID, "left_anti").unionByName(merged)
 
 
-def _net_sales(records: DataFrame, stored: DataFrame) -> DataFrame:
+@contextmanager
+def _net_sales(
+    records: DataFrame, stored: DataFrame, totals: Table, warehouse: Warehouse
+) -> Iterator[tuple[DataFrame, Write]]:
+    """What the batch adds to each group, and the write that remembers its versions."""
     sales = as_sales(keyed_changes(records), "seq", *BY_ID)
-    replaced = prune_to_keys(booked_sales(stored, *BY_ID), records, BY_ID, records.count())
-    return net_sales(sales, superseding(sales, replaced))
+    replaced = prune_to_keys(_current_sales(stored, totals, warehouse), records, BY_ID, records.count())
+    with cached(superseding(sales, replaced)) as winners:
+        yield net_sales(sales, winners), _merged_sales(totals).upsert(winners)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.wire import CAMEL, SNAKE
+from tillbook.operators.arrival import version_order
 from tillbook.operators.parsing import accepted, parse_messages, rejected, without_accepted_text
 from tillbook.schemas import TRANSACTION_DDL
 from tillbook.session import cached
@@ -26,7 +27,8 @@ TOPIC_QUARANTINE = Table(
 
 def ingest_topics(topics: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Write the last version of every transaction in any of the named topics, and quarantine the rest."""
-    messages = reduce(DataFrame.unionByName, (rows.withColumn("topic", F.lit(name)) for name, rows in topics.items()))
+    named = (rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
+    messages = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
     with cached(without_accepted_text(parse_messages(messages, CAMEL, SNAKE))) as parsed:
         warehouse.commit(
             MERGED_TOPICS.replace(last_across_topics(accepted(parsed, "topic", "arrived_at"), list(topics))),
@@ -44,7 +46,7 @@ def last_across_topics(versions: DataFrame, topics: list[str]) -> DataFrame:
     last_of_each_topic = [
         F.max_by(
             F.struct("arrived_at", F.lit(-place).alias("precedence"), values.alias("values")),
-            F.when(F.col("topic") == topic, F.col("seq")),
+            F.when(F.col("topic") == topic, F.expr(version_order(versions))),
         )
         for place, topic in enumerate(topics)
     ]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import price_times_quantity
 from tillbook.functions.wire import CAMEL, WireFormat, encode_transaction
+from tillbook.operators.ordered import with_rising_number
+from tillbook.schemas import TRANSACTION_COLUMNS
 from tillbook.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -31,17 +33,25 @@ class DeliveryReport(NamedTuple):
 
 
 def to_messages(outbox: DataFrame, wire: WireFormat = CAMEL) -> DataFrame:
-    """A message for each new transaction, with its total worked out and its id as the key."""
-    return outbox.withColumn("total_amount", price_times_quantity()).select(
-        F.col("transaction_id").alias("msg_key"), encode_transaction(wire).alias("msg_value")
+    """A message for each new transaction, with its total worked out, its id as the key, and its `place` in line.
+
+    A table has no order of its own. So an id's rows go out by date, then by total, nulls first, and then by their
+    other values. Which of them is the last thus never depends on how the table is stored or read.
+    """
+    totalled = outbox.withColumn("total_amount", price_times_quantity())
+    order = list(dict.fromkeys(["transaction_date", "total_amount", *TRANSACTION_COLUMNS]))
+    return with_rising_number(totalled, order, "place").select(
+        "place", F.col("transaction_id").alias("msg_key"), encode_transaction(wire).alias("msg_value")
     )
 
 
-def publish_outbox(outbox: DataFrame, topic: Topic, wire: WireFormat = CAMEL) -> DeliveryReport:
+def publish_outbox(
+    outbox: DataFrame, topic: Topic, wire: WireFormat = CAMEL, delivery: str | None = None
+) -> DeliveryReport:
     """Publish every row of the outbox. The key keeps a transaction's versions in one partition, in order."""
     n_messages = outbox.count()
     try:
-        topic.publish(to_messages(outbox, wire))
+        topic.publish(to_messages(outbox, wire), delivery)
     except (Py4JJavaError, PySparkException, OSError) as error:
         log.error("Failed to deliver %d messages: %s", n_messages, error)
         return DeliveryReport(0, n_messages, error)

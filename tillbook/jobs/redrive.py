@@ -12,18 +12,18 @@ from tillbook.sinks.database import Database
 def redrive(ledger: Ledger, wire: WireFormat = SNAKE, database: Database | None = None) -> DataFrame:
     """Book the quarantined messages that `wire` accepts, and take them out of the quarantine.
 
-    Each is booked under its original `seq`, so it can't overwrite a version that arrived after it.
+    Each is booked in its original place, so it can't overwrite a version that arrived after it.
     Returns the recovered messages with their `outcome` ('inserted', 'updated' or 'superseded') and
     the `sales_change` that they caused. A ledger that is copied to a `database` needs it given here.
     """
-    waiting = ledger.quarantine().withColumnRenamed("reject_reason", "first_reason")
+    waiting = ledger.quarantine(*QUARANTINE.optional).withColumnRenamed("reject_reason", "first_reason")
     with cached(parse_messages(waiting, wire)) as retried:
         recovered = accepted(retried)
         still_rejected = retried.where("reject_reason IS NOT NULL").selectExpr(
-            "seq", "msg_value", "first_reason AS reject_reason"
+            "seq", "msg_value", "first_reason AS reject_reason", *QUARANTINE.optional
         )
         n_recovered = recovered.count()
-        with ledger.booking(recovered, n_recovered) as booking:
+        with ledger.booking(recovered, ledger.held(recovered, n_recovered)) as booking:
             report = cut_lineage(_outcomes(recovered, booking.applied))
             if n_recovered:
                 if database:

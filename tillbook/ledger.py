@@ -1,7 +1,7 @@
 """The sales ledger: the current version of every transaction, and three totals tables that agree with it.
 
-Each transaction is stored with the `seq` that brought it. A version is booked only if its `seq` is
-higher, so booking the same messages again, or old ones after new ones, changes nothing.
+Each transaction is stored with the place in the topic that it came from. A version is booked only if it
+is later, so booking the same messages again, or old ones after new ones, changes nothing.
 """
 
 from collections.abc import Iterator, Mapping
@@ -9,18 +9,31 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.money import BALANCE_TYPE
+from tillbook.operators.arrival import order_columns
 from tillbook.operators.totals import LEVELS, Level, add_balances, net_sales, open_balances
 from tillbook.operators.versions import SALE_COLUMNS, as_sales, superseding
 from tillbook.schemas import TRANSACTION_COLUMNS, TRANSACTION_DDL, VERSION_DDL
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Warehouse, Write
 
-TRANSACTIONS = Table("transactions", VERSION_DDL, key=("transaction_id",))
-QUARANTINE = Table("quarantine", "seq bigint, msg_value string, reject_reason string", key=("seq",))
-
-# The four tables as readers see them, here and in a database: without `seq` and `balance`.
+TRANSACTIONS = Table(
+    "transactions", f"{VERSION_DDL}, arrival timestamp_ntz", key=("transaction_id",), optional=("arrival",)
+)
+QUARANTINE = Table(
+    "quarantine",
+    "seq bigint, msg_value string, reject_reason string,"
+    " msg_key string, msg_partition int, msg_offset bigint, arrival timestamp_ntz",
+    key=("seq",),
+    optional=("msg_key", "msg_partition", "msg_offset", "arrival"),
+)
+
+# All that a booking needs to know of the versions that it may replace.
+HELD_COLUMNS = ("arrival", "seq", *SALE_COLUMNS)
+
+# The four tables as readers see them, here and in a database: without their places and `balance`.
 PLAIN_TRANSACTIONS = Table("transactions", TRANSACTION_DDL, key=("transaction_id",))
 PLAIN_TOTALS = {
     level: Table(f"sales_per_{level.name}", f"{level.key_ddl}, total_sales double", level.key) for level in LEVELS
@@ -31,6 +44,11 @@ TOTALS = {
 }
 
 
+def quarantine_rejects(parsed: DataFrame) -> Write:
+    """The write that puts each refused message into the quarantine, once however often it is read."""
+    return QUARANTINE.upsert(parsed.where("reject_reason IS NOT NULL"))
+
+
 @dataclass(frozen=True)
 class Booking:
     """What a batch of versions does to the ledger. Nothing has changed until `writes` are committed.
@@ -46,6 +64,10 @@ class Booking:
         totals = [TOTALS[level].replace(rows) for level, rows in self.totals.items()]
         return [TRANSACTIONS.upsert(self.applied), *totals]
 
+    def without_order(self) -> "Booking":
+        """For versions that don't come from the ledger's topic, and that any of its messages may replace."""
+        return Booking(self.applied.drop("arrival").withColumn("seq", F.lit(None)), self.totals)
+
     def changed_rows(self) -> dict[Table, DataFrame]:
         """The rows that a copy of the four tables must upsert to stay current."""
         totals = {PLAIN_TOTALS[level]: rows.where("touched") for level, rows in self.totals.items()}
@@ -78,8 +100,8 @@ class Ledger:
         """All totals by the table that holds them in a database."""
         return {table: self.totals(level) for level, table in PLAIN_TOTALS.items()}
 
-    def quarantine(self) -> DataFrame:
-        return self.warehouse.read(QUARANTINE)
+    def quarantine(self, *also: str) -> DataFrame:
+        return self.warehouse.read(QUARANTINE).select("seq", "msg_value", "reject_reason", *also)
 
     def adopt(self, transactions: DataFrame, totals: Mapping[Level, DataFrame]) -> None:
         """Start a new ledger from copies of existing tables. A ledger that is in use is left alone.
@@ -92,15 +114,18 @@ class Ledger:
                 *(TOTALS[level].replace(open_balances(rows)) for level, rows in totals.items()),
             )
 
+    def held(self, versions: DataFrame, n_versions: int) -> DataFrame:
+        """The stored versions of the ids in `versions`, for a batch job. It scans the table once."""
+        return self.warehouse.lookup(TRANSACTIONS, versions, n_versions, columns=HELD_COLUMNS)
+
     @contextmanager
-    def booking(self, versions: DataFrame, n_versions: int) -> Iterator[Booking]:
-        """Work out the effect of `versions`: at most `n_versions` rows of `seq` and the twelve columns."""
-        held = self.warehouse.lookup(TRANSACTIONS, versions, n_versions, columns=["seq", *SALE_COLUMNS])
+    def booking(self, versions: DataFrame, held: DataFrame) -> Iterator[Booking]:
+        """Work out the effect of `versions`, given the `HELD_COLUMNS` of the stored versions of their ids."""
         with (
-            cached(superseding(versions, as_sales(held, "transaction_id", "seq"))) as winners,
+            cached(superseding(versions, as_sales(held, "transaction_id", *order_columns(held)))) as winners,
             cached(net_sales(as_sales(versions), as_sales(winners, "prior"))) as net,
         ):
             yield Booking(
-                applied=winners.selectExpr("seq", *TRANSACTION_COLUMNS, "prior.amount AS replaced_amount"),
+                applied=winners.selectExpr(*versions.columns, "prior.amount AS replaced_amount"),
                 totals={level: add_balances(self.warehouse.read(TOTALS[level]), net, level) for level in LEVELS},
             )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.arrival import version_order
 from tillbook.operators.ranking import latest_per_key
 
 
@@ -11,6 +12,7 @@ def compact_messages(messages: DataFrame) -> DataFrame:
 
     A null value is a tombstone: it replaces its key's earlier messages and is dropped itself.
     """
-    keyed = latest_per_key(messages.where("msg_key IS NOT NULL"), ["msg_key"], n_replaced=F.count("*") - 1)
+    keyed = messages.where("msg_key IS NOT NULL")
+    keyed = latest_per_key(keyed, ["msg_key"], version_order(messages), n_replaced=F.count("*") - 1)
     keyless = messages.where("msg_key IS NULL").selectExpr("*", "0L AS n_replaced")
     return keyless.unionByName(keyed).where("msg_value IS NOT NULL")

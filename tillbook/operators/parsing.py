@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.wire import WireFormat
+from tillbook.operators.arrival import order_columns
 from tillbook.operators.constraints import is_too_long
 from tillbook.schemas import KEY_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_TYPES
 
@@ -50,8 +51,8 @@ def parse_messages(messages: DataFrame, wire: WireFormat, *fallbacks: WireFormat
 
 
 def accepted(parsed: DataFrame, *also: str) -> DataFrame:
-    """The accepted messages as `seq`, the twelve columns and any columns named in `also`."""
-    return parsed.where("reject_reason IS NULL").selectExpr("seq", *TRANSACTION_COLUMNS, *also)
+    """The accepted messages as their `order_columns`, the twelve columns and any columns named in `also`."""
+    return parsed.where("reject_reason IS NULL").selectExpr(*order_columns(parsed), *TRANSACTION_COLUMNS, *also)
 
 
 def rejected(parsed: DataFrame, *also: str) -> DataFrame:
@@ -61,16 +62,25 @@ def rejected(parsed: DataFrame, *also: str) -> DataFrame:
 
 def without_accepted_text(parsed: DataFrame) -> DataFrame:
     """Blank what only the quarantine needs, which more than halves the parsed messages in a cache."""
-    return parsed.drop("msg_key").withColumn("msg_value", F.expr("if(reject_reason IS NULL, NULL, msg_value)"))
+    blanked = [name for name in ("msg_key", "msg_value") if name in parsed.columns]
+    return parsed.withColumns({name: F.expr(f"if(reject_reason IS NULL, NULL, {name})") for name in blanked})
+
+
+def transaction_ids(messages: DataFrame, wire: WireFormat) -> DataFrame:
+    """The `transaction_id` that `parse_messages` finds in each message, at a fraction of its cost."""
+    member = f"try_variant_get(_frame, '$[0].{wire.members['transaction_id']}', 'string')"
+    return _with_frame(messages).selectExpr(f"{member} AS transaction_id")
+
+
+def with_json_object(messages: DataFrame) -> DataFrame:
+    """Add the map `members` from names to variants, which is null unless `msg_value` is one strict JSON object."""
+    members = "if(_is_json, try_variant_get(_frame, '$[0]', 'map<string, variant>'), NULL)"
+    return _with_frame(messages).selectExpr(*messages.columns, f"explode(array({members})) AS members")
 
 
 def json_members(messages: DataFrame) -> DataFrame:
     """One row of `seq`, `member_name` and `json_type` per top-level member of each JSON object."""
-    members = _with_frame(messages).selectExpr(
-        "seq",
-        "explode(if(_is_json, try_variant_get(_frame, '$[0]', 'map<string, variant>'), NULL))"
-        " AS (member_name, member)",
-    )
+    members = with_json_object(messages).selectExpr("seq", "explode(members) AS (member_name, member)")
     json_type = """CASE substring_index(schema_of_variant(member), '<', 1)
         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
         WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""

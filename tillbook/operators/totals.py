@@ -105,11 +105,11 @@ def add_balances(totals: DataFrame, net: DataFrame, level: Level) -> DataFrame:
     return summed.select(*level.key, total.alias("total_sales"), "balance", "touched")
 
 
-def stack_levels(totals: Mapping[Level, DataFrame]) -> DataFrame:
+def stack_levels(totals: Mapping[Level, DataFrame], *also: str) -> DataFrame:
     """Several totals tables as one, told apart by `level`; the key columns of other levels are null."""
     return reduce(
         DataFrame.unionByName,
-        (rows.selectExpr(*level_key(level), "total_sales") for level, rows in totals.items()),
+        (rows.selectExpr(*level_key(level), "total_sales", *also) for level, rows in totals.items()),
     )
 
 

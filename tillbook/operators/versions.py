@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of
 from tillbook.functions.money import sales_amount
+from tillbook.operators.arrival import order_columns, version_order
 from tillbook.operators.ordered import Next, OrderedGroups, OverGroup, Previous, RowNumber, RunningMax, WindowValue
 from tillbook.operators.ranking import latest_per_key
 from tillbook.schemas import KEY_COLUMNS, TRANSACTION_COLUMNS
@@ -62,16 +63,24 @@ def with_prior(
     return (linked.where("_seen IS NULL OR seq > _seen") if seen else linked).selectExpr(*columns, "prior", *also)
 
 
+def last_versions(changes: DataFrame) -> DataFrame:
+    """The last arrival of each id."""
+    return latest_per_key(changes, BY_ID, version_order(changes))
+
+
 def superseding(changes: DataFrame, held: DataFrame) -> DataFrame:
     """Each id's last change, with `prior`, a struct of its version in `held`; null for a new id.
 
     Whatever the changes in between add, their successors take back, so totals need no more than
-    this. A held version with a `seq` stays in force against changes up to that `seq`.
+    this. If `held` has `order_columns`, its versions stay in force against changes that aren't later.
     """
     values = ", ".join(name for name in held.columns if name not in BY_ID)
     priors = held.selectExpr(*BY_ID, f"struct({values}) AS prior")
-    linked = latest_per_key(changes, BY_ID).join(priors, BY_ID, "left")
-    return linked.where("prior.seq IS NULL OR seq > prior.seq") if "seq" in held.columns else linked
+    linked = last_versions(changes).join(priors, BY_ID, "left")
+    if not (order := [name for name in order_columns(changes) if name in held.columns]):
+        return linked
+    own, prior = ", ".join(order), ", ".join(f"prior.{name}" for name in order)
+    return linked.where(f"prior.seq IS NULL OR struct({own}) > struct({prior})")
 
 
 def with_clock(changes: DataFrame, n_rows: int | None = None) -> DataFrame:

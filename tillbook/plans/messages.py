@@ -35,7 +35,7 @@ PARSE_TRANSACTIONS_SNAKE_SQL = f"WITH {SNAKE_MESSAGES} SELECT seq, {TWELVE} FROM
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the main job refuses, and return them with the reason."""
     parsed = parse_messages(read_spread(spark, data_dir, "txn_messages"), CAMEL)
-    return Warehouse.scratch(spark, "rejects").save(QUARANTINE, rejected(parsed))
+    return Warehouse.scratch(spark, "rejects").save(QUARANTINE, rejected(parsed)).drop(*QUARANTINE.optional)
 
 
 PARSE_REJECTS_SQL = f"""

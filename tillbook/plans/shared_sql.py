@@ -81,13 +81,13 @@ STORED_LEVELS = """stored_levels AS (
 LEVEL_KEY = ("level", "transaction_date", "category", "year", "month")
 
 
-def summed_at_all_levels(sales: str) -> str:
+def summed_at_all_levels(sales: str, also: str = "") -> str:
     """The `amount` of rows with a `day` and a `category`, summed as `total_sales` at the three levels."""
     return f"""
     SELECT 'category' AS level, day AS transaction_date, category, NULL::INTEGER AS year,
-        NULL::INTEGER AS month, sum(amount) AS total_sales FROM {sales} GROUP BY ALL
-    UNION ALL SELECT 'day', day, NULL, NULL, NULL, sum(amount) FROM {sales} GROUP BY ALL
-    UNION ALL SELECT 'month', NULL, NULL, year(day)::INTEGER, month(day)::INTEGER, sum(amount)
+        NULL::INTEGER AS month, sum(amount) AS total_sales{also} FROM {sales} GROUP BY ALL
+    UNION ALL SELECT 'day', day, NULL, NULL, NULL, sum(amount){also} FROM {sales} GROUP BY ALL
+    UNION ALL SELECT 'month', NULL, NULL, year(day)::INTEGER, month(day)::INTEGER, sum(amount){also}
         FROM {sales} GROUP BY ALL"""
 
 

@@ -1,19 +1,29 @@
 """Runs that merge a batch into copies of the stored tables, or check and repair those tables."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.analytics.audits import column_profile, far_outliers, matched_refunds, repeated_charges, wrong_totals
+from tillbook.functions.clock import month_of
 from tillbook.functions.money import to_cents
 from tillbook.jobs.merges import (
     ADDED_TOTALS,
+    LAST_MERGE,
     MERGED_TRANSACTIONS,
     REFRESHED_TOTALS,
     add_net_sales,
+    book_records,
     refresh_touched_totals,
     start_from_copy,
     upsert_records,
 )
 from tillbook.jobs.repair import repair_totals
+from tillbook.ledger import Ledger
+from tillbook.operators.totals import CATEGORY
+from tillbook.operators.versions import booked_sales
 from tillbook.plans.shared_sql import (
     CHANGES,
     LEVEL_KEY,
@@ -26,7 +36,10 @@ from tillbook.plans.shared_sql import (
 )
 from tillbook.schemas import TEXT_COLUMNS, TRANSACTION_TYPES
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.sources.tables import read_stored_totals, read_table, table_path
+from tillbook.sources.tables import read_stored_totals, read_table
+
+_FITS_TABLES = f"""transaction_id IS NOT NULL AND product_category IS NOT NULL
+    AND greatest({", ".join(f"length({name})" for name in TEXT_COLUMNS)}) <= 255"""
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +52,7 @@ def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_MERGE_SQL = f"""
 WITH newest AS (
-    SELECT {TWELVE} FROM txn_changes
-    WHERE transaction_id IS NOT NULL AND product_category IS NOT NULL
-        AND greatest({", ".join(f"length({name})" for name in TEXT_COLUMNS)}) <= 255
+    SELECT {TWELVE} FROM txn_changes WHERE {_FITS_TABLES}
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1)
 SELECT *, 'updated' AS action FROM newest SEMI JOIN stored_transactions USING (transaction_id)
 UNION ALL SELECT *, 'inserted' FROM newest ANTI JOIN stored_transactions USING (transaction_id)
@@ -53,7 +64,7 @@ def additive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "additive")
     start_from_copy(warehouse, ADDED_TOTALS, read_table(spark, data_dir, "stored_category_totals"))
     records, stored = (read_table(spark, data_dir, name) for name in ("txn_changes", "stored_transactions"))
-    add_net_sales(records, stored, warehouse, batch_name=table_path(data_dir, "txn_changes"))
+    add_net_sales(records, stored, warehouse)
     return warehouse.read(ADDED_TOTALS).withColumns({name: to_cents(name) for name in ("net_change", "total_sales")})
 
 
@@ -88,6 +99,62 @@ SELECT transaction_date, category, coalesce(fresh, s.total_sales) AS total_sales
 FROM stored_category_totals s FULL JOIN touched USING (transaction_date, category)"""
 
 
+def chained_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each month's records in turn into copies of the four stored tables; return the totals after each."""
+    ledger = Ledger(Warehouse.scratch(spark, "chained"))
+    ledger.adopt(read_table(spark, data_dir, "stored_transactions"), read_stored_totals(spark, data_dir))
+    records = read_table(spark, data_dir, "txn_changes")
+    reports = []
+    for (month,) in sorted(records.select(month_of("arrived_at")).distinct().collect()):
+        ledger = Ledger(Warehouse(spark, ledger.warehouse.path))
+        start = f"timestamp_ntz'{month.isoformat()}'"
+        book_records(records.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 1 MONTH"), ledger)
+        reports.append(_after_merge(ledger, month))
+    return reduce(DataFrame.union, reports) if reports else _after_merge(ledger, None).where("false")
+
+
+def _after_merge(ledger: Ledger, month: date | None) -> DataFrame:
+    key = list(CATEGORY.key)
+    sizes = booked_sales(ledger.transactions()).groupBy(*key).agg(F.count("*").alias("n_transactions"))
+    totals = ledger.totals(CATEGORY).join(ledger.warehouse.read(LAST_MERGE), key, "left").join(sizes, key, "left")
+    return totals.fillna(0, ["n_inserted", "n_updated", "n_transactions"]).select(
+        F.lit(month).cast("date").alias("batch_month"),
+        *key,
+        to_cents("total_sales").alias("total_sales"),
+        "n_inserted",
+        "n_updated",
+        F.expr("n_transactions - n_inserted - n_updated AS n_kept"),
+    )
+
+
+CHAINED_BATCH_MERGE_SQL = f"""
+WITH {CHANGES}, {STORED},
+batches AS (SELECT DISTINCT date_trunc('month', arrived_at)::DATE AS batch_month FROM txn_changes),
+versions AS (
+    SELECT *, lead(came) OVER (PARTITION BY transaction_id ORDER BY came, seq) AS went,
+        min(came) OVER (PARTITION BY transaction_id) AS first_came
+    FROM (
+        SELECT transaction_id, date_trunc('month', arrived_at)::DATE AS came, seq, day, category, amount
+        FROM changes WHERE {_FITS_TABLES}
+        UNION ALL SELECT transaction_id, DATE '-infinity', NULL, day, category, amount FROM stored)),
+so_far AS (
+    SELECT *, (went <= batch_month) IS NOT TRUE AS stands, seq IS NULL AS was_stored
+    FROM batches JOIN versions ON came <= batch_month WHERE day IS NOT NULL AND category IS NOT NULL),
+facts AS (
+    SELECT batch_month, day, category, amount * (stands::INTEGER - was_stored::INTEGER) AS amount,
+        NOT (stands AND was_stored) AS is_listed,
+        CASE WHEN NOT stands THEN NULL WHEN came < batch_month THEN 'kept'
+            WHEN first_came = came THEN 'inserted' ELSE 'updated' END AS action
+    FROM so_far
+    UNION ALL SELECT batch_month, transaction_date, category, total_sales, true, NULL
+    FROM batches, stored_category_totals)
+SELECT batch_month, day AS transaction_date, category,
+    if(bool_or(amount IS NULL), NULL, round(sum(amount), 2) + 0) AS total_sales,
+    count(*) FILTER (action = 'inserted') AS n_inserted, count(*) FILTER (action = 'updated') AS n_updated,
+    count(*) FILTER (action = 'kept') AS n_kept
+FROM facts GROUP BY ALL HAVING bool_or(is_listed)"""
+
+
 def totals_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write repaired copies of the three stored totals tables, and return what was wrong with each group."""
     transactions = read_table(spark, data_dir, "stored_transactions")
@@ -143,15 +210,28 @@ def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFUND_MATCHES_SQL = """
-SELECT r.transaction_id, r.customer_id, r.product_id, -r.product_quantity::BIGINT AS units,
-    p.transaction_id AS purchase_id, (r.transaction_date::DATE - p.transaction_date::DATE)::INTEGER AS days_since,
-    CASE WHEN purchase_id IS NULL THEN 'no_purchase' WHEN p.product_quantity < units THEN 'excessive'
-        ELSE 'matched' END AS status
-FROM stored_transactions r LEFT JOIN (FROM stored_transactions WHERE product_quantity > 0) p
-    ON p.customer_id = r.customer_id AND p.product_id = r.product_id AND p.transaction_date <= r.transaction_date
-WHERE r.product_quantity < 0 AND r.customer_id IS NOT NULL AND r.product_id IS NOT NULL
-    AND r.transaction_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY r.transaction_id ORDER BY p.transaction_date DESC, p.transaction_id DESC) = 1"""
+WITH RECURSIVE moves AS (
+    SELECT transaction_id, customer_id, product_id, transaction_date::DATE AS day, product_quantity::BIGINT AS bought,
+        CASE WHEN customer_id IS NULL OR product_id IS NULL OR transaction_date IS NULL THEN 'incomplete'
+            WHEN customer_id = 'guest' THEN 'guest' END AS untraceable,
+        row_number() OVER (
+            PARTITION BY customer_id, product_id, transaction_date IS NULL
+            ORDER BY transaction_date, product_quantity < 0, transaction_id) AS turn
+    FROM stored_transactions WHERE product_quantity != 0),
+before(customer_id, product_id, turn, owned, purchase_id, purchase_day) AS (
+    SELECT customer_id, product_id, turn, 0::BIGINT, NULL::VARCHAR, NULL::DATE
+    FROM moves WHERE turn = 1 AND untraceable IS NULL
+    UNION ALL
+    SELECT customer_id, product_id, turn + 1, greatest(owned + bought, 0),
+        if(bought > 0, transaction_id, purchase_id), if(bought > 0, day, purchase_day)
+    FROM before JOIN moves USING (customer_id, product_id, turn) WHERE untraceable IS NULL)
+SELECT transaction_id, m.customer_id, m.product_id, -bought AS units, purchase_id,
+    (day - purchase_day)::INTEGER AS days_since, greatest(units - coalesce(owned, 0), 0) AS unmatched_units,
+    coalesce(untraceable, CASE WHEN purchase_id IS NULL THEN 'no_purchase' WHEN unmatched_units > 0 THEN 'excessive'
+        ELSE 'matched' END) AS status
+FROM moves m LEFT JOIN before b
+    ON untraceable IS NULL AND m.customer_id = b.customer_id AND m.product_id = b.product_id AND m.turn = b.turn
+WHERE bought < 0"""
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ TRANSACTION_DDL = ", ".join(f"{name} {kind}" for name, kind in TRANSACTION_TYPES
 VERSION_DDL = f"seq bigint, {TRANSACTION_DDL}"
 CHANGE_DDL = f"{VERSION_DDL}, arrived_at timestamp_ntz"
 MESSAGE_DDL = "seq bigint, msg_key string, msg_value string, arrived_at timestamp_ntz"
+# A topic of several partitions has offsets instead, which order messages only within their partition.
+OFFSET_MESSAGE_DDL = "msg_key string, msg_value string, arrived_at timestamp_ntz, msg_partition int, msg_offset bigint"
 
 # The account that all anonymous shoppers share. It says nothing about any one person's habits.
 SHARED_CUSTOMER = "guest"

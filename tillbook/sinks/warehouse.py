@@ -4,9 +4,8 @@ Parquet can't be updated in place, and the transactions must never disagree with
 every write goes to a new folder, a *part*, and one small JSON file then lists the parts that make up
 each table. A job that dies before that file is in place has changed nothing.
 
-An upsert writes only its own rows, and reading takes the newest row of each key. Parts are merged
-as they pile up. Large merged parts are partitioned by a hash of the key, so that a small batch
-looks up its keys in a few partitions however large the table has grown.
+An upsert writes only its own rows, and reading takes the newest row of each key. Small parts are
+folded together so that they don't pile up; large ones are rewritten only by `compact`.
 """
 
 import json
@@ -14,7 +13,7 @@ import time
 from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +24,19 @@ from tillbook.operators.ranking import latest_per_key
 from tillbook.operators.skew import prune_to_keys
 from tillbook.session import new_work_folder, side_by_side
 
-BUCKET_BYTES_SETTING = "spark.tillbook.bucketBytes"
+SMALL_PART_SETTING = "spark.tillbook.smallPartBytes"
 
-MAX_PARTS = 8
-MAX_BUCKETS = 1 << 16
+MAX_SMALL_PARTS = 8
 _COMMITS = "commits"
-_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and key. Key columns hold no nulls, and a table without a key only grows.
 
-    Of two rows with one key, the one with the greater `newest_by` column wins, and else the one
-    written later. A row that fails the SQL condition `live` counts as deleted.
+    Of two rows with one key, the one with the greater `newest_by` columns wins, and else the one
+    written later. A row that fails the SQL condition `live` counts as deleted. A write may
+    leave out the `optional` columns, which are then null.
     """
 
     name: str
@@ -46,11 +44,20 @@ class Table:
     key: tuple[str, ...] = ()
     newest_by: str | None = None
     live: str | None = None
+    optional: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in its order and types."""
+        absent = set(self.optional) - set(rows.columns)
+        typed = "cast({} AS {}) AS {}".format
+        return rows.selectExpr(
+            *(typed("NULL" if c.name in absent else c.name, c.dataType.simpleString(), c.name) for c in self.schema)
+        )
+
     def upsert(self, rows: DataFrame) -> "Write":
         """Add `rows`, at most one per key, in place of any rows with their keys."""
         return Write(self, rows, replaces_all=False)
@@ -74,11 +81,15 @@ class Write(NamedTuple):
 
 
 class Part(NamedTuple):
-    """A Parquet folder that never changes. `n_buckets` is a power of two, and 1 if it isn't split by key."""
+    """A Parquet folder that never changes."""
 
     folder: str
     n_bytes: int
-    n_buckets: int = 1
+
+    @property
+    def version(self) -> int:
+        """The commit that brought it."""
+        return int(self.folder.rpartition("/v")[2].partition("-")[0])
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -96,13 +107,12 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._retention_seconds = retention_seconds
-        self._bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(32 << 20)))
+        self._small_bytes = int(spark.conf.get(SMALL_PART_SETTING, str(32 << 20)))
         self._superseded: deque[tuple[float, str]] = deque()
-        self._opened: dict[tuple[Table, Part], DataFrame] = {}
         self.version = self._last_version()
         state = json.loads(self._folder.read_text(_commit_name(self.version))) if self.version else {}
-        self.tables = {t["name"]: Table(**t | {"key": tuple(t["key"])}) for t in state.get("tables", [])}
-        self._parts = {name: [Part(*p) for p in parts] for name, parts in state.get("parts", {}).items()}
+        self.tables = {entry["name"]: _table_from(entry) for entry in state.get("tables", [])}
+        self._parts = {name: [Part(*p[:2]) for p in parts] for name, parts in state.get("parts", {}).items()}
         self.marks: dict[str, Any] = state.get("marks", {})
 
     @classmethod
@@ -133,27 +143,23 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows. Later commits don't change the result."""
-        scans = [self._open(table, part).selectExpr(*table.schema.names) for part in self.parts(table)]
-        if len(scans) < 2 or not table.key or table.newest_by:
-            return _live(table, _newest(table, scans or [self._no_rows(table)]))
+        parts = self.parts(table)
+        if len(parts) < 2 or not table.key or table.newest_by:
+            return _live(table, self._newest(table, parts))
         # The oldest part is usually most of the table. While the others are small, it isn't shuffled.
-        oldest, *later = scans
-        kept = oldest.join(reduce(DataFrame.union, later), list(table.key), "left_anti")
-        return _live(table, _newest(table, later).unionByName(kept))
+        kept = self._newest(table, parts[:1]).join(self._scan(table, parts[1:]), list(table.key), "left_anti")
+        return _live(table, self._newest(table, parts[1:]).unionByName(kept))
 
     def lookup(
         self, table: Table, wanted: DataFrame, n_wanted: int, by: Sequence[str] = (), columns: Sequence[str] = ()
     ) -> DataFrame:
-        """Like `read`, but pruned to the keys in `wanted` before any shuffle; see `prune_to_keys`.
+        """Like `read`, but pruned to the keys in `wanted` before any shuffle. It still scans the whole table.
 
-        `by` names the first few key columns, to match on those alone. `columns` limits what is read.
+        `by` names some of the key columns, to match on those alone. `columns` limits what is read.
         """
-        parts, columns = self.parts(table), columns or table.schema.names
-        if not parts:
-            return self._no_rows(table).selectExpr(*columns)
-        buckets = _buckets_of(table, wanted, max(part.n_buckets for part in parts))
-        scans = [_in_buckets(self._open(table, part), part, buckets).selectExpr(*columns) for part in parts]
-        matches = prune_to_keys(_stacked(scans), wanted, by or table.key, n_wanted)
+        parts = self.parts(table)
+        rows = self._scan(table, parts).select(*(columns or table.schema.names), "_part")
+        matches = prune_to_keys(rows, wanted, by or table.key, n_wanted).select(*rows.columns)
         return _live(table, _one_per_key(table, matches) if len(parts) > 1 else matches.drop("_part"))
 
     def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
@@ -166,6 +172,12 @@ class Warehouse:
         self.commit(table.replace(rows))
         return self.read(table)
 
+    def compact(self) -> None:
+        """Rewrite each table of several parts as one, which makes it cheaper to read."""
+        split = [table for table in self.tables.values() if len(self.parts(table)) > 1]
+        if split:
+            self.commit(*(table.replace(self.read(table).hint("rebalance")) for table in split))
+
     def unused(self) -> list[str]:
         """Paths that no table needs any more. They can be deleted while no job reads or writes here."""
         used = {part.folder for parts in self._parts.values() for part in parts} | {_commit_name(self.version)}
@@ -175,58 +187,34 @@ class Warehouse:
     def write_part(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Write rows to a new folder, which no reader sees before a commit lists it."""
         name = self._folder.draft(f"{table.name}/v{self.version + 1:010d}")
-        typed = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
-        folders_only = [column for column in partition_by if column not in table.schema.names]
-        rows.selectExpr(*typed, *folders_only).write.partitionBy(*partition_by).parquet(self._folder.path(name))
+        table.fitted(rows).write.partitionBy(*partition_by).parquet(self._folder.path(name))
         return Part(name, self._folder.size(name))
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """All rows of the parts, with a `_part` that is greater for later ones."""
+        if not parts:
+            nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)}, '' AS _part WHERE false")
+        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", len(parts) > 1)
+        rows = reader.parquet(*(self._folder.path(part.folder) for part in parts))
+        version = f"left(substring_index(_metadata.file_path, '/{table.name}/v', -1), 10) AS _part"
+        return rows.selectExpr(*table.schema.names, version)
 
-    def _open(self, table: Table, part: Part) -> DataFrame:
-        """The part's rows. Its files are listed only once."""
-        rows = self._opened.get((table, part))
-        if rows is None:
-            schema = table.ddl if part.n_buckets == 1 else f"{table.ddl}, {_BUCKET} int"
-            rows = self._opened[table, part] = self.spark.read.schema(schema).parquet(self._folder.path(part.folder))
-        return rows
+    def _newest(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        rows = self._scan(table, parts)
+        return _one_per_key(table, rows) if table.key and len(parts) > 1 else rows.drop("_part")
 
     def _parts_after(self, write: Write) -> list[Part]:
         kept = [] if write.replaces_all else self.parts(write.table)
         parts = [*kept, self.write_part(write.table, write.rows, write.partition_by)]
-        first = self._first_to_merge(write.table, parts) if len(parts) > MAX_PARTS else None
-        if first is None:
+        earlier, latest = parts[: -MAX_SMALL_PARTS - 1], parts[-MAX_SMALL_PARTS - 1 :]
+        if len(latest) <= MAX_SMALL_PARTS or any(part.n_bytes > self._small_bytes for part in latest):
             return parts
-        merged = self._merge(write.table, parts[first:], is_whole_table=first == 0)
-        self._folder.discard(parts[-1].folder)
-        return [*parts[:first], merged]
-
-    def _first_to_merge(self, table: Table, parts: list[Part]) -> int | None:
-        """The first part that the later ones together have outgrown, or that is large and still lacks buckets.
-
-        A part is thus rewritten only when that doubles it, and sizes halve from each part to the next,
-        so both the rewrites per row and the number of parts grow with the logarithm of the table's size.
-        """
-        for place, part in enumerate(parts[:-1]):
-            outgrown = part.n_bytes <= sum(later.n_bytes for later in parts[place + 1 :])
-            if outgrown or part.n_buckets == 1 < self._bucket_count(table, part.n_bytes):
-                return place
-        return None
-
-    def _bucket_count(self, table: Table, n_bytes: int) -> int:
-        wanted = max(1, n_bytes // self._bucket_bytes) if table.key else 1
-        return min(MAX_BUCKETS, 1 << (wanted.bit_length() - 1))
-
-    def _merge(self, table: Table, parts: list[Part], is_whole_table: bool) -> Part:
-        rows = _newest(table, [self._open(table, part).selectExpr(*table.schema.names) for part in parts])
+        rows = self._newest(write.table, latest)
         # A deleted row must stay for as long as an older part may hold its key.
-        rows = _live(table, rows) if is_whole_table else rows
-        n_buckets = self._bucket_count(table, sum(part.n_bytes for part in parts))
-        if n_buckets == 1:
-            return self.write_part(table, rows.hint("rebalance"))
-        bucketed = rows.selectExpr("*", _bucket(table, n_buckets)).hint("rebalance", _BUCKET)
-        return self.write_part(table, bucketed, [_BUCKET])._replace(n_buckets=n_buckets)
+        folded = self.write_part(write.table, (rows if earlier else _live(write.table, rows)).hint("rebalance"))
+        self._folder.discard(parts[-1].folder)
+        return [*earlier, folded]
 
     def _last_version(self) -> int:
         name = self._folder.last_name(_COMMITS)
@@ -252,9 +240,6 @@ class Warehouse:
         self._retire(dropped)
 
     def _retire(self, names: Sequence[str]) -> None:
-        for table, part in list(self._opened):
-            if part.folder in names:
-                del self._opened[table, part]
         now = time.monotonic()
         self._superseded.extend((now, name) for name in names)
         while self._superseded and now - self._superseded[0][0] >= self._retention_seconds:
@@ -265,27 +250,8 @@ def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:010d}.json"
 
 
-def _bucket(table: Table, n_buckets: int) -> str:
-    return f"int(pmod(xxhash64({table.key[0]}), {n_buckets})) AS {_BUCKET}"
-
-
-def _buckets_of(table: Table, wanted: DataFrame, n_buckets: int) -> list[int]:
-    """The buckets that the wanted keys fall into, of at most `MAX_BUCKETS`."""
-    if n_buckets == 1:
-        return [0]
-    return [bucket for (bucket,) in wanted.selectExpr(_bucket(table, n_buckets)).distinct().collect()]
-
-
-def _in_buckets(rows: DataFrame, part: Part, buckets: Sequence[int]) -> DataFrame:
-    """The part's rows in some buckets, which may be those of a finer split than its own."""
-    own = {bucket % part.n_buckets for bucket in buckets}
-    if 2 * len(own) > part.n_buckets:
-        return rows
-    return rows.where(f"{_BUCKET} IN ({', '.join(map(str, own))})" if own else "false")
-
-
-def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.selectExpr("*", f"{place} AS _part") for place, rows in enumerate(scans)))
+def _table_from(entry: Mapping[str, Any]) -> Table:
+    return Table(**{name: tuple(value) if isinstance(value, list) else value for name, value in entry.items()})
 
 
 def _one_per_key(table: Table, stacked: DataFrame) -> DataFrame:
@@ -293,11 +259,5 @@ def _one_per_key(table: Table, stacked: DataFrame) -> DataFrame:
     return latest_per_key(stacked, table.key, order).selectExpr(*stacked.columns[:-1])
 
 
-def _newest(table: Table, scans: Sequence[DataFrame]) -> DataFrame:
-    if table.key and len(scans) > 1:
-        return _one_per_key(table, _stacked(scans))
-    return reduce(DataFrame.union, scans)
-
-
 def _live(table: Table, rows: DataFrame) -> DataFrame:
     return rows.where(table.live) if table.live else rows

@@ -11,6 +11,10 @@ def write_dump(messages: DataFrame, folder: str) -> None:
     messages.write.options(**JSON_OPTIONS).json(folder)
 
 
-def read_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a dump. A broken line means a broken dump, not a bad message, and fails the job."""
-    return spark.read.schema(MESSAGE_DDL).option("mode", "FAILFAST").json(folder)
+def read_dump(spark: SparkSession, folder: str, with_offsets: bool = False) -> DataFrame:
+    """Read a dump. A broken line means a broken dump, not a bad message, and fails the job.
+
+    `with_offsets` adds the columns that order a topic of several partitions, which are null for any other.
+    """
+    offsets = ", msg_partition int, msg_offset bigint, arrival timestamp_ntz" if with_offsets else ""
+    return spark.read.schema(MESSAGE_DDL + offsets).option("mode", "FAILFAST").json(folder)

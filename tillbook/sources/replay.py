@@ -1,50 +1,85 @@
-"""An archived log as a stream that delivers its rows in their original order."""
+"""An archived log as a stream that delivers its rows in their original order.
+
+An archive's rows lie in any order, so for the length of a replay a copy sorted into files by range is kept in the
+shared folder. A batch has at most one file per core, so a larger archive makes more batches.
+"""
 
 import math
+import time
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.folders import Folder
-from tillbook.session import shared_folder
+from tillbook.operators.arrival import with_seq
+from tillbook.operators.ordered import OrderedGroups, RunningMax
+from tillbook.session import shared_folder, side_by_side
 from tillbook.sources.tables import MAX_TASK_BYTES, MIN_TASK_BYTES, read_table, table_bytes
 
 MIN_BATCHES_SETTING = "spark.tillbook.minReplayBatches"
 
 
+def replayed(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()
+) -> AbstractContextManager[DataFrame]:
+    """Stream a log, or only its `seq` and `columns`, in micro-batches that each hold a later range of `seq`."""
+    log = read_table(spark, data_dir, name)
+    # A row's place in its file lets a flood of copies with one seq be cut into ranges too.
+    placed = log.select(*(["seq", *columns] if columns else log.columns), "_metadata.row_index")
+    return _in_ranges(placed, ["seq", "row_index"], table_bytes(spark, data_dir, name))
+
+
+def replayed_as_fetched(spark: SparkSession, data_dir: str, name: str) -> AbstractContextManager[DataFrame]:
+    """Stream a topic of several partitions: each in the order of its offsets, and interleaved by `fetched_at`."""
+    log = with_seq(read_table(spark, data_dir, name).select("*", "_metadata.row_index"))
+    due = OrderedGroups(log, ["msg_partition"], ["msg_offset", "row_index"]).annotate(log, due=RunningMax("fetched_at"))
+    due = due.select(*log.columns, "due").drop("fetched_at")
+    return _in_ranges(due, ["due", "seq", "row_index"], table_bytes(spark, data_dir, name))
+
+
 @contextmanager
-def replayed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Stream a log, or only its `seq` and `columns`, in micro-batches that each hold a later range of `seq`.
-
-    An archive's rows lie in any order, so for the length of the block a copy sorted into files by range
-    is kept in the shared folder. Spark's file source takes files oldest first, so their times are set
-    in that order. A batch has at most one file per core, so a larger archive makes more batches.
-    """
-    n_bytes, n_cores = table_bytes(spark, data_dir, name), spark.sparkContext.defaultParallelism
+def _in_ranges(rows: DataFrame, order: Sequence[str], n_bytes: int) -> Iterator[DataFrame]:
+    """Of the columns in `order`, only `seq` is delivered."""
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
     n_batches = max(int(spark.conf.get(MIN_BATCHES_SETTING, "3")), math.ceil(n_bytes / n_cores / MAX_TASK_BYTES))
     files_per_batch = min(n_cores, 1 + n_bytes // n_batches // MIN_TASK_BYTES)
 
-    log = read_table(spark, data_dir, name)
-    # A row's place in its file lets a flood of copies with one seq be cut into ranges too.
-    placed = log.select(*(["seq", *columns] if columns else log.columns), "_metadata.row_index")
-    in_order = placed.repartitionByRange(n_batches * files_per_batch, "seq", "row_index").drop("row_index")
+    in_order = rows.repartitionByRange(n_batches * files_per_batch, *order).drop(*(set(order) - {"seq"}))
     shared = Folder(spark, shared_folder(spark))
     copy = shared.draft("tillbook-replay")
     try:
-        in_order.write.option("maxRecordsPerFile", 0).parquet(shared.path(copy))
-        _date_in_order(Folder(spark, shared.path(copy)))
+        ranges = Folder(spark, shared.path(f"{copy}/ranges"))
+        in_order.write.option("maxRecordsPerFile", 0).parquet(ranges.path())
+        names = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
+        # Spark's file source takes files oldest first.
+        if not _date_in_order(ranges, names):
+            files, ranges = [ranges.path(name) for name in names], Folder(spark, shared.path(f"{copy}/batches"))
+            _rewrite_in_order(spark, files, files_per_batch, ranges)
         reader = spark.readStream.schema(in_order.schema).option("maxFilesPerTrigger", files_per_batch)
-        yield reader.parquet(shared.path(copy))
+        yield reader.parquet(ranges.path(), recursiveFileLookup=True)
     finally:
         shared.discard(copy)
 
 
-def _date_in_order(ranges: Folder) -> None:
-    names = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
-    # Whole seconds apart, as some file systems keep nothing finer.
+def _date_in_order(ranges: Folder, names: Sequence[str]) -> bool:
+    """Set the files' times, whole seconds apart as some file systems keep nothing finer. False if that is ignored."""
     first = (ranges.modified(names[0]) // 1000 - len(names)) * 1000
     for place, name in enumerate(names):
         ranges.set_modified(name, first + 1000 * place)
-    if ranges.modified(names[0]) != first:
-        raise OSError(f"Can't replay in order: {ranges.path()} doesn't let modification times be set")
+        if not place and ranges.modified(name) != first:
+            return False
+    return True
+
+
+def _rewrite_in_order(spark: SparkSession, files: Sequence[str], files_per_batch: int, target: Folder) -> None:
+    """For object stores, where a file's time is that of its writing: write each batch a second after the last."""
+
+    def rewrite(place: int) -> None:
+        writer = spark.read.parquet(files[place]).coalesce(1).write.option("maxRecordsPerFile", 0)
+        writer.parquet(target.path(str(place)))
+
+    for start in range(0, len(files), files_per_batch):
+        side_by_side(spark, rewrite, range(len(files))[start : start + files_per_batch])
+        time.sleep(1)

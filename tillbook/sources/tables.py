@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tillbook.folders import Folder
 from tillbook.operators.totals import CATEGORY, DAY, MONTH, Level
-from tillbook.schemas import CHANGE_DDL, MESSAGE_DDL, TRANSACTION_DDL, TRANSACTION_TYPES
+from tillbook.schemas import CHANGE_DDL, MESSAGE_DDL, OFFSET_MESSAGE_DDL, TRANSACTION_DDL, TRANSACTION_TYPES
 
 OUTBOX_DDL = ", ".join(f"{name} {kind}" for name, kind in TRANSACTION_TYPES.items() if name != "total_amount")
 
 TABLE_SCHEMAS = {
     "txn_messages": MESSAGE_DDL,
     "txn_messages_snake": MESSAGE_DDL,
+    "txn_messages_partitioned": f"{OFFSET_MESSAGE_DDL}, fetched_at timestamp_ntz",
     "txn_changes": CHANGE_DDL,
     "txn_outbox": OUTBOX_DDL,
     "stored_transactions": TRANSACTION_DDL,
+    "stored_documents": "doc_id string, document string",
     "stored_category_totals": "transaction_date date, category string, total_sales double",
     "stored_day_totals": "transaction_date date, total_sales double",
     "stored_month_totals": "sales_year int, sales_month int, total_sales double",

@@ -1,23 +1,25 @@
 """Topics of keyed messages, on Kafka or in a folder that stands in for it.
 
-Both kinds deliver `seq`, `msg_key`, `msg_value` and `arrived_at`, starting at the earliest message.
+Both kinds deliver `seq`, `msg_key`, `msg_value` and `arrived_at`, starting at the earliest message. Where only
+offsets order the messages, as on Kafka, they also have `msg_partition` and `msg_offset`; see `operators.arrival`.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.folders import Folder
-from tillbook.schemas import MESSAGE_DDL
+from tillbook.operators.arrival import with_arrival, with_seq
+from tillbook.schemas import MESSAGE_DDL, OFFSET_MESSAGE_DDL
 
 KAFKA_SCHEME = "kafka://"
-MAX_KAFKA_PARTITIONS = 1 << 16
 
 # The topic that the shop publishes its sales to.
 DEFAULT_TOPIC = "financial_transactions"
@@ -39,27 +41,25 @@ def _utc_wall_clock(instant: str) -> str:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from the rows of Spark's Kafka source.
-
-    `seq` is unique and rises within each partition. That orders the versions of a transaction,
-    since the producer keys messages by transaction id.
-    """
-    return records.selectExpr(
-        f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition` AS seq",
+    """Messages from the rows of Spark's Kafka source."""
+    messages = records.selectExpr(
         "string(key) AS msg_key",
         "string(value) AS msg_value",
         f"{_utc_wall_clock('`timestamp`')} AS arrived_at",
+        "`partition` AS msg_partition",
+        "`offset` AS msg_offset",
     )
+    return with_seq(messages)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink.
 
-    Kafka numbers messages as they come. Those that have a `seq` keep their order only if one task sends
-    each key's, just as one partition receives them.
+    Kafka numbers messages as they come. Those that have a `seq` or a `place` keep their order only if one
+    task sends each key's, just as one partition receives them.
     """
-    if "seq" in messages.columns:
-        messages = messages.repartition("msg_key").sortWithinPartitions("seq")
+    if order := [name for name in ("seq", "place") if name in messages.columns]:
+        messages = messages.repartition("msg_key").sortWithinPartitions(*order)
     return messages.selectExpr("msg_key AS key", "msg_value AS value")
 
 
@@ -86,50 +86,74 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
+        return with_arrival(from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load()))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send messages at least once: Spark's Kafka sink can't recognize a repeated `delivery`."""
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).mode("append").save()
 
-    def backlog(self, spark: SparkSession, last_seq: int | None, source: Mapping | None) -> Backlog:
-        """How far a reader is behind, from the offsets in its `source` progress."""
+    def gauge(self, spark: SparkSession) -> "OffsetGauge":
+        return OffsetGauge()
+
+
+class OffsetGauge:
+    """How far a reader of Kafka was behind when its last batch began."""
+
+    def __init__(self):
+        self._n_messages = 0
+
+    def applied(self, n_messages: int, first_seq: int, source: Mapping) -> None:
         read, latest = (_offsets(source, name) for name in ("endOffset", "latestOffset"))
-        n_messages = sum(offset - read.get(partition, 0) for partition, offset in latest.items())
-        return Backlog(n_messages, datetime.now(UTC).replace(tzinfo=None) if n_messages else None)
+        self._n_messages = sum(offset - read.get(partition, 0) for partition, offset in latest.items())
+
+    def caught_up(self) -> None:
+        self._n_messages = 0
+
+    def backlog(self) -> Backlog:
+        return Backlog(self._n_messages, datetime.now(UTC).replace(tzinfo=None))
 
 
-def _offsets(source: Mapping | None, name: str) -> dict[tuple[str, str], int]:
-    topics = (source or {}).get(name) or {}
+def _offsets(source: Mapping, name: str) -> dict[tuple[str, str], int]:
+    topics = source.get(name) or {}
     topics = json.loads(topics) if isinstance(topics, str) else topics
     return {(topic, part): offset for topic, parts in topics.items() for part, offset in parts.items()}
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files under `<path>/<delivery>/partition=<n>`. `options` go to Spark's file source."""
+    """Parquet files under `<path>/<delivery>/partition=<n>`. `options` go to Spark's file source.
+
+    A folder that `has_offsets` is a copy of a Kafka topic, with those in place of `seq`. It can only be read.
+    """
 
     path: str
     partitions: int = 8
     options: Mapping[str, str] = field(default_factory=dict)
+    has_offsets: bool = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.readStream)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.read)
+        messages = self._load(spark, spark.read)
+        return with_arrival(messages) if self.has_offsets else messages
+
+    def gauge(self, spark: SparkSession) -> "FileGauge":
+        return FileGauge(lambda: self._load(spark, spark.read))
 
     def _load(self, spark: SparkSession, reader) -> DataFrame:
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.make()
-        return reader.schema(MESSAGE_DDL).options(recursiveFileLookup=True, **self.options).parquet(self.path)
+        reader = reader.schema(OFFSET_MESSAGE_DDL if self.has_offsets else MESSAGE_DDL)
+        messages = reader.options(recursiveFileLookup=True, **self.options).parquet(self.path)
+        return with_seq(messages) if self.has_offsets else messages
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add messages all at once, each key's in one partition. A repeated `delivery` name is ignored.
 
-        Messages keep their `seq` and `arrived_at` if they have them. Otherwise the topic numbers and
-        dates them as they are written, like a broker.
+        Messages keep their `seq` and `arrived_at` if they have them. Otherwise the topic dates them like a
+        broker, and numbers them in the order of their `place`, or else as they come.
         """
         spark = messages.sparkSession
         folder = Folder(spark, self.path)
@@ -138,7 +162,8 @@ class FolderTopic:
             return
         if "seq" not in messages.columns:
             last_seq = self.read(spark).agg(F.max("seq")).first()[0] if folder.last_name() else None
-            messages = messages.withColumn("seq", F.monotonically_increasing_id() + (last_seq or 0) + 1)
+            place = F.col("place") if "place" in messages.columns else F.monotonically_increasing_id()
+            messages = messages.withColumn("seq", place + (last_seq or 0) + 1)
         if "arrived_at" not in messages.columns:
             messages = messages.selectExpr("*", f"{_utc_wall_clock('now()')} AS arrived_at")
         draft = folder.draft("_sending")
@@ -147,10 +172,32 @@ class FolderTopic:
         ).write.partitionBy("partition").parquet(folder.path(draft))
         folder.publish(draft, delivery)
 
-    def backlog(self, spark: SparkSession, last_seq: int | None, source: Mapping | None) -> Backlog:
-        """How far a reader that has reached `last_seq` is behind."""
-        pending = self.read(spark) if last_seq is None else self.read(spark).where(F.col("seq") > last_seq)
-        return Backlog(*pending.selectExpr("count(*)", "max(arrived_at)").first())
+
+class FileGauge:
+    """How far a reader of a folder is behind. Each file is counted once, and what was applied is taken off."""
+
+    def __init__(self, load: Callable[[], DataFrame]):
+        self._load = load
+        self._counted: set[str] = set()
+        self._whole = Backlog(0, None)
+        self._n_applied: int | None = None
+
+    def applied(self, n_messages: int, first_seq: int, source: Mapping) -> None:
+        if self._n_applied is None:
+            self._n_applied = self._load().where(F.col("seq") < first_seq).count()
+        self._n_applied += n_messages
+
+    def caught_up(self) -> None:
+        self._n_applied = max(self._n_applied or 0, self._whole.n_messages)
+
+    def backlog(self) -> Backlog:
+        messages = self._load()
+        if new := set(messages.inputFiles()) - self._counted:
+            added = messages.sparkSession.read.schema("arrived_at timestamp_ntz").parquet(*map(unquote, new))
+            n_added, newest = added.selectExpr("count(*)", "max(arrived_at)").first()
+            newest = max(filter(None, (newest, self._whole.newest_arrival)), default=None)
+            self._whole, self._counted = Backlog(self._whole.n_messages + n_added, newest), self._counted | new
+        return self._whole._replace(n_messages=max(0, self._whole.n_messages - (self._n_applied or 0)))
 
 
 Topic = KafkaTopic | FolderTopic

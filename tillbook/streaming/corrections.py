@@ -9,7 +9,7 @@ from tillbook.operators.versions import as_sales, booked_sales, keyed_changes, r
 from tillbook.schemas import TRANSACTION_COLUMNS, VERSION_DDL
 from tillbook.sinks.warehouse import Table, Warehouse
 from tillbook.sources.topics import Topic
-from tillbook.streaming.memory import last_versions_table, linked_to_prior
+from tillbook.streaming.memory import last_versions_table, linked_to_prior, recall_last_versions
 from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job
 
 REAL_CHANGES = Table("real_changes", VERSION_DDL)
@@ -31,14 +31,14 @@ def start_postings(
         warehouse.commit(memory.replace(booked_sales(stored, "transaction_id").withColumn("seq", F.lit(None))))
 
     def publish(batch: MicroBatch) -> None:
-        with linked_to_prior(batch) as (changes, remember):
+        with linked_to_prior(batch) as (changes, commit):
             postings = signed_postings(changes)
             messages = postings.selectExpr("seq", "transaction_id AS msg_key", "to_json(struct(*)) AS msg_value")
             topic.publish(messages, delivery=batch.name)
-            batch.commit(remember)
+            commit()
             batch.show(postings)
 
-    return start_job(job, sales, warehouse, run, publish)
+    return start_job(job, sales, warehouse, run, publish, recall=recall_last_versions(job, sales))
 
 
 def decode_postings(messages: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def start_redelivery_filter(records: DataFrame, warehouse: Warehouse, run: RunSe
     warehouse.create(REAL_CHANGES)
 
     def append_real_changes(batch: MicroBatch) -> None:
-        with linked_to_prior(batch) as (changes, remember):
+        with linked_to_prior(batch) as (changes, commit):
             passed = changes.where(~repeats_prior()).drop("prior")
-            batch.commit(REAL_CHANGES.append(passed), remember)
+            commit(REAL_CHANGES.append(passed))
             batch.show(passed)
 
-    versions = keyed_changes(records).select("seq", *TRANSACTION_COLUMNS)
-    return start_job("redelivery_filter", versions, warehouse, run, append_real_changes)
+    job, versions = "redelivery_filter", keyed_changes(records).select("seq", *TRANSACTION_COLUMNS)
+    return start_job(job, versions, warehouse, run, append_real_changes, recall=recall_last_versions(job, versions))

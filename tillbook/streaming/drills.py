@@ -1,4 +1,4 @@
-"""A recovery drill: stop the main job in the middle of its writes, to prove that a restart heals it."""
+"""Recovery drills: stop a job midway, to prove that this does no harm and that a restart heals it."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.ledger import TOTALS, Ledger
 from tillbook.operators.totals import DAY
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.streaming.runtime import RunSettings
+from tillbook.streaming.relays import start_indexing
+from tillbook.streaming.runtime import RunSettings, catch_up
 from tillbook.streaming.sales_ledger import LedgerJob
 
 
@@ -35,3 +36,25 @@ def run_until_stopped(spark: SparkSession, messages: DataFrame, target: str, run
         if not warehouse.stopped:
             raise
     return warehouse.stopped
+
+
+class _WarehouseOfOneBatch(Warehouse):
+    """Takes one commit, and fails at the next."""
+
+    n_commits = 0
+
+    def commit(self, *writes, marks=None):
+        self.n_commits += 1
+        if self.n_commits > 1:
+            raise DrillStop("Recovery drill: stopped after one batch")
+        super().commit(*writes, marks=marks)
+
+
+def index_one_batch(spark: SparkSession, messages: DataFrame, target: str, run: RunSettings) -> None:
+    """Run the indexing job into `target`, and stop it once its first batch is in."""
+    warehouse = _WarehouseOfOneBatch(spark, target)
+    try:
+        catch_up(start_indexing(messages, warehouse, run))
+    except StreamingQueryException:
+        if warehouse.n_commits < 2:
+            raise

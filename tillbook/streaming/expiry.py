@@ -2,9 +2,13 @@
 
 A later version of a forgotten transaction can't take the old amount back, so both stay counted.
 Time is the stream's own clock, the latest arrival seen so far, which makes a replay give the same result.
+
+Records must come in the order of `seq`. One that doesn't might be a copy of a record that is long forgotten, so
+it isn't booked. Unless it is known to be a copy, it goes to the table `OUT_OF_ORDER` instead.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +19,7 @@ from tillbook.operators.totals import DAY, moves
 from tillbook.operators.versions import BY_ID, as_sales, keyed_changes, with_clock, with_prior
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Warehouse
-from tillbook.streaming.memory import TALLY_DDL, add_to_tallies
+from tillbook.streaming.memory import TALLY_DDL, add_to_tallies, overtaken
 from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job
 
 STANDING_SALES = Table("standing_sales_per_day", f"{DAY.key_ddl}, {TALLY_DDL}", DAY.key)
@@ -24,22 +28,27 @@ RECENT_VERSIONS = Table(
     "seq bigint, transaction_id string, arrived_at timestamp_ntz, transaction_date date, amount double",
     key=("transaction_id",),
 )
+OUT_OF_ORDER = Table(f"{STANDING_SALES.name}_out_of_order", RECENT_VERSIONS.ddl, key=("seq",))
 
 
 def start_expiring_totals(
     records: DataFrame, warehouse: Warehouse, run: RunSettings, memory: timedelta = timedelta(days=7)
 ) -> StreamingQuery:
     """Keep `STANDING_SALES`, taking back only those versions that arrived within `memory` of the clock."""
-    warehouse.create(STANDING_SALES, RECENT_VERSIONS)
+    warehouse.create(STANDING_SALES, RECENT_VERSIONS, OUT_OF_ORDER)
     sales = as_sales(keyed_changes(records), "seq", "transaction_id", "arrived_at").drop("category")
 
     def book(batch: MicroBatch) -> None:
-        # A copy of a record can be told only by its seq once its transaction is forgotten.
+        late, marks = overtaken(batch)
+        commit = partial(batch.commit, **marks)
+        if late is not None:
+            known = warehouse.lookup(RECENT_VERSIONS, late, batch.n_rows)
+            commit = partial(commit, OUT_OF_ORDER.upsert(late.distinct().join(known, "seq", "left_anti")))
         reached = warehouse.marks.get("reached_seq")
         unseen = batch.rows if reached is None else batch.rows.where(F.col("seq") > reached)
         last_seq, last_arrival = unseen.agg(F.max("seq"), F.max("arrived_at")).first()
         if last_seq is None:
-            batch.commit()
+            commit()
             return
 
         before = datetime.fromisoformat(warehouse.marks.get("clock", datetime.min.isoformat()))
@@ -57,7 +66,8 @@ def start_expiring_totals(
                 # Once per day on the clock, the memory is rewritten without the ids that have expired.
                 known = latest_per_key(warehouse.read(RECENT_VERSIONS).unionByName(versions), BY_ID)
                 remember = RECENT_VERSIONS.replace(known.where(_literal(after) - F.col("arrived_at") <= memory))
-            batch.commit(STANDING_SALES.replace(totals), remember, clock=after.isoformat(), reached_seq=last_seq)
+            commit(STANDING_SALES.replace(totals), remember, clock=after.isoformat(), reached_seq=last_seq)
+            batch.show(totals.where("touched").drop("balance", "touched"))
 
     return start_job(STANDING_SALES.name, sales, warehouse, run, book)
 

@@ -3,13 +3,15 @@
 import json
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import UTC, datetime
+from queue import SimpleQueue
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillbook.sinks.warehouse import Table, Warehouse
 from tillbook.sources.topics import Topic
@@ -45,7 +47,30 @@ class Reading(NamedTuple):
 
 def with_position(messages: DataFrame) -> DataFrame:
     """Have a stream of messages report with each batch how far it has got, as the monitor needs."""
-    return messages.observe(_POSITION, F.expr("max(seq) AS seq"), F.expr("string(max(arrived_at)) AS arrived_at"))
+    figures = "count(*) AS n", "min(seq) AS first_seq", "max(seq) AS seq", "string(max(arrived_at)) AS arrived_at"
+    return messages.observe(_POSITION, *map(F.expr, figures))
+
+
+class _Events(StreamingQueryListener):
+    """Queues the progress of every batch of one query, and None whenever it reports that it has nothing to do."""
+
+    def __init__(self, run_id: str):
+        self._run_id = run_id
+        self.queue: SimpleQueue[StreamingQueryProgress | None] = SimpleQueue()
+
+    def onQueryProgress(self, event):
+        if str(event.progress.runId) == self._run_id:
+            self.queue.put(event.progress)
+
+    def onQueryIdle(self, event):
+        if str(event.runId) == self._run_id:
+            self.queue.put(None)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
 
 
 def _log_stall(reading: Reading) -> None:
@@ -55,8 +80,8 @@ def _log_stall(reading: Reading) -> None:
 class FreshnessMonitor:
     """Follows one query and appends its readings to a warehouse other than the query's own.
 
-    The job has stalled if it finishes no batch for `stall_seconds` although messages wait, or if
-    it dies. `alert` is called once per stall.
+    The job has stalled if it dies, or if for `stall_seconds` it finishes no batch although it is busy with
+    one or messages wait. `alert` is called once per stall.
     """
 
     def __init__(
@@ -68,16 +93,18 @@ class FreshnessMonitor:
         alert: Callable[[Reading], None] = _log_stall,
     ):
         self._query = query
-        self._topic = topic
+        self._gauge = topic.gauge(warehouse.spark)
         self._warehouse = warehouse
         self._stall_seconds = stall_seconds
         self._alert = alert
         self._batch_id = -1
         self._applied_seq: int | None = None
         self._applied_arrival: datetime | None = None
-        self._source: Mapping | None = None
-        self._waiting_since: float | None = time.monotonic()
+        self._waiting_since = time.monotonic()
         self._stalled = False
+        self._events = _Events(str(query.runId))
+        warehouse.spark.streams.addListener(self._events)
+        self._before_listening = query.recentProgress
 
     def follow(self, poll_seconds: float = 10) -> None:
         """Take readings until the query ends. If it fails, alert and raise its error."""
@@ -86,12 +113,29 @@ class FreshnessMonitor:
             while not self._query.awaitTermination(poll_seconds):
                 self.poll()
         finally:
-            self.poll()
+            self.close()
+
+    def close(self) -> None:
+        """Take the last readings and stop listening."""
+        self._warehouse.spark.streams.removeListener(self._events)
+        # Events travel on their own thread, so those of the last batches may not have come yet.
+        for progress in self._query.recentProgress:
+            self._events.queue.put(progress)
+        self.poll()
 
     def poll(self) -> list[Reading]:
         """Record a reading for each batch finished since the last poll, and one if the job has stalled."""
-        finished = [p for p in self._query.recentProgress if p.batchId > self._batch_id and p.numInputRows]
-        readings = [self._read_batch(progress) for progress in finished]
+        events, self._before_listening = self._before_listening, []
+        events += [self._events.queue.get() for _ in range(self._events.queue.qsize())]
+        readings = []
+        for progress in events:
+            if progress is None:
+                self._gauge.caught_up()
+            elif progress.batchId <= self._batch_id:
+                continue
+            elif (position := progress.observedMetrics.get(_POSITION)) and position["n"]:
+                readings.append(self._read_batch(progress, position))
+            self._waiting_since, self._stalled = time.monotonic(), False
         if stall := self._find_stall():
             readings.append(stall)
             self._alert(stall)
@@ -101,35 +145,28 @@ class FreshnessMonitor:
             self._warehouse.commit(READINGS.append(self._warehouse.spark.range(0, 1, 1, 1).select(rows)))
         return readings
 
-    def _read_batch(self, progress) -> Reading:
-        position = progress.observedMetrics[_POSITION]
+    def _read_batch(self, progress: StreamingQueryProgress, position: Row) -> Reading:
         arrival = datetime.fromisoformat(position["arrived_at"])
         self._batch_id = progress.batchId
         self._applied_seq = position["seq"]
         self._applied_arrival = max(arrival, self._applied_arrival or arrival)
-        self._source = json.loads(progress.json)["sources"][0]
-        reading = self._reading(progress.batchId, progress.numInputRows, progress.batchDuration / 1000)
-        self._waiting_since = time.monotonic() if reading.n_pending else None
-        self._stalled = False
-        return reading
+        self._gauge.applied(position["n"], position["first_seq"], json.loads(progress.json)["sources"][0])
+        return self._reading(progress.batchId, position["n"], progress.batchDuration / 1000)
 
     def _find_stall(self) -> Reading | None:
-        if self._stalled:
-            return None
         died = self._query.exception() is not None
-        waited = time.monotonic() - (self._waiting_since or time.monotonic())
-        if not died and (not self._query.isActive or (self._waiting_since and waited < self._stall_seconds)):
+        if self._stalled or not (died or self._query.isActive):
             return None
-        reading = self._reading(None, 0, waited)
-        if died or (reading.n_pending and self._waiting_since):
+        reading = self._reading(None, 0, time.monotonic() - self._waiting_since)
+        if not (died or reading.n_pending or self._query.status["isTriggerActive"]):
+            self._waiting_since = time.monotonic()
+        elif died or reading.batch_seconds >= self._stall_seconds:
             self._stalled = True
             return reading._replace(status="stalled")
-        # An idle job isn't stalled; the wait starts when messages are first seen waiting.
-        self._waiting_since = time.monotonic() if reading.n_pending else None
         return None
 
     def _reading(self, batch_id: int | None, n_messages: int, seconds: float) -> Reading:
-        backlog = self._topic.backlog(self._warehouse.spark, self._applied_seq, self._source)
+        backlog = self._gauge.backlog()
         lag = None if backlog.n_messages else 0.0
         if backlog.n_messages and self._applied_arrival:
             lag = max(0.0, (backlog.newest_arrival - self._applied_arrival).total_seconds())

@@ -54,6 +54,7 @@ def start_late_routing(
         hours = warehouse.read(HOURLY_SALES).unionByName(counted).groupBy("window_start").agg(*sums)
         late = batch.rows.where("late IS NOT NULL").select("window_start", "late.*")
         batch.commit(HOURLY_SALES.replace(hours), LATE_RECORDS.append(late))
+        batch.show(hours.join(counted, "window_start", "left_semi"))
 
     firsts = first_arrivals(sales, BY_ID).drop(*BY_ID)
     with state_on_disk(warehouse.spark):

@@ -14,7 +14,7 @@ from tillbook.operators.totals import CATEGORY, moves
 from tillbook.operators.versions import as_sales, keyed_changes
 from tillbook.session import cached, cached_and_counted
 from tillbook.sinks.warehouse import Table, Warehouse
-from tillbook.streaming.memory import TALLY_DDL, add_to_tallies, last_changes, net_moves
+from tillbook.streaming.memory import TALLY_DDL, add_to_tallies, last_changes, net_moves, recall_last_versions
 from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job
 
 SLIDING_SALES = Table(
@@ -53,14 +53,17 @@ def start_sliding_sales(
     starts = ", ".join(f"step - INTERVAL {n * step_minutes} MINUTES" for n in range(steps))
 
     def slide(batch: MicroBatch) -> None:
-        with last_changes(batch) as (changes, remember):
+        with last_changes(batch) as (changes, commit):
             per_step = net_moves(changes, ["step", "category"])
             with cached_and_counted(per_step) as n_steps:
                 moved = per_step.selectExpr("*", f"explode(array({starts})) AS window_start")
                 held = warehouse.lookup(SLIDING_SALES, moved, steps * n_steps)
-                batch.commit(SLIDING_SALES.upsert(add_to_tallies(held, moved, SLIDING_SALES.key)), remember)
+                windows = add_to_tallies(held, moved, SLIDING_SALES.key)
+                commit(SLIDING_SALES.upsert(windows))
+                batch.show(windows.drop("balance", "touched"))
 
-    return start_job(SLIDING_SALES.name, sales, warehouse, run, slide)
+    job = SLIDING_SALES.name
+    return start_job(job, sales, warehouse, run, slide, recall=recall_last_versions(job, sales))
 
 
 def start_leaderboard(
@@ -76,7 +79,7 @@ def start_leaderboard(
     by_day = ["transaction_date"]
 
     def rank_again(batch: MicroBatch) -> None:
-        with last_changes(batch) as (changes, remember):
+        with last_changes(batch) as (changes, commit):
             moved = moves(changes, PRODUCT_SALES.key)
             held = warehouse.lookup(PRODUCT_SALES, moved.select(*by_day).distinct(), _MAX_DAYS, by=by_day)
             with cached(add_to_tallies(held, moved, PRODUCT_SALES.key)) as tallies:
@@ -84,9 +87,11 @@ def start_leaderboard(
                 ranked = top_per_group(sold, by_day, [F.desc("total_sales"), "product_id"], size, "sales_rank")
                 other_days = warehouse.read(LEADERBOARD).join(tallies.select(*by_day).distinct(), by_day, "left_anti")
                 board = other_days.unionByName(ranked.select(*other_days.columns))
-                batch.commit(PRODUCT_SALES.upsert(tallies.where("touched")), LEADERBOARD.replace(board), remember)
+                commit(PRODUCT_SALES.upsert(tallies.where("touched")), LEADERBOARD.replace(board))
+                batch.show(LEADERBOARD.fitted(ranked))
 
-    return start_job(LEADERBOARD.name, sales, warehouse, run, rank_again)
+    job = LEADERBOARD.name
+    return start_job(job, sales, warehouse, run, rank_again, recall=recall_last_versions(job, sales))
 
 
 def start_daily_buyers(records: DataFrame, warehouse: Warehouse, run: RunSettings) -> StreamingQuery:
@@ -100,5 +105,6 @@ def start_daily_buyers(records: DataFrame, warehouse: Warehouse, run: RunSetting
 
     def overwrite_changed(batch: MicroBatch) -> None:
         batch.commit(DAILY_BUYERS.upsert(batch.rows))
+        batch.show(batch.rows)
 
     return start_job(DAILY_BUYERS.name, estimates, warehouse, run, overwrite_changed)

@@ -1,7 +1,8 @@
 """What streaming jobs remember between batches: last versions, first arrivals and running tallies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import BALANCE_TYPE, balance_amount, sum_balances
 from tillbook.operators.ordered import OverGroup
+from tillbook.operators.skew import Lookup
 from tillbook.operators.totals import moves
-from tillbook.operators.versions import superseding, with_prior
+from tillbook.operators.versions import BY_ID, superseding, with_prior
 from tillbook.session import cached
-from tillbook.sinks.warehouse import Table, Write
+from tillbook.sinks.warehouse import Table
+from tillbook.streaming.recall import Recall
 from tillbook.streaming.runtime import MicroBatch
 
 TALLY_DDL = f"n_transactions bigint, total_sales double, balance {BALANCE_TYPE}"
@@ -24,33 +27,56 @@ def last_versions_table(job: str, changes: DataFrame) -> Table:
     return Table(f"{job}_last_versions", ddl, key=("transaction_id",))
 
 
+def recall_last_versions(job: str, changes: DataFrame) -> Recall:
+    """What a job needs in order to use `linked_to_prior` or `last_changes`."""
+    return Recall(last_versions_table(job, changes), changes)
+
+
+def out_of_order_table(job: str, changes: DataFrame) -> Table:
+    """Where a job that needs its changes in order puts those that came too late for their turn."""
+    return Table(f"{job}_out_of_order", last_versions_table(job, changes).ddl, key=("seq",))
+
+
 class Linked(NamedTuple):
-    """A batch's new changes with their `prior`, and the write that remembers them for later batches."""
+    """A batch's new changes with their `prior`, and a `commit` that also remembers them for later batches."""
 
     changes: DataFrame
-    remember: Write
+    commit: Callable[..., None]
+
+
+def overtaken(batch: MicroBatch) -> tuple[DataFrame | None, dict[str, int]]:
+    """The batch's rows that come after a higher `seq`, if any, and the mark that lets the next batch tell.
+
+    Only batches under the same checkpoint count, so a replay from the start is in order.
+    """
+    mark = f"{batch.job} highest seq"
+    lowest, highest = batch.rows.agg(F.min("seq"), F.max("seq")).first()
+    before = batch.earlier_mark(mark, lowest)
+    return batch.rows.where(F.col("seq") < before) if lowest < before else None, {mark: max(before, highest)}
 
 
 @contextmanager
 def linked_to_prior(batch: MicroBatch) -> Iterator[Linked]:
     """Link each change in a batch to the version that it replaces, however long ago that arrived.
 
-    Last versions are kept in a table and joined, rather than in per-key stream state, because a
-    stateful function would take all changes of one id through one task.
+    A copy of an id's last version is dropped. A change that comes after a later one of its id can't take its turn
+    any more, and goes to the job's `out_of_order_table`.
     """
-    memory = last_versions_table(batch.job, batch.rows)
-    held = batch.warehouse.lookup(memory, batch.rows, batch.n_rows)
-    with cached(with_prior(batch.rows, held, batch.n_rows, last_seq=OverGroup(F.max, "seq"))) as changes:
-        yield Linked(changes.drop("last_seq"), memory.upsert(changes.where("seq = last_seq")))
+    late, marks = overtaken(batch)
+    writes = []
+    if late is not None:
+        held = Lookup(batch.held.selectExpr(*BY_ID, "seq AS held_seq"), BY_ID)
+        writes.append(out_of_order_table(batch.job, late).upsert(held.join_to(late).where("seq < held_seq").distinct()))
+    with cached(with_prior(batch.rows, batch.held, batch.n_rows, last_seq=OverGroup(F.max, "seq"))) as changes:
+        writes.append(last_versions_table(batch.job, batch.rows).upsert(changes.where("seq = last_seq")))
+        yield Linked(changes.drop("last_seq"), partial(batch.commit, *writes, **marks))
 
 
 @contextmanager
 def last_changes(batch: MicroBatch) -> Iterator[Linked]:
-    """Like `linked_to_prior`, but only each id's last change, linked to its version from before the batch."""
-    memory = last_versions_table(batch.job, batch.rows)
-    held = batch.warehouse.lookup(memory, batch.rows, batch.n_rows)
-    with cached(superseding(batch.rows, held)) as changes:
-        yield Linked(changes, memory.upsert(changes))
+    """Each id's last change, linked to its version from before the batch unless that is later. Any order will do."""
+    with cached(superseding(batch.rows, batch.held)) as changes:
+        yield Linked(changes, partial(batch.commit, last_versions_table(batch.job, batch.rows).upsert(changes)))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.wire import SNAKE, WireFormat
+from tillbook.ledger import QUARANTINE, quarantine_rejects
+from tillbook.operators.arrival import order_columns
 from tillbook.operators.parsing import accepted, parse_messages
 from tillbook.operators.totals import CATEGORY
 from tillbook.sinks.database import Database
@@ -37,7 +39,7 @@ def start_running_sales(
             sales = sales.unionByName(warehouse.read(RUNNING_SALES), allowMissingColumns=True)
         # A stored total has no seq, so it sorts first and keeps its date.
         totals = sales.groupBy("category").agg(
-            F.expr("min_by(transaction_date, struct(seq)) AS transaction_date"),
+            F.min_by("transaction_date", F.struct(*order_columns(sales))).alias("transaction_date"),
             F.sum("total_sales").alias("total_sales"),
         )
         if database:
@@ -56,16 +58,20 @@ def start_daily_running_sales(
 ) -> StreamingQuery:
     """Keep running totals per category that start again at every midnight, in Spark's state store."""
     _create(DAILY_RUNNING_SALES, warehouse, database)
-    sales = _deliveries(parse_messages(messages, wire))
-    totals = sales.groupBy(*CATEGORY.key).agg(F.sum("total_sales").alias("total_sales"))
+    warehouse.create(QUARANTINE)
+    parsed = parse_messages(messages, wire)
+    totals = _deliveries(parsed).groupBy(*CATEGORY.key).agg(F.sum("total_sales").alias("total_sales"))
+    bad = parsed.where("reject_reason IS NOT NULL").select(F.struct(*messages.columns, "reject_reason").alias("bad"))
 
     def overwrite_changed(batch: MicroBatch) -> None:
+        changed = batch.rows.where("bad IS NULL").drop("bad")
         if database:
-            database.upsert({DAILY_RUNNING_SALES: batch.rows})
-        batch.commit(DAILY_RUNNING_SALES.upsert(batch.rows))
-        batch.show(batch.rows)
+            database.upsert({DAILY_RUNNING_SALES: changed})
+        batch.commit(DAILY_RUNNING_SALES.upsert(changed), quarantine_rejects(batch.rows.select("bad.*").distinct()))
+        batch.show(changed)
 
-    return start_job(DAILY_RUNNING_SALES.name, totals, warehouse, run, overwrite_changed)
+    both = totals.unionByName(bad, allowMissingColumns=True)
+    return start_job(DAILY_RUNNING_SALES.name, both, warehouse, run, overwrite_changed)
 
 
 def _create(table: Table, warehouse: Warehouse, database: Database | None) -> None:
@@ -76,5 +82,8 @@ def _create(table: Table, warehouse: Warehouse, database: Database | None) -> No
 
 def _deliveries(parsed: DataFrame) -> DataFrame:
     return accepted(parsed, "arrived_at").selectExpr(
-        "seq", "date(arrived_at) AS transaction_date", "product_category AS category", "total_amount AS total_sales"
+        *order_columns(parsed),
+        "date(arrived_at) AS transaction_date",
+        "product_category AS category",
+        "total_amount AS total_sales",
     )

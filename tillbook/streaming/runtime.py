@@ -4,17 +4,22 @@ Spark repeats a micro-batch after a failure. Each job therefore commits the batc
 with its writes, and a batch whose number is already there is skipped.
 """
 
+import json
 import logging
-from collections.abc import Callable
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, suppress
+from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import cached_and_counted, default_settings, new_work_folder, runs_in_one_process
+from tillbook.operators.arrival import is_partitioned, positions_after, with_arrival
+from tillbook.session import cached, cached_and_counted, default_settings, new_work_folder, runs_in_one_process
 from tillbook.sinks.warehouse import Warehouse, Write
+from tillbook.streaming.recall import IS_OWN_ROW, Recall, StateMirror
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +57,10 @@ class RunSettings:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached rows of a batch that hasn't taken effect yet. It `is_first` if none has under this checkpoint."""
+    """The cached rows of a batch that hasn't taken effect yet. It `is_first` if none has under this checkpoint.
+
+    In a job with a `Recall`, `held` has the stored rows of at least the batch's keys.
+    """
 
     job: str
     query_id: str
@@ -62,6 +70,9 @@ class MicroBatch:
     n_rows: int
     warehouse: Warehouse
     run: RunSettings
+    held: DataFrame | None = None
+    mirror: StateMirror | None = None
+    marks: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -70,7 +81,12 @@ class MicroBatch:
 
     def commit(self, *writes: Write, **marks: Any) -> None:
         """Apply the writes and record, in the same step, that the batch is done."""
-        self.warehouse.commit(*writes, marks={**marks, self.job: [self.query_id, self.number]})
+        handed = self.mirror.hand_over(writes, self.number) if self.mirror else {}
+        self.warehouse.commit(*writes, marks={**self.marks, **marks, **handed, self.job: [self.query_id, self.number]})
+
+    def earlier_mark(self, name: str, default: Any = None) -> Any:
+        """A mark that an earlier batch left under the same checkpoint."""
+        return default if self.is_first else self.warehouse.marks.get(name, default)
 
     def show(self, rows: DataFrame) -> None:
         if self.run.console_rows:
@@ -88,11 +104,14 @@ def start_job(
     run: RunSettings,
     apply: Callable[[MicroBatch], None],
     replay_safe: bool = True,
+    recall: Recall | None = None,
 ) -> StreamingQuery:
     """Call `apply` with each new, non-empty micro-batch; it ends by calling the batch's `commit`.
 
-    A job that isn't `replay_safe` refuses to start over on tables that it has already filled.
+    A job that isn't `replay_safe` refuses to start over on tables that it has already filled. Messages from a
+    topic of several partitions come with their `arrival`.
     """
+    mirror = StateMirror(recall, warehouse, run.progress) if recall else None
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -102,20 +121,61 @@ def start_job(
                 raise LostProgressError(f"{job}: restore the checkpoint, or start on an empty target")
             last_number = -1
         # Spark saves a stream's state as its rows are computed, so even a repeated batch is counted.
-        with cached_and_counted(rows) as n_rows:
+        with cached_and_counted(rows, IS_OWN_ROW if mirror else "true") as n_rows:
             if number <= last_number:
                 log.info("%s: batch %d had been applied before the restart", job, number)
             elif n_rows:
-                apply(MicroBatch(job, query_id, number, last_number < 0, rows, n_rows, warehouse, run))
+                own, held = mirror.split(rows, number, n_rows) if mirror else (rows, None)
+                batch = MicroBatch(job, query_id, number, last_number < 0, own, n_rows, warehouse, run, held, mirror)
+                _apply_in_arrival_order(batch, apply)
                 log.info("%s: applied batch %d of %d rows", job, number, n_rows)
 
-    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    writer = (mirror.joined_to(stream) if mirror else stream).writeStream.outputMode("update").foreachBatch(on_batch)
+    if run.interval:
+        writer = writer.trigger(processingTime=run.interval)
+    elif not mirror:
+        writer = writer.trigger(availableNow=True)
     # Spark never coalesces the partitions of a stream's state, and its default of 200 swamps one machine.
     spark = stream.sparkSession
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, one_per_core if runs_in_one_process(spark) else {}):
-        return writer.option("checkpointLocation", run.progress).start()
+    defaults = (one_per_core if runs_in_one_process(spark) else {}) | (_STATE_ON_DISK if mirror else {})
+    with default_settings(spark, defaults):
+        query = writer.option("checkpointLocation", run.progress).start()
+    if mirror and not run.interval:
+        # `availableNow` would hide from each batch what the one before it hands on.
+        threading.Thread(target=_stop_once_caught_up, args=(query,), daemon=True).start()
+    return query
+
+
+def _apply_in_arrival_order(batch: MicroBatch, apply: Callable[[MicroBatch], None]) -> None:
+    if not is_partitioned(batch.rows):
+        apply(batch)
+        return
+    mark = f"{batch.job} positions"
+    before = batch.earlier_mark(mark, {})
+    with cached(with_arrival(batch.rows, before, batch.n_rows)) as rows:
+        apply(replace(batch, rows=rows, marks={mark: positions_after(rows, before)}))
+
+
+def _stop_once_caught_up(query: StreamingQuery) -> None:
+    """Stop when there is nothing new, or when a batch has reached the end that a busy topic had as it began."""
+
+    def wait_until_idle() -> None:
+        # Whoever waits for the query gets its error.
+        with suppress(StreamingQueryException):
+            query.processAllAvailable()
+
+    waiting = threading.Thread(target=wait_until_idle, daemon=True)
+    waiting.start()
+    while waiting.is_alive() and not _reached_latest_offsets(query):
+        waiting.join(1)
+    query.stop()
+
+
+def _reached_latest_offsets(query: StreamingQuery) -> bool:
+    progress = query.lastProgress
+    sources = json.loads(progress.json)["sources"] if progress else []
+    return any(source.get("latestOffset") and source["latestOffset"] == source["endOffset"] for source in sources)
 
 
 def catch_up(query: StreamingQuery) -> None:

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.clock import window_start
 from tillbook.operators.ranking import top_per_group
+from tillbook.operators.skew import prune_to_keys
 from tillbook.session import cached
 from tillbook.sinks.warehouse import Table, Warehouse
 from tillbook.streaming.memory import first_arrivals
-from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job, state_on_disk
+from tillbook.streaming.recall import Recall
+from tillbook.streaming.runtime import MicroBatch, RunSettings, start_job
 
 _KEY = ("customer_id", "window_start")
 _DDL = "customer_id string, window_start timestamp_ntz, n_transactions bigint, raised_at_seq bigint"
@@ -31,15 +33,15 @@ def start_velocity_alerts(
     )
 
     def count(batch: MicroBatch) -> None:
-        held = warehouse.lookup(WINDOW_COUNTS, batch.rows, batch.n_rows)
+        held = prune_to_keys(batch.held, batch.rows, _KEY, batch.n_rows)
         with cached(_counts_after(held, batch.rows, limit)) as counts:
             alerts = counts.where("raised_at_seq IS NOT NULL")
             batch.commit(WINDOW_COUNTS.upsert(counts), VELOCITY_ALERTS.upsert(alerts))
             batch.show(alerts)
 
     new = first_arrivals(sightings, [*_KEY, "transaction_id"]).drop("transaction_id")
-    with state_on_disk(warehouse.spark):
-        return start_job(VELOCITY_ALERTS.name, new, warehouse, run, count, replay_safe=False)
+    recall = Recall(WINDOW_COUNTS, sightings)
+    return start_job(VELOCITY_ALERTS.name, new, warehouse, run, count, replay_safe=False, recall=recall)
 
 
 def _counts_after(held: DataFrame, new: DataFrame, limit: int) -> DataFrame:
