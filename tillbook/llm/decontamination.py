@@ -105,7 +105,7 @@ def find_leaks(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of `docs`, unchanged, in whose own text `find_leaks` finds nothing, even where ids repeat or are null."""
+    """The rows of `docs`, unchanged, in whose own text `find_leaks` finds nothing. Ids may repeat or be null."""
     rows = keyed_rows(docs)
     leaks = Lookup(find_leaks(rows, benchmark, matching, "row_key").select("row_key").distinct(), ["row_key"])
     return leaks.join_to(rows.select("row_key", "row"), "left_anti").select("row.*")
@@ -125,7 +125,8 @@ class PassageIndex:
         self._matching, self._item_ids, self._codes = matching, list(item_ids), items.codes
         self._item_lengths = items.ends - items.starts
         passage_lengths = np.minimum(self._item_lengths, matching.passage_chars)
-        passages = [(item, at) for item, length in enumerate(self._item_lengths) for at in matching.passage_starts(length)]
+        starts = map(matching.passage_starts, self._item_lengths)
+        passages = [(item, start) for item, own_starts in enumerate(starts) for start in own_starts]
         self._items, offsets = np.array(passages, np.int64).reshape(-1, 2).T
         self._starts = items.starts[self._items] + offsets
         self._ends = self._starts + passage_lengths[self._items]

@@ -7,6 +7,7 @@ so each can attend to just what tells two close relatives apart.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -112,7 +113,6 @@ def fit_identifier(
     gives a short excerpt, so that short texts are judged well. Rows without a letter, and those whose language is
     null or `und`, teach nothing. If none is left, the identifier answers `und` for everything.
     """
-    spark = labelled.sparkSession
     rows = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     rows = rows.where(has_letter() & (F.col("lang") != UNDETERMINED))
     counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_MACHINES + 1))
@@ -126,19 +126,7 @@ def fit_identifier(
     sides = family_sides + duel_sides
     if len(sides) > MAX_MACHINES or len(counts) > sample_rows:
         raise ValueError(f"{len(counts)} languages need more families or a larger sample")
-    weights = np.zeros((_N_FEATURES, len(sides)), np.float32)
-    if sides:
-        examples = map_batches(_sample(rows, counts, sample_rows // len(counts)), _make_examples, _EXAMPLES)
-        roles = [
-            (machine, language, sign)
-            for machine, pair in enumerate(sides)
-            for languages, sign in zip(pair, (1, -1))
-            for language in languages
-        ]
-        problems = examples.join(F.broadcast(spark.createDataFrame(roles, "machine int, lang string, sign int")), "lang")
-        problems = problems.repartition(2 * len(sides), "machine")
-        for machine, fitted in map_groups(problems, ["machine"], lambda rows: _fit(rows, cost), _WEIGHTS).collect():
-            weights[:, machine] = np.frombuffer(fitted, np.float32)
+    weights = _fit_machines(_sample(rows, counts, sample_rows), sides, cost) if sides else np.zeros((_N_FEATURES, 0))
 
     bounds = np.cumsum([len(family_sides), *(len(own) * (len(own) - 1) // 2 for own in members.values())])
     family_weights, *duels = (part.copy() for part in np.split(weights, bounds[:-1], axis=1))
@@ -174,13 +162,33 @@ def has_letter(text: str = "text") -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _sample(rows: DataFrame, counts: Mapping[str, int], per_language: int) -> DataFrame:
+def _sample(rows: DataFrame, counts: Mapping[str, int], sample_rows: int) -> DataFrame:
     """The distinct texts of each language with the lowest hashes. Only about twice as many are shuffled."""
+    per_language = sample_rows // len(counts)
     shares = F.map_from_arrays(F.lit(list(counts)), F.lit([(2 * per_language + 20) / n for n in counts.values()]))
     likely = rows.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")]).dropDuplicates(["lang", "draw"])
     return top_per_group(likely, ["lang"], ["draw"], per_language, "rank").select("lang", "draw", text_bytes())
 
 
+def _fit_machines(sample: DataFrame, sides: Sequence[tuple[list[str], list[str]]], cost: float) -> np.ndarray:
+    """A column of weights for each machine, given by the languages on its positive and on its negative side."""
+    roles = sample.sparkSession.createDataFrame(
+        [
+            (machine, language, sign)
+            for machine, pair in enumerate(sides)
+            for languages, sign in zip(pair, (1, -1))
+            for language in languages
+        ],
+        "machine int, lang string, sign int",
+    )
+    examples = map_batches(sample, _make_examples, _EXAMPLES).join(F.broadcast(roles), "lang")
+    problems = examples.repartition(2 * len(sides), "machine")
+    weights = np.zeros((_N_FEATURES, len(sides)), np.float32)
+    for machine, fitted in map_groups(problems, ["machine"], partial(_fit, cost=cost), _WEIGHTS).collect():
+        weights[:, machine] = np.frombuffer(fitted, np.float32)
+    return weights
+
+
 def _features(texts: Sequence[str]) -> Iterator[Features]:
     """For each text, the buckets of its n-grams and the square roots of their shares, a vector of length 1."""
     folded = FoldedTexts(texts)

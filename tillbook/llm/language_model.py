@@ -9,7 +9,7 @@ A sweep is parallel thanks to auxiliary variables: a gamma variable per restaura
 distribution itself. Given those, dishes are independent. So the blocks of the `pair_grid` reseat their dishes,
 and then the owners add up the tables, reseat the parent and draw the variables anew. A dish with one customer
 has one table in any seating, so only the others, the *open* dishes, take part in sweeps. Neither the vocabulary
-nor the model is ever broadcast or collected: the Spark driver sees four sums per sweep.
+nor the model is ever broadcast, and only four sums per sweep are collected.
 """
 
 import math
@@ -261,9 +261,9 @@ class _Steps:
         mean_tables = np.ones(len(dishes.values))
         for seating in inbox["seating"]:
             mean_tables[dishes.values > 1] += seating.open()[0] / len(samples)
+        seated = (dishes.values - model.discount * mean_tables) / (model.strength + customers[dishes.rows])
         # A last cell beyond all others stands for the pairs that weren't learned.
-        seated = np.append((dishes.values - model.discount * mean_tables) / (model.strength + customers[dishes.rows]), 0)
-        cells = np.append(dishes.cells(), np.iinfo(np.int64).max)
+        seated, cells = np.append(seated, 0), np.append(dishes.cells(), np.iinfo(np.int64).max)
         base = _log10((customers + BASE_SMOOTHING) / (samples[0].tokens + BASE_SMOOTHING * (samples[0].words + 1)))
 
         for parcel in inbox["tokens"]:

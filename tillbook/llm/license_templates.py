@@ -79,14 +79,14 @@ _UNLICENSE_TEXT = """This is free and {unencumbered} software released into the
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 
-_COMMONS_NAMES = [
+_ALL_NAMES = [*_NAMES.items()] + [
     (f"CC-{short}-4.0", name)
     for short, full in _COMMONS_CONDITIONS.items()
     for name in (f"{{CC {short} 4}}.0", f"a Creative Commons {{{full} 4}}.0 International License")
 ]
 
 TEMPLATES = (
-    *(Template(spdx, "notice", f"{lead} {name}") for spdx, name in [*_NAMES.items(), *_COMMONS_NAMES] for lead in _LEADS),
+    *(Template(spdx, "notice", f"{lead} {name}") for spdx, name in _ALL_NAMES for lead in _LEADS),
     Template("LicenseRef-All-Rights-Reserved", "notice", "{All rights reserved}"),
     Template("AGPL-3.0", "header", _GNU_HEADER.format(name="Affero General", version="3")),
     Template("Apache-2.0", "header", _APACHE_HEADER),

@@ -58,6 +58,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(hex, 1 + 10 * (i // 8), 10))::BIGINT >> (35 - 5 * (i % 8))) & 31)]
+        FOR i IN range(32)], '') AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM payloads"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words that the mix takes of it, beside the size and target of its source."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -75,11 +89,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shards(docs, new_work_folder(spark, "shards"), shard_names(N_SHARDS)).select("doc_id", "slot", "shard")
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write `docs` as token files, and give each document's place, length and checksum as they are read back."""
     spark = docs.sparkSession
     encoder = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    folder = new_work_folder(spark, "tokens")
+    folder = folder or new_work_folder(spark, "tokens")
     write_tokens(docs, folder, encoder, END_ID)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -100,6 +114,22 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
+    WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.98 END),
+reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id) WHERE origin < other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached GROUP BY vec_id"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, as learned from the labels of four fifths of the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
