@@ -35,9 +35,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files, and list what they hold. A null text is the end id alone."""
-    return tokenized(docs)
+    return tokenized(docs, token_folder)
 
 
 STAGES = [
@@ -49,12 +49,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each result is written to the shared folder and read back.
+
+    The token files go to `token_folder`, which must be new or empty, or else to the shared folder too.
+    """
     folder = new_work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        settings = {"token_folder": token_folder} if stage is write_token_ids else {}
+        result = stage(spark, docs, sf_dir, **settings)
         result.write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
