@@ -185,7 +185,8 @@ def awkward_shop(seed: int = 0, n_rows: int = 600) -> dict[str, list[dict]]:
         place = {"msg_partition": partition, "msg_offset": offsets[partition], "fetched_at": sent["arrived_at"] + lag}
         partitioned.append(sent | place | {"arrived_at": sent["arrived_at"].replace(minute=0)})
     partitioned += [partitioned[9]] * (n_rows // 2) + rng.sample(partitioned, n_rows // 20)
-    indexed = {row["transaction_id"]: to_json(row, SNAKE) for row in [*tables["stored_transactions"][::2], sale("gone")]}
+    once_stored = [*tables["stored_transactions"][::2], sale("gone")]
+    indexed = {row["transaction_id"]: to_json(row, SNAKE) for row in once_stored}
     return tables | {
         "txn_messages_partitioned": rng.sample(partitioned, len(partitioned)),
         "stored_documents": [(doc_id, usually(document, None, "", "{}")) for doc_id, document in indexed.items()],

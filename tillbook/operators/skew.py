@@ -85,7 +85,8 @@ class Lookup:
             return rows.join(self.table, self._keys, how)
         n_salts = F.when(has_fingerprint_in(self._keys, list(hot)), 1 + max(map(len, hot.values()))).otherwise(1)
         # Salts come from the rows' values, so a task that runs again sends each row the same way.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), n_salts))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 

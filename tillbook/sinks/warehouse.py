@@ -11,7 +11,7 @@ folded together so that they don't pile up; large ones are rewritten only by `co
 import json
 import time
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -150,22 +150,20 @@ class Warehouse:
         kept = self._newest(table, parts[:1]).join(self._scan(table, parts[1:]), list(table.key), "left_anti")
         return _live(table, self._newest(table, parts[1:]).unionByName(kept))
 
-    def lookup(
-        self, table: Table, wanted: DataFrame, n_wanted: int, by: Sequence[str] = (), columns: Sequence[str] = ()
-    ) -> DataFrame:
-        """Like `read`, but pruned to the keys in `wanted` before any shuffle. It still scans the whole table.
-
-        `by` names some of the key columns, to match on those alone. `columns` limits what is read.
-        """
+    def lookup(self, table: Table, wanted: DataFrame, n_wanted: int, columns: Sequence[str] = ()) -> DataFrame:
+        """Like `read`, but only `columns`, and pruned to the keys in `wanted` before any shuffle. Still a scan."""
         parts = self.parts(table)
         rows = self._scan(table, parts).select(*(columns or table.schema.names), "_part")
-        matches = prune_to_keys(rows, wanted, by or table.key, n_wanted).select(*rows.columns)
+        matches = prune_to_keys(rows, wanted, table.key, n_wanted).select(*rows.columns)
         return _live(table, _one_per_key(table, matches) if len(parts) > 1 else matches.drop("_part"))
 
-    def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
-        """Apply writes to different tables in one step, and with them save `marks`: small JSON values."""
-        parts = side_by_side(self.spark, self._parts_after, writes)
-        self._publish({write.table: new for write, new in zip(writes, parts)}, marks or {})
+    def commit(self, *steps: Write | Callable[[], None], marks: Mapping[str, Any] | None = None) -> None:
+        """Apply writes to different tables in one step, and with them save `marks`: small JSON values.
+
+        A function among the `steps` runs beside the writes, and nothing is applied unless it succeeds too.
+        """
+        done = side_by_side(self.spark, lambda step: step() if callable(step) else self._parts_after(step), steps)
+        self._publish({step.table: parts for step, parts in zip(steps, done) if not callable(step)}, marks or {})
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and read it back."""

@@ -103,7 +103,8 @@ class OffsetGauge:
         self._n_messages = 0
 
     def applied(self, n_messages: int, first_seq: int, source: Mapping) -> None:
-        read, latest = (_offsets(source, name) for name in ("endOffset", "latestOffset"))
+        latest = _offsets(source, "latestOffset")
+        read = _offsets(source, "endOffset") if latest else {}
         self._n_messages = sum(offset - read.get(partition, 0) for partition, offset in latest.items())
 
     def caught_up(self) -> None:

@@ -1,7 +1,5 @@
 """Live figures for dashboards, kept current from the stream of typed records. No record is too late."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +33,6 @@ LEADERBOARD = Table(
 )
 DAILY_BUYERS = Table("daily_buyers", f"{CATEGORY.key_ddl}, approx_customers bigint", CATEGORY.key)
 
-_MAX_DAYS = date.max.toordinal()
-
 
 def start_sliding_sales(
     records: DataFrame, warehouse: Warehouse, run: RunSettings, step_minutes: int = 15, steps: int = 4
@@ -81,11 +77,13 @@ def start_leaderboard(
     def rank_again(batch: MicroBatch) -> None:
         with last_changes(batch) as (changes, commit):
             moved = moves(changes, PRODUCT_SALES.key)
-            held = warehouse.lookup(PRODUCT_SALES, moved.select(*by_day).distinct(), _MAX_DAYS, by=by_day)
+            # The calendar bounds this list. As a filter it reaches Parquet, which skips what has none of the days.
+            is_touched = F.col("transaction_date").isin([day for (day,) in moved.select(*by_day).distinct().collect()])
+            held = warehouse.read(PRODUCT_SALES).where(is_touched)
             with cached(add_to_tallies(held, moved, PRODUCT_SALES.key)) as tallies:
                 sold = tallies.where(PRODUCT_SALES.live).withColumn("total_sales", to_cents("total_sales"))
                 ranked = top_per_group(sold, by_day, [F.desc("total_sales"), "product_id"], size, "sales_rank")
-                other_days = warehouse.read(LEADERBOARD).join(tallies.select(*by_day).distinct(), by_day, "left_anti")
+                other_days = warehouse.read(LEADERBOARD).where(~is_touched)
                 board = other_days.unionByName(ranked.select(*other_days.columns))
                 commit(PRODUCT_SALES.upsert(tallies.where("touched")), LEADERBOARD.replace(board))
                 batch.show(LEADERBOARD.fitted(ranked))

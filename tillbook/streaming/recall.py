@@ -76,12 +76,15 @@ class StateMirror:
             return rows, self._warehouse.lookup(self._table, rows, n_rows, columns=self._columns)
         return rows, batch.where(f"NOT {IS_OWN_ROW}").select("_held.*")
 
-    def hand_over(self, writes: Sequence[Write], number: int) -> dict:
-        """Pass a batch's upserts on to the next batch, just before its commit. Returns the mark for that commit."""
+    def hand_over(self, writes: Sequence[Write], number: int) -> None:
+        """Pass a batch's upserts on to the next batch. This must be done by the time that they are committed."""
         name = f"{self._epoch}/{number:010d}"
         for write in writes:
             if write.table == self._table and not self._folder.exists(name):
                 self._write(write.rows, name, number, number)
+
+    def marks(self, number: int) -> dict:
+        """What the commit of a batch records, so that the next run can tell whether the state is in step."""
         return {self._mark: {"epoch": self._epoch, "batch": number, "version": self._warehouse.version + 1}}
 
     def _is_in_step(self, last_planned: int) -> bool:

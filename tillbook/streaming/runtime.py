@@ -10,6 +10,7 @@ import threading
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
@@ -81,8 +82,11 @@ class MicroBatch:
 
     def commit(self, *writes: Write, **marks: Any) -> None:
         """Apply the writes and record, in the same step, that the batch is done."""
-        handed = self.mirror.hand_over(writes, self.number) if self.mirror else {}
-        self.warehouse.commit(*writes, marks={**self.marks, **marks, **handed, self.job: [self.query_id, self.number]})
+        steps, marks = [*writes], {**self.marks, **marks, self.job: [self.query_id, self.number]}
+        if self.mirror:
+            steps.append(partial(self.mirror.hand_over, writes, self.number))
+            marks |= self.mirror.marks(self.number)
+        self.warehouse.commit(*steps, marks=marks)
 
     def earlier_mark(self, name: str, default: Any = None) -> Any:
         """A mark that an earlier batch left under the same checkpoint."""
