@@ -91,3 +91,10 @@ def test_only_the_rows_with_a_leak_are_dropped(spark, benchmark):
 def test_an_empty_table_on_either_side_gives_no_leaks(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).isEmpty()
     assert find_leaks(documents(spark, [(1, ITEMS[5])]), documents(spark, [], ITEM_DDL)).isEmpty()
+
+
+def test_every_part_of_a_very_long_item_is_searched_for(spark):
+    item = prose(random.Random(2), 40_000)
+    quotes = [item[at : at + 120] for at in (0, 98_660, decontamination.MAX_ITEM_CHARS - 60, len(item) - 120)]
+    found = find_leaks(documents(spark, list(enumerate([*quotes, FILLER]))), documents(spark, [(7, item)], ITEM_DDL))
+    assert tuples(found.select("doc_id", "item_id").distinct()) == [(doc_id, 7) for doc_id in range(4)]

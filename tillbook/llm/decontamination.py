@@ -25,6 +25,8 @@ from tillbook.operators.skew import Lookup
 
 # The index of so many bytes of benchmark text takes about 130 MB. It is all that is broadcast.
 BLOCK_BYTES = 2 << 20
+# Longer items are cut into overlapping parts, so that none can swell its block.
+MAX_ITEM_CHARS = 100_000
 
 _PIECE_BYTES = 1 << 19
 _HITS_PER_STEP = 1 << 20
@@ -88,9 +90,14 @@ def find_leaks(
 
     Null and empty texts, on either side, match nothing. Texts of any length are read whole. Repeated documents each
     give their rows, repeated items count once, and null ids are passed on. If either table is empty there are no
-    rows. Other columns are ignored. A benchmark of over `block_bytes` is searched for block by block.
+    rows. Other columns are ignored. A benchmark of over `block_bytes` is searched for block by block, and each part
+    of an item of over `MAX_ITEM_CHARS` counts as an item.
     """
-    items = benchmark.select("item_id", text_bytes()).distinct()
+    step = MAX_ITEM_CHARS - 16 * matching.passage_chars
+    offset = F.expr(f"explode(sequence(0, greatest(length(text) - {MAX_ITEM_CHARS - step + 1}, 0), {step})) AS offset")
+    parts = benchmark.select("item_id", "text").distinct().select("*", offset)
+    items = parts.withColumn("text", F.expr(f"substring(text, offset + 1, {MAX_ITEM_CHARS})"))
+    items = items.select("item_id", text_bytes())
     n_blocks = math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / block_bytes)
     texts = spread(docs.select(id_column, text_bytes()))
     ids = (to_arrow_schema(rows.schema).field(0).with_nullable(True) for rows in (texts, items))
