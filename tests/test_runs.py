@@ -7,7 +7,9 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.shops import awkward_shop, sample_shop, write_shop
 from tillbook.operators.skew import BROADCAST_BYTES_SETTING
+from tillbook.operators.versions import keyed_changes, version_history
 from tillbook.plans.catalog import RUNS
+from tillbook.sources.tables import read_table
 
 
 def _plan(rows) -> str:
@@ -49,13 +51,14 @@ def test_rankings_are_cut_short_before_the_shuffle(spark):
 
 def test_hot_key_sketches_are_merged_in_two_levels(spark):
     plan = _plan(RUNS["approx_hot_keys"].function(spark, sample_shop("sf0.001")))
-    assert re.search(r"SinglePartition.*approx_top_k_combine.*hashpartitioning\(salt", plan, re.DOTALL)
+    assert re.search(r"partial_approx_top_k_combine.*partitioning\(salt.*partial_approx_top_k_acc", plan, re.DOTALL)
 
 
-@pytest.mark.parametrize("name", ["purchase_sessions", "transaction_history"])
-def test_chained_windows_over_a_hot_key_scan_their_input_twice_at_most(spark, tmp_path, name):
-    plan = _plan(RUNS[name].function(spark, write_shop(tmp_path, **awkward_shop())))
-    assert "_carried" in plan and plan.count("Scan ") <= 2
+def test_chained_windows_over_a_hot_key_scan_their_input_twice_at_most(spark, tmp_path):
+    shop = write_shop(tmp_path, **awkward_shop())
+    history = version_history(keyed_changes(read_table(spark, shop, "txn_changes")))
+    for plan in _plan(history), _plan(RUNS["purchase_sessions"].function(spark, shop)):
+        assert "_carried" in plan and plan.count("Scan ") <= 2
 
 
 def test_every_run_tells_what_it_does():

@@ -85,7 +85,9 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float =
         .withColumn("salt", F.spark_partition_id() % _MERGING_TASKS)
         .groupBy("salt")
         .agg(F.count("*").alias("n_rows"), *sketches)
-        .selectExpr("sum(n_rows) AS n_rows", f"map({tops}) AS tops")
+        # Without a group, Spark would combine no sketches in an empty partition, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"map({tops}) AS tops"))
         .selectExpr("n_rows", "explode(tops) AS (column_name, top)")
         .selectExpr("n_rows", "column_name", "inline(top) AS (key_value, approx_rows)")
         .where(f"key_value IS NOT NULL AND approx_rows >= n_rows * {min_share}")
