@@ -1,7 +1,7 @@
 """The frame of the exact similarity joins: cells that overlap at their boundaries, tiles, and groups.
 
 A join supplies a `Splitter`, which deals the points of a cell to smaller cells so that any two close points
-still meet in one. Cells are split in the tasks, round after round, until each fits a task. A cell that won't
+still meet in one. Cells are split in the tasks, again and again, until each fits a task. A cell that won't
 shrink, such as a crowd of near copies, is cut into chunks instead, and every two chunks form a tile. So no task
 holds more than a set number of points, no close pair is lost, and no point is collected or broadcast.
 """
