@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.folders import Folder
-from tillbook.session import new_work_folder
+from tillbook.session import shared_folder
 
 # Inputs of up to this size may be a single row group, which one task would read alone.
 _SMALL_INPUT_BYTES = 16 << 20
@@ -36,9 +37,9 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as files:
                 for source in package.rglob("*.py"):
                     files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-            folder = Folder(spark, new_work_folder(spark, "code"))
-            folder.write_bytes("tillbook-code.zip", archive.getvalue())
-            spark.sparkContext.addPyFile(folder.uri("tillbook-code.zip"))
+            folder, name = Folder(spark, shared_folder(spark)), f"tillbook-code-{uuid.uuid4().hex[:12]}.zip"
+            folder.write_bytes(name, archive.getvalue())
+            spark.sparkContext.addPyFile(folder.uri(name))
         _supplied_contexts.add(spark.sparkContext)
 
 
