@@ -7,6 +7,8 @@ is later, so booking the same messages again, or old ones after new ones, change
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tillbook.operators.arrival import order_columns
 from tillbook.operators.totals import LEVELS, Level, add_balances, net_sales, open_balances
 from tillbook.operators.versions import SALE_COLUMNS, as_sales, superseding
 from tillbook.schemas import TRANSACTION_COLUMNS, TRANSACTION_DDL, VERSION_DDL
-from tillbook.session import cached
+from tillbook.session import cached_on_first_use, side_by_side
 from tillbook.sinks.warehouse import Table, Warehouse, Write
 
 TRANSACTIONS = Table(
@@ -121,11 +123,16 @@ class Ledger:
     @contextmanager
     def booking(self, versions: DataFrame, held: DataFrame) -> Iterator[Booking]:
         """Work out the effect of `versions`, given the `HELD_COLUMNS` of the stored versions of their ids."""
+        priors = as_sales(held, "transaction_id", *order_columns(held))
         with (
-            cached(superseding(versions, as_sales(held, "transaction_id", *order_columns(held)))) as winners,
-            cached(net_sales(as_sales(versions), as_sales(winners, "prior"))) as net,
+            cached_on_first_use(superseding(versions, priors)) as winners,
+            cached_on_first_use(net_sales(as_sales(versions), as_sales(winners, "prior"))) as net,
         ):
-            yield Booking(
-                applied=winners.selectExpr(*versions.columns, "prior.amount AS replaced_amount"),
-                totals={level: add_balances(self.warehouse.read(TOTALS[level]), net, level) for level in LEVELS},
-            )
+            # One job fills both caches, and meanwhile the three totals are planned.
+            steps = [net.count, *(partial(self._totals_after, net, level) for level in LEVELS)]
+            _, *totals = side_by_side(self.warehouse.spark, call, steps)
+            applied = winners.selectExpr(*versions.columns, "prior.amount AS replaced_amount")
+            yield Booking(applied, dict(zip(LEVELS, totals)))
+
+    def _totals_after(self, net: DataFrame, level: Level) -> DataFrame:
+        return add_balances(self.warehouse.read(TOTALS[level]), net, level)

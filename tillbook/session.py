@@ -77,21 +77,27 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def cached_and_counted(rows: DataFrame, counted: str = "true") -> Iterator[int]:
-    """Cache `rows` for the length of a block, and give the number of those that meet the condition `counted`.
-
-    Counting fills the cache, so that jobs which then run side by side don't each compute the rows. Lost partitions
-    come back from lineage.
-    """
+def cached_on_first_use(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block, once a job needs them. Lost partitions come back from lineage."""
     # Without this, a cached result keeps every shuffle partition, and a small one is written as many tiny files.
     with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
-        yield rows.where(counted).count()
+        yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached_and_counted(rows: DataFrame, counted: str = "true") -> Iterator[int]:
+    """Cache `rows` for the length of a block, and give the number of those that meet the condition `counted`.
+
+    Counting fills the cache, so that jobs which then run side by side don't each compute the rows.
+    """
+    with cached_on_first_use(rows):
+        yield rows.where(counted).count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block."""

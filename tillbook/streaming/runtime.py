@@ -7,8 +7,8 @@ with its writes, and a batch whose number is already there is skipped.
 import json
 import logging
 import threading
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager, suppress
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 # How often a job that runs continuously looks for new messages.
 DEFAULT_INTERVAL = "200 milliseconds"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -131,7 +132,8 @@ def start_job(
             elif n_rows:
                 own, held = mirror.split(rows, number, n_rows) if mirror else (rows, None)
                 batch = MicroBatch(job, query_id, number, last_number < 0, own, n_rows, warehouse, run, held, mirror)
-                _apply_in_arrival_order(batch, apply)
+                with _adaptive(rows.sparkSession, like=stream.sparkSession):
+                    _apply_in_arrival_order(batch, apply)
                 log.info("%s: applied batch %d of %d rows", job, number, n_rows)
 
     writer = (mirror.joined_to(stream) if mirror else stream).writeStream.outputMode("update").foreachBatch(on_batch)
@@ -151,6 +153,17 @@ def start_job(
     return query
 
 
+@contextmanager
+def _adaptive(spark: SparkSession, like: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stream with state. The jobs on its cached batch get it back."""
+    before = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, like.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, before)
+
+
 def _apply_in_arrival_order(batch: MicroBatch, apply: Callable[[MicroBatch], None]) -> None:
     if not is_partitioned(batch.rows):
         apply(batch)
