@@ -24,18 +24,19 @@ _BLOCKS_PER_STEP = 1024
 
 def encode(values: np.ndarray, percentile: float = 90.0) -> bytes:
     """Pack one or more unsigned 32-bit values. At most 100 - `percentile` percent of them become exceptions."""
-    blocks = np.pad(values.astype(np.uint32, copy=False), (0, -len(values) % BLOCK), "edge").reshape(-1, BLOCK)
-    rank = int(np.clip(np.ceil(BLOCK * percentile / 100), 1, BLOCK)) - 1
-    steps = [_encode_blocks(blocks[at : at + _BLOCKS_PER_STEP], rank) for at in range(0, len(blocks), _BLOCKS_PER_STEP)]
-    minimums, widths, n_exceptions, planes, positions, high_bits = map(np.concatenate, zip(*steps))
-    index = np.zeros((len(blocks) + 1, 3), "<u4")
-    index[:-1, 0], index[1:, 1], index[1:, 2] = minimums, np.cumsum(widths), np.cumsum(n_exceptions)
-    high_bytes = np.min_scalar_type(high_bits.max(initial=0)).itemsize
-    sections = (index, planes, positions, high_bits.astype(f"<u{high_bytes}"))
-    return b"".join([_HEADER.pack(len(values), high_bytes), *(section.tobytes() for section in sections)])
-
-
-def _encode_blocks(blocks: np.ndarray, rank: int) -> tuple[np.ndarray, ...]:
+    rank, step = int(np.clip(np.ceil(BLOCK * percentile / 100), 1, BLOCK)) - 1, _BLOCKS_PER_STEP * BLOCK
+    steps = (_encode_blocks(values[at : at + step], rank) for at in range(0, len(values), step))
+    minimums, widths, n_exceptions, planes, positions, high_bits = zip(*steps)
+    index = np.zeros((1 + sum(map(len, minimums)), 3), "<u4")
+    index[:-1, 0] = np.concatenate(minimums)
+    index[1:, 1], index[1:, 2] = np.concatenate(widths).cumsum(), np.concatenate(n_exceptions).cumsum()
+    high_bytes = np.min_scalar_type(max(bits.max(initial=0) for bits in high_bits)).itemsize
+    narrowed = (bits.astype(f"<u{high_bytes}") for bits in high_bits)
+    return b"".join([_HEADER.pack(len(values), high_bytes), index, *planes, *positions, *narrowed])
+
+
+def _encode_blocks(values: np.ndarray, rank: int) -> tuple[np.ndarray, ...]:
+    blocks = np.pad(values.astype(np.uint32), (0, -len(values) % BLOCK), "edge").reshape(-1, BLOCK)
     minimums = blocks.min(axis=1)
     differences = blocks - minimums[:, None]
     widths = np.frexp(np.sort(differences, axis=1)[:, rank])[1].astype(np.uint32)

@@ -113,15 +113,24 @@ def _encoded_files(
         waiting.append((documents, np.insert(ids, ends, end_id)))
         n_ids += len(ids) + len(piece)
         if n_ids >= file_ids:
-            full, waiting, n_ids = tuple(map(np.concatenate, zip(*waiting))), [], 0
-            yield full
+            n_ids = 0
+            yield _drain(waiting)
     if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+        yield _drain(waiting)
+
+
+def _drain(waiting: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Join the pieces of a file, and give back their memory before it is packed."""
+    pa.default_memory_pool().release_unused()
+    documents, ids = map(np.concatenate, zip(*waiting))
+    waiting.clear()
+    return documents, ids
 
 
 def _file_content(documents: np.ndarray, ids: np.ndarray, percentile: float) -> bytes:
-    body = documents.tobytes() + pfor.encode(ids, percentile)
-    return _HEADER.pack(_MAGIC, len(ids), len(documents), zlib.crc32(body)) + body
+    table, packed = documents.tobytes(), pfor.encode(ids, percentile)
+    checksum = zlib.crc32(packed, zlib.crc32(table))
+    return b"".join([_HEADER.pack(_MAGIC, len(ids), len(documents), checksum), table, packed])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

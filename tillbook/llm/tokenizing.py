@@ -47,7 +47,7 @@ class WordEncoder(TextEncoder):
     Each worker sends a word through the tokenizer once and remembers its ids, for about `max_words` words.
     """
 
-    batch_bytes = 8 << 20
+    batch_bytes = 3 << 20
 
     _PROBE = "It's  a probe,\tof 12 wörds\n( or so ) ... Done?! e.g. x:'s"
     # A rare digit, which such a tokenizer makes a token of its own.
