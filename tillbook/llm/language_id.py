@@ -182,7 +182,7 @@ def _fit_machines(sample: DataFrame, sides: Sequence[tuple[list[str], list[str]]
         "machine int, lang string, sign int",
     )
     examples = map_batches(sample, _make_examples, _EXAMPLES).join(F.broadcast(roles), "lang")
-    problems = examples.repartition(2 * len(sides), "machine")
+    problems = examples.repartitionById(len(sides), "machine")
     weights = np.zeros((_N_FEATURES, len(sides)), np.float32)
     for machine, fitted in map_groups(problems, ["machine"], partial(_fit, cost=cost), _WEIGHTS).collect():
         weights[:, machine] = np.frombuffer(fitted, np.float32)
