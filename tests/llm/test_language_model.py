@@ -110,7 +110,7 @@ def test_crowded_dishes_come_close_to_the_exact_law(discount, weight):
 
 
 def test_parcels_keep_values_and_types():
-    arrays = [np.array([-1, 2**40]), np.arange(300), np.array([0.1]), np.array([True]), np.zeros(0, np.uint64)]
+    arrays = [np.array([-1, 2**40]), np.arange(-1, 129), np.array([0.1]), np.array([True]), np.zeros(0, np.uint64)]
     opened = Parcel("any", 0, 0, pack(*arrays)).open()
     assert [(each.dtype, each.tolist()) for each in opened] == [(each.dtype, each.tolist()) for each in arrays]
 
@@ -126,7 +126,7 @@ def test_held_out_scores_agree_with_the_textbook_sampler_and_beat_unigrams(spark
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in held_out)
 
 
-def test_counts_of_odd_rows_and_a_hot_pair_match_brute_force_at_any_partitioning(spark):
+def test_counts_of_odd_rows_and_a_hot_pair_match_brute_force_on_any_route(spark):
     rows = [row[:2] for row in odd_documents()] + chained_texts(50) + [(1000 + n, "ha " * 900) for n in range(60)]
     docs, learn_from = documents(spark, rows), F.col("doc_id") % 7 != 0
     counts = Counter(token for doc_id, text in rows if doc_id is not None and doc_id % 7 for token in tokens(text))
@@ -142,7 +142,8 @@ def test_counts_of_odd_rows_and_a_hot_pair_match_brute_force_at_any_partitioning
     expected = sorted((by_hand(*row) for row in rows), key=lambda row: (repr(row[:5]), row[5]))
     for got, wanted in zip(sorted(found, key=lambda row: (repr(row[:5]), row[5])), expected, strict=True):
         assert got[:5] == wanted[:5] and got[5] == pytest.approx(wanted[5], rel=1e-9) and -math.inf < got[6] < 0
-    assert tuples(score_documents(docs.repartition(5), learn_from, SHORT_CHAIN, 30_000).select(*columns)) == found
+    through_relays = score_documents(docs.repartition(5), learn_from, SHORT_CHAIN, task_bytes=30_000, max_fan_out=1)
+    assert tuples(through_relays.select(*columns)) == found
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "never learned")]])

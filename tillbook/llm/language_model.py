@@ -13,7 +13,7 @@ nor the model is ever broadcast, and only four sums per sweep are collected.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.pair_grid import WORD_BIT, Grid, Pairs
+from tillbook.llm.pair_grid import WORD_BIT, Grid, Pairs, token_pairs
 from tillbook.llm.parcels import PARCELS, Inbox, Parcel, deliver, forward, pack
 from tillbook.llm.seating import draw_tables
 from tillbook.llm.tasks import map_batches, map_groups, pieces, run_bounds, spread, table_of
@@ -80,7 +80,11 @@ class _Totals(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, learn_from: Column, model: PitmanYor = PitmanYor(), task_bytes: int = 12 << 20
+    docs: DataFrame,
+    learn_from: Column,
+    model: PitmanYor = PitmanYor(),
+    task_bytes: int = 12 << 20,
+    max_fan_out: int = 1024,
 ) -> DataFrame:
     """Learn from the rows of `docs` (`doc_id`, `text`) for which `learn_from` is true, and score all rows.
 
@@ -93,18 +97,24 @@ def score_documents(
     rows give no rows. Other columns are ignored. Reruns agree at any partitioning.
 
     A task works on `task_bytes` of text at a time, or on one longer text, and needs about 20 times that in memory.
-    Raise it with the corpus, since the number of parcels is the square of their ratio.
+    With over `max_fan_out` times as much text in all, parcels go through relays, which changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn_from, F.lit(False)).alias("learn"), text_bytes())
     n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     grid = Grid(max(2, math.ceil(math.sqrt(n_bytes / task_bytes))))
-    steps, texts = _Steps(model, grid, task_bytes), spread(texts)
+    steps = _Steps(model, grid, task_bytes, has_relays=grid.n_blocks > max_fan_out)
+    # Sorted, so that a task which runs again cuts the same chunks.
+    texts = spread(texts).sortWithinPartitions(*texts.columns)
+
+    def relayed(relay: Callable[[Inbox], Iterator[Parcel]], parcels: DataFrame) -> DataFrame:
+        return deliver(relay, parcels) if steps.has_relays else parcels
 
     def keep(parcels: DataFrame) -> DataFrame:
         return cut_lineage(parcels.coalesce(4 * grid.n_blocks))
 
     with default_settings(docs.sparkSession, _EARLY_CLEANUP):
-        blocks = keep(deliver(steps.merge_counts, map_batches(texts, steps.count_pairs, PARCELS)))
+        counts = relayed(steps.relay_counts, map_batches(texts, steps.count_pairs, PARCELS))
+        blocks = keep(deliver(steps.merge_counts, counts))
         open_dishes = keep(forward(steps.find_open_dishes, blocks))
         owners = keep(deliver(steps.add_margins, forward(steps.send_margins, blocks)))
         totals, tallies, samples = _totals(owners), [], []
@@ -119,11 +129,10 @@ def score_documents(
     states = reduce(DataFrame.unionByName, (state for state, _ in samples))
     margins = deliver(steps.answer_blocks, owners.where("kind = 'routes'"), states.where("kind = 'sample'"))
     fitted = blocks.unionByName(margins).unionByName(states.where("kind = 'seating'"))
-    # Sorted, so that a task which runs again numbers its documents as before.
-    tokens = map_batches(texts.sortWithinPartitions(*texts.columns), steps.send_tokens, PARCELS)
+    tokens = relayed(steps.relay_tokens, map_batches(texts, steps.send_tokens, PARCELS))
     sliced = _slice_hot_blocks(blocks, fitted, tokens)
     sums = deliver(partial(steps.score_tokens, [totals for _, totals in samples]), sliced, keys=("to", "slice"))
-    scores = map_groups(sums, ["to"], _add_up_documents, _SCORES)
+    scores = map_groups(relayed(steps.relay_scores, sums), ["to"], _add_up_documents, _SCORES)
     return scores.selectExpr("*", f"{totals.tokens}L AS train_tokens", "pow(10, -score / n_tokens) AS perplexity")
 
 
@@ -148,21 +157,28 @@ class _Steps:
     model: PitmanYor
     grid: Grid
     chunk_bytes: int
+    has_relays: bool
 
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chunk to blocks: the counts of its training pairs, over the keys of all its pairs."""
-        for chunk in pieces(batches, self.chunk_bytes):
+        """Chunk to blocks: how often each pair is learned and, as a negative number, how often it is only scored."""
+        for address, chunk in self._chunks(batches):
             learn, parcels = chunk["learn"].to_numpy(zero_copy_only=False), []
-            for block, tokens in self.grid.deal(chunk["text"])[1]:
-                rows, columns = tokens.rows[learn[tokens.values]], tokens.columns[learn[tokens.values]]
-                bounds = run_bounds(rows, columns)
-                counts = Pairs(tokens.keys, rows[bounds[:-1]], columns[bounds[:-1]], np.diff(bounds).astype(np.int32))
-                parcels.append(Parcel("counts", block, 0, counts.packed(), [len(tokens.values)]))
+            for to, tokens in self._first_stops(address, token_pairs(chunk["text"])[1]):
+                bounds = run_bounds(tokens.rows, tokens.columns)
+                learned = np.add.reduceat(learn[tokens.values], bounds[:-1], dtype=np.int32)
+                counts = np.stack([learned, learned - np.diff(bounds)], axis=1, dtype=np.int32).ravel()
+                firsts = np.repeat(bounds[:-1], 2)[counts != 0]
+                counted = Pairs(tokens.keys, tokens.rows[firsts], tokens.columns[firsts], counts[counts != 0])
+                parcels.append(Parcel("counts", to, address, counted.packed()))
             yield from table_of(parcels, PARCELS).to_batches()
 
+    def relay_counts(self, inbox: Inbox) -> Iterator[Parcel]:
+        for block, counts in self.grid.split(Pairs.joined([Pairs.of(parcel) for parcel in inbox["counts"]])):
+            yield Parcel("counts", block, inbox.address, counts.packed())
+
     def merge_counts(self, inbox: Inbox) -> Iterator[Parcel]:
-        dishes = Pairs.summed([Pairs.of(parcel) for parcel in inbox["counts"]])
-        yield Parcel("block", inbox.address, 0, dishes.packed(), [sum(parcel.totals[0] for parcel in inbox["counts"])])
+        counts = Pairs.joined([Pairs.of(parcel) for parcel in inbox["counts"]])
+        yield Parcel("block", inbox.address, 0, counts.summed().packed(), [np.abs(counts.values).sum()])
 
     def find_open_dishes(self, block: Parcel) -> Iterator[Parcel]:
         """The open dishes over only their own keys, for which the owners' numbers stand."""
@@ -239,19 +255,32 @@ class _Steps:
             yield Parcel("sums", askers[start], inbox.address, pack(*(each[places[start:stop]] for each in sums)))
 
     def send_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chunk to blocks: all its tokens. The list of its documents travels by way of any one block."""
-        for number, chunk in enumerate(pieces(batches, self.chunk_bytes)):
-            address = TaskContext.get().partitionId() << 32 | number
-            n_tokens, blocks = self.grid.deal(chunk["text"])
+        """Chunk to blocks: all its tokens."""
+        for address, chunk in self._chunks(batches):
+            n_tokens, tokens = token_pairs(chunk["text"])
             columns = chunk["doc_id"].fill_null(0), chunk["doc_id"].is_null(), chunk["learn"]
             documents = pack(*(column.to_numpy(zero_copy_only=False) for column in columns), n_tokens)
-            parcels = [Parcel("tokens", block, address, tokens.packed()) for block, tokens in blocks]
-            parcels.append(Parcel("documents", hash((address, 0)) % self.grid.n_blocks, address, documents))
-            yield from table_of(parcels, PARCELS).to_batches()
+            parcels = [Parcel("tokens", to, address, part.packed()) for to, part in self._first_stops(address, tokens)]
+            yield from table_of([*parcels, self._note_to_self("documents", address, documents)], PARCELS).to_batches()
+
+    def relay_tokens(self, inbox: Inbox) -> Iterator[Parcel]:
+        """Relay to blocks: the tokens of many chunks, as if it were one chunk with all their documents."""
+        yield from inbox["documents"]
+        parts, origins, n_texts = [], [], 0
+        for parcel in inbox["tokens"]:
+            tokens = Pairs.of(parcel)
+            texts, places = np.unique(tokens.values, return_inverse=True)
+            parts.append(tokens._replace(values=n_texts + places))
+            origins.append((np.full(len(texts), parcel.sender), texts))
+            n_texts += len(texts)
+        if parts:
+            yield self._note_to_self("origins", inbox.address, pack(*map(np.concatenate, zip(*origins))))
+            for block, tokens in self.grid.split(Pairs.joined(parts)):
+                yield Parcel("tokens", block, inbox.address, tokens.packed())
 
     def score_tokens(self, samples: Sequence[_Totals], inbox: Inbox) -> Iterator[Parcel]:
         """Block to chunks: the sums of each document over the tokens that lie in this block."""
-        yield from (parcel._replace(to=parcel.sender) for parcel in inbox["documents"])
+        yield from (parcel._replace(to=parcel.sender) for parcel in inbox["documents"] + inbox["origins"])
         if not inbox["tokens"]:
             return
         model, dishes = self.model, Pairs.of(inbox["block"][0])
@@ -272,10 +301,31 @@ class _Steps:
             backed_off = np.einsum("ts,ts->t", factors.take(tokens.rows, 0), factors.take(tokens.columns, 0))
             chances = seated[found] * (cells[found] == wanted) + backed_off / len(samples)
             figures = None, customers[tokens.columns] > 0, base[tokens.columns], _log10(chances)
-            n_tokens, n_known, *logs = (np.bincount(tokens.values, figure) for figure in figures)
-            texts = np.flatnonzero(n_tokens)
-            sums = (each[texts] for each in (n_tokens, n_known.astype(np.int64), *logs))
-            yield Parcel("scores", parcel.sender, inbox.address, pack(np.diff(texts, prepend=0), *sums))
+            sums = np.stack([np.bincount(tokens.values, figure) for figure in figures])
+            texts = np.flatnonzero(sums[0])
+            yield _scores_parcel(parcel.sender, inbox.address, texts, sums[:, texts])
+
+    def relay_scores(self, inbox: Inbox) -> Iterator[Parcel]:
+        """Relay to chunks: the sums that its blocks sent back, under each chunk's own numbers."""
+        yield from inbox["documents"]
+        if inbox["origins"]:
+            chunks, texts = inbox.joined("origins")
+            sums = _added_scores(inbox, len(texts))
+            for start, stop in pairwise(run_bounds(chunks)):
+                yield _scores_parcel(chunks[start], inbox.address, texts[start:stop], sums[:, start:stop])
+
+    def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        return enumerate(pieces(batches, self.chunk_bytes), TaskContext.get().partitionId() << 32)
+
+    def _first_stops(self, chunk: int, tokens: Pairs) -> Iterator[tuple[int, Pairs]]:
+        """A chunk's tokens by the block or the relay that they go to."""
+        for number, part in self.grid.split(tokens, by_diagonal=self.has_relays):
+            share = len(part.values) / len(tokens.values)
+            yield self.grid.relay(number, chunk, share) if self.has_relays else number, part
+
+    def _note_to_self(self, kind: str, sender: int, data: bytes) -> Parcel:
+        """A parcel that any one block sends back together with the scores."""
+        return Parcel(kind, hash((sender, 0)) % self.grid.n_blocks, sender, data)
 
     def _backoff_factors(
         self,
@@ -308,14 +358,23 @@ def _log10(chances: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(chances) / _LOG_STEP) * _LOG_STEP
 
 
-def _add_up_documents(rows: pa.Table) -> pa.Table:
-    inbox = Inbox(rows)
-    doc_ids, unnamed, learned, n_tokens = inbox.joined("documents")
-    sums = np.zeros((4, len(doc_ids)))
+def _scores_parcel(to: int, sender: int, texts: np.ndarray, sums: np.ndarray) -> Parcel:
+    """`sums` has a column per text: its tokens, its known tokens, and the two log probabilities."""
+    return Parcel("scores", to, sender, pack(np.diff(texts, prepend=0), *sums[:2].astype(np.int64), *sums[2:]))
+
+
+def _added_scores(inbox: Inbox, n_texts: int) -> np.ndarray:
+    sums = np.zeros((4, n_texts))
     for parcel in inbox["scores"]:
         gaps, *figures = parcel.open()
         sums[:, np.cumsum(gaps)] += figures
-    n_scored, n_known, base_score, score = sums
+    return sums
+
+
+def _add_up_documents(rows: pa.Table) -> pa.Table:
+    inbox = Inbox(rows)
+    doc_ids, unnamed, learned, n_tokens = inbox.joined("documents")
+    n_scored, n_known, base_score, score = _added_scores(inbox, len(doc_ids))
     if not np.array_equal(n_scored, n_tokens):
         raise RuntimeError("The documents changed while they were being scored")
     columns = [pa.array(doc_ids, mask=unnamed), learned, n_tokens, n_known.astype(np.int64), base_score, score]

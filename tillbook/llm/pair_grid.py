@@ -3,6 +3,9 @@
 The row of a pair is its context and the column is its word, so a frequent word is spread over a whole row or
 column of blocks. Contexts and words are known by 63-bit hashes, and the highest bit of a key marks a word. Sums
 over a row or a column are kept by *owners*, each of which has a range of the keys.
+
+A task has tokens for every block. In a large grid that would make a flood of tiny parcels, so there it sends one
+per *diagonal* instead, to a relay that gathers those of many tasks and deals them to the diagonal's blocks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,26 +38,30 @@ class Pairs(NamedTuple):
         return cls(keys, np.repeat(np.arange(len(row_lengths), dtype=np.int32), row_lengths), columns, values)
 
     @classmethod
-    def summed(cls, parts: Sequence["Pairs"]) -> "Pairs":
-        """All keys of the parts, and one entry for each pair whose values don't add up to 0."""
+    def joined(cls, parts: Sequence["Pairs"]) -> "Pairs":
+        """The entries of one part after the other, so not in order, over all their keys."""
         keys = np.sort(np.concatenate([part.keys for part in parts]))
         keys = keys[run_bounds(keys)[:-1]]
-        cells = np.concatenate([part.within(keys).cells() for part in parts])
+        return cls(keys, *map(np.concatenate, zip(*(part.within(keys)[1:] for part in parts))))
+
+    def summed(self) -> "Pairs":
+        """One entry, in order, for each pair that has positive values, with their sum."""
+        cells, values = self.cells()[self.values > 0], self.values[self.values > 0]
         order = cells.argsort(kind="stable")
         firsts = run_bounds(cells[order])[:-1]
-        sums = np.add.reduceat(np.concatenate([part.values for part in parts])[order], firsts, dtype=np.int64)
-        return cls(keys, *np.divmod(cells[order[firsts[sums > 0]]], len(keys)), sums[sums > 0])
+        sums = np.add.reduceat(values[order], firsts, dtype=np.int64)
+        return Pairs(self.keys, *np.divmod(cells[order[firsts]], len(self.keys)), sums)
 
     def packed(self) -> bytes:
         return pack(self.keys, np.bincount(self.rows), self.columns.astype(np.int32), self.values)
 
     def within(self, keys: np.ndarray) -> "Pairs":
         """The same entries over a larger set of keys."""
-        places = np.searchsorted(keys, self.keys)
+        places = np.searchsorted(keys, self.keys).astype(np.int32)
         return Pairs(keys, places[self.rows], places[self.columns], self.values)
 
     def cells(self) -> np.ndarray:
-        """One ascending number per entry."""
+        """One number per entry, which ascends with row and column."""
         return self.rows.astype(np.int64) * len(self.keys) + self.columns
 
     def margins(self, values: np.ndarray | None = None) -> np.ndarray:
@@ -78,28 +85,38 @@ class Grid:
     def owns_words(self, owner: int) -> bool:
         return owner >= self.n_blocks
 
-    def deal(self, texts: pa.Array) -> tuple[np.ndarray, Iterator[tuple[int, Pairs]]]:
-        """The number of tokens of each text, and for each block its tokens, whose values are their texts' indexes.
-
-        A text is its lower-cased words and an end. The end is also the context of a text's first token.
-        """
-        distinct, words, ends = split_words(texts, lower=True)
-        spellings = [*distinct.to_numpy(zero_copy_only=False), b"\n"]
-        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1
-        keys, ranks = np.unique(keys, return_inverse=True)
-        tokens = ranks.astype(np.int32)[np.insert(words, ends, len(distinct))]
-        n_tokens = np.diff(ends, prepend=0) + 1
-        return n_tokens, self._blocks(keys, tokens, np.repeat(np.arange(len(texts), dtype=np.int32), n_tokens))
-
-    def _blocks(self, keys: np.ndarray, words: np.ndarray, texts: np.ndarray) -> Iterator[tuple[int, Pairs]]:
-        lines, contexts = _ranges_of(keys, 2 * self.side), np.roll(words, 1)
-        order = ((lines[words] * len(keys) + contexts) * len(keys) + words).argsort()
-        contexts, words, texts = contexts[order], words[order], texts[order]
-        blocks = lines[contexts] * self.side + lines[words]
-        for start, stop in pairwise(run_bounds(blocks)):
-            (row_keys, rows), (column_keys, columns) = _renumbered(contexts[start:stop]), _renumbered(words[start:stop])
-            own_keys = np.concatenate([keys[row_keys], keys[column_keys] | WORD_BIT])
-            yield int(blocks[start]), Pairs(own_keys, rows, columns + len(row_keys), texts[start:stop])
+    def split(self, pairs: Pairs, by_diagonal: bool = False) -> Iterator[tuple[int, Pairs]]:
+        """Put entries in order, and give those of each block or diagonal over only their own keys."""
+        keys, rows, columns, values = pairs
+        lines = (_ranges_of(keys, 2 * self.side) % self.side).astype(np.int32)
+        diagonals = (lines[rows] + lines[columns]) % self.side
+        order = (diagonals * np.int64(len(keys) ** 2) + pairs.cells()).argsort()
+        rows, columns, values = rows[order], columns[order], values[order]
+        groups = diagonals[order] if by_diagonal else lines[rows] * self.side + lines[columns]
+        for start, stop in pairwise(run_bounds(groups)):
+            (contexts, own_rows), (words, own_columns) = _renumbered(rows[start:stop]), _renumbered(columns[start:stop])
+            own_keys = keys[np.concatenate([contexts, words])]
+            yield int(groups[start]), Pairs(own_keys, own_rows, own_columns + len(contexts), values[start:stop])
+
+    def relay(self, diagonal: int, sender: int, share: float) -> int:
+        """A negative address for a parcel with this `share` of its sender's entries. Larger ones get more relays."""
+        n_relays = self.side << int(share * self.side / 2).bit_length()
+        return -1 - abs(hash((diagonal, n_relays, hash((sender, diagonal)) % n_relays)) // 2)
+
+
+def token_pairs(texts: pa.Array) -> tuple[np.ndarray, Pairs]:
+    """The number of tokens of each text, and an entry per token, not in order, whose value is its text's index.
+
+    A text is its lower-cased words and an end. The end is also the context of a text's first token.
+    """
+    distinct, words, ends = split_words(texts, lower=True)
+    spellings = [*distinct.to_numpy(zero_copy_only=False), b"\n"]
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)) >> 1
+    keys, ranks = np.unique(keys, return_inverse=True)
+    tokens = ranks.astype(np.int32)[np.insert(words, ends, len(distinct))]
+    n_tokens = np.diff(ends, prepend=0) + 1
+    indexes = np.repeat(np.arange(len(texts), dtype=np.int32), n_tokens)
+    return n_tokens, Pairs(np.concatenate([keys, keys | WORD_BIT]), np.roll(tokens, 1), tokens + len(keys), indexes)
 
 
 def _ranges_of(keys: np.ndarray, n_ranges: int) -> np.ndarray:
@@ -107,7 +124,9 @@ def _ranges_of(keys: np.ndarray, n_ranges: int) -> np.ndarray:
 
 
 def _renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers of a narrow range, and each number's index in them."""
+    """The distinct numbers, and each number's index in them. Those of a narrow range needn't be sorted."""
     low = numbers.min()
+    if numbers.max() - low > 8 * len(numbers):
+        return np.unique(numbers, return_inverse=True)
     present = np.bincount(numbers - low) > 0
     return low + np.flatnonzero(present), (np.cumsum(present) - 1)[numbers - low]

@@ -44,8 +44,9 @@ def pack(*arrays: np.ndarray) -> bytes:
     parts = []
     for given in arrays:
         stored = np.ascontiguousarray(given)
-        if given.dtype.kind == "i" and given.min(initial=0) >= 0:
-            stored = given.astype(np.min_scalar_type(given.max(initial=0)))
+        if given.dtype.kind == "i":
+            low, high = int(given.min(initial=0)), int(given.max(initial=0))
+            stored = given.astype(np.min_scalar_type(min(low, -high - 1) if low else high))
         planes = stored.reshape(-1).view(np.uint8).reshape(-1, stored.itemsize).T.copy()
         # Each plane ends a block, and so gets a code of its own.
         stream = _codec()[0].compressobj(planes.size)
