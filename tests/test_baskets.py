@@ -59,3 +59,10 @@ def test_components_follow_chains_of_any_length(frame):
     nodes = frame([(node,) for group in groups for node in group], "node string")
     found = connected_components(nodes, frame(edges, "a string, b string"))
     assert_same_rows(tuples(found), [(node, min(group), len(group)) for group in groups for node in group])
+
+
+def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
+    """The chain takes over a dozen passes, and planning them must not get dearer from one to the next."""
+    nodes = spark.range(60_000).toDF("node")
+    edges = nodes.where("node % 30000 != 0").selectExpr("node AS a", "if(node < 30000, node - 1, 30000) AS b")
+    assert tuples(connected_components(nodes, edges).drop("node").distinct()) == [(0, 30_000), (30_000, 30_000)]

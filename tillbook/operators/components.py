@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import Lookup
-from tillbook.session import cut_lineage
+from tillbook.session import cut_lineage, written_out
+
+# A star keeps half its leaves under each new seed, but none under the same seed again.
+_PASSES_PER_SEED = 4
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -15,16 +18,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `edges` link nodes `a` and `b`. In each pass every node merges into the neighbour with the lowest
     hash, which shrinks the graph by a constant factor, so even a long chain takes few passes.
     """
-    links = cut_lineage(edges.selectExpr("a", "b").where("a != b"))
+    links = written_out(edges.selectExpr("a", "b").where("a != b"))
     members = nodes.selectExpr("node AS member", "node")
-    for seed in count():
+    for number in count():
         if links.isEmpty():
             break
-        leaders = Lookup(_leaders(links, seed), ["node"])
+        leaders = Lookup(_leaders(links, number // _PASSES_PER_SEED), ["node"])
         members = leaders.join_to(members, "left").selectExpr("member", "coalesce(leader, node) AS node")
         half_merged = leaders.join_to(links.selectExpr("a AS node", "b")).selectExpr("leader AS a", "b AS node")
         merged = leaders.join_to(half_merged).where("a != leader")
-        links = cut_lineage(merged.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b").distinct())
+        links = written_out(merged.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b").distinct())
 
     members = cut_lineage(members)
     components = members.groupBy("node").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))

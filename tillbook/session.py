@@ -63,6 +63,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as a Parquet table, for loops that join.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply those. After a dozen passes Spark would
+    spend minutes on numbers of millions of digits. A table has its true size.
+    """
+    folder = new_work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, use those of the `settings` that the session hasn't chosen itself."""
