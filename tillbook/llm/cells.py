@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.tasks import ship_package
 from tillbook.operators.components import connected_components
 from tillbook.operators.skew import Lookup
-from tillbook.session import cut_lineage
+from tillbook.session import cut_lineage, written_out
 
 # From some points of a cell, a sample of the cell and its size: the given points of each smaller cell in turn.
 Splitter = Callable[[pa.Table, pa.Table, int], Iterable[pa.Table]]
@@ -39,7 +39,7 @@ def cut_into_tiles(points: DataFrame, split: Splitter, tile_rows: int, sample_ro
     sized = Lookup(points.groupBy("cell").agg(F.count("*").alias("n_rows")), ["cell"]).join_to(points)
     shrinking = F.expr(f"coalesce(n_rows <= {_PROGRESS} * parent_rows, false)")
     while True:
-        points = cut_lineage(_split_cells(sized.select(*columns, "n_rows"), split, tile_rows, sample_rows))
+        points = written_out(_split_cells(sized.select(*columns, "n_rows"), split, tile_rows, sample_rows))
         sizes = points.groupBy("cell").agg(F.max("n_rows").alias("parent_rows"), F.count("*").alias("n_rows"))
         oversized = Lookup(sizes.where(F.col("n_rows") > tile_rows), ["cell"])
         sized = oversized.join_to(points.drop("n_rows"), "left")
