@@ -124,21 +124,22 @@ def _split_by_pivots(
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Each vector with links that this tile is the first to see: how many, and one vector of its group."""
-    tile = tile.sort_by("chunk")
+    tile = tile.sort_by([("chunk", "ascending"), ("earlier", "ascending")])
     vectors, copies, chunks = _scaled_vectors(tile), tile["copies"].to_numpy(), tile["chunk"].to_numpy()
     units = _unit(vectors)
     earlier = np.frombuffer(b"".join(tile["earlier"].to_pylist()), np.uint64).reshape(len(tile), -1)
-    left_end = np.searchsorted(chunks, tile["low_chunk"][0].as_py(), "right")
-    right_start = np.searchsorted(chunks, tile["high_chunk"][0].as_py())
+    lefts, rights = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("low_chunk", "high_chunk"))
 
     forest, n_links = Forest(len(tile)), np.zeros(len(tile), np.int64)
     step = max(1, _PAIRS_PER_STEP // len(tile))
-    for top in range(0, left_end, step):
-        start = max(top, right_start)
-        cosines = units[top : min(top + step, left_end)] @ units[start:].T
-        left, right = np.nonzero(cosines >= min_cosine - _SLACK)
-        doubtful = np.flatnonzero(cosines[left, right] < min_cosine + _SLACK)
-        left, right = left + top, right + start
+    for rows in (lefts[at : at + step] for at in range(0, len(lefts), step)):
+        # A crowd lies in several cells, and this spares all but the first from comparing it.
+        met_before = (earlier[rights] & np.bitwise_and.reduce(earlier[rows])).any(axis=1)
+        columns = rights[(rights > rows[0]) & ~met_before]
+        cosines = (units[rows] @ units.take(columns, axis=0).T).ravel()
+        near = np.flatnonzero(cosines >= min_cosine - _SLACK)
+        doubtful = np.flatnonzero(cosines[near] < min_cosine + _SLACK)
+        left, right = rows[near // len(columns)], columns[near % len(columns)]
         counts = left < right
         for pairs in np.array_split(doubtful, 1 + len(doubtful) // len(tile)):
             counts[pairs] &= _cosines(vectors[left[pairs]], vectors[right[pairs]]) >= min_cosine
