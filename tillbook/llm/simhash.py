@@ -6,7 +6,7 @@ over its shard. Texts are never shuffled for this.
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -114,8 +114,10 @@ def _search(nodes: DataFrame, max_distance: int, shard_rows: int, spanning: bool
         return map(rows.take, tree_of(rows).shards(_bits(rows), _bits(sample), min(0.75, 0.6 * shard_rows / n_rows)))
 
     def search(shard: pa.Table) -> pa.Table:
-        points = _bits(shard)
-        pairs = tree_of(shard).close_pairs(points)
+        shard = shard.sort_by("chunk")
+        points, low, high = _bits(shard), shard["low_chunk"][0].as_py(), shard["high_chunk"][0].as_py()
+        n_left = None if low == high else shard["chunk"].to_numpy().searchsorted(high)
+        pairs = chain([np.zeros((2, 0), np.int64)], tree_of(shard).close_pairs(points, n_left))
         if spanning:
             forest = Forest(len(points))
             for left, right in pairs:

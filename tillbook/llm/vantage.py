@@ -58,20 +58,25 @@ class Tree:
             else:
                 yield members
 
-    def close_pairs(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the indexes of close pairs. A pair within a shell comes more than once."""
+    def close_pairs(self, points: np.ndarray, n_left: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the indexes of close pairs, the lower first. A pair within a shell comes more than once.
+
+        With `n_left`, only pairs between so many first points and the others are wanted.
+        """
         waiting = [np.arange(len(points))]
         while waiting:
             members = waiting.pop()
-            leaf = points[members]
-            if len(leaf) > _LEAF_POINTS and (node := self._best_node(leaf)):
-                waiting += [members[taken] for taken in node.branches(leaf)]
+            if len(members) > _LEAF_POINTS and (node := self._best_node(points[members])):
+                waiting += [members[taken] for taken in node.branches(points[members])]
                 continue
-            step = max(1, _PAIRS_PER_STEP // len(leaf))
-            for at in range(0, len(leaf), step):
-                close = np.bitwise_count(leaf[at : at + step, None] ^ leaf[at:]) <= self.max_distance
-                left, right = np.divmod(np.flatnonzero(close), close.shape[1])
-                yield members[at + left[left < right]], members[at + right[left < right]]
+            lefts, rights = (members, members) if n_left is None else np.split(members, [members.searchsorted(n_left)])
+            others, step = points[rights], 1 + _PAIRS_PER_STEP // (1 + len(rights))
+            for rows in (lefts[at : at + step] for at in range(0, len(lefts), step)):
+                first = rights.searchsorted(rows[0])
+                close = np.flatnonzero(np.bitwise_count(points[rows, None] ^ others[first:]) <= self.max_distance)
+                row, column = np.divmod(close, len(rights) - first)
+                left, right = rows[row], rights[first + column]
+                yield left[left < right], right[left < right]
 
     def _best_node(self, points: np.ndarray) -> Node | None:
         """The vantage point and radius that leave the fewest pairs to compare; None if none saves any."""
