@@ -29,15 +29,19 @@ def scattered_vectors(dimensions: int) -> list[tuple]:
     return list(zip(rng.permutation(len(vectors)).tolist(), vectors.astype(np.float32).tolist(), labels))
 
 
+def _check(spark, folder, dimensions, cell_rows, min_cosine, kind):
+    spark.conf.set(BROADCAST_BYTES_SETTING, -1 if dimensions == 8 else 1 << 20)
+    rows = scattered_vectors(dimensions)
+    found = embedding_groups(documents(spark, rows, VECTOR_DDL.replace("double", kind)), min_cosine, cell_rows)
+    assert_same_rows(tuples(found), groups_by_hand(rows, min_cosine))
+
+
 @pytest.mark.parametrize(
     "dimensions, cell_rows, min_cosine, kind",
     [(64, 8192, 0.98, "float"), (64, 200, 0.98, "double"), (4, 150, 0.98, "float"), (8, 300, 0.7, "double")],
 )
-def test_links_and_groups_match_brute_force(spark, setting, dimensions, cell_rows, min_cosine, kind):
-    setting(BROADCAST_BYTES_SETTING, -1 if dimensions == 8 else 1 << 20)
-    rows = scattered_vectors(dimensions)
-    found = embedding_groups(documents(spark, rows, VECTOR_DDL.replace("double", kind)), min_cosine, cell_rows)
-    assert_same_rows(tuples(found), groups_by_hand(rows, min_cosine))
+def test_links_and_groups_match_brute_force(all_cases_at_once, dimensions, cell_rows, min_cosine, kind):
+    all_cases_at_once(_check)
 
 
 def test_odd_vectors_have_their_stated_results(spark):

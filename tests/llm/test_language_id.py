@@ -65,7 +65,8 @@ def test_odd_rows_each_get_a_row_and_only_those_without_letters_are_undetermined
 
 def test_texts_in_no_known_language_are_rejected_and_mixed_ones_kept(spark, identifier):
     rng = random.Random(3)
-    texts = [prose(rng, 40), f"{prose(rng, 40)} {prose(rng, 40, 'fr')}", "これは作り物の文章です", "12 !", None]
+    texts = [prose(rng, 40), f"{prose(rng, 40)} {prose(rng, 40, 'fr')}"]
+    texts += ["これは作り物の文章です", "12 !", None]
     docs = documents(spark, list(enumerate(texts)))
     assert tuples(keep_identified(docs, identifier)) == tuples(docs)[:2]
     assert keep_identified(docs, identifier, languages=["de"]).isEmpty()

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
@@ -14,7 +15,7 @@ from tests.comparing import assert_same_rows, dicts, tuples
 from tests.llm.corpora import documents
 from tests.shops import sample_shop
 from tillbook.llm import queries
-from tillbook.llm.__main__ import main
+from tillbook.llm.__main__ import RUNS, main
 
 # The notices that occur in the sample documents.
 NOTICES = {
@@ -35,9 +36,12 @@ def docs():
     return {row["doc_id"]: row for row in table("documents")}
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def result(spark):
-    return lambda query: query(spark, sample_shop("sf0.01"))
+    """The result of a run on the sample. All are started side by side, since each mostly waits for Spark to plan."""
+    with ThreadPoolExecutor(5) as pool:
+        started = {run: pool.submit(run, spark.newSession(), sample_shop("sf0.01")) for run in RUNS.values()}
+        yield lambda run: started[run].result()
 
 
 def in_fold_zero(doc_id: int, n_folds: int) -> bool:
