@@ -111,8 +111,8 @@ def _with_typed_values(rows: DataFrame, wire: WireFormat) -> DataFrame:
 def _reading(wire: WireFormat) -> str:
     """SQL for a struct of the twelve typed values, `total_absent` and `reject_reason`."""
     values = ", ".join(f"_{column} AS {column}" for column in TRANSACTION_COLUMNS)
-    verdict = f"{_is_absent(wire, 'total_amount')} AS total_absent, {_reject_reason(wire)} AS reject_reason"
-    return f"struct({values}, {verdict})"
+    outcome = f"{_is_absent(wire, 'total_amount')} AS total_absent, {_reject_reason(wire)} AS reject_reason"
+    return f"struct({values}, {outcome})"
 
 
 def _text(wire: WireFormat, column: str) -> str:
