@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillbook.llm.tasks import map_batches, pieces, ranges, run_bounds, spread, table_of
+from tillbook.llm.tasks import map_batches, pieces, prefer_small_batches, ranges, run_bounds, spread, table_of
 from tillbook.llm.texts import END_OF_TEXT, FoldedTexts, decoded, gram_hashes, keyed_rows, text_bytes
 from tillbook.operators.skew import Lookup
 
@@ -93,6 +93,7 @@ def find_leaks(
     rows. Other columns are ignored. A benchmark of over `block_bytes` is searched for block by block, and each part
     of an item of over `MAX_ITEM_CHARS` counts as an item.
     """
+    prefer_small_batches(docs.sparkSession)
     step = MAX_ITEM_CHARS - 16 * matching.passage_chars
     offset = F.expr(f"explode(sequence(0, greatest(length(text) - {MAX_ITEM_CHARS - step + 1}, 0), {step})) AS offset")
     parts = benchmark.select("item_id", "text").distinct().select("*", offset)

@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillbook.llm.tasks import map_batches, map_groups, pieces, ship_package, spread, table_of
+from tillbook.llm.tasks import map_batches, map_groups, pieces, prefer_small_batches, ship_package, spread, table_of
 from tillbook.llm.texts import END_OF_TEXT, SPACE, FoldedTexts, decoded, extend_hashes, text_bytes
 from tillbook.operators.ranking import top_per_group
 
@@ -94,6 +95,7 @@ class LanguageIdentifier:
     def prediction(self, spark: SparkSession, text: str = "text") -> Column:
         """A struct of `lang_pred`, `family` and `score` for a text column."""
         ship_package(spark)
+        prefer_small_batches(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf(from_arrow_type(_PREDICTION))
@@ -172,6 +174,7 @@ def _sample(rows: DataFrame, counts: Mapping[str, int], sample_rows: int) -> Dat
 
 def _fit_machines(sample: DataFrame, sides: Sequence[tuple[list[str], list[str]]], cost: float) -> np.ndarray:
     """A column of weights for each machine, given by the languages on its positive and on its negative side."""
+    prefer_small_batches(sample.sparkSession)
     roles = sample.sparkSession.createDataFrame(
         [
             (machine, language, sign)
@@ -219,10 +222,12 @@ def _make_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _fit(problem: pa.Table, cost: float) -> pa.Table:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., ICML 2008). Both sides weigh the same."""
-    problem = problem.sort_by([(name, "ascending") for name in ("draw", "lang", "excerpt")])
-    features = [np.frombuffer(each, np.uint16) for each in problem["features"].to_pylist()]
-    values = [np.frombuffer(each, np.float32) for each in problem["values"].to_pylist()]
-    signs = problem["sign"].to_pylist()
+    order = pc.sort_indices(problem, [(name, "ascending") for name in ("draw", "lang", "excerpt")]).to_pylist()
+    features, values = (
+        [np.frombuffer(column[at].as_buffer(), kind) for at in order]
+        for column, kind in ((problem["features"], np.uint16), (problem["values"], np.float32))
+    )
+    signs = problem["sign"].take(order).to_pylist()
     limits = {sign: cost * len(signs) / (2 * signs.count(sign)) for sign in set(signs)}
     weights, duals, rng = np.zeros(_N_FEATURES, np.float32), [0.0] * len(signs), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):

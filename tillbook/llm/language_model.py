@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.pair_grid import WORD_BIT, Grid, Pairs, token_pairs
 from tillbook.llm.parcels import PARCELS, Inbox, Parcel, deliver, forward, pack
 from tillbook.llm.seating import draw_tables
-from tillbook.llm.tasks import map_batches, map_groups, pieces, run_bounds, spread, table_of
+from tillbook.llm.tasks import gathered, map_batches, map_groups, pieces, run_bounds, spread, table_of
 from tillbook.llm.texts import text_bytes
 from tillbook.operators.skew import Lookup
 from tillbook.session import cut_lineage, default_settings
@@ -315,7 +315,8 @@ class _Steps:
                 yield _scores_parcel(chunks[start], inbox.address, texts[start:stop], sums[:, start:stop])
 
     def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        return enumerate(pieces(batches, self.chunk_bytes), TaskContext.get().partitionId() << 32)
+        chunks = pieces(gathered(batches, self.chunk_bytes * 3 // 4), self.chunk_bytes)
+        return enumerate(chunks, TaskContext.get().partitionId() << 32)
 
     def _first_stops(self, chunk: int, tokens: Pairs) -> Iterator[tuple[int, Pairs]]:
         """A chunk's tokens by the block or the relay that they go to."""

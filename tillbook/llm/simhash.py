@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.cells import TILE, Forest, cut_into_tiles, name_groups
-from tillbook.llm.tasks import map_groups, ship_package, spread
+from tillbook.llm.tasks import map_groups, prefer_small_batches, ship_package, spread
 from tillbook.llm.texts import keyed_rows, text_bytes
 from tillbook.llm.vantage import Tree, trees_for
 from tillbook.operators.skew import Lookup
@@ -90,6 +90,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_rows:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
     ship_package(docs.sparkSession)
+    prefer_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:

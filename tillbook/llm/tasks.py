@@ -21,6 +21,7 @@ from tillbook.session import shared_folder
 # Inputs of up to this size may be a single row group, which one task would read alone.
 _SMALL_INPUT_BYTES = 16 << 20
 _MIN_TASK_BYTES = 256 << 10
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -43,6 +44,15 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have it send rows to Python in batches of 2 MB from now on.
+
+    Spark's default lets a batch of texts reach 64 MB, and the JVM and the worker each keep several copies of it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 << 20))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores. Larger inputs keep their partitions and aren't shuffled."""
     n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -77,6 +87,18 @@ def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
             yield batch.slice(start, stop - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined until they have `min_bytes`."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(each.nbytes for each in waiting) >= min_bytes:
+            joined, waiting = pa.concat_batches(waiting) if len(waiting) > 1 else batch, []
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins, and then where the last one ends."""
     begins = np.zeros(len(columns[0]) + 1, bool)

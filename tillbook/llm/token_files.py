@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import pfor
 from tillbook.llm.files import read_files, write_files
-from tillbook.llm.tasks import map_batches, pieces, run_bounds
+from tillbook.llm.tasks import map_batches, pieces, prefer_small_batches, run_bounds
 from tillbook.llm.texts import text_bytes
 from tillbook.llm.tokenizing import TextEncoder
 from tillbook.operators.ordered import OrderedGroups, RunningSum
@@ -49,6 +49,7 @@ def write_tokens(
     Other columns are ignored.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
     order = [F.col("doc_id"), F.xxhash64("text")]
     shared_encoder = spark.sparkContext.broadcast(encoder)
@@ -110,8 +111,9 @@ def _encoded_files(
         documents["doc_id"] = piece["doc_id"].fill_null(0).to_numpy()
         documents["has_id"] = piece["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         documents["end"] = n_ids + ends + np.arange(1, len(piece) + 1)
-        waiting.append((documents, np.insert(ids, ends, end_id)))
-        n_ids += len(ids) + len(piece)
+        ids = np.insert(ids, ends, end_id)
+        waiting.append((documents, ids.astype(np.min_scalar_type(ids.max()))))
+        n_ids += len(ids)
         if n_ids >= file_ids:
             n_ids = 0
             yield _drain(waiting)
