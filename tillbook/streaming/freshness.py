@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -25,6 +26,7 @@ READINGS = Table(
 )
 
 _POSITION = "position"
+_LAST_EVENTS_SECONDS = 30
 
 
 class Reading(NamedTuple):
@@ -57,6 +59,7 @@ class _Events(StreamingQueryListener):
     def __init__(self, run_id: str):
         self._run_id = run_id
         self.queue: SimpleQueue[StreamingQueryProgress | None] = SimpleQueue()
+        self.ended = threading.Event()
 
     def onQueryProgress(self, event):
         if str(event.progress.runId) == self._run_id:
@@ -70,7 +73,8 @@ class _Events(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        if str(event.runId) == self._run_id:
+            self.ended.set()
 
 
 def _log_stall(reading: Reading) -> None:
@@ -104,6 +108,8 @@ class FreshnessMonitor:
         self._stalled = False
         self._events = _Events(str(query.runId))
         warehouse.spark.streams.addListener(self._events)
+        if not query.isActive:
+            self._events.ended.set()
         self._before_listening = query.recentProgress
 
     def follow(self, poll_seconds: float = 10) -> None:
@@ -117,10 +123,10 @@ class FreshnessMonitor:
 
     def close(self) -> None:
         """Take the last readings and stop listening."""
+        if not self._query.isActive:
+            # Events travel on their own thread, and that of the end comes after those of all batches.
+            self._events.ended.wait(_LAST_EVENTS_SECONDS)
         self._warehouse.spark.streams.removeListener(self._events)
-        # Events travel on their own thread, so those of the last batches may not have come yet.
-        for progress in self._query.recentProgress:
-            self._events.queue.put(progress)
         self.poll()
 
     def poll(self) -> list[Reading]:
