@@ -5,6 +5,7 @@ family sets it against all others. Within the winning family, one machine per pa
 so each can attend to just what tells two close relatives apart.
 """
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -175,16 +176,13 @@ def _sample(rows: DataFrame, counts: Mapping[str, int], sample_rows: int) -> Dat
 def _fit_machines(sample: DataFrame, sides: Sequence[tuple[list[str], list[str]]], cost: float) -> np.ndarray:
     """A column of weights for each machine, given by the languages on its positive and on its negative side."""
     prefer_small_batches(sample.sparkSession)
-    roles = sample.sparkSession.createDataFrame(
-        [
-            (machine, language, sign)
-            for machine, pair in enumerate(sides)
-            for languages, sign in zip(pair, (1, -1))
-            for language in languages
-        ],
-        "machine int, lang string, sign int",
-    )
-    examples = map_batches(sample, _make_examples, _EXAMPLES).join(F.broadcast(roles), "lang")
+    roles: dict[str, list[dict]] = {}
+    for machine, pair in enumerate(sides):
+        for languages, sign in zip(pair, (1, -1)):
+            for language in languages:
+                roles.setdefault(language, []).append({"machine": machine, "sign": sign})
+    roles_of = F.from_json(F.lit(json.dumps(roles)), "map<string, array<struct<machine: int, sign: int>>>")
+    examples = map_batches(sample, _make_examples, _EXAMPLES).select("*", F.inline(roles_of[F.col("lang")]))
     problems = examples.repartitionById(len(sides), "machine")
     weights = np.zeros((_N_FEATURES, len(sides)), np.float32)
     for machine, fitted in map_groups(problems, ["machine"], partial(_fit, cost=cost), _WEIGHTS).collect():
