@@ -44,6 +44,17 @@ def test_links_and_groups_match_brute_force(all_cases_at_once, dimensions, cell_
     all_cases_at_once(_check)
 
 
+def test_crowds_with_a_tight_core_and_a_loose_fringe_match_brute_force(spark):
+    rng = np.random.default_rng(0)
+    centre = rng.normal(size=32)
+    centres = np.repeat([centre, centre + 0.25 * rng.normal(size=32), centre], [700, 300, 100], axis=0)
+    vectors = centres + rng.choice([0.02, 0.05, 0.1, 0.2], (len(centres), 1)) * rng.normal(size=centres.shape)
+    rows = list(zip(range(1100), vectors.tolist(), [0] * 1000 + [1] * 100))
+    rows += [(2000 + vec_id, *rest) for vec_id, *rest in rows[::9]]
+    found = embedding_groups(documents(spark, rows, VECTOR_DDL), cell_rows=200)
+    assert_same_rows(tuples(found), groups_by_hand(rows, 0.98))
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + place, vector, 1) for place, vector in enumerate(unusable * 2)]

@@ -4,10 +4,14 @@ A join supplies a `Splitter`, which deals the points of a cell to smaller cells
 still meet in one. Cells are split in the tasks, again and again, until each fits a task. A cell that won't
 shrink, such as a crowd of near copies, is cut into chunks instead, and every two chunks form a tile. So no task
 holds more than a set number of points, no close pair is lost, and no point is collected or broadcast.
+
+A join may also know that the points of a clique are all close to one another. A cell's largest clique then gets
+chunks of its own, which meet only those of the other points. Its tiles grow with its size, not with the square.
 """
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,29 +32,50 @@ TILE = ("cell", "low_chunk", "high_chunk")
 _PROGRESS = 0.75
 
 
-def cut_into_tiles(points: DataFrame, split: Splitter, tile_rows: int, sample_rows: int) -> DataFrame:
+def cut_into_tiles(
+    points: DataFrame, split: Splitter, tile_rows: int, sample_rows: int, first_split: Splitter | None = None
+) -> DataFrame:
     """The points of each `TILE`, about `tile_rows` at most, with the `chunk` that each belongs to.
 
     `points` have a string `cell` and a `node` that is unique within it. In a tile of two different chunks only
-    pairs across the chunks are new.
+    pairs across the chunks are new. `first_split` replaces `split` for the given cells, where it sees each point
+    once. It may fill in the points' `clique`, a long that is null until then. Points of one clique need not meet.
     """
     ship_package(points.sparkSession)
+    points = points.withColumn("clique", F.lit(None).cast("long"))
     columns, finished = points.columns, []
     sized = Lookup(points.groupBy("cell").agg(F.count("*").alias("n_rows")), ["cell"]).join_to(points)
     shrinking = F.expr(f"coalesce(n_rows <= {_PROGRESS} * parent_rows, false)")
-    while True:
-        points = written_out(_split_cells(sized.select(*columns, "n_rows"), split, tile_rows, sample_rows))
-        sizes = points.groupBy("cell").agg(F.max("n_rows").alias("parent_rows"), F.count("*").alias("n_rows"))
-        oversized = Lookup(sizes.where(F.col("n_rows") > tile_rows), ["cell"])
+    for splitter in chain([first_split or split], repeat(split)):
+        points = written_out(_split_cells(sized.select(*columns, "n_rows"), splitter, tile_rows, sample_rows))
+        oversized = Lookup(_cell_sizes(points).where(F.col("n_rows") > tile_rows), ["cell"])
         sized = oversized.join_to(points.drop("n_rows"), "left")
         finished.append(sized.where(~shrinking))
         if not oversized.n_rows or oversized.table.where(shrinking).isEmpty():
             break
         sized = sized.where(shrinking)
+    return _tiled(reduce(DataFrame.unionByName, finished), columns, tile_rows)
+
+
+def _cell_sizes(points: DataFrame) -> DataFrame:
+    """Each cell's size and that of its parent, and the `n_rows` and `clique` of its `core`: its largest clique."""
+    parts = points.groupBy("cell", "clique").agg(F.max("n_rows").alias("parent_rows"), F.count("*").alias("n_rows"))
+    return parts.groupBy("cell").agg(
+        F.max("parent_rows").alias("parent_rows"),
+        F.sum("n_rows").alias("n_rows"),
+        F.expr("max(struct(n_rows, clique)) FILTER (WHERE clique IS NOT NULL) AS core"),
+    )
+
 
-    n_chunks = f"coalesce(ceil(2 * n_rows / {tile_rows}), 1)"
-    chunked = reduce(DataFrame.unionByName, finished).selectExpr(
-        *columns, f"pmod(xxhash64(node), {n_chunks}) AS chunk", f"explode(sequence(0, {n_chunks} - 1)) AS other"
+def _tiled(points: DataFrame, columns: list[str], tile_rows: int) -> DataFrame:
+    """Copy each point to the tiles of its chunk. The chunks of a cell's core come last, and don't meet each other."""
+    n_outer = f"greatest(ceil(2 * (n_rows - coalesce(core.n_rows, 0)) / {tile_rows}), 1)"
+    n_inner = f"coalesce(ceil(2 * core.n_rows / {tile_rows}), 0)"
+    in_core = "clique = core.clique"
+    chunked = points.selectExpr(
+        *columns,
+        f"if({in_core}, {n_outer} + pmod(xxhash64(node), {n_inner}), pmod(xxhash64(node), {n_outer})) AS chunk",
+        f"explode(sequence(0, {n_outer} + if({in_core}, 0, {n_inner}) - 1)) AS other",
     )
     return chunked.selectExpr(*columns, "chunk", "least(chunk, other) low_chunk", "greatest(chunk, other) high_chunk")
 
@@ -96,6 +121,13 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
+    def link_where(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        """Link rows and columns where the matrix `linked` says so, by one new link of each at a time."""
+        while (linked := linked & (self.roots[rows, None] != self.roots[columns])).any():
+            for own, others, matrix in (rows, columns, linked), (columns, rows, linked.T):
+                has_link = matrix.any(axis=1)
+                self.link(own[has_link], others[matrix.argmax(axis=1)[has_link]])
+
 
 def name_groups(points: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `copies` and `component_id` of the points that have copies or links; the others stand alone.

@@ -5,6 +5,9 @@ Two linked vectors both lie within r/2 of their midpoint, so by the triangle ine
 midpoint is at most r further from either than its own. A vector is copied to each such cell, unless the bisector
 between the two pivots is more than r/2 away. Then the cells join independently, and a pair that meets in several
 counts in the first. Equal vectors are merged beforehand, and only counts and spanning links leave a task.
+
+No pivot parts a crowd of near copies, but the same inequality spares comparing them: vectors within half the
+threshold's angle of the crowd's centre all link. Such a clique is counted by a sum, and meets only other vectors.
 """
 
 import math
@@ -14,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,8 @@ _MAX_PIVOTS = 256
 _PIVOTS_PER_CELL_OF_ROWS = 16
 # Pivots are thinned out until their cells hold at most so many times the pairs of the cell that they split.
 _MAX_PAIR_GROWTH = 1.5
+# So many near copies in a label's sample, about 1 in 250 of its vectors, make a crowd.
+_MIN_CROWD_SAMPLE = 4
 # Rounding must never keep a vector out of a cell, so the bounds are this much wider.
 _SLACK = 1e-6
 _PAIRS_PER_STEP = 1 << 20
@@ -63,8 +69,15 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, cell_rows: in
     )
 
     split = partial(_split_by_pivots, radius=math.sqrt(2 - 2 * min_cosine) + _SLACK, cell_rows=cell_rows)
-    tiles = cut_into_tiles(points.drop("first_id").withColumn("earlier", F.lit(b"")), split, cell_rows, 4 * _MAX_PIVOTS)
-    links = cut_lineage(map_groups(tiles, TILE, partial(_join_tile, min_cosine=min_cosine), _LINKS))
+    tiles = cut_into_tiles(
+        points.drop("first_id").withColumn("earlier", F.lit(b"")),
+        split,
+        cell_rows,
+        sample_rows=4 * _MAX_PIVOTS,
+        first_split=lambda rows, sample, n_rows: split(_with_cliques(rows, sample, min_cosine), sample, n_rows),
+    )
+    compared = map_groups(tiles, TILE, partial(_join_tile, min_cosine=min_cosine), _LINKS)
+    links = cut_lineage(compared.unionByName(_clique_links(tiles)))
 
     groups = name_groups(points, links.where("node != root").selectExpr("node AS a", "root AS b").distinct())
     counted = groups.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -122,33 +135,66 @@ def _split_by_pivots(
         yield members.set_column(place, rows.field(place), pa.array(earlier, rows.field(place).type))
 
 
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
+    """The mean direction of each crowd of near copies in the sample, the largest first."""
+    near = sample @ sample.T >= min_cosine
+    sizes = near.sum(axis=1)
+    while sizes.max() >= _MIN_CROWD_SAMPLE:
+        crowd = np.flatnonzero(near[sizes.argmax()])
+        total = sample[crowd].sum(axis=0)
+        if length := np.linalg.norm(total):
+            yield total / length
+        sizes -= near[:, crowd].sum(axis=1)
+        near[:, crowd] = False
+
+
+def _with_cliques(rows: pa.Table, sample: pa.Table, min_cosine: float) -> pa.Table:
+    """The rows, where those within half the threshold's angle of a crowd's centre have its hash as `clique`."""
+    units, cliques = _unit(_scaled_vectors(rows)), np.full(len(rows), -1)
+    cell, half_angle_cosine = rows["cell"][0].as_py().encode(), math.sqrt((1 + min_cosine) / 2)
+    for centre in _crowd_centres(_unit(_scaled_vectors(sample)), min_cosine):
+        inside = (units @ centre >= half_angle_cosine + _SLACK) & (cliques < 0)
+        cliques[inside] = xxhash.xxh64_intdigest(cell + centre.tobytes()) >> 1
+    place = rows.column_names.index("clique")
+    return rows.set_column(place, rows.field(place), pa.array(cliques, mask=cliques < 0))
+
+
+def _clique_links(tiles: DataFrame) -> DataFrame:
+    """Each vector of a clique with its number of links in there, and the clique's first vector."""
+    members = tiles.where("clique IS NOT NULL").select("clique", "node", "copies").distinct()
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows"))
+    return Lookup(cliques, ["clique"]).join_to(members).selectExpr("node", "root", "n_rows - copies AS n_links")
+
+
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each vector with links that this tile is the first to see: how many, and one vector of its group."""
-    tile = tile.sort_by([("chunk", "ascending"), ("earlier", "ascending")])
+    """Each vector with links beyond its clique that this tile is the first to see: how many, and one of its group."""
+    tile = tile.sort_by([(name, "ascending") for name in ("chunk", "clique", "earlier")])
     vectors, copies, chunks = _scaled_vectors(tile), tile["copies"].to_numpy(), tile["chunk"].to_numpy()
     units = _unit(vectors)
+    cliques = pc.coalesce(tile["clique"], pa.array(-1 - np.arange(len(tile)))).to_numpy()
     earlier = np.frombuffer(b"".join(tile["earlier"].to_pylist()), np.uint64).reshape(len(tile), -1)
     lefts, rights = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("low_chunk", "high_chunk"))
 
     forest, n_links = Forest(len(tile)), np.zeros(len(tile), np.int64)
     step = max(1, _PAIRS_PER_STEP // len(tile))
     for rows in (lefts[at : at + step] for at in range(0, len(lefts), step)):
-        # A crowd lies in several cells, and this spares all but the first from comparing it.
-        met_before = (earlier[rights] & np.bitwise_and.reduce(earlier[rows])).any(axis=1)
-        columns = rights[(rights > rows[0]) & ~met_before]
-        cosines = (units[rows] @ units.take(columns, axis=0).T).ravel()
-        near = np.flatnonzero(cosines >= min_cosine - _SLACK)
-        doubtful = np.flatnonzero(cosines[near] < min_cosine + _SLACK)
-        left, right = rows[near // len(columns)], columns[near % len(columns)]
-        counts = left < right
-        for pairs in np.array_split(doubtful, 1 + len(doubtful) // len(tile)):
-            counts[pairs] &= _cosines(vectors[left[pairs]], vectors[right[pairs]]) >= min_cosine
+        # A vector is left out if all these rows have met it in an earlier cell, or all are in its clique.
+        known = (earlier[rights] & np.bitwise_and.reduce(earlier[rows])).any(axis=1)
+        known |= (cliques[rights] == cliques[rows[0]]) & (cliques[rights] == cliques[rows[-1]])
+        columns = rights[(rights > rows[0]) & ~known]
+        cosines = units[rows] @ units.take(columns, axis=0).T
+        new = (cosines >= min_cosine - _SLACK) & (rows[:, None] < columns)
+        near = new.any(axis=0)
+        columns, cosines, new = columns[near], cosines.compress(near, axis=1), new.compress(near, axis=1)
+        new &= cliques[rows, None] != cliques[columns]
         for cells in earlier.T:
-            counts &= cells[left] & cells[right] == 0
-        left, right = left[counts], right[counts]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        forest.link(left, right)
+            new &= cells[rows, None] & cells[columns] == 0
+        doubtful = np.argwhere(new & (cosines < min_cosine + _SLACK))
+        for row, column in np.array_split(doubtful.T, 1 + len(doubtful) // len(tile), axis=1):
+            new[row, column] = _cosines(vectors[rows[row]], vectors[columns[column]]) >= min_cosine
+        n_links[rows] += np.einsum("ij,j->i", new, copies[columns])
+        n_links[columns] += np.einsum("ij,i->j", new, copies[rows])
+        forest.link_where(rows, columns, new)
 
     linked = np.flatnonzero(n_links)
     nodes = tile["node"]
