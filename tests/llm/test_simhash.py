@@ -8,7 +8,7 @@ import xxhash
 
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents, odd_documents, prose, smallest_reachable
-from tillbook.llm.cells import TILE, cut_into_tiles
+from tillbook.llm.cells import Forest
 from tillbook.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups
 from tillbook.llm.vantage import trees_for
 from tillbook.operators.skew import BROADCAST_BYTES_SETTING
@@ -59,6 +59,18 @@ def test_the_trees_find_exactly_the_close_pairs(max_distance):
     assert {pair for a, b in batches for pair in zip(a.tolist(), b.tolist())} == pairs_by_hand(points, max_distance)
 
 
+@pytest.mark.parametrize("max_distance", [2, 4])
+def test_few_links_connect_a_crowd_as_all_its_pairs_do(max_distance):
+    points = scattered_points(1000, 4000)
+    links = np.hstack([batch for tree in trees_for(max_distance) for batch in tree.connecting_pairs(points)])
+    pairs = np.array(list(pairs_by_hand(points, max_distance))).T
+    found, expected = Forest(len(points)), Forest(len(points))
+    found.link(*links)
+    expected.link(*pairs)
+    assert found.roots.tolist() == expected.roots.tolist()
+    assert max_distance < 4 or links.size < pairs.size / 10
+
+
 def test_triangle_bounds_rule_out_most_pairs():
     points = scattered_points(10_000, 0)
     shards = [shard for tree in trees_for(4) for shard in tree.shards(points, points[::10], 0.02)]
@@ -73,14 +85,6 @@ def test_no_pair_is_lost_between_shards_or_tiles(spark):
     assert_same_rows(tuples(found.drop("distance")), expected)
 
 
-def test_a_cell_that_will_not_split_is_cut_into_tiles_that_fit(spark):
-    points = spark.range(300).selectExpr("'crowd' AS cell", "id AS node")
-    tiles = cut_into_tiles(points, lambda rows, sample, n_rows: [rows], tile_rows=100, sample_rows=20)
-    members = [nodes for *_, nodes in tuples(tiles.groupBy(*TILE).agg({"node": "collect_list"}))]
-    assert max(map(len, members)) < 130
-    assert len({pair for nodes in members for pair in combinations(sorted(nodes), 2)}) == 300 * 299 // 2
-
-
 @pytest.mark.parametrize("shard_rows, broadcast_bytes", [(50_000, 1 << 20), (60, -1)])
 def test_groups_match_brute_force(spark, setting, corpus, shard_rows, broadcast_bytes):
     setting(BROADCAST_BYTES_SETTING, broadcast_bytes)

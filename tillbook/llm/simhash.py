@@ -118,13 +118,14 @@ def _search(nodes: DataFrame, max_distance: int, shard_rows: int, spanning: bool
         shard = shard.sort_by("chunk")
         points, low, high = _bits(shard), shard["low_chunk"][0].as_py(), shard["high_chunk"][0].as_py()
         n_left = None if low == high else shard["chunk"].to_numpy().searchsorted(high)
-        pairs = chain([np.zeros((2, 0), np.int64)], tree_of(shard).close_pairs(points, n_left))
         if spanning:
             forest = Forest(len(points))
-            for left, right in pairs:
+            for left, right in tree_of(shard).connecting_pairs(points, n_left):
                 forest.link(left, right)
             linked = np.flatnonzero(forest.roots != np.arange(len(points)))
             pairs = [(linked, forest.roots[linked])]
+        else:
+            pairs = chain([np.zeros((2, 0), np.int64)], tree_of(shard).close_pairs(points, n_left))
         left, right = (points[np.concatenate(side)].view(np.int64) for side in zip(*pairs))
         return pa.table([np.minimum(left, right), np.maximum(left, right)], schema=_EDGES)
 

@@ -8,6 +8,9 @@ branch, and the two branches need never be compared.
 Distances over all 64 bits crowd around 32, and a shell of 4 bits holds a third of all fingerprints. Hence there
 is one tree per band of bits: a pair within 4 bits is within 1 bit on one of three bands, and that band's tree
 needs a shell of only 1 bit. Where a band no longer tells fingerprints apart, a node measures on all bits.
+
+No vantage point parts a crowd of near copies, and most of its pairs are needless for grouping it. So such a leaf is
+flooded instead: each point is compared only with those that no link has reached yet, and these soon become few.
 """
 
 from collections.abc import Iterator
@@ -63,20 +66,51 @@ class Tree:
 
         With `n_left`, only pairs between so many first points and the others are wanted.
         """
+        for members in self._leaves(points):
+            yield from self._compare(points, members, n_left)
+
+    def connecting_pairs(
+        self, points: np.ndarray, n_left: int | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of close pairs that connect all that `close_pairs` would, but far fewer of them in a crowd."""
+        for members in self._leaves(points):
+            crowded = len(members) > _LEAF_POINTS
+            yield from self._flood(points, members) if crowded else self._compare(points, members, n_left)
+
+    def _leaves(self, points: np.ndarray) -> Iterator[np.ndarray]:
         waiting = [np.arange(len(points))]
         while waiting:
             members = waiting.pop()
             if len(members) > _LEAF_POINTS and (node := self._best_node(points[members])):
                 waiting += [members[taken] for taken in node.branches(points[members])]
-                continue
-            lefts, rights = (members, members) if n_left is None else np.split(members, [members.searchsorted(n_left)])
-            others, step = points[rights], 1 + _PAIRS_PER_STEP // (1 + len(rights))
-            for rows in (lefts[at : at + step] for at in range(0, len(lefts), step)):
-                first = rights.searchsorted(rows[0])
-                close = np.flatnonzero(np.bitwise_count(points[rows, None] ^ others[first:]) <= self.max_distance)
-                row, column = np.divmod(close, len(rights) - first)
-                left, right = rows[row], rights[first + column]
-                yield left[left < right], right[left < right]
+            else:
+                yield members
+
+    def _compare(
+        self, points: np.ndarray, members: np.ndarray, n_left: int | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        lefts, rights = (members, members) if n_left is None else np.split(members, [members.searchsorted(n_left)])
+        others, step = points[rights], 1 + _PAIRS_PER_STEP // (1 + len(rights))
+        for rows in (lefts[at : at + step] for at in range(0, len(lefts), step)):
+            first = rights.searchsorted(rows[0])
+            close = np.flatnonzero(np.bitwise_count(points[rows, None] ^ others[first:]) <= self.max_distance)
+            row, column = np.divmod(close, len(rights) - first)
+            left, right = rows[row], rights[first + column]
+            yield left[left < right], right[left < right]
+
+    def _flood(self, points: np.ndarray, unreached: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A spanning forest, grown from one point at a time. Two points that it has reached are never compared."""
+        front, others = unreached[:0], points[unreached]
+        while len(unreached):
+            if not len(front):
+                front, unreached, others = unreached[:1], unreached[1:], others[1:]
+            step = 1 + _PAIRS_PER_STEP // (1 + len(unreached))
+            rows, front = front[:step], front[step:]
+            close = np.bitwise_count(points[rows, None] ^ others) <= self.max_distance
+            if close.any():
+                reached = close.any(axis=0)
+                yield rows[close[:, reached].argmax(axis=0)], unreached[reached]
+                front, unreached, others = np.append(front, unreached[reached]), unreached[~reached], others[~reached]
 
     def _best_node(self, points: np.ndarray) -> Node | None:
         """The vantage point and radius that leave the fewest pairs to compare; None if none saves any."""
