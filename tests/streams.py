@@ -30,6 +30,12 @@ class Feed:
         return self._spark.readStream.schema(self._ddl).option("maxFilesPerTrigger", 1).parquet(str(self.folder))
 
 
+def lose_shuffle_files(spark: SparkSession) -> None:
+    """Make a local session forget every shuffle output, as it would those of a lost executor."""
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 class PowerCut(RuntimeError):
     pass
 
@@ -57,3 +63,11 @@ class ForgetfulWarehouse(Warehouse):
         for rdd_id in context.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(rdd_id, True)
         super().commit(*writes, marks=marks)
+
+
+class ShuffleLosingWarehouse(ForgetfulWarehouse):
+    """Loses the shuffle files too. That would hit other jobs in mid-stage, so nothing may run beside it."""
+
+    def commit(self, *writes, marks=None):
+        lose_shuffle_files(self.spark)
+        super().commit(*writes, marks=marks)
