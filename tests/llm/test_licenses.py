@@ -70,6 +70,12 @@ def test_each_of_several_notices_is_reported(scan):
     assert [name for name, *_ in found] == ["MIT", "CC-BY-SA-4.0", *["LicenseRef-All-Rights-Reserved"] * 50]
 
 
+def test_the_short_tags_of_source_files_are_found(scan):
+    found = scan("// SPDX-License-Identifier: LGPL-3.0-only\nint x;\n# SPDX-License-Identifier: MIT")
+    assert [each[:2] for each in found] == [("LGPL-3.0", "tag"), ("MIT", "tag")]
+    assert scan("SPDX-License-Identifier: Acme-1.0") == []
+
+
 @pytest.mark.parametrize("text", [FILLER, "Released under the Acme License.", "Some rights reserved.", "MIT License"])
 def test_other_wordings_are_left_alone(scan, text):
     assert scan(text) == []

@@ -87,6 +87,7 @@ _ALL_NAMES = [*_NAMES.items()] + [
 
 TEMPLATES = (
     *(Template(spdx, "notice", f"{lead} {name}") for spdx, name in _ALL_NAMES for lead in _LEADS),
+    *(Template(spdx, "tag", f"{{SPDX}}-License-Identifier: {{{spdx}}}") for spdx in [*dict(_ALL_NAMES), "Unlicense"]),
     Template("LicenseRef-All-Rights-Reserved", "notice", "{All rights reserved}"),
     Template("AGPL-3.0", "header", _GNU_HEADER.format(name="Affero General", version="3")),
     Template("Apache-2.0", "header", _APACHE_HEADER),
