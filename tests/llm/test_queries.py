@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows, dicts, tuples
 from tests.llm.corpora import documents
 from tests.shops import sample_shop
+from tests.streams import lose_shuffle_files
 from tillbook.llm import queries
 from tillbook.llm.__main__ import RUNS, main
 
@@ -127,6 +128,14 @@ def test_exactly_the_quoted_items_are_found(result, docs):
     assert {row[:2] for row in tuples(result(queries.benchmark_leaks))} == expected != set()
 
 
+def test_results_are_the_same_when_lost_shuffle_files_are_made_again(spark, result):
+    results = [result(run) for run in RUNS.values()]
+    before = [rows.collect() for rows in results]
+    lose_shuffle_files(spark)
+    for rows, expected in zip(results, before):
+        assert_same_rows(rows.collect(), expected)
+
+
 def test_a_run_can_be_started_by_name(spark, tmp_path):
     main(["benchmark_leaks", "--data", sample_shop("sf0.01"), "--output", str(tmp_path / "leaks")], spark)
     assert pq.read_table(tmp_path / "leaks").num_rows > 0
