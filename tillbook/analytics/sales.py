@@ -11,6 +11,9 @@ from tillbook.operators.versions import booked_sales
 
 CUBE_DIMENSIONS = ("sales_month", "category", "currency", "payment_method")
 
+# Each transaction may add 16 groups to the hash tables of the task that rolls it up.
+_CUBE_ROWS_PER_TASK = 100_000
+
 
 def running_category_totals(records: DataFrame) -> DataFrame:
     """After every distinct record, its category's total so far, dated by the category's first arrival."""
@@ -23,6 +26,18 @@ def running_category_totals(records: DataFrame) -> DataFrame:
     return running.selectExpr("seq", "date(first.arrived_at) AS transaction_date", "category", "total_sales")
 
 
+def _spread_by_customer(cells: DataFrame, n_transactions: int) -> DataFrame:
+    """Bring each customer's cells together, in tasks that keep their size as the table grows.
+
+    Spark would size the tasks by the bytes that they read, before the cells multiply, so it is left to choose
+    only if all fit one task. The busiest customer has no more groups than the cube has rows.
+    """
+    n_tasks = -(-n_transactions // _CUBE_ROWS_PER_TASK)
+    if n_tasks < 2:
+        return cells.repartition("customer_id")
+    return cells.repartition(max(n_tasks, cells.sparkSession.sparkContext.defaultParallelism), "customer_id")
+
+
 def cube_with_buyers(transactions: DataFrame) -> DataFrame:
     """Transactions, sales and exact distinct buyers for all 16 subsets of `CUBE_DIMENSIONS`.
 
@@ -40,7 +55,7 @@ def cube_with_buyers(transactions: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("n_transactions"), F.sum(sales_amount()).alias("total_sales"))
     bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
     return (
-        cells.repartition("customer_id")
+        _spread_by_customer(cells, transactions.count())
         .selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) AS rolled_up")
         .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
         .groupBy("customer_id", "rolled_up", *CUBE_DIMENSIONS)
