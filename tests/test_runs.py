@@ -44,6 +44,15 @@ def test_totals_read_only_the_columns_that_they_need(spark):
     assert "PushedFilters: [IsNotNull(transaction_id)" in plan and "product_name" not in plan
 
 
+def test_a_recovered_ledger_counts_its_transactions_in_one_narrow_scan(spark, tmp_path):
+    shop = write_shop(tmp_path, **awkward_shop())
+    function, sql = RUNS["sales_ledger_replay"]
+    result = function(spark, shop)
+    # One scan is that of the totals.
+    assert _plan(result).count("FileScan") == 2 and "product_name" not in _plan(result)
+    assert_matches_sql(result, sql, shop)
+
+
 def test_rankings_are_cut_short_before_the_shuffle(spark):
     plan = _plan(RUNS["top_products_per_category"].function(spark, sample_shop("sf0.001")))
     assert re.search("WindowGroupLimit .* 5, Partial", plan)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tillbook.sinks.warehouse import MAX_SMALL_PARTS, SMALL_PART_SETTING, ConcurrentWriteError, Table, Warehouse
 
 STOCK = Table("stock", "item string, n bigint", key=("item",))
@@ -29,6 +29,20 @@ def test_upsert_replaces_rows_by_key(warehouse, rows):
     assert content(warehouse) == {"a": 1, "b": None, "c": 3, "d": 5}
 
 
+@pytest.mark.parametrize(("n_untouched", "n_scans"), [(1, 1), (5000, 3)])
+def test_named_columns_take_one_scan_unless_the_oldest_part_is_the_bulk(warehouse, frame, n_untouched, n_scans):
+    table = Table("shelves", f"{STOCK.ddl}, remark string", key=("item",))
+    assert tuples(warehouse.read(table, ["item", "n"])) == []
+    untouched = {f"i{number}": 1 for number in range(n_untouched)}
+    for counts in ({"a": 1, "b": 2, **untouched}, {"b": None, "": 3}, {}, {"": 4, "a": 5}):
+        warehouse.commit(table.upsert(frame([(item, n, "dusty") for item, n in counts.items()], table.ddl)))
+
+    found = warehouse.read(table, ["item", "n"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == n_scans and "remark" not in plan
+    assert_same_rows(tuples(found), list({"a": 5, "b": None, "": 4, **untouched}.items()))
+
+
 def test_creating_a_table_again_leaves_its_rows(warehouse, rows):
     warehouse.create(STOCK)
     assert content(warehouse) == {}
