@@ -44,9 +44,10 @@ def test_totals_read_only_the_columns_that_they_need(spark):
     assert "PushedFilters: [IsNotNull(transaction_id)" in plan and "product_name" not in plan
 
 
-def test_a_recovered_ledger_counts_its_transactions_in_one_narrow_scan(spark, tmp_path):
+@pytest.mark.parametrize("name", ["sales_ledger_replay", "sales_ledger_restart"])
+def test_a_recovered_ledger_counts_its_transactions_in_one_narrow_scan(spark, tmp_path, name):
     shop = write_shop(tmp_path, **awkward_shop())
-    function, sql = RUNS["sales_ledger_replay"]
+    function, sql = RUNS[name]
     result = function(spark, shop)
     # One scan is that of the totals.
     assert _plan(result).count("FileScan") == 2 and "product_name" not in _plan(result)
