@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import tuples
 from tests.shops import NOON, message, record, sale, write_shop
 from tests.streams import Feed
+from tillbook.folders import Folder
 from tillbook.ledger import Ledger
 from tillbook.plans.live import stream_freshness_monitor
 from tillbook.schemas import CHANGE_DDL
@@ -20,8 +21,9 @@ from tillbook.streaming.expiry import OUT_OF_ORDER, RECENT_VERSIONS, STANDING_SA
 from tillbook.streaming.freshness import READINGS, FreshnessMonitor, with_position
 from tillbook.streaming.late_routing import HOURLY_SALES, LATE_RECORDS, start_late_routing
 from tillbook.streaming.live_figures import LEADERBOARD, SLIDING_SALES, start_leaderboard, start_sliding_sales
+from tillbook.streaming.memory import last_changes, recall_last_versions
 from tillbook.streaming.running_sales import start_daily_running_sales
-from tillbook.streaming.runtime import catch_up
+from tillbook.streaming.runtime import catch_up, start_job
 from tillbook.streaming.velocity import VELOCITY_ALERTS, start_velocity_alerts
 
 TICK = timedelta(microseconds=1)
@@ -40,6 +42,34 @@ def test_a_return_to_older_values_is_a_real_change(records, warehouse, run):
     assert tuples(warehouse.read(REAL_CHANGES).select("seq")) == [(0,), (2,), (4,)]
 
 
+def test_a_batch_recalls_the_versions_of_its_own_ids_and_no_others(records, warehouse, run):
+    records.send(
+        [record(1, "a"), record(2, "b"), record(3, ""), record(4, None)],
+        [record(5, "a"), record(5, "a"), record(6, "c"), record(7, None)],
+        [record(8, ""), record(9, "a")],
+    )
+    changes, recalled = records.stream(), []
+
+    def remember(batch):
+        recalled.append(sorted(row.seq for row in batch.held.collect()))
+        with last_changes(batch) as (_, commit):
+            commit()
+
+    catch_up(start_job("job", changes, warehouse, run, remember, recall=recall_last_versions("job", changes)))
+    assert recalled == [[], [1], [3, 5]]
+
+
+def test_a_checkpoint_whose_state_has_no_times_still_resumes(records, warehouse, run, monkeypatch):
+    records.send([record(1, "a"), record(2, "b"), record(3, None)])
+    with monkeypatch.context() as unmarked:
+        unmarked.setattr(Folder, "make", lambda *_: None)
+        catch_up(start_redelivery_filter(records.stream(), warehouse, run))
+    correction = record(6, "b", None)
+    records.send([], [record(4, "a", product_category=None), record(5, "a"), correction, correction])
+    catch_up(start_redelivery_filter(records.stream(), warehouse, run))
+    assert tuples(warehouse.read(REAL_CHANGES).select("seq")) == [(1,), (2,), (6,)]
+
+
 def test_a_transaction_is_forgotten_after_exactly_seven_quiet_days(records, warehouse, run):
     week_later = NOON + timedelta(days=7)
     records.send(

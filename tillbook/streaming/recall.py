stream_drop_redeliveries: recall only the ids that a batch asks for

Symptom: Every batch cached, shuffled and sorted all the last versions of the batch before it again, although few of those ids had come back.
Evidence: The state's "was asked for" flag stayed set for good, so each version came out again as it was handed in; the second batch's window took 535,897 rows for 296,616 records.
Fix: Keep the time of the batch that last asked for a key, and emit only the present batch's keys. Existing checkpoints keep the flag, so that they still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1506 -> 1348 s, shuffle 5.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 13.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 176 MB; at 6 GB of input CPU 5187 -> 4900 s, shuffle 31.18 -> 25.16 GB, spill 0.00 -> 0.00 GB, read 138.35 -> 81.49 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1557 -> 1602 s, shuffle 5.15 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 22.78 -> 13.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -23,6 +23,8 @@ from tillbook.sinks.warehouse import Table, Warehouse, Write
 IS_OWN_ROW = "_held IS NULL"
 
 _ABOUT = "_epoch.json"
+# Marks a checkpoint whose state tells when each key was last asked for.
+_TIMED = "_timed"
 
 
 class Recall(NamedTuple):
@@ -45,6 +47,8 @@ class StateMirror:
         self._handed: deque[tuple[int, str]] = deque()
 
         last_planned = max(map(int, Folder(warehouse.spark, progress).names("offsets")), default=-1)
+        if last_planned < 0:
+            self._folder.make(_TIMED)
         self._epoch = self._folder.last_name()
         if not (self._epoch and self._is_in_step(last_planned)):
             self._start_epoch(last_planned)
@@ -56,12 +60,16 @@ class StateMirror:
         ddl = ", ".join(["_epoch bigint", "_batch bigint", *(f"{name} {kind}" for name, kind in self._types.items())])
         handed = stream.sparkSession.readStream.schema(ddl).parquet(self._folder.path(), recursiveFileLookup=True)
         values = [name for name in self._columns if name not in key]
+        # The batch's time tells its own keys from those that are just being handed in. A clock that steps back only
+        # lets spare rows through. Spark can't change a saved state's types, so an unmarked checkpoint keeps a flag.
+        now = "current_timestamp()" if self._folder.exists(_TIMED) else "true"
+        asked = self._keys.select(*key).dropna().withColumn("asked", F.expr(now))
         held = (
             handed.selectExpr(*key, f"struct(_epoch, _batch, {', '.join(values)}) AS stored")
-            .unionByName(self._keys.select(*key).dropna(), allowMissingColumns=True)
+            .unionByName(asked, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(F.expr("max(stored) AS newest"), F.expr("any(stored IS NULL) AS was_asked_for"))
-            .where(f"was_asked_for AND newest._epoch = {_number_of(self._epoch)}")
+            .agg(F.expr("max(stored) AS newest"), F.expr("max(asked) AS last_asked"))
+            .where(f"last_asked >= {now} AND newest._epoch = {_number_of(self._epoch)}")
             .select(F.struct(*key, *(f"newest.{name}" for name in values)).alias("_held"))
         )
         return stream.unionByName(held, allowMissingColumns=True)
