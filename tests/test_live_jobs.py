@@ -1,6 +1,7 @@
 """The edges of the jobs on typed records, and the monitor that watches a job."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 from queue import Queue
 from threading import Event
@@ -21,7 +22,7 @@ from tillbook.streaming.expiry import OUT_OF_ORDER, RECENT_VERSIONS, STANDING_SA
 from tillbook.streaming.freshness import READINGS, FreshnessMonitor, with_position
 from tillbook.streaming.late_routing import HOURLY_SALES, LATE_RECORDS, start_late_routing
 from tillbook.streaming.live_figures import LEADERBOARD, SLIDING_SALES, start_leaderboard, start_sliding_sales
-from tillbook.streaming.memory import last_changes, recall_last_versions
+from tillbook.streaming.memory import last_changes, overtaken, recall_last_versions
 from tillbook.streaming.running_sales import start_daily_running_sales
 from tillbook.streaming.runtime import catch_up, start_job
 from tillbook.streaming.velocity import VELOCITY_ALERTS, start_velocity_alerts
@@ -70,6 +71,22 @@ def test_a_checkpoint_whose_state_has_no_times_still_resumes(records, warehouse,
     assert tuples(warehouse.read(REAL_CHANGES).select("seq")) == [(1,), (2,), (6,)]
 
 
+def test_the_order_of_batches_is_judged_without_another_pass_over_their_rows(records, warehouse, run):
+    records.send(
+        [record(1, "a"), record(4, None)], [], [record(4, None), record(6, "a"), record(6, "a")], [record(5, "b")]
+    )
+    changes, judged = records.stream(), []
+
+    def judge(batch):
+        late, marks = overtaken(replace(batch, rows=batch.rows.where("boolean(raise_error('read again'))")))
+        judged.append((late is not None, *marks.values()))
+        with last_changes(batch) as (_, commit):
+            commit(**marks)
+
+    catch_up(start_job("job", changes, warehouse, run, judge, recall=recall_last_versions("job", changes)))
+    assert judged == [(False, 4), (False, 6), (True, 6)]
+
+
 def test_a_transaction_is_forgotten_after_exactly_seven_quiet_days(records, warehouse, run):
     week_later = NOON + timedelta(days=7)
     records.send(

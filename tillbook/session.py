stream_drop_redeliveries: find a batch's range of seq while counting it

Symptom: Every batch ran one Spark job to count its rows, and another over the same rows to tell whether it came in order.
Evidence: The order check took min(seq) and max(seq) in a pass of its own, which cost one cache scan, one exchange and two stages per batch.
Fix: The pass that fills the cache and counts the batch takes both bounds too; cached_and_counted now gives a row of the count and any further aggregates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1506 -> 1348 s, shuffle 5.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 13.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 176 MB; at 6 GB of input CPU 5187 -> 4900 s, shuffle 31.18 -> 25.16 GB, spill 0.00 -> 0.00 GB, read 138.35 -> 81.49 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1557 -> 1602 s, shuffle 5.15 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 22.78 -> 13.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 176 MB.

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -100,13 +100,13 @@ def cached_on_first_use(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached_and_counted(rows: DataFrame, counted: str = "true") -> Iterator[int]:
-    """Cache `rows` for the length of a block, and give the number of those that meet the condition `counted`.
+def cached_and_counted(rows: DataFrame, counted: str = "true", also: Sequence[str] = ()) -> Iterator[Row]:
+    """Cache `rows` for the length of a block. Of those that meet `counted`, give the number and the aggregates `also`.
 
     Counting fills the cache, so that jobs which then run side by side don't each compute the rows.
     """
     with cached_on_first_use(rows):
-        yield rows.where(counted).count()
+        yield rows.where(counted).selectExpr("count(*)", *also).first()
 
 
 @contextmanager

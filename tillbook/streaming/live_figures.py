@@ -51,7 +51,7 @@ def start_sliding_sales(
     def slide(batch: MicroBatch) -> None:
         with last_changes(batch) as (changes, commit):
             per_step = net_moves(changes, ["step", "category"])
-            with cached_and_counted(per_step) as n_steps:
+            with cached_and_counted(per_step) as (n_steps,):
                 moved = per_step.selectExpr("*", f"explode(array({starts})) AS window_start")
                 held = warehouse.lookup(SLIDING_SALES, moved, steps * n_steps)
                 windows = add_to_tallies(held, moved, SLIDING_SALES.key)

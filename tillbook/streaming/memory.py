@@ -50,7 +50,7 @@ def overtaken(batch: MicroBatch) -> tuple[DataFrame | None, dict[str, int]]:
     Only batches under the same checkpoint count, so a replay from the start is in order.
     """
     mark = f"{batch.job} highest seq"
-    lowest, highest = batch.rows.agg(F.min("seq"), F.max("seq")).first()
+    lowest, highest = batch.seq_range
     before = batch.earlier_mark(mark, lowest)
     return batch.rows.where(F.col("seq") < before) if lowest < before else None, {mark: max(before, highest)}
 

@@ -7,7 +7,7 @@ with its writes, and a batch whose number is already there is skipped.
 import json
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -61,7 +61,8 @@ class RunSettings:
 class MicroBatch:
     """The cached rows of a batch that hasn't taken effect yet. It `is_first` if none has under this checkpoint.
 
-    In a job with a `Recall`, `held` has the stored rows of at least the batch's keys.
+    In a job with a `Recall`, `held` has the stored rows of at least the batch's keys. If the rows have a `seq`,
+    `seq_range` is the lowest and the highest.
     """
 
     job: str
@@ -74,6 +75,7 @@ class MicroBatch:
     run: RunSettings
     held: DataFrame | None = None
     mirror: StateMirror | None = None
+    seq_range: Sequence[int] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -125,13 +127,16 @@ def start_job(
             if not replay_safe:
                 raise LostProgressError(f"{job}: restore the checkpoint, or start on an empty target")
             last_number = -1
+        seq_bounds = ["min(seq)", "max(seq)"] if "seq" in rows.columns else []
         # Spark saves a stream's state as its rows are computed, so even a repeated batch is counted.
-        with cached_and_counted(rows, IS_OWN_ROW if mirror else "true") as n_rows:
+        with cached_and_counted(rows, IS_OWN_ROW if mirror else "true", seq_bounds) as (n_rows, *seq_range):
             if number <= last_number:
                 log.info("%s: batch %d had been applied before the restart", job, number)
             elif n_rows:
                 own, held = mirror.split(rows, number, n_rows) if mirror else (rows, None)
-                batch = MicroBatch(job, query_id, number, last_number < 0, own, n_rows, warehouse, run, held, mirror)
+                batch = MicroBatch(
+                    job, query_id, number, last_number < 0, own, n_rows, warehouse, run, held, mirror, seq_range
+                )
                 with _adaptive(rows.sparkSession, like=stream.sparkSession):
                     _apply_in_arrival_order(batch, apply)
                 log.info("%s: applied batch %d of %d rows", job, number, n_rows)
